@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from shortlist.schema import LIST_LENGTH, N_CLUSTERS
 
 
-def zeros(length: int = N_CLUSTERS) -> Column:
+def zeros(length: int | Column = N_CLUSTERS) -> Column:
     """A vector of zeros."""
     return F.array_repeat(F.lit(0.0), length)
 
 
 def all_finite(vector: Column) -> Column:
-    """Whether no element is null, NaN or infinite."""
-    return F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < math.inf))
+    """Whether a non-empty vector has no element that is null, NaN or infinite."""
+    # `array_contains` is false only if the value is absent and no element is null. These three
+    # functions are compiled, whereas `forall` would be interpreted element by element.
+    all_numbers = F.array_contains(vector, math.nan).eqNullSafe(False)
+    return all_numbers & (F.array_min(vector) > -math.inf) & (F.array_max(vector) < math.inf)
 
 
 def is_usable(vector: Column, length: int = N_CLUSTERS) -> Column:

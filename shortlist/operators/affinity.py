@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shortlist.functions.keys import key_presence
+from shortlist.functions.vectors import zeros
 from shortlist.functions.weights import HUNDREDTHS, affinity_score
 from shortlist.operators.joins import Lookup, lookup_join
 from shortlist.operators.metrics import full_marks, rank_points
@@ -81,13 +82,17 @@ def affinity_vectors(counts: DataFrame, n_clusters: int = N_CLUSTERS) -> DataFra
     A share is one division of whole numbers, so shares that are equal as fractions are equal.
     """
     places = counts.groupBy(*PLACE).agg(
-        F.map_from_entries(F.collect_list(F.struct(CLUSTER, worth()))).alias("worths"),
+        F.sort_array(F.collect_list(F.struct(CLUSTER, worth().alias("worth")))).alias("seen"),
         F.sum(worth()).alias("total"),
     )
-    shares = F.transform(
-        F.sequence(F.lit(0), F.lit(n_clusters - 1)),
-        lambda cluster: F.coalesce(F.try_element_at("worths", cluster) / F.col("total"), F.lit(0.0)),
-    )
+
+    def with_gap(entry: Column, index: Column) -> Column:
+        """A seen cluster's share, after a zero for each unseen cluster just before it."""
+        previous = F.coalesce(F.get("seen", index - 1)[CLUSTER], F.lit(-1))
+        return F.concat(zeros(entry[CLUSTER] - previous - 1), F.array(entry["worth"] / F.col("total")))
+
+    unseen_at_end = zeros(n_clusters - 1 - F.element_at("seen", -1)[CLUSTER])
+    shares = F.concat(F.flatten(F.transform("seen", with_gap)), unseen_at_end)
     return places.select(*PLACE, shares.alias(AFFINITIES))
 
 

@@ -1,6 +1,6 @@
 """Combining the models' probabilities, and the blend with the history match."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -48,12 +48,7 @@ def vectors_by_model(
 
     A repeated row changes nothing, so this also works as a streaming aggregate.
     """
-    probs = F.col(PROBS)
-    vectors = (
-        F.first(F.when((F.col(MODEL) == model) & is_usable(probs), probs), ignorenulls=True).alias(model)
-        for model in models
-    )
-    return scores.groupBy(*ids).agg(*vectors)
+    return scores.groupBy(*ids).agg(*_model_vectors(models))
 
 
 def blend(weights: Mapping[str, float] = BLEND_WEIGHTS) -> Column:
@@ -78,8 +73,10 @@ def blended_lists(
     ids: DataFrame, scores: DataFrame, weights: Mapping[str, float] = BLEND_WEIGHTS
 ) -> DataFrame:
     """`add_blend` for every row of `ids`. A missing or unusable vector counts as zeros."""
-    vectors = vectors_by_model(scores, ids.columns, list(weights))
-    return add_blend(align_by_id(ids, vectors, on=ids.columns), weights)
+    # The ids go through the same aggregation as the vectors, which saves joining the wide rows.
+    rows = scores.unionByName(ids.withColumn("_wanted", F.lit(True)), allowMissingColumns=True)
+    vectors = rows.groupBy(*ids.columns).agg(*_model_vectors(weights), F.max("_wanted").alias("_wanted"))
+    return add_blend(vectors.where("_wanted").drop("_wanted"), weights)
 
 
 def final_lists(matches: DataFrame, blended: DataFrame, ids: Sequence[str] = (ID,)) -> DataFrame:
@@ -133,3 +130,12 @@ def search_weights(
         F.try_divide(points, count * marks).alias("map_at_5"),
         ((count > 0) & (points == F.col("best"))).alias("is_best"),
     )
+
+
+def _model_vectors(models: Iterable[str]) -> list[Column]:
+    probs = F.col(PROBS)
+    usable = is_usable(probs)
+    return [
+        F.first(F.when((F.col(MODEL) == model) & usable, probs), ignorenulls=True).alias(model)
+        for model in models
+    ]

@@ -11,6 +11,14 @@ from shortlist.sources.csv_files import list_as_text
 from shortlist.sources.outputs import Outputs
 from shortlist.sources.tables import read_table
 
+__all__ = [
+    "affinity_cross_validation",
+    "affinity_pivot",
+    "affinity_recommendations",
+    "own_label_leakage",
+    "place_cluster_shares",
+]
+
 FOLDS = 5
 # The worths of a click to try, in percent of a booking.
 CLICK_PCTS = (0, 5, 15, 50, 100)

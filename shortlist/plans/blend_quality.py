@@ -10,6 +10,8 @@ from shortlist.operators.metrics import list_quality, map_at_k
 from shortlist.schema import CLUSTER, CLUSTERS, COUNTRY, LINE_NO, MODEL, PROBS
 from shortlist.sources.tables import read_table
 
+__all__ = ["blend_quality_by_segment", "blend_weight_search", "model_map_at_5"]
+
 SEGMENTS = (CLUSTER, COUNTRY, "channel", "is_mobile", "is_package")
 WEIGHT_STEP_PCT = 10
 

@@ -13,6 +13,14 @@ from shortlist.sources.outputs import Outputs
 from shortlist.sources.probability_store import ProbabilityStore, entry_name_of
 from shortlist.sources.tables import read_table
 
+__all__ = [
+    "blend_recommendations",
+    "blend_without_forest",
+    "model_top_five",
+    "probability_store_audit",
+    "probability_store_replace",
+]
+
 
 def blend_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Blend the three models' stored probabilities into five clusters for every template id.

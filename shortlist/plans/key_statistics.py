@@ -6,6 +6,8 @@ from shortlist.operators.sketches import distinct_keys_by_month, heavy_hitters
 from shortlist.schema import CITY, DESTINATION, DISTANCE, MARKET, PLACE, USER
 from shortlist.sources.tables import read_table
 
+__all__ = ["approx_hot_keys", "approx_key_counts"]
+
 KEY_SETS = {
     "user": (USER,),
     "place": PLACE,

@@ -2,7 +2,7 @@
 
 from shortlist.plans.key_statistics import KEY_SETS
 
-HOT_KEYS = """
+APPROX_HOT_KEYS = """
 SELECT key_name, key_value, count(*) AS line_count
 FROM (UNPIVOT (SELECT srch_destination_id, hotel_market, user_location_city, user_id FROM search_log)
       ON COLUMNS(*) INTO NAME key_name VALUE key_value)

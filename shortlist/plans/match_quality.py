@@ -14,6 +14,14 @@ from shortlist.schema import CLUSTER, CLUSTERS, INT, IS_BOOKING, LINE_NO, struct
 from shortlist.session import small_frame
 from shortlist.sources.tables import read_table
 
+__all__ = [
+    "baseline_holdout_map",
+    "match_holdout_map",
+    "match_tier_precision",
+    "match_time_backtest",
+    "match_weight_comparison",
+]
+
 
 def match_holdout_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the match by MAP@5 on the held-out bookings, the held-out clicks and both."""

@@ -32,6 +32,16 @@ from shortlist.sources.csv_files import as_list_file, list_as_text
 from shortlist.sources.outputs import Outputs
 from shortlist.sources.tables import read_table
 
+__all__ = [
+    "city_distance_purity",
+    "city_distance_scores",
+    "history_match",
+    "match_explanations",
+    "match_tier_totals",
+    "text_key_match",
+    "user_match_scores",
+]
+
 
 def history_match(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recommend up to five clusters per request from matching lines of the log.

@@ -17,6 +17,8 @@ from shortlist.sources.outputs import Outputs
 from shortlist.sources.store import KeyedTable
 from shortlist.sources.tables import read_table
 
+__all__ = ["booking_counts_merge", "match_refresh_merge"]
+
 
 class CountStore(FeedStore):
     """Booking counts per place and cluster, kept current from the log feed."""

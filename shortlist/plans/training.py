@@ -44,6 +44,16 @@ from shortlist.sources.outputs import Outputs
 from shortlist.sources.probability_store import ProbabilityStore
 from shortlist.sources.tables import read_table
 
+__all__ = [
+    "adaboost_recommendations",
+    "adaboost_rounds",
+    "boosted_recommendations",
+    "boosting_learning_curve",
+    "forest_growth_curve",
+    "forest_recommendations",
+    "random_forest_holdout",
+]
+
 HISTORY, HOLDOUT, REQUEST = "history", "holdout", "request"
 
 FEATURE_TABLE = struct_of(kind=TEXT, id=LONG, hotel_cluster=INT, features=ArrayType(DOUBLE))

@@ -37,6 +37,37 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class ScratchTable:
+    """A working table in the shared folder that a loop rewrites, for use in a `with` block.
+
+    It lives in a folder of its own making. Only the newest version is kept, and none after the
+    block, so a long loop doesn't pile up copies as repeated checkpoints would.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = fresh_folder(spark, purpose)
+        self._version = 0
+
+    def __enter__(self) -> "ScratchTable":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._remove(self._folder)
+
+    def rewrite(self, rows: DataFrame) -> DataFrame:
+        """Write `rows`, which may read the previous version, and return them as written."""
+        self._version += 1
+        path = f"{self._folder}/{self._version}"
+        rows.write.parquet(path)
+        self._remove(f"{self._folder}/{self._version - 1}")
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def _remove(self, own_path: str) -> None:
+        file_system, target = _locate(self._spark, own_path)
+        file_system.delete(target, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at `path`."""
     file_system, target = _locate(spark, path)

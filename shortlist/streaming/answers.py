@@ -18,6 +18,8 @@ from shortlist.sources.store import KeyedTable, Store, Table
 from shortlist.sources.tables import read_table, stream_table
 from shortlist.streaming.runner import drain, drain_feed
 
+__all__ = ["stream_blend", "stream_history_match"]
+
 
 class AnswerStore(FeedStore):
     """The history match's answer to the latest version of each delivered request."""

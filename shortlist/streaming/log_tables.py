@@ -32,6 +32,13 @@ from shortlist.sources.store import KeyedTable, Store
 from shortlist.sources.tables import read_table, stream_table
 from shortlist.streaming.runner import drain, drain_feed
 
+__all__ = [
+    "stream_booking_counts",
+    "stream_city_distance_top",
+    "stream_log_ingest",
+    "stream_place_affinity",
+]
+
 
 class PlaceStore(FeedStore):
     """Each place's best clusters, kept current from the log feed."""

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from shortlist.session import build_session
+from tests.awkward import awkward_tables
+from tests.helpers import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -24,3 +26,19 @@ def spark():
 def data_root() -> Path:
     """The folder that holds the sample tables at several scales."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    """Sample tables with enough bookings to learn from."""
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
