@@ -1,4 +1,4 @@
-"""The command line: `python -m shortlist list | job | run`."""
+"""The command line: `python -m shortlist import | run | job | list | score`."""
 
 import argparse
 import inspect
@@ -6,9 +6,13 @@ import logging
 from collections.abc import Sequence
 
 from shortlist.jobs import JOBS
+from shortlist.models.boosting import BoostingParams
 from shortlist.plans.full_run import STAGES, MissingStageError, RecommendationRun
+from shortlist.plans.results import score_result_file
+from shortlist.plans.training import ModelSettings
 from shortlist.session import build_session
-from shortlist.sources.outputs import Outputs
+from shortlist.sources.csv_import import SCANNERS, import_table
+from shortlist.sources.outputs import ChangedInputError, Outputs
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -18,43 +22,82 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("shortlist").setLevel(logging.INFO)
     try:
         options.command(options)
-    except MissingStageError as error:
+    except (MissingStageError, ChangedInputError) as error:
         raise SystemExit(f"shortlist: {error}") from error
 
 
-def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in JOBS.items():
-        print(f"{name:<30}{inspect.getdoc(job).splitlines()[0]}")
+def _import_table(options: argparse.Namespace) -> None:
+    import_table(build_session(), options.table, options.csv, options.output)
+
+
+def _run_stages(options: argparse.Namespace) -> None:
+    run = RecommendationRun(build_session(), options.input, options.output, _settings(options))
+    if options.stage:
+        run.run_stage(options.stage)
+    else:
+        run.run()
+    if run.is_finished("final"):
+        run.compare_stages().show()
 
 
 def _run_job(options: argparse.Namespace) -> None:
     spark, job = build_session(), JOBS[options.name]
-    folders = {"out_dir": options.output} if "out_dir" in inspect.signature(job).parameters else {}
-    result = job(spark, options.input, **folders)
+    offered = {"out_dir": options.output, "settings": _settings(options)}
+    wanted = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
+    result = job(spark, options.input, **wanted)
     Outputs(spark, options.output, options.name).table(f"{options.name}_result", result).show()
 
 
-def _run_stages(options: argparse.Namespace) -> None:
-    run = RecommendationRun(build_session(), options.input, options.output)
-    run.run(options.stage)
-    if run.is_finished("final"):
-        run.compare_stages().show()
+def _list_jobs(_: argparse.Namespace) -> None:
+    for name, job in JOBS.items():
+        print(f"{name:<30}{inspect.getdoc(job).splitlines()[0]}")
 
 
-def _parser() -> argparse.ArgumentParser:
-    folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("--input", required=True, help="folder of the input tables")
-    folders.add_argument("--output", required=True, help="folder for the results")
+def _score_file(options: argparse.Namespace) -> None:
+    score_result_file(build_session(), options.lists, options.truth).show()
 
-    parser = argparse.ArgumentParser("shortlist", description="Recommend clusters from a search log.")
+
+def _settings(options: argparse.Namespace) -> ModelSettings:
+    boosting = BoostingParams(max_rounds=options.max_rounds)
+    return ModelSettings(options.batch_lines, options.max_batches, boosting)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("shortlist", description="Recommend clusters from a log.")
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="describe the jobs").set_defaults(command=_list_jobs)
 
-    job = commands.add_parser("job", parents=[folders], help="run one job")
-    job.add_argument("name", choices=JOBS, metavar="NAME", help="a job that `list` shows")
-    job.set_defaults(command=_run_job)
+    load = commands.add_parser("import", help="make an input table from CSV files")
+    load.add_argument("table", choices=SCANNERS)
+    load.add_argument("csv", help="a CSV file, or a folder of them")
+    load.add_argument("--output", required=True, help="folder of the input tables")
+    load.set_defaults(command=_import_table)
 
-    run = commands.add_parser("run", parents=[folders], help="run or resume the seven stages")
+    run = commands.add_parser("run", help="run or resume the seven stages")
     run.add_argument("--stage", choices=STAGES, help="run only this stage")
     run.set_defaults(command=_run_stages)
+    _add_job_options(run)
+
+    job = commands.add_parser("job", help="run one job")
+    job.add_argument("name", choices=JOBS, metavar="NAME", help="a job that `list` shows")
+    job.set_defaults(command=_run_job)
+    _add_job_options(job)
+
+    commands.add_parser("list", help="describe the jobs").set_defaults(command=_list_jobs)
+
+    score = commands.add_parser("score", help="give a result file's MAP@5")
+    score.add_argument("lists", help="CSV of id and space-separated clusters")
+    score.add_argument("truth", help="CSV of id and the true cluster")
+    score.set_defaults(command=_score_file)
     return parser
+
+
+def _add_job_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--input", required=True, help="folder of the input tables")
+    parser.add_argument("--output", required=True, help="folder for the results")
+    defaults, training = ModelSettings(), parser.add_argument_group("training")
+    for flag, default, meaning in (
+        ("--batch-lines", defaults.batch_lines, "log lines per tree of the forest"),
+        ("--max-batches", defaults.max_batches, "stop the forest after this many batches"),
+        ("--max-rounds", defaults.boosting.max_rounds, "the most boosting rounds"),
+    ):
+        training.add_argument(flag, type=int, default=default, help=f"{meaning} ({default})")

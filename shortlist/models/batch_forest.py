@@ -6,6 +6,7 @@ in a table, and scoring sends a bounded number of trees to the executors at a ti
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType
 
 from shortlist.arrays import from_lists, label_positions, to_lists
-from shortlist.models.training import checkpoint
 from shortlist.models.tree import Tree, fit_tree
 from shortlist.operators.metrics import map_at_k
 from shortlist.operators.splits import batch_class_coverage, filter_bookings
 from shortlist.schema import CLUSTER, DOUBLE, FEATURES, INT, LINE_NO, LONG, PROBS, struct_of
-from shortlist.session import small_frame
-from shortlist.sources.folders import fresh_folder
+from shortlist.session import side_by_side, small_frame
+from shortlist.sources.folders import ScratchTable, fresh_folder
 from shortlist.sources.store import Store, Table
 
 MIN_LEAF_ROWS = 20
@@ -81,12 +81,19 @@ class BatchForest(Store):
         for start in range(self.batch_count, end, BATCHES_PER_COMMIT):
             stop = min(start + BATCHES_PER_COMMIT, end)
             portion = lines.where(F.col("batch_no").between(start, stop - 1))
+            records = self._describe_batches(portion)
+            accepted = [record["batch_no"] for record in records if record["accepted"]]
+            members = filter_bookings(portion).where(F.col("batch_no").isin(accepted))
+            batched = examples.join(members.select(LINE_NO, "batch_no"), LINE_NO)
+            trees = _fit_trees(batched, stop - start, min_leaf_rows, seed)
+            rows = [[record[name] for name in BATCHES.names] for record in records]
+            recorded = small_frame(self.spark, rows, BATCHES).coalesce(1)
             with self.commit():
-                accepted = self._record_batches(portion)
-                if accepted:
-                    members = filter_bookings(portion).where(f"batch_no IN ({str(accepted)[1:-1]})")
-                    batched = examples.join(members.select(LINE_NO, "batch_no"), LINE_NO)
-                    self.trees.append(_fit_trees(batched, len(accepted), min_leaf_rows, seed))
+                side_by_side(
+                    self.spark,
+                    partial(self.trees.append, trees),
+                    partial(self.batches.append, recorded),
+                )
                 self.notes.update(batches=stop, trees=self.tree_count + len(accepted))
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -115,20 +122,19 @@ class BatchForest(Store):
             quality = self.spark.read.schema(QUALITY).parquet(folder)
         return self.batches.read().join(quality, "trees", "left")
 
-    def _record_batches(self, lines: DataFrame) -> list[int]:
-        """Record at most `BATCHES_PER_COMMIT` batches, and return the numbers of those accepted."""
-        coverage = batch_class_coverage(lines, "batch_no").withColumnRenamed("complete", "accepted")
-        accepted, records = [], []
-        for batch in sorted(coverage.select(BATCHES.names[:-1]).collect()):
-            if batch["accepted"]:
-                accepted.append(batch["batch_no"])
-            records.append((*batch, self.tree_count + len(accepted)))
-        self.batches.append(small_frame(self.spark, records, BATCHES).coalesce(1))
-        return accepted
-
-    def _vote_in_passes(self, rows: DataFrame, rank_labels: bool) -> Iterator[tuple[DataFrame, int]]:
+    def _describe_batches(self, lines: DataFrame) -> list[dict]:
+        """The records of at most `BATCHES_PER_COMMIT` new batches, in order."""
+        records, trees = [], self.tree_count
+        for batch in sorted(batch_class_coverage(lines, "batch_no").collect()):
+            trees += batch["complete"]
+            records.append({**batch.asDict(), "accepted": batch["complete"], "trees": trees})
+        return records
+
+    def _vote_in_passes(
+        self, rows: DataFrame, rank_labels: bool
+    ) -> Iterator[tuple[DataFrame, int]]:
         """After each group of trees: the rows with their votes, and the trees before the group."""
-        done = 0
+        votes, done = ScratchTable(self.spark, "votes"), 0
         for start in range(0, self.batch_count, BATCHES_PER_PASS):
             in_pass = F.col("batch_no").between(start, start + BATCHES_PER_PASS - 1)
             stored = self.trees.read().where(in_pass).toArrow().sort_by("batch_no")
@@ -139,12 +145,14 @@ class BatchForest(Store):
             if trees:
                 rows = _add_votes(rows.drop(_POSITIONS), trees, rank_labels)
                 if done + len(trees) < self.tree_count:
-                    rows = checkpoint(rows)
+                    rows = votes.rewrite(rows)
                 yield rows, done
                 done += len(trees)
 
 
 def _fit_trees(examples: DataFrame, batches: int, min_leaf_rows: int, seed: int) -> DataFrame:
+    """A tree for each of `batches` consecutive batches that has examples, in a task of its own."""
+
     def fit(batch: pa.Table) -> pa.Table:
         batch = batch.sort_by(LINE_NO)
         rng = np.random.default_rng([seed, batch["batch_no"][0].as_py()])
@@ -152,10 +160,11 @@ def _fit_trees(examples: DataFrame, batches: int, min_leaf_rows: int, seed: int)
         parts = {name: to_lists(values[None]) for name, values in tree._asdict().items()}
         return pa.table({"batch_no": batch["batch_no"][:1], **parts})
 
+    task = F.pmod("batch_no", F.lit(batches)).cast("int").alias("task")
     return (
-        examples.select("batch_no", LINE_NO, CLUSTER, FEATURES)
-        .repartition(2 * batches, "batch_no")
-        .groupBy("batch_no")
+        examples.select(task, "batch_no", LINE_NO, CLUSTER, FEATURES)
+        .repartitionById(batches, "task")
+        .groupBy("task")
         .applyInArrow(fit, TREES)
     )
 

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shortlist.functions.keys import key_presence
-from shortlist.functions.vectors import zeros
+from shortlist.functions.vectors import vector_sum, zeros
 from shortlist.functions.weights import HUNDREDTHS, affinity_score
 from shortlist.operators.joins import Lookup, lookup_join
 from shortlist.operators.metrics import full_marks, rank_points
-from shortlist.operators.ranking import best_clusters, cluster_rank
+from shortlist.operators.ranking import cluster_rank, top_k_per_key
 from shortlist.schema import (
     CLUSTER,
     CLUSTERS,
@@ -89,7 +89,8 @@ def affinity_vectors(counts: DataFrame, n_clusters: int = N_CLUSTERS) -> DataFra
     def with_gap(entry: Column, index: Column) -> Column:
         """A seen cluster's share, after a zero for each unseen cluster just before it."""
         previous = F.coalesce(F.get("seen", index - 1)[CLUSTER], F.lit(-1))
-        return F.concat(zeros(entry[CLUSTER] - previous - 1), F.array(entry["worth"] / F.col("total")))
+        share = entry["worth"] / F.col("total")
+        return F.concat(zeros(entry[CLUSTER] - previous - 1), F.array(share))
 
     unseen_at_end = zeros(n_clusters - 1 - F.element_at("seen", -1)[CLUSTER])
     shares = F.concat(F.flatten(F.transform("seen", with_gap)), unseen_at_end)
@@ -98,7 +99,7 @@ def affinity_vectors(counts: DataFrame, n_clusters: int = N_CLUSTERS) -> DataFra
 
 def affinity_pivot(vectors: DataFrame, n_clusters: int = N_CLUSTERS) -> DataFrame:
     """`affinity_vectors` with a column `aff_N` per cluster, null where the place never saw it."""
-    cells = (f"nullif({AFFINITIES}[{cluster}], 0D) AS aff_{cluster}" for cluster in range(n_clusters))
+    cells = (f"nullif({AFFINITIES}[{n}], 0D) AS aff_{n}" for n in range(n_clusters))
     return vectors.selectExpr(*PLACE, *cells)
 
 
@@ -107,24 +108,20 @@ def place_lists(counts: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 
     `top_affinity` is the first cluster's share of the place's worth, and `covered` that of all `k`.
     """
-    places = counts.groupBy(*PLACE).agg(
-        F.sum("event_count").alias("event_count"),
-        F.sum(worth()).alias("total"),
-        best_clusters(worth(), k).alias("best"),
-    )
-    scores = F.col("best")["score"]
-    listed = F.aggregate(scores, F.lit(0).cast("long"), lambda total, score: total + score)
+    scored = counts.withColumn("score", worth())
+    places = top_k_per_key(scored, PLACE, k, totals=["event_count", "score"])
+    best_scores = F.col("best")["score"]
     return places.select(
         *PLACE,
         "event_count",
         F.col("best")[CLUSTER].alias(CLUSTERS),
-        (scores[0] / F.col("total")).alias("top_affinity"),
-        (listed / F.col("total")).alias("covered"),
+        (best_scores[0] / F.col("score")).alias("top_affinity"),
+        (vector_sum(best_scores) / F.col("score")).alias("covered"),
     )
 
 
 def recommend_by_place(history: DataFrame, requests: DataFrame, id_column: str = ID) -> DataFrame:
-    """Each request's id with the `clusters` and `covered` of its place; null for an unseen place."""
+    """Each request's id with the `clusters` and `covered` of its place; null if that is new."""
     lists = place_lists(booking_counts(history)).select(*PLACE, CLUSTERS, "covered")
     places = requests.select(id_column, *PLACE)
     return lookup_join(places, Lookup(lists, PLACE), spread_by=[id_column]).drop(*PLACE)
@@ -155,7 +152,8 @@ def leave_one_out(counts: DataFrame) -> DataFrame:
     )
     one_booking = affinity_score(F.lit(1), F.lit(1))
     remaining = worth() - one_booking
-    stays_ahead = F.coalesce(standing.withField("worth", remaining) > F.col("runner_up"), F.lit(True))
+    runner_up = F.col("runner_up")
+    stays_ahead = runner_up.isNull() | (standing.withField("worth", remaining) > runner_up)
     return ranked.where(F.col("bookings") > 0).select(
         *PLACE,
         CLUSTER,

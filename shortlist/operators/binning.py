@@ -1,30 +1,35 @@
-"""Cutting each feature's range into a few bins, so that split search can work on histograms."""
+"""Cutting each feature's range into a few bins, so that split search can work on histograms.
+
+The edges come from one pass over all rows, which counts each feature's values in *cells*. Values
+share a cell if their leading bits agree, and as few bits are ignored as leave `MAX_CELLS` cells.
+Unlike a quantile sketch or a sample, such counts don't depend on how the rows are partitioned.
+"""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shortlist.arrays import from_lists, to_lists
-from shortlist.schema import FEATURES, LINE_NO
+from shortlist.arrays import from_lists
+from shortlist.operators.reduction import KeyedArrays, reduce_arrays
+from shortlist.schema import FEATURES
 
 MAX_BINS = 255
-# The edges are placed from about this many rows at most. All rows are then binned and counted.
-EDGE_SAMPLE_ROWS = 200_000
+MAX_CELLS = 1024
 
 
 @dataclass(frozen=True)
 class Bins:
     """`edges[f]` are the rising upper edges of feature f's bins, padded with infinity.
 
-    A value is at most `edges[f, b]` exactly if its bin is at most b. Every finite edge has values
-    on both sides.
+    A value is at most `edges[f, b]` exactly if its bin is at most b. Every finite edge lies halfway
+    between two neighbouring values of the `row_count` rows that the bins were fitted to.
     """
 
     edges: np.ndarray
+    row_count: int
 
     def encode(self, features: np.ndarray) -> np.ndarray:
         """The bin of every value of a rows-by-features matrix."""
@@ -34,49 +39,82 @@ class Bins:
         return codes
 
 
-def fit_bins(rows: DataFrame, row_count: int, n_bins: int, key: str = LINE_NO) -> Bins:
-    """Bins of similar size for the `features` of `rows`, the same for any order of the rows."""
+def fit_bins(rows: DataFrame, n_bins: int) -> Bins:
+    """Bins of similar size for the `features` of `rows`."""
     if not 2 <= n_bins <= MAX_BINS:
         raise ValueError(f"the number of bins must lie between 2 and {MAX_BINS}, not {n_bins}")
-    if row_count > EDGE_SAMPLE_ROWS:
-        lot = F.xxhash64(key) / 2.0**64 + 0.5
-        rows = rows.where(lot < EDGE_SAMPLE_ROWS / row_count)
-
-    def by_feature(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = from_lists(batch[FEATURES]).T
-            numbers = np.arange(len(columns), dtype=np.int32)
-            yield pa.record_batch({"feature_no": numbers, "values": to_lists(columns)})
 
-    def place_edges(group: pa.Table) -> pa.Table:
-        edges = bin_edges(group["values"].combine_chunks().flatten().to_numpy(), n_bins)
-        return pa.table({"feature_no": group["feature_no"][:1], "values": to_lists(edges[None])})
+    def count_cells(batch: pa.RecordBatch) -> KeyedArrays:
+        ones = np.ones(len(batch))
+        for feature, column in enumerate(from_lists(batch[FEATURES]).T):
+            # Adding zero turns -0.0, which has other bits, into 0.0.
+            values = np.sort(column + 0.0)
+            yield feature, _Cells(0, values, values, ones).coarsened().flat()
 
-    layout = "feature_no int, values array<double>"
-    values = rows.select(FEATURES).mapInArrow(by_feature, layout)
-    found = sorted(values.groupBy("feature_no").applyInArrow(place_edges, layout).collect())
-    return Bins(np.array([edges for _, edges in found]).reshape(-1, n_bins))
+    def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return _Cells.from_flat(left).merged(_Cells.from_flat(right)).flat()
 
+    size = feature_count(rows) * (3 * MAX_CELLS + 1)
+    counted = reduce_arrays(rows.select(FEATURES), count_cells, size, merge)
+    features = [_Cells.from_flat(values) for values in counted.values()]
+    edges = np.array([cells.bin_edges(n_bins) for cells in features]).reshape(-1, n_bins)
+    return Bins(edges, int(features[0].count.sum()) if features else 0)
 
-def bin_edges(values: np.ndarray, n_bins: int) -> np.ndarray:
-    """Upper edges of `n_bins` bins, halfway between neighbouring values and padded with infinity.
 
-    Plain quantiles would spend most bins on a very common value, such as the zeros of an affinity.
-    So a value's mass is capped at two bins, just enough to give it a bin of its own.
-    """
-    distinct, counts = np.unique(values, return_counts=True)
-    starts_bin = np.ones(len(distinct) - 1, dtype=bool)
-    if len(distinct) > n_bins:
-        mass = counts.astype(np.float64)
-        while (cap := 2 * mass.sum() / n_bins) < 0.999 * mass.max():
-            mass = np.minimum(mass, cap)
-        centres = (np.cumsum(mass) - mass / 2) / mass.sum()
-        starts_bin = np.diff(np.floor(centres * n_bins)) > 0
-    edges = halfway(distinct[:-1], distinct[1:])[starts_bin]
-    return np.pad(edges, (0, n_bins - len(edges)), constant_values=np.inf)
+def feature_count(rows: DataFrame) -> int:
+    """The length that all `features` of `rows` have; 0 if there are no rows."""
+    some_row = rows.selectExpr(f"size({FEATURES})").first()
+    return some_row[0] if some_row else 0
 
 
 def halfway(low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """A threshold that keeps `low` on its left and `high` on its right, even for adjacent floats."""
+    """A threshold with `low` on its left and `high` on its right, even for adjacent floats."""
     middle = low / 2 + high / 2
     return np.where(middle < high, middle, low)
+
+
+class _Cells(NamedTuple):
+    """Runs of one feature's values in rising order: each one's lowest, highest and count."""
+
+    ignored_bits: int
+    low: np.ndarray
+    high: np.ndarray
+    count: np.ndarray
+
+    @classmethod
+    def from_flat(cls, values: np.ndarray) -> "_Cells":
+        return cls(int(values[0]), *values[1:].reshape(3, -1))
+
+    def flat(self) -> np.ndarray:
+        return np.hstack(self)
+
+    def merged(self, other: "_Cells") -> "_Cells":
+        runs = np.hstack([self[1:], other[1:]])
+        in_order = runs.take(np.argsort(runs[0], kind="stable"), axis=1)
+        return _Cells(max(self.ignored_bits, other.ignored_bits), *in_order).coarsened()
+
+    def coarsened(self) -> "_Cells":
+        """Join the runs of each cell, after ignoring more bits if there are too many cells."""
+        bits, ignored = self.low.view(np.uint64), self.ignored_bits
+        differences = bits[1:] ^ bits[:-1]
+        if len(differences) >= MAX_CELLS:
+            ignored = max(ignored, int(np.sort(differences)[-MAX_CELLS]).bit_length())
+        starts = np.flatnonzero(np.concatenate([[True], differences >> np.uint64(ignored) > 0]))
+        high, count = np.maximum.reduceat(self.high, starts), np.add.reduceat(self.count, starts)
+        return _Cells(ignored, self.low[starts], high, count)
+
+    def bin_edges(self, n_bins: int) -> np.ndarray:
+        """Upper edges of `n_bins` bins of whole cells, padded with infinity.
+
+        Plain quantiles would spend most bins on a very common value, such as the zeros of an
+        affinity. So a cell weighs at most two bins, just enough to give it a bin of its own.
+        """
+        starts_bin = np.ones(len(self.count) - 1, dtype=bool)
+        if len(self.count) > n_bins:
+            mass = self.count
+            while (ceiling := 2 * mass.sum() / n_bins) < 0.999 * mass.max():
+                mass = np.minimum(mass, ceiling)
+            centres = (np.cumsum(mass) - mass / 2) / mass.sum()
+            starts_bin = np.diff(np.floor(centres * n_bins)) > 0
+        edges = halfway(self.high[:-1], self.low[1:])[starts_bin]
+        return np.pad(edges, (0, n_bins - len(edges)), constant_values=np.inf)

@@ -1,11 +1,12 @@
 """Combining the models' probabilities, and the blend with the history match."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from shortlist.arrays import from_lists, label_positions
 from shortlist.functions.lists import backfill
@@ -18,13 +19,14 @@ from shortlist.functions.vectors import (
 )
 from shortlist.operators.joins import align_by_id
 from shortlist.operators.metrics import full_marks
+from shortlist.operators.reduction import KeyedArrays, reduce_arrays
 from shortlist.schema import (
     CLUSTER,
     CLUSTERS,
+    DOUBLE,
     ID,
     INT,
     LIST_LENGTH,
-    LONG,
     MODEL,
     PROBS,
     struct_of,
@@ -75,12 +77,13 @@ def blended_lists(
     """`add_blend` for every row of `ids`. A missing or unusable vector counts as zeros."""
     # The ids go through the same aggregation as the vectors, which saves joining the wide rows.
     rows = scores.unionByName(ids.withColumn("_wanted", F.lit(True)), allowMissingColumns=True)
-    vectors = rows.groupBy(*ids.columns).agg(*_model_vectors(weights), F.max("_wanted").alias("_wanted"))
+    wanted = F.max("_wanted").alias("_wanted")
+    vectors = rows.groupBy(*ids.columns).agg(*_model_vectors(weights), wanted)
     return add_blend(vectors.where("_wanted").drop("_wanted"), weights)
 
 
 def final_lists(matches: DataFrame, blended: DataFrame, ids: Sequence[str] = (ID,)) -> DataFrame:
-    """Per row of `blended`: `matched`, `blended`, and `clusters`, the one filled up by the other."""
+    """Per row of `blended`: `matched`, `blended`, and `clusters`, one filled up by the other."""
     both = align_by_id(
         blended.select(*ids, F.col(CLUSTERS).alias("blended")),
         matches.select(*ids, F.col(CLUSTERS).alias("matched")),
@@ -98,38 +101,30 @@ def search_weights(
     `cases` has the columns of `vectors_by_model` and the true `hotel_cluster`. They are read once:
     each task tries all weightings on its rows and sends on one sum per weighting.
     """
-    names = [f"{model}_pct" for model in models]
-    percents = np.array(weightings, dtype=np.int32)
-    marks = full_marks()
-
-    def try_weightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        points, seen = np.zeros((2, len(percents)), dtype=np.int64)
-        for batch in batches:
-            vectors = [from_lists(batch[model]) for model in models]
-            labels = batch[CLUSTER].to_numpy()
-            for index, weights in enumerate(percents / 100):
-                blended = sum(weight * vector for weight, vector in zip(weights, vectors))
-                positions = label_positions(blended, labels)
-                points[index] += (marks // positions[positions <= LIST_LENGTH]).sum()
-            seen += len(labels)
-        yield pa.record_batch([*percents.T, points, seen], names=[*names, "points", "cases"])
-
-    layout = struct_of(**dict.fromkeys(names, INT), points=LONG, cases=LONG)
+    shares, marks = np.array(weightings) / 100, full_marks()
+
+    def try_weightings(batch: pa.RecordBatch) -> KeyedArrays:
+        vectors, labels = [from_lists(batch[model]) for model in models], batch[CLUSTER].to_numpy()
+        for index, weights in enumerate(shares):
+            blended = sum(weight * vector for weight, vector in zip(weights, vectors))
+            positions = label_positions(blended, labels)
+            listed = positions[positions <= LIST_LENGTH]
+            yield index, np.array([(marks // listed).sum(), len(labels)])
+
     normalised = (F.coalesce(l1_normalize(F.col(model)), zeros()).alias(model) for model in models)
-    totals = (
-        cases.select(CLUSTER, *normalised)
-        .mapInArrow(try_weightings, layout)
-        .unionByName(small_frame(cases.sparkSession, [(*w, 0, 0) for w in weightings], layout))
-        .groupBy(*names)
-        .agg(F.sum("points").alias("points"), F.sum("cases").alias("cases"))
-    )
-    with_best = totals.agg(F.collect_list(F.struct("*")).alias("all"), F.max("points").alias("best"))
-    points, count = F.col("points"), F.col("cases")
-    return with_best.select(F.inline("all"), "best").select(
-        *names,
-        F.try_divide(points, count * marks).alias("map_at_5"),
-        ((count > 0) & (points == F.col("best"))).alias("is_best"),
-    )
+    totals = reduce_arrays(cases.select(CLUSTER, *normalised), try_weightings, 2 * len(weightings))
+    most_points = max((points for points, _ in totals.values()), default=None)
+
+    def outcome(index: int) -> tuple[float | None, bool]:
+        if not totals:
+            return None, False
+        points, count = totals[index]
+        return points / (count * marks), bool(points == most_points)
+
+    percents = {f"{model}_pct": INT for model in models}
+    layout = struct_of(**percents, map_at_5=DOUBLE, is_best=BooleanType())
+    rows = [(*weights, *outcome(index)) for index, weights in enumerate(weightings)]
+    return small_frame(cases.sparkSession, rows, layout)
 
 
 def _model_vectors(models: Iterable[str]) -> list[Column]:

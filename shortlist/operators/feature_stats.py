@@ -1,19 +1,18 @@
 """Statistics of the column `features`: profiles, quantiles, correlations and split gains."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortlist.arrays import from_lists, to_lists
 from shortlist.operators.binning import MAX_BINS, fit_bins
+from shortlist.operators.reduction import KeyedArrays, reduce_arrays
 from shortlist.schema import CLUSTER, FEATURES, N_CLUSTERS
 
 FEATURE_NO = "feature_no"
-# Rows from which the correlation takes each feature's typical value.
-CENTRING_ROWS = 101
 # Split search aims at no more than this many bookings per range of a feature's values.
 ROWS_PER_RANGE = 10_000
 
@@ -65,42 +64,36 @@ def quantile_edges(vectors: DataFrame, n_bins: int = 32, accuracy: int = 1000) -
 def absolute_correlations(vectors: DataFrame, width: int) -> DataFrame:
     """`abs_corr` of every pair `feature_a` < `feature_b`; null if one of them is constant.
 
-    Each task multiplies its rows into one matrix of products and sends on the sums per pair. The
-    features are first shifted by a value that they really take. That keeps a large offset from
-    cancelling the digits that matter, and turns a constant feature into exact zeros.
+    Each task multiplies its rows into one matrix of co-moments, and these are merged (Chan, Golub
+    and LeVeque 1979). A mean is kept as its distance from a value that the feature really takes, so
+    a large offset can't cancel the digits that matter, and a constant feature gives exact zeros.
     """
-    typical = [row[FEATURES] for row in vectors.select(FEATURES).take(CENTRING_ROWS)]
-    centre = np.quantile(typical or [np.zeros(width)], 0.5, axis=0, method="lower")
-    sum_names = ("n", "a", "b", "aa", "bb", "ab")
-
-    def pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count, sums, products = 0.0, np.zeros(width), np.zeros((width, width))
-        for batch in batches:
-            shifted = from_lists(batch[FEATURES]) - centre
-            count += len(shifted)
-            sums += shifted.sum(axis=0)
-            products += shifted.T @ shifted
-        a, b = (index.astype(np.int32) for index in np.triu_indices(width, 1))
-        squares = products.diagonal()
-        values = (np.full(len(a), count), sums[a], sums[b], squares[a], squares[b], products[a, b])
-        yield pa.record_batch([a, b, *values], names=["feature_a", "feature_b", *sum_names])
-
-    every_pair = vectors.sparkSession.createDataFrame(pa.Table.from_batches(pair_sums(iter(()))))
-    totals = (
-        vectors.select(FEATURES)
-        .mapInArrow(pair_sums, every_pair.schema)
-        .unionByName(every_pair)
-        .groupBy("feature_a", "feature_b")
-        .agg(*(F.sum(name).alias(name) for name in sum_names))
-    )
-
-    def scatter(first: str, second: str) -> Column:
-        return F.col(first + second) - F.try_divide(F.col(first) * F.col(second), F.col("n"))
 
-    both_vary = (scatter("a", "a") > 0) & (scatter("b", "b") > 0)
-    pearson = F.try_divide(scatter("a", "b"), F.sqrt(scatter("a", "a")) * F.sqrt(scatter("b", "b")))
-    abs_corr = F.when(both_vary, F.least(F.abs(pearson), F.lit(1.0)))
-    return totals.select("feature_a", "feature_b", abs_corr.alias("abs_corr"))
+    def co_moments(batch: pa.RecordBatch) -> KeyedArrays:
+        values = from_lists(batch[FEATURES])
+        shifted = values - values[0]
+        mean = shifted.mean(axis=0)
+        shifted -= mean
+        yield 0, np.vstack([np.full(width, len(values)), values[0], mean, shifted.T @ shifted])
+
+    def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        count, anchor, mean, moments = np.split(left.reshape(-1, width), [1, 2, 3])
+        added, its_anchor, its_mean, its_moments = np.split(right.reshape(-1, width), [1, 2, 3])
+        step = (its_anchor - anchor) + (its_mean - mean)
+        share = added / (count + added)
+        moments = moments + its_moments + step.T * step * count * share
+        return np.vstack([count + added, anchor, mean + step * share, moments]).ravel()
+
+    size = (width + 3) * width
+    totals = reduce_arrays(vectors.select(FEATURES), co_moments, size, merge)
+    moments = totals.get(0, np.zeros(size)).reshape(-1, width)[3:]
+    a, b = np.int32(np.triu_indices(width, 1))
+    spread = np.sqrt(moments.diagonal())
+    pairs = {"feature_a": a, "feature_b": b, "joint": moments[a, b], "scale": spread[a] * spread[b]}
+    pearson = F.abs(F.try_divide("joint", "scale"))
+    return vectors.sparkSession.createDataFrame(pa.table(pairs)).select(
+        "feature_a", "feature_b", F.when(pearson > 1, 1.0).otherwise(pearson).alias("abs_corr")
+    )
 
 
 def best_split_gains(examples: DataFrame, width: int) -> DataFrame:
@@ -110,14 +103,15 @@ def best_split_gains(examples: DataFrame, width: int) -> DataFrame:
     sorted values. So that no task has to sort a whole feature, the values are cut into ranges.
     Each range is scanned on its own, starting from the summed counts of the ranges below it.
     """
-    no_gain = examples.sparkSession.range(width).selectExpr(f"int(id) AS {FEATURE_NO}", "0D AS gain")
+    every_feature = examples.sparkSession.range(width)
+    no_gain = every_feature.selectExpr(f"int(id) AS {FEATURE_NO}", "0D AS gain")
     totals = np.zeros(N_CLUSTERS)
     for cluster, count in examples.groupBy(CLUSTER).count().collect():
         totals[cluster] = count
     row_count = int(totals.sum())
     if not row_count:
         return no_gain
-    bins = fit_bins(examples, row_count, min(row_count // ROWS_PER_RANGE + 2, MAX_BINS))
+    bins = fit_bins(examples, min(row_count // ROWS_PER_RANGE + 2, MAX_BINS))
 
     @F.arrow_udf("array<short>")
     def ranges_of(features: pa.Array) -> pa.Array:
@@ -137,7 +131,8 @@ def best_split_gains(examples: DataFrame, width: int) -> DataFrame:
     left_squares, left_rows = F.col("squares"), F.col("rows")
     right_squares = total_squares - 2 * F.col("products") + left_squares
     purity = left_squares / left_rows + F.try_divide(right_squares, row_count - left_rows)
-    gains = left.select(FEATURE_NO, ((purity - total_squares / row_count) / row_count).alias("gain"))
+    gain = (purity - total_squares / row_count) / row_count
+    gains = left.select(FEATURE_NO, gain.alias("gain"))
     return gains.unionByName(no_gain).groupBy(FEATURE_NO).agg(F.max("gain").alias("gain"))
 
 
@@ -145,14 +140,13 @@ def _left_of_each_value(counts: DataFrame, n_ranges: int, totals: np.ndarray) ->
     """For the rows up to each value, with cluster counts L: sum(L), sum(L^2) and sum(totals L)."""
     # What lies below a range enters it as rows with a null value, which sort first.
     upwards = Window.partitionBy(FEATURE_NO, CLUSTER).orderBy("range")
+    reaches = F.lead("range", 1, n_ranges - 1).over(upwards)
+    later_ranges = F.when(F.col("range") < F.col("last"), F.sequence(F.col("range") + 1, "last"))
     carried = (
-        counts.where(F.col("range") < n_ranges - 1)
-        .groupBy(FEATURE_NO, CLUSTER, "range")
+        counts.groupBy(FEATURE_NO, CLUSTER, "range")
         .agg(F.sum("rows").alias("rows"))
-        .withColumns(
-            {"rows": F.sum("rows").over(upwards), "last": F.lead("range", 1, n_ranges - 1).over(upwards)}
-        )
-        .withColumn("range", F.explode(F.sequence(F.col("range") + 1, F.col("last"))))
+        .withColumns({"rows": F.sum("rows").over(upwards), "last": reaches})
+        .withColumn("range", F.explode(later_ranges))
         .drop("last")
     )
     of_cluster = Window.partitionBy(FEATURE_NO, "range", CLUSTER).orderBy("value")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.functions import dates
@@ -29,9 +29,18 @@ from shortlist.schema import (
     SEARCH_FIELDS,
     USER,
 )
+from shortlist.session import side_by_side
 
 RAW_FEATURES = tuple(f for f in SEARCH_FIELDS if f not in (EVENT_TIME, USER, CHECK_IN, CHECK_OUT))
-DATE_FEATURES = ("srch_duration", "time_to_ci", "ci_month", "ci_day", "bk_month", "bk_day", "bk_hour")
+DATE_FEATURES = (
+    "srch_duration",
+    "time_to_ci",
+    "ci_month",
+    "ci_day",
+    "bk_month",
+    "bk_day",
+    "bk_hour",
+)
 TRAITS = "traits"
 KIND = "kind"
 
@@ -52,17 +61,6 @@ def stack_searches(**kinds: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), starmap(uniform, kinds.items()))
 
 
-def trait_names(destinations: DataFrame) -> list[str]:
-    """The numeric traits of a destination: every column but its id."""
-    return [column for column in destinations.columns if column != DESTINATION]
-
-
-def feature_names(destinations: DataFrame) -> list[str]:
-    """What each position of a feature vector holds."""
-    affinities = (f"aff_{cluster}" for cluster in range(N_CLUSTERS))
-    return [*RAW_FEATURES, *trait_names(destinations), *affinities, *DATE_FEATURES]
-
-
 def fill_dates(searches: DataFrame) -> DataFrame:
     """Repair and parse the stay dates. A missing or unreadable date or time becomes 1970-01-01."""
     missing = F.lit(dates.MISSING_DATE)
@@ -88,43 +86,53 @@ def add_date_features(searches: DataFrame) -> DataFrame:
     )
 
 
-def join_side_features(
-    searches: DataFrame, affinity: DataFrame, destinations: DataFrame, spread_by: Sequence[str]
-) -> DataFrame:
-    """Add the destination's `traits` and the place's `affinities`; null where there is no match.
+class FeatureBuilder:
+    """Turns searches into vectors, given the result of `affinity_vectors` and the destinations.
 
-    Both tables grow with the log and a few destinations draw most searches, so neither is forced
-    into a broadcast and hot keys are salted. The narrower vector is joined first.
+    Both tables grow with the log. Each is counted once, and broadcast only if that proves it small.
+    Otherwise it is joined by a shuffle, in which the few places that draw most searches are salted.
     """
-    traits = destinations.selectExpr(
-        f"bigint({DESTINATION}) AS {DESTINATION}",
-        f"{_filled_array(trait_names(destinations))} AS {TRAITS}",
-    )
-    return lookup_join(
-        searches, Lookup(traits, [DESTINATION]), Lookup(affinity, PLACE), spread_by=spread_by
-    )
 
+    def __init__(self, affinity: DataFrame, destinations: DataFrame):
+        self.trait_names = [column for column in destinations.columns if column != DESTINATION]
+        traits = destinations.selectExpr(
+            f"bigint({DESTINATION}) AS {DESTINATION}",
+            f"{_filled_array(self.trait_names)} AS {TRAITS}",
+        )
+        self._lookups = side_by_side(
+            affinity.sparkSession,
+            lambda: Lookup(traits, [DESTINATION]).measured(_row_bytes(len(self.trait_names))),
+            lambda: Lookup(affinity, PLACE).measured(_row_bytes(N_CLUSTERS)),
+        )
 
-def assemble_features(enriched: DataFrame, destinations: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The `keep` columns and the vector `features` of the result of `join_side_features`."""
-    vector = F.concat(
-        F.expr(_filled_array(RAW_FEATURES)),
-        F.coalesce(TRAITS, zeros(len(trait_names(destinations)))),
-        F.coalesce(AFFINITIES, zeros(N_CLUSTERS)),
-        F.expr(_filled_array(DATE_FEATURES)),
-    )
-    return add_date_features(enriched).select(*keep, vector.alias(FEATURES))
-
+    @property
+    def names(self) -> list[str]:
+        """What each position of a vector holds."""
+        affinities = (f"aff_{cluster}" for cluster in range(N_CLUSTERS))
+        return [*RAW_FEATURES, *self.trait_names, *affinities, *DATE_FEATURES]
+
+    def build(self, searches: DataFrame, key: str, *keep: str) -> DataFrame:
+        """Each search's `key`, its `keep` columns and its `features`. None is lost or doubled."""
+        return self.assemble(self.join(searches, key), key, *keep)
+
+    def join(self, searches: DataFrame, key: str) -> DataFrame:
+        """Add the destination's `traits` and the place's `affinities`; null if there are none."""
+        return lookup_join(searches, *self._lookups, spread_by=[key])
+
+    def assemble(self, joined: DataFrame, *keep: str | Column) -> DataFrame:
+        """The `keep` columns and the vector `features` of the result of `join`."""
+        vector = F.concat(
+            F.expr(_filled_array(RAW_FEATURES)),
+            F.coalesce(TRAITS, zeros(len(self.trait_names))),
+            F.coalesce(AFFINITIES, zeros(N_CLUSTERS)),
+            F.expr(_filled_array(DATE_FEATURES)),
+        )
+        return add_date_features(joined).select(*keep, vector.alias(FEATURES))
 
-def feature_table(
-    searches: DataFrame, affinity: DataFrame, destinations: DataFrame, keep: Sequence[str]
-) -> DataFrame:
-    """The `keep` columns, which identify a search, and its `features`.
 
-    `affinity` comes from `affinity_vectors`. No search is lost or doubled.
-    """
-    enriched = join_side_features(searches, affinity, destinations, spread_by=keep)
-    return assemble_features(enriched, destinations, keep)
+def _row_bytes(vector_length: int) -> int:
+    """An upper bound for a row of a few keys and one vector of doubles, with their null flags."""
+    return 64 + 9 * vector_length
 
 
 def _filled_array(columns: Sequence[str]) -> str:

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,8 @@ from shortlist.session import shuffle_width, small_frame
 ROWS_PER_SALT = 20_000
 # The most key fingerprints, of eight bytes each, that are ever broadcast.
 MAX_BROADCAST_KEYS = 2_000_000
+# The largest table, uncompressed, that is ever broadcast.
+MAX_BROADCAST_BYTES = 96 << 20
 
 
 @dataclass(frozen=True)
@@ -30,32 +32,25 @@ class Lookup:
     keys: Sequence[str]
     match_nulls: bool = False
     prefilter: bool = False
+    is_small: bool = False
 
+    def measured(self, row_bytes: int) -> "Lookup":
+        """Count the table, whose rows take at most `row_bytes`, to see if it may be broadcast."""
+        return replace(self, is_small=self.table.count() * row_bytes <= MAX_BROADCAST_BYTES)
 
-def lookup_join(
-    rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
-) -> DataFrame:
-    """Left join `rows` to each of the `lookups` in turn. All sides may be of any size.
 
-    One counting pass over the keys of `rows` finds the hot ones. Their rows are salted by a hash
-    of the `spread_by` columns and their table row is repeated once per salt, so no task gets much
-    more than its share. Without hot keys these are plain joins, which Spark turns into broadcasts
-    if it finds a table small.
+def lookup_join(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str]) -> DataFrame:
+    """Left join `rows` to each of the `lookups`. All sides may be of any size.
+
+    A table that was measured to be small is broadcast, after any shuffle. For the others, one
+    counting pass over the keys of `rows` finds the hot ones. Their rows are salted by a hash of the
+    `spread_by` columns and their table row is repeated once per salt, so no task gets much more
+    than its share.
     """
-    row_bound, salts = _count_keys(rows, lookups, rows_per_salt)
-    joined = rows
-    for lookup, hot_keys in zip(lookups, salts):
-        table, keys = lookup.table, list(lookup.keys)
-        _require_same_types(rows, table, keys)
-        if lookup.prefilter and row_bound <= MAX_BROADCAST_KEYS:
-            table = _keep_fingerprints(table, F.broadcast(_fingerprints(rows, keys)), keys)
-        if hot_keys:
-            hot = small_frame(rows.sparkSession, hot_keys, struct_of(_hot=LONG, _salts=INT))
-            salt_count = F.coalesce("_salts", F.lit(1))
-            joined = _salted(joined, keys, hot, F.pmod(F.hash(*spread_by), salt_count))
-            table = _salted(table, keys, hot, F.explode(F.sequence(F.lit(0), salt_count - 1)))
-            keys.append("_salt")
-        joined = join_on(joined, table, keys, "left", lookup.match_nulls).drop("_salt")
+    large = [lookup for lookup in lookups if not lookup.is_small]
+    joined = _salted_join(rows, large, spread_by) if large else rows
+    for small in (lookup for lookup in lookups if lookup.is_small):
+        joined = join_on(joined, F.broadcast(small.table), small.keys, "left", small.match_nulls)
     return joined
 
 
@@ -66,7 +61,8 @@ def join_on(
     renamed = {key: f"_right_{key}" for key in keys}
     equals = "<=>" if match_nulls else "="
     condition = " AND ".join(f"`{key}` {equals} `{other}`" for key, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
+    return joined.drop(*renamed.values())
 
 
 def narrow_to_keys(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -88,8 +84,26 @@ def align_by_id(ids: DataFrame, *tables: DataFrame, on: Sequence[str] = (ID,)) -
     return reduce(lambda aligned, table: aligned.join(table, list(on), "left"), tables, ids)
 
 
+def _salted_join(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str]) -> DataFrame:
+    row_bound, salts = _count_keys(rows, lookups)
+    joined = rows
+    for lookup, hot_keys in zip(lookups, salts):
+        table, keys = lookup.table, list(lookup.keys)
+        _require_same_types(rows, table, keys)
+        if lookup.prefilter and row_bound <= MAX_BROADCAST_KEYS:
+            table = _keep_fingerprints(table, F.broadcast(_fingerprints(rows, keys)), keys)
+        if hot_keys:
+            hot = small_frame(rows.sparkSession, hot_keys, struct_of(_hot=LONG, _salts=INT))
+            salt_count = F.coalesce("_salts", F.lit(1))
+            joined = _salted(joined, keys, hot, F.pmod(F.hash(*spread_by), salt_count))
+            table = _salted(table, keys, hot, F.explode(F.sequence(F.lit(0), salt_count - 1)))
+            keys.append("_salt")
+        joined = join_on(joined, table, keys, "left", lookup.match_nulls).drop("_salt")
+    return joined
+
+
 def _count_keys(
-    rows: DataFrame, lookups: Sequence[Lookup], rows_per_salt: int
+    rows: DataFrame, lookups: Sequence[Lookup]
 ) -> tuple[int, list[list[tuple[int, int]]]]:
     """An upper bound on the number of rows, and per lookup its hot fingerprints with their salts.
 
@@ -97,20 +111,20 @@ def _count_keys(
     bounds what is collected here and broadcast afterwards. Other keys need no salt.
     """
     width = shuffle_width(rows.sparkSession)
-    keys = (F.struct(F.lit(index), fingerprint(lookup.keys)) for index, lookup in enumerate(lookups))
+    keys = F.array(*(fingerprint(lookup.keys) for lookup in lookups))
     heaviest = (
-        rows.select(F.explode(F.array(*keys)).alias("key"))
-        .rollup("key")
+        rows.select(F.posexplode(keys).alias("lookup", "key"))
+        .groupingSets([["lookup", "key"], []], "lookup", "key")
         .count()
-        .where(F.col("count") > rows_per_salt)
+        .where(F.col("count") > ROWS_PER_SALT)
         .orderBy(F.desc("count"))
         .take(2 * width * len(lookups) + 1)
     )
-    counts = dict(heaviest)
-    row_bound = counts.pop(None, rows_per_salt)
+    counts = {(index, key): count for index, key, count in heaviest}
+    row_bound = counts.pop((None, None), ROWS_PER_SALT)
     salts = [[] for _ in lookups]
     for (index, hot), count in counts.items():
-        salts[index].append((hot, min(math.ceil(count / rows_per_salt), 4 * width)))
+        salts[index].append((hot, min(math.ceil(count / ROWS_PER_SALT), 4 * width)))
     return row_bound, salts
 
 

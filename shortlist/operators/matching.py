@@ -45,6 +45,7 @@ from shortlist.schema import (
 
 TABLE = "score_table"
 MONTH = "month"
+_IS_FIRST = "_is_first"
 
 
 @dataclass(frozen=True)
@@ -77,7 +78,9 @@ class Tier:
 _VISIT = (USER, CITY, DESTINATION)
 
 CITY_DISTANCE = ScoreTable("city_distance", (CITY, DISTANCE), BY_MONTH, (CITY, DISTANCE))
-NO_DISTANCE = ScoreTable("no_distance", (USER, CITY, *PLACE), RECENCY, (*_VISIT, COUNTRY), (DISTANCE,))
+NO_DISTANCE = ScoreTable(
+    "no_distance", (USER, CITY, *PLACE), RECENCY, (*_VISIT, COUNTRY), absent=(DISTANCE,)
+)
 ANY_CITY = ScoreTable("any_city", (USER, *PLACE), RECENCY, (*_VISIT, DISTANCE))
 SAME_CITY = ScoreTable("same_city", (USER, CITY, *PLACE), RECENCY, (*_VISIT, COUNTRY, DISTANCE))
 
@@ -107,7 +110,8 @@ def score_lines(
     month, is_booking = F.col(MONTH), F.col(IS_BOOKING)
     entries = _fan_out(
         lines.withColumn(MONTH, month_index(F.col(EVENT_TIME), epoch)),
-        {table: key_presence(table.present, table.absent) for table in tables},
+        tables,
+        [F.when(key_presence(table.present, table.absent), table.name) for table in tables],
         keep=[CLUSTER, MONTH, IS_BOOKING],
     )
     weight = F.coalesce(
@@ -230,9 +234,14 @@ class Matcher:
         carried = [*ids, *keep, *per]
         tables = Lookup(lookup, [*self.keys, *per], match_nulls=True, prefilter=True)
         looked_up = lookup_join(self._probes(requests, carried), tables, spread_by=ids)
-        hit = F.when(F.col("best").isNotNull(), F.struct(TABLE, "best"))
-        found = F.map_from_entries(F.collect_list(hit)).alias("found")
-        return looked_up.groupBy(*carried).agg(found).withColumn(CLUSTERS, self.clusters())
+        is_hit = F.col("best").isNotNull()
+        hits = F.collect_list(F.when(is_hit, F.struct(TABLE, "best")))
+        return (
+            looked_up.where(is_hit | F.col(_IS_FIRST))
+            .groupBy(*carried)
+            .agg(F.map_from_entries(hits).alias("found"))
+            .withColumn(CLUSTERS, self.clusters())
+        )
 
     def backtest(
         self, lines: DataFrame, cases: DataFrame, ids: Sequence[str], keep: Sequence[str] = ()
@@ -244,7 +253,7 @@ class Matcher:
         and not once per month. A key has at most one row per cluster and month.
         """
         cases = cases.withColumn(MONTH, month_index(F.col(EVENT_TIME), self.epoch))
-        asked = self._probes(cases, [MONTH]).distinct()
+        asked = self._probes(cases, [MONTH]).drop(_IS_FIRST).distinct()
         monthly = score_lines(lines, self.tables, self.epoch, by_month=True)
 
         of_key = Window.partitionBy(*self.keys)
@@ -296,8 +305,8 @@ class Matcher:
         """Per tier, the clusters `offered` and `placed`, and the `requests` where it placed one."""
         offered = [or_empty(self._offered_by(tier)[CLUSTER]) for tier in self.tiers]
         # What a tier places is what it adds to the length of the list of the tiers before it.
-        lengths = [F.lit(0)]
-        lengths += [F.size(backfill(*offered[:n], k=self.length)) for n in range(1, len(offered) + 1)]
+        up_to = (backfill(*offered[: index + 1], k=self.length) for index in range(len(offered)))
+        lengths = [F.lit(0), *map(F.size, up_to)]
         sizes = answers.select(
             F.array(*map(F.size, offered)).alias("offered"), F.array(*lengths).alias("length")
         )
@@ -317,8 +326,8 @@ class Matcher:
         """The requests that look up some key of `scores`: those whose list these can change."""
         changed = scores.select(*self.keys).distinct().withColumn("touched", F.lit(True))
         changes = Lookup(changed, self.keys, match_nulls=True)
-        touched = lookup_join(self._probes(requests, [ID]), changes, spread_by=[ID]).where("touched")
-        return requests.join(touched.select(ID), ID, "left_semi")
+        probed = lookup_join(self._probes(requests, [ID]), changes, spread_by=[ID])
+        return requests.join(probed.where("touched").select(ID), ID, "left_semi")
 
     def reweighted(self, old: Weighting, new: Weighting, suffix: str) -> "Matcher":
         """The same cascade with `new` in place of `old`; the changed tables get a name `suffix`."""
@@ -327,7 +336,8 @@ class Matcher:
             changed = replace(table, name=f"{table.name}_{suffix}", weighting=new)
             return changed if table.weighting == old else table
 
-        return replace(self, tiers=tuple(replace(tier, table=swap(tier.table)) for tier in self.tiers))
+        tiers = (replace(tier, table=swap(tier.table)) for tier in self.tiers)
+        return replace(self, tiers=tuple(tiers))
 
     def _offered_by(self, tier: Tier) -> Column:
         found = F.col("found")
@@ -337,26 +347,25 @@ class Matcher:
         return offered
 
     def _probes(self, requests: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """A row for each table in which a request could be found, or one empty row if in none."""
+        """A row for each table in which a request could be found, or one empty row if in none.
+
+        Each request's first row is marked, so that its other rows can be dropped if they miss.
+        """
         lacks = {tier.table: tier.request_lacks for tier in self.tiers}
-        conditions = {
-            table: key_presence([k for k in table.keys if k in table.present], lacks.get(table, ()))
-            for table in self.tables
-        }
-        return _fan_out(requests, conditions, keep, keep_unmatched=True)
+        names = []
+        for table in self.tables:
+            needed = [key for key in table.keys if key in table.present]
+            names.append(F.when(key_presence(needed, lacks.get(table, ())), table.name))
+        marked = requests.withColumn("_first", F.coalesce(*names, F.lit("")))
+        no_table = F.when(F.col("_first") == "", "")
+        probes = _fan_out(marked, self.tables, [*names, no_table], [*keep, "_first"])
+        return probes.withColumn(_IS_FIRST, F.col("_first") == F.col(TABLE)).drop("_first")
 
 
 def _fan_out(
-    rows: DataFrame,
-    conditions: dict[ScoreTable, Column],
-    keep: Sequence[str],
-    keep_unmatched: bool = False,
+    rows: DataFrame, tables: Sequence[ScoreTable], names: Sequence[Column], keep: Sequence[str]
 ) -> DataFrame:
-    """One row in the shared layout for each table whose condition a row meets."""
-    tables = list(conditions)
-    names = [F.when(condition, table.name) for table, condition in conditions.items()]
-    if keep_unmatched:
-        names.append(F.when(F.coalesce(*names).isNull(), ""))
+    """One row in the shared layout of `tables` for each of a row's `names` that isn't null."""
     fanned = rows.withColumn(TABLE, F.explode(F.array(*names))).where(F.col(TABLE).isNotNull())
 
     def masked(key: str) -> Column:

@@ -21,8 +21,8 @@ def rank_points(position: Column, k: int = LIST_LENGTH) -> Column:
 
 
 def map_at_k(position: Column, k: int = LIST_LENGTH) -> Column:
-    """Aggregate to MAP@k, the mean of 1 / position with 0 for a miss; null without cases."""
-    return F.try_divide(F.sum(rank_points(position, k)), F.count("*") * full_marks(k))
+    """Aggregate to MAP@k, the mean of 1 / position with 0 for a miss. A null is no case."""
+    return F.try_divide(F.sum(rank_points(position, k)), F.count(position) * full_marks(k))
 
 
 def list_quality(items: Column, where: Column | None = None, truth: str = CLUSTER) -> list[Column]:

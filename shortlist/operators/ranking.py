@@ -6,7 +6,7 @@ no more rows here than there are clusters.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shortlist.schema import CLUSTER, LIST_LENGTH
@@ -17,25 +17,31 @@ def cluster_rank(keys: Sequence[str], score: Column, ties_as_text: bool = False)
 
     Ties go to the lower cluster, or with `ties_as_text` to the first as text (10 before 2).
     """
-    order = Window.partitionBy(*keys).orderBy(score.desc(), _tie_breaker(ties_as_text))
-    return F.row_number().over(order)
-
-
-def best_clusters(score: Column, k: int = LIST_LENGTH, ties_as_text: bool = False) -> Column:
-    """Aggregate a key's rows into its `k` best, as structs with `hotel_cluster` and `score`."""
-    entry = F.struct(
-        (-score).alias("deficit"),
-        _tie_breaker(ties_as_text).alias("tie_breaker"),
-        F.struct(F.col(CLUSTER), score.alias("score")).alias("entry"),
-    )
-    return F.slice(F.sort_array(F.collect_list(entry)), 1, k)["entry"]
+    return F.row_number().over(_best_first(keys, score, ties_as_text))
 
 
 def top_k_per_key(
-    scores: DataFrame, keys: Sequence[str], k: int = LIST_LENGTH, ties_as_text: bool = False
+    scores: DataFrame,
+    keys: Sequence[str],
+    k: int = LIST_LENGTH,
+    ties_as_text: bool = False,
+    totals: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per key, whose `best` holds the `k` clusters with the highest `score`."""
-    return scores.groupBy(*keys).agg(best_clusters(F.col("score"), k, ties_as_text).alias("best"))
+    """One row per key, whose `best` are its `k` best as structs of `hotel_cluster` and `score`.
+
+    The columns named in `totals` are summed over all of the key's clusters.
+    """
+    # A window sorts the rows once. `collect_list` in a grouping would sort them twice, once on
+    # each side of the shuffle, and then sort each list.
+    order = _best_first(keys, F.col("score"), ties_as_text)
+    whole_key = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = scores.select(
+        *keys,
+        F.row_number().over(order).alias("_rank"),
+        F.collect_list(F.struct(CLUSTER, "score")).over(order.rowsBetween(0, k - 1)).alias("best"),
+        *(F.sum(column).over(whole_key).alias(column) for column in totals),
+    )
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def latest_per_key(
@@ -46,10 +52,12 @@ def latest_per_key(
     It is an aggregate rather than a window, so a key's many versions shrink before the shuffle.
     """
     others = [column for column in rows.columns if column not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_row"), *extras)
+    last_row = F.max_by(F.struct(*others), F.struct(*order)).alias("_row")
+    latest = rows.groupBy(*keys).agg(last_row, *extras)
     kept = (f"_row.{column}" for column in others if column not in latest.columns)
     return latest.select(*keys, *kept, *latest.columns[len(keys) + 1 :])
 
 
-def _tie_breaker(as_text: bool) -> Column:
-    return F.col(CLUSTER).cast("string") if as_text else F.col(CLUSTER)
+def _best_first(keys: Sequence[str], score: Column, ties_as_text: bool) -> WindowSpec:
+    tie_breaker = F.col(CLUSTER).cast("string") if ties_as_text else F.col(CLUSTER)
+    return Window.partitionBy(*keys).orderBy(score.desc(), tie_breaker)

@@ -1,19 +1,11 @@
-"""Repeatable random splits of an exact size, and consecutive batches.
+"""Repeatable random splits of an exact size, and consecutive batches."""
 
-A row's lot is the MD5 digest of a seed and its unique key, so a split depends neither on row
-order nor on partitioning. The rows with the lowest lots are set aside. Finding the last of them
-takes a few counting passes over the key column and no sort; the split itself is then a filter.
-"""
-
-import math
-from collections import defaultdict
-from collections.abc import Mapping
 from dataclasses import dataclass
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shortlist.operators.lots import is_drawn, lot
 from shortlist.operators.numbering import assign_row_ids, number_by_digest
 from shortlist.schema import CLUSTER, ID, IS_BOOKING, LINE_NO, N_CLUSTERS, REQUESTS, TRUTH
 
@@ -24,34 +16,48 @@ STRATIFIED_SEED = 43
 # Log lines, clicks included, from which the forest grows one tree.
 BATCH_LINES = 200_000
 
-# Each counting pass fixes two more digits of the cutoff and brings back 256 counts per stratum.
-# The search ends by collecting the remaining candidates, once there are at most this many.
-MAX_COLLECTED = 4096
 
+@dataclass(frozen=True, eq=False)
+class Split:
+    """`lines`, divided into history and holdout by a condition."""
 
-def filter_bookings(lines: DataFrame) -> DataFrame:
-    """The lines that are bookings rather than clicks."""
-    return lines.where(F.col(IS_BOOKING) == 1)
+    lines: DataFrame
+    is_held_out: Column
 
+    @classmethod
+    def of(cls, history: DataFrame, holdout: DataFrame) -> "Split":
+        """A split whose parts are separate tables. Reading one part doesn't scan the other."""
+        lines = history.withColumn("_held_out", F.lit(False)).unionByName(
+            holdout.withColumn("_held_out", F.lit(True))
+        )
+        return cls(lines, F.col("_held_out"))
 
-def lot(key: str = LINE_NO, seed: int = HOLDOUT_SEED) -> Column:
-    """A row's place in the repeatable random order, as hexadecimal text."""
-    return F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
+    @property
+    def history(self) -> DataFrame:
+        """The lines to learn from."""
+        return self.lines.where(~self.is_held_out)
 
+    @property
+    def holdout(self) -> DataFrame:
+        """The lines to measure quality on."""
+        return self.lines.where(self.is_held_out)
 
-def is_held_out(
-    rows: DataFrame, key: str = LINE_NO, fraction: float = SET_ASIDE, seed: int = HOLDOUT_SEED
-) -> Column:
-    """A condition that holds for exactly `fraction` of `rows`, rounded up."""
-    return _among_lowest_lots(rows, key, F.lit(0), fraction, seed)
+    @property
+    def bookings(self) -> "Split":
+        """The same split of only the bookings. Clicks are dropped before any digest is computed."""
+        return Split(filter_bookings(self.lines), self.is_held_out)
+
+
+def filter_bookings(lines: DataFrame) -> DataFrame:
+    """The lines that are bookings rather than clicks."""
+    return lines.where(F.col(IS_BOOKING) == 1)
 
 
 def holdout_split(
-    rows: DataFrame, key: str = LINE_NO, fraction: float = SET_ASIDE, seed: int = HOLDOUT_SEED
-) -> tuple[DataFrame, DataFrame]:
-    """Divide `rows` into history and a holdout of exactly `fraction` of them, rounded up."""
-    held_out = is_held_out(rows, key, fraction, seed)
-    return rows.where(~held_out), rows.where(held_out)
+    lines: DataFrame, key: str = LINE_NO, fraction: float = SET_ASIDE, seed: int = HOLDOUT_SEED
+) -> Split:
+    """Divide `lines` into history and a holdout of exactly `fraction` of them, rounded up."""
+    return Split(lines, is_drawn(lines, key, fraction, seed))
 
 
 def number_holdout(
@@ -78,7 +84,7 @@ def stratified_split(
     Exactly `fraction` of the rows, rounded up, are 'validation'. They are shared out among the
     labels by largest remainder.
     """
-    set_aside = _among_lowest_lots(rows, key, F.col(label), fraction, seed)
+    set_aside = is_drawn(rows, key, fraction, seed, strata=label)
     return rows.withColumn("split", F.when(set_aside, "validation").otherwise("train"))
 
 
@@ -110,86 +116,3 @@ def batch_class_coverage(lines: DataFrame, *batch: str, n_clusters: int = N_CLUS
         )
         .withColumn("complete", F.col("clusters") == n_clusters)
     )
-
-
-def proportional_quotas(sizes: Mapping[int, int], fraction: float) -> dict[int, int]:
-    """Share `fraction` of all rows, rounded up, among strata by largest remainder."""
-    if not 0 <= fraction <= 1:
-        raise ValueError(f"fraction must lie between 0 and 1, not {fraction}")
-    total = sum(sizes.values())
-    wanted = math.ceil(Fraction(str(fraction)) * total)
-    quotas = {stratum: size * wanted // total for stratum, size in sizes.items()}
-    by_remainder = sorted(sizes, key=lambda stratum: (-(sizes[stratum] * wanted % total), stratum))
-    for stratum in by_remainder[: wanted - sum(quotas.values())]:
-        quotas[stratum] += 1
-    return quotas
-
-
-@dataclass(frozen=True)
-class _Search:
-    """A stratum's cutoff is the `rank`-th lowest of the `size` lots that begin with `prefix`."""
-
-    prefix: str
-    rank: int
-    size: int
-
-    def narrowed(self, counts: Mapping[str, int]) -> "_Search":
-        rank = self.rank
-        for prefix, count in sorted(counts.items()):
-            if rank <= count:
-                return _Search(prefix, rank, count)
-            rank -= count
-        raise RuntimeError("the rows changed while they were being split")
-
-
-def _among_lowest_lots(
-    rows: DataFrame, key: str, stratum: Column, fraction: float, seed: int
-) -> Column:
-    digest = lot(key, seed)
-    lots = rows.select(stratum.alias("stratum"), digest.alias("lot"), F.col(key).alias("key"))
-    cutoffs = _find_cutoffs(lots, fraction)
-    if not cutoffs:
-        return F.lit(False)
-    entries = ", ".join(
-        f"{number}, named_struct('lot', '{last_lot}', 'key', {last_key}L)"
-        for number, (last_lot, last_key) in cutoffs.items()
-    )
-    cutoff = F.try_element_at(F.expr(f"map({entries})"), stratum)
-    own = F.struct(digest.alias("lot"), F.col(key).cast("long").alias("key"))
-    return F.coalesce(own <= cutoff, F.lit(False))
-
-
-def _find_cutoffs(lots: DataFrame, fraction: float) -> dict[int, tuple[str, int]]:
-    """The lot and key of the last row that each stratum sets aside, by radix selection."""
-    digits = 2
-    counts = _count_prefixes(lots, digits)
-    sizes = {stratum: sum(by_prefix.values()) for stratum, by_prefix in counts.items()}
-    searches = {
-        stratum: _Search("", quota, sizes[stratum])
-        for stratum, quota in proportional_quotas(sizes, fraction).items()
-        if quota
-    }
-    while searches:
-        searches = {stratum: search.narrowed(counts[stratum]) for stratum, search in searches.items()}
-        open_ranges = ", ".join(f"'{stratum}:{search.prefix}'" for stratum, search in searches.items())
-        candidates = lots.where(f"concat(stratum, ':', left(lot, {digits})) IN ({open_ranges})")
-        if sum(search.size for search in searches.values()) <= MAX_COLLECTED:
-            found = defaultdict(list)
-            for stratum, digest, key in sorted(candidates.collect()):
-                found[stratum].append((digest, key))
-            return {stratum: found[stratum][search.rank - 1] for stratum, search in searches.items()}
-        if digits >= 32:
-            raise ValueError("a split needs a key that is unique")
-        digits += 2
-        counts = _count_prefixes(candidates, digits)
-    return {}
-
-
-def _count_prefixes(lots: DataFrame, digits: int) -> dict[int, dict[str, int]]:
-    counted = lots.groupBy("stratum", F.substring("lot", 1, digits)).count().toArrow()
-    counts = defaultdict(dict)
-    for stratum, prefix, count in zip(*(column.to_pylist() for column in counted.columns)):
-        if stratum is None or prefix is None:
-            raise ValueError("a split needs a key and a label that are never null")
-        counts[stratum][prefix] = count
-    return counts

@@ -25,21 +25,27 @@ CLICK_PCTS = (0, 5, 15, 50, 100)
 
 
 def place_cluster_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count bookings and events per place and cluster, and give each cluster's share of its place."""
-    return affinity.cluster_shares(affinity.booking_counts(read_table(spark, data_dir, "search_log")))
+    """Count bookings and events per place and cluster, and give each one's share of its place."""
+    log = read_table(spark, data_dir, "search_log")
+    return affinity.cluster_shares(affinity.booking_counts(log))
 
 
 def affinity_pivot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lay the affinities out with one row per place and one column per cluster, also as CSV."""
     out = Outputs(spark, out_dir, "affinity_pivot")
-    return affinity.affinity_pivot(write_affinity(out, read_table(spark, data_dir, "search_log")))
+    vectors = write_affinity(out, read_table(spark, data_dir, "search_log"))
+    export_affinity(out, vectors)
+    return affinity.affinity_pivot(vectors)
 
 
 def write_affinity(out: Outputs, lines: DataFrame) -> DataFrame:
-    """Write the affinities of `lines` as the CSV table `place_affinity`; return them as vectors."""
-    vectors = out.table("affinity_vectors", affinity.affinity_vectors(affinity.booking_counts(lines)))
+    """Write each place's vector of affinities as a table, and return it."""
+    return out.table("affinity_vectors", affinity.affinity_vectors(affinity.booking_counts(lines)))
+
+
+def export_affinity(out: Outputs, vectors: DataFrame) -> None:
+    """Write the affinities as the CSV table `place_affinity`, with one column per cluster."""
     out.csv("place_affinity", affinity.affinity_pivot(vectors))
-    return vectors
 
 
 def affinity_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

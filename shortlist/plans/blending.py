@@ -22,13 +22,16 @@ __all__ = [
 ]
 
 
-def blend_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def blend_recommendations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Blend the three models' stored probabilities into five clusters for every template id.
 
     Writes the result file `blend_lists`.
     """
     out = Outputs(spark, out_dir, "blend_recommendations")
-    lists = out.table("blend", _template_blend(spark, data_dir).select(ID, CLUSTERS, "top_score", "models"))
+    blended = _template_blend(spark, data_dir)
+    lists = out.table("blend", blended.select(ID, CLUSTERS, "top_score", "models"))
     out.lists("blend_lists", lists)
     return list_as_text(lists)
 
@@ -59,7 +62,8 @@ def model_top_five(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         top_k_mass(probs).alias("top_mass"),
     )
     lists = out.table("top_five", ranked)
-    out.csv("model_lists", lists.select(ID, CLUSTER, entry_name_of(F.col(MODEL)).alias(MODEL)), [MODEL])
+    folder_name = entry_name_of(F.col(MODEL)).alias(MODEL)
+    out.csv("model_lists", lists.select(ID, CLUSTER, folder_name), partition_by=[MODEL])
     return lists
 
 

@@ -5,7 +5,8 @@ from shortlist.plans.shared_sql import USABLE, as_text, normalised, ranking, wei
 _TEMPLATE = with_vectors("(SELECT id FROM output_template)", "model_scores", "id")
 
 BLEND_RECOMMENDATIONS = f"""
-SELECT id, {as_text(ranking("blend") + "[1:5]")} AS hotel_cluster, list_max(blend) AS top_score, models
+SELECT id, {as_text(ranking("blend") + "[1:5]")} AS hotel_cluster,
+       list_max(blend) AS top_score, models
 FROM (SELECT *, {weighted()} AS blend FROM {_TEMPLATE})"""
 
 BLEND_WITHOUT_FOREST = f"""

@@ -78,7 +78,8 @@ steps AS (
     FROM ordered GROUP BY ALL),
 splits AS (
     SELECT feature_no,
-           (sum(upwards) OVER below / sum(n) OVER below + sum(downwards) OVER above / sum(n) OVER above
+           (sum(upwards) OVER below / sum(n) OVER below
+            + sum(downwards) OVER above / sum(n) OVER above
             - sum(upwards) OVER whole / sum(n) OVER whole) / sum(n) OVER whole AS gain
     FROM steps
     WINDOW whole AS (PARTITION BY feature_no), below AS (PARTITION BY feature_no ORDER BY value),

@@ -4,7 +4,8 @@ from shortlist.plans.key_statistics import KEY_SETS
 
 APPROX_HOT_KEYS = """
 SELECT key_name, key_value, count(*) AS line_count
-FROM (UNPIVOT (SELECT srch_destination_id, hotel_market, user_location_city, user_id FROM search_log)
+FROM (UNPIVOT (SELECT srch_destination_id, hotel_market, user_location_city, user_id
+               FROM search_log)
       ON COLUMNS(*) INTO NAME key_name VALUE key_value)
 GROUP BY ALL HAVING 200 * count(*) >= (SELECT count(*) FROM search_log)"""
 

@@ -1,4 +1,4 @@
-"""Jobs that score the history match, and other untrained recommenders, on lines they didn't see."""
+"""Jobs that score the history match and other untrained recommenders on lines they didn't see."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +9,9 @@ from shortlist.functions.weights import FLAT, RECENCY
 from shortlist.operators.affinity import popular_clusters, recommend_by_place
 from shortlist.operators.matching import MONTH, Matcher
 from shortlist.operators.metrics import compare_lists, fixed_rows, list_quality
-from shortlist.operators.splits import filter_bookings, holdout_split
+from shortlist.operators.splits import Split, filter_bookings, holdout_split
 from shortlist.schema import CLUSTER, CLUSTERS, INT, IS_BOOKING, LINE_NO, struct_of
-from shortlist.session import small_frame
+from shortlist.session import side_by_side, small_frame
 from shortlist.sources.tables import read_table
 
 __all__ = [
@@ -25,8 +25,8 @@ __all__ = [
 
 def match_holdout_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the match by MAP@5 on the held-out bookings, the held-out clicks and both."""
-    history, holdout = holdout_split(read_table(spark, data_dir, "search_log"))
-    answers = Matcher().match(history, holdout, [LINE_NO], keep=[CLUSTER, IS_BOOKING])
+    split = _split_log(spark, data_dir)
+    answers = Matcher().match(split.history, split.holdout, [LINE_NO], keep=[CLUSTER, IS_BOOKING])
     is_booking = F.col(IS_BOOKING) == 1
     scopes = {"bookings": is_booking, "clicks": ~is_booking, "all": None}
     report = [
@@ -38,9 +38,8 @@ def match_holdout_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_tier_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often each rank of each tier names the booked cluster of a held-out booking."""
-    history, cases = _history_and_cases(spark, data_dir)
     matcher = Matcher()
-    answers = matcher.explain(matcher.match(history, cases, [LINE_NO], keep=[CLUSTER]))
+    answers = matcher.explain(_match_bookings(matcher, _split_log(spark, data_dir)))
     is_hit = F.col("offer")[CLUSTER] == F.col(CLUSTER)
     offers = answers.withColumn("offer", F.explode("offers")).select(
         "offer.tier",
@@ -67,10 +66,9 @@ def match_weight_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Both cascades are served by one scan of history and one join.
     """
-    history, cases = _history_and_cases(spark, data_dir)
     variants = {"recency": Matcher(), "flat": Matcher().reweighted(RECENCY, FLAT, "flat")}
     all_tiers = dict.fromkeys(tier for matcher in variants.values() for tier in matcher.tiers)
-    answers = Matcher(tuple(all_tiers)).match(history, cases, [LINE_NO], keep=[CLUSTER])
+    answers = _match_bookings(Matcher(tuple(all_tiers)), _split_log(spark, data_dir))
     lists = answers.withColumns({name: matcher.clusters() for name, matcher in variants.items()})
     report = [
         [
@@ -98,19 +96,27 @@ def match_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_holdout_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the recommenders that need no training on the held-out bookings, as the bar to beat."""
-    history, cases = _history_and_cases(spark, data_dir)
-    by_place = recommend_by_place(history, cases, LINE_NO).withColumnRenamed(CLUSTERS, "by_place")
-    answers = Matcher().match(history, cases, [LINE_NO], keep=[CLUSTER]).join(by_place, LINE_NO)
+    """Score the recommenders that need no training on held-out bookings, as the bar to beat."""
+    split = _split_log(spark, data_dir)
+    matches, by_place, popular = side_by_side(
+        spark,
+        lambda: _match_bookings(Matcher(), split),
+        lambda: recommend_by_place(split.history, split.bookings.holdout, LINE_NO),
+        lambda: popular_clusters(split.bookings.history),
+    )
     methods = {
-        "popular": popular_clusters(filter_bookings(history)),
+        "popular": popular,
         "affinity": F.col("by_place"),
         "match": F.col(CLUSTERS),
         "match_then_affinity": backfill(F.col(CLUSTERS), F.col("by_place")),
     }
+    answers = matches.join(by_place.withColumnRenamed(CLUSTERS, "by_place"), LINE_NO)
     return compare_lists(answers, methods, "method")
 
 
-def _history_and_cases(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    history, holdout = holdout_split(read_table(spark, data_dir, "search_log"))
-    return history, filter_bookings(holdout)
+def _split_log(spark: SparkSession, data_dir: str) -> Split:
+    return holdout_split(read_table(spark, data_dir, "search_log"))
+
+
+def _match_bookings(matcher: Matcher, split: Split) -> DataFrame:
+    return matcher.match(split.history, split.bookings.holdout, [LINE_NO], keep=[CLUSTER])

@@ -50,7 +50,8 @@ _EARLIER_MONTH = "h.date_time < date_trunc('month', r.date_time)"
 MATCH_TIME_BACKTEST = f"""
 WITH bookings AS (SELECT *, line_no AS id FROM search_log WHERE is_booking = 1)
 SELECT date_trunc('month', date_time)::DATE AS month_start, {_MATCH_QUALITY}
-FROM bookings LEFT JOIN {match_lists("search_log", "bookings", sees=_EARLIER_MONTH)} lists USING (id)
+FROM bookings
+LEFT JOIN {match_lists("search_log", "bookings", sees=_EARLIER_MONTH)} lists USING (id)
 GROUP BY ALL"""
 
 BASELINE_HOLDOUT_MAP = f"""

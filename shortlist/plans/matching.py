@@ -26,13 +26,14 @@ from shortlist.schema import (
     PLACE,
     USER,
 )
-from shortlist.session import cached
+from shortlist.session import cached, side_by_side
 from shortlist.sources import feeds
 from shortlist.sources.csv_files import as_list_file, list_as_text
 from shortlist.sources.outputs import Outputs
 from shortlist.sources.tables import read_table
 
 __all__ = [
+    "cascade_candidates",
     "city_distance_purity",
     "city_distance_scores",
     "history_match",
@@ -50,8 +51,11 @@ def history_match(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     out = Outputs(spark, out_dir, "history_match")
     answers = out.table("matches", match_requests(spark, data_dir))
-    out.lists("match_lists", answers)
-    out.report("tier_totals", Matcher().tier_totals(answers))
+    side_by_side(
+        spark,
+        lambda: out.lists("match_lists", answers),
+        lambda: out.report("tier_totals", Matcher().tier_totals(answers)),
+    )
     return as_list_file(answers)
 
 
@@ -74,12 +78,30 @@ def match_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cascade_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List all that each tier offers a request, and whether it is placed, a repeat or too late."""
+    answers = Matcher().explain(match_requests(spark, data_dir))
+    offer = F.col("offer")
+    is_first = F.array_position(F.col("offers")[CLUSTER], offer[CLUSTER]) == F.col("index") + 1
+    outcome = (
+        F.when(F.array_contains("placed", offer), "placed")
+        .when(is_first, "list_full")
+        .otherwise("repeat")
+    )
+    offers = answers.select(ID, "offers", "placed", F.posexplode("offers").alias("index", "offer"))
+    return offers.select(
+        ID, "offer.tier", "offer.tier_rank", f"offer.{CLUSTER}", outcome.alias("outcome")
+    )
+
+
 def match_tier_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many clusters each tier offers and places, and in how many requests' lists."""
     return Matcher().tier_totals(match_requests(spark, data_dir))
 
 
-def city_distance_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def city_distance_scores(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Build the ranked lookup table of clusters per city and exact distance, weighted by month."""
     ranked = ranked_scores(read_table(spark, data_dir, "search_log"), [CITY_DISTANCE])
     score = F.expr(f"score div {HUNDREDTHS}").alias("score")
@@ -112,12 +134,16 @@ def text_key_match(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     def with_text_keys(table: str, line_format: feeds.LineFormat, *typed: str) -> DataFrame:
         feed = feeds.distinct_lines(read_table(spark, data_dir, table))
-        keys = (F.nullif(line_format.text_of(k), F.lit("")).alias(k) for k in (USER, CITY, DISTANCE, *PLACE))
+        keys = (
+            F.nullif(line_format.text_of(key), F.lit("")).alias(key)
+            for key in (USER, CITY, DISTANCE, *PLACE)
+        )
         return feeds.good_lines(feeds.judge_lines(feed, line_format)).select(*keys, *typed)
 
     history = with_text_keys("log_feed", feeds.LOG_LINE, EVENT_TIME, IS_BOOKING, CLUSTER)
     with cached(with_text_keys("request_feed", feeds.REQUEST_LINE, *FEED_KEY, ID)) as requests:
         matched = Matcher().match(history, requests, ids=FEED_KEY, keep=[ID])
         answers = out.table("matches", matched.select(*FEED_KEY, ID, CLUSTERS))
-    out.lists("match_lists", answers)
+    # One id may have any number of lines, so the file is not sorted by id.
+    out.csv("match_lists", as_list_file(answers))
     return list_as_text(answers)

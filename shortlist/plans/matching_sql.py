@@ -23,6 +23,13 @@ FROM search_requests LEFT JOIN {match_lists("search_log", "search_requests")} US
 MATCH_EXPLANATIONS = f"""
 SELECT id, slot, hotel_cluster, tier, tier_rank, score FROM {_OFFERS} WHERE slot IS NOT NULL"""
 
+CASCADE_CANDIDATES = f"""
+SELECT id, tier, tier_rank, hotel_cluster,
+       CASE WHEN slot IS NOT NULL THEN 'placed'
+            WHEN tier = min(tier) OVER (PARTITION BY id, hotel_cluster) THEN 'list_full'
+            ELSE 'repeat' END AS outcome
+FROM {_OFFERS}"""
+
 MATCH_TIER_TOTALS = f"""
 SELECT tier, count(id) AS offered, count(slot) AS placed,
        count(DISTINCT id) FILTER (slot IS NOT NULL) AS requests

@@ -83,17 +83,23 @@ class MatchStore(FeedStore):
         return self.matcher.answer(self.matcher.lookup(self.scores.read()), requests)
 
 
-def booking_counts_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def booking_counts_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Upsert the log feed into stored booking counts, and say what it did to each of them."""
     store = CountStore(spark, Outputs(spark, out_dir, "booking_counts_merge").path("count_store"))
     store.seed(read_table(spark, data_dir, "search_log"))
     store.load(read_table(spark, data_dir, "log_feed"))
     fed = F.col("fed_events")
-    outcome = F.when(fed == 0, "kept").when(fed == F.col("event_count"), "inserted").otherwise("updated")
+    outcome = (
+        F.when(fed == 0, "kept").when(fed == F.col("event_count"), "inserted").otherwise("updated")
+    )
     return store.counts.read().select(*BOOKING_COUNTS.names, outcome.alias("outcome"))
 
 
-def match_refresh_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def match_refresh_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Merge the log feed into the stored match tables, and show each list before and after."""
     folder = Outputs(spark, out_dir, "match_refresh_merge").path("match_store")
     requests = read_table(spark, data_dir, "search_requests")

@@ -1,9 +1,12 @@
 """What the jobs on result files return, in DuckDB SQL."""
 
 from shortlist.plans.shared_sql import (
+    HISTORY,
+    HOLDOUT,
     as_text,
     first_five,
     match_lists,
+    quality,
     ranking,
     weighted,
     with_vectors,
@@ -53,3 +56,6 @@ SELECT * FROM (
     FROM (SELECT id, {_pieces("hotel_cluster")} AS parts FROM earlier_model_lists) result
     FULL JOIN output_template USING (id))
 WHERE fault IS NOT NULL"""
+
+VALIDATION_FILE_SCORE = f"""
+SELECT {quality("matched")} FROM {HOLDOUT} LEFT JOIN {match_lists(HISTORY, HOLDOUT)} USING (id)"""

@@ -7,7 +7,8 @@ input tables as views. The tests compare every job with its statement; no job ru
 from shortlist.schema import LOG_FIELDS, REQUESTS
 
 PLACE = "srch_destination_id, hotel_country, hotel_market"
-HAS_PLACE = "srch_destination_id IS NOT NULL AND hotel_country IS NOT NULL AND hotel_market IS NOT NULL"
+HAS_PLACE = """srch_destination_id IS NOT NULL
+    AND hotel_country IS NOT NULL AND hotel_market IS NOT NULL"""
 MONTH = "(12 * (year(date_time) - 2012) + month(date_time) - 12)"
 RECENCY_WEIGHT = f"{MONTH} * {MONTH} * (3 + 17.6 * is_booking)"
 FLAT_WEIGHT = "3 + 5.56 * is_booking"
@@ -21,7 +22,8 @@ HISTORY = f"(SELECT * FROM {NUMBERED_LOG} WHERE draw >= held)"
 HOLDOUT = f"(SELECT *, line_no AS id FROM {NUMBERED_LOG} WHERE draw < held)"
 HELD_OUT_BOOKINGS = f"(SELECT * FROM {HOLDOUT} WHERE is_booking = 1)"
 
-USABLE = "coalesce(len(probs) = 100 AND len(list_filter(probs, lambda p: isfinite(p))) = 100, false)"
+USABLE = """coalesce(
+    len(probs) = 100 AND len(list_filter(probs, lambda p: isfinite(p))) = 100, false)"""
 
 
 def as_text(clusters: str) -> str:
@@ -41,7 +43,9 @@ def quality(clusters: str, answered: str = "answered") -> str:
         count({position}) AS hits, avg(coalesce(1 / {position}, 0)) AS map_at_5"""
 
 
-def match_offers(history: str, requests: str, weight: str = RECENCY_WEIGHT, sees: str = "true") -> str:
+def match_offers(
+    history: str, requests: str, weight: str = RECENCY_WEIGHT, sees: str = "true"
+) -> str:
     """Every offer of the three tiers per request `id`; its `slot` is null if it wasn't placed."""
     same_visit = f"""h.user_id = r.user_id AND h.user_location_city IS NOT NULL AND {sees}
         AND h.srch_destination_id = r.srch_destination_id
@@ -71,7 +75,8 @@ def match_offers(history: str, requests: str, weight: str = RECENCY_WEIGHT, sees
         SELECT *, row_number() OVER (
             PARTITION BY id, tier ORDER BY score DESC, hotel_cluster::VARCHAR) AS tier_rank
         FROM sums QUALIFY tier_rank <= CASE tier WHEN 1 THEN 5 ELSE 4 END),
-    firsts AS (SELECT *, tier = min(tier) OVER (PARTITION BY id, hotel_cluster) AS is_new FROM offers),
+    firsts AS (
+        SELECT *, tier = min(tier) OVER (PARTITION BY id, hotel_cluster) AS is_new FROM offers),
     counted AS (
         SELECT *, sum(is_new::INT) OVER (PARTITION BY id ORDER BY tier, tier_rank) AS n FROM firsts)
     SELECT id, tier, tier_rank::INT AS tier_rank, hotel_cluster, score::DOUBLE AS score,
@@ -79,7 +84,9 @@ def match_offers(history: str, requests: str, weight: str = RECENCY_WEIGHT, sees
     FROM counted)"""
 
 
-def match_lists(history: str, requests: str, weight: str = RECENCY_WEIGHT, sees: str = "true") -> str:
+def match_lists(
+    history: str, requests: str, weight: str = RECENCY_WEIGHT, sees: str = "true"
+) -> str:
     """`id` and `matched` for the requests that have a match."""
     return f"""(
     SELECT id, list(hotel_cluster ORDER BY slot) AS matched

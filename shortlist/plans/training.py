@@ -6,7 +6,7 @@ Unless a job says otherwise, its model learns from the bookings of history and i
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +19,15 @@ from shortlist.models.batch_forest import BatchForest
 from shortlist.models.boosting import BoostingParams, fit_boosted_trees
 from shortlist.models.random_forest import fit_random_forest
 from shortlist.models.training import Model
-from shortlist.operators.affinity import affinity_vectors, booking_counts
-from shortlist.operators.features import KIND, feature_table, stack_searches
-from shortlist.operators.splits import assign_batches, filter_bookings, holdout_split, stratified_split
-from shortlist.plans.affinity import write_affinity
+from shortlist.operators.features import KIND, FeatureBuilder, stack_searches
+from shortlist.operators.splits import (
+    BATCH_LINES,
+    Split,
+    assign_batches,
+    holdout_split,
+    stratified_split,
+)
+from shortlist.plans.affinity import export_affinity, write_affinity
 from shortlist.plans.features import booking_examples
 from shortlist.schema import (
     CLUSTER,
@@ -39,10 +44,10 @@ from shortlist.schema import (
     TEXT,
     struct_of,
 )
-from shortlist.session import cached, small_frame
+from shortlist.session import cached, side_by_side, small_frame
 from shortlist.sources.outputs import Outputs
 from shortlist.sources.probability_store import ProbabilityStore
-from shortlist.sources.tables import read_table
+from shortlist.sources.tables import describe_tables, read_table
 
 __all__ = [
     "adaboost_recommendations",
@@ -60,6 +65,20 @@ FEATURE_TABLE = struct_of(kind=TEXT, id=LONG, hotel_cluster=INT, features=ArrayT
 LEARNING_CURVE = struct_of(round_no=INT, train_map=DOUBLE, valid_map=DOUBLE, is_best=BooleanType())
 
 
+@dataclass(frozen=True)
+class ModelSettings:
+    """How the three models are trained.
+
+    The forest gets a tree for every batch, and each tree adds to the cost of scoring a request. On
+    a very large log, `max_batches` trades that cost against the use of all history.
+    """
+
+    batch_lines: int = BATCH_LINES
+    max_batches: int | None = None
+    boosting: BoostingParams = BoostingParams()
+    stumps: int = 10
+
+
 @dataclass(frozen=True)
 class TrainingData:
     """The lines of `history`, and one table of `features` for its bookings and for the cases."""
@@ -77,93 +96,129 @@ class TrainingData:
         return self.features.where(F.col(KIND) == kind).select(ID, FEATURES)
 
 
-def stack_cases(holdout: DataFrame, requests: DataFrame | None = None) -> DataFrame:
+def stack_cases(split: Split, requests: DataFrame | None = None) -> DataFrame:
     """The held-out bookings without their outcome, and any `requests`, in one table."""
-    kinds = {HOLDOUT: filter_bookings(holdout).drop(*OUTCOMES)}
-    return stack_searches(**kinds) if requests is None else stack_searches(**kinds, request=requests)
+    holdout = stack_searches(holdout=split.bookings.holdout.drop(*OUTCOMES))
+    return holdout if requests is None else holdout.unionByName(stack_searches(request=requests))
 
 
 def write_features(
-    out: Outputs, history: DataFrame, cases: DataFrame, affinity: DataFrame, destinations: DataFrame
+    out: Outputs, split: Split, cases: DataFrame, affinity: DataFrame, destinations: DataFrame
 ) -> TrainingData:
     """Build the features of history's bookings and of `cases` in one pass, and write them."""
-    searches = stack_searches(history=filter_bookings(history)).unionByName(cases)
-    features = feature_table(searches, affinity, destinations, [KIND, ID, CLUSTER])
-    return TrainingData(history, out.table("features", features, partition_by=[KIND]))
+    searches = stack_searches(history=split.bookings.history).unionByName(cases)
+    features = FeatureBuilder(affinity, destinations).build(searches, ID, KIND, CLUSTER)
+    return TrainingData(split.history, out.table("features", features, partition_by=[KIND]))
 
 
-def train_forest(out: Outputs, data: TrainingData) -> Model:
+def train_forest(out: Outputs, data: TrainingData, settings: ModelSettings) -> Model:
     """Grow the saved forest. If no batch is complete, one tree learns from all bookings."""
-    forest = _grow_forest(out, data)
+    forest = _grow_forest(out, data, settings)
     return forest if forest.tree_count else fit_random_forest(data.examples(), n_trees=1)
 
 
-def train_boosting(out: Outputs, data: TrainingData) -> Model:
+def train_boosting(out: Outputs, data: TrainingData, settings: ModelSettings) -> Model:
     """Boost trees with early stopping, and save the best model and the learning curve."""
-    return _boost(out, data.examples(), BoostingParams())[0]
+    return _boost(out, data.examples(), settings.boosting)[0]
 
 
-def train_adaboost(out: Outputs, data: TrainingData) -> Model:
-    """Fit ten AdaBoost stumps and save them."""
-    model = fit_adaboost(data.examples())
+def train_adaboost(out: Outputs, data: TrainingData, settings: ModelSettings) -> Model:
+    """Fit the AdaBoost stumps and save them."""
+    model = fit_adaboost(data.examples(), settings.stumps)
     out.table("adaboost_model", model.to_frame(out.spark).coalesce(1))
     return model
 
 
-TRAINERS: dict[str, Callable[[Outputs, TrainingData], Model]] = {
+TRAINERS: dict[str, Callable[[Outputs, TrainingData, ModelSettings], Model]] = {
     "forest": train_forest,
     "boosting": train_boosting,
     "adaboost": train_adaboost,
 }
 
 
-def train_and_publish(out: Outputs, data: TrainingData, name: str, kinds: Sequence[str]) -> None:
+def train_and_publish(
+    out: Outputs, data: TrainingData, name: str, kinds: Sequence[str], settings: ModelSettings
+) -> None:
     """Train the named model, store its probabilities per kind of case, and write `NAME_lists`."""
-    model = TRAINERS[name](out, data)
-    for kind in kinds:
-        _probability_store(out, kind).write(model.transform(data.cases(kind)), name)
-    if REQUEST in kinds:
-        scores = stored_probabilities(out, [name], [REQUEST])
-        with cached(scores.select(ID, top_k_classes(F.col(PROBS)).alias(CLUSTERS))) as lists:
-            out.lists(f"{name}_lists", lists)
+    model = TRAINERS[name](out, data, settings)
+
+    def publish(kind: str) -> None:
+        store = _probability_store(out, kind)
+        store.write(model.transform(data.cases(kind)), name)
+        if kind == REQUEST:
+            best = top_k_classes(F.col(PROBS)).alias(CLUSTERS)
+            with cached(store.read([name]).select(ID, best)) as lists:
+                out.lists(f"{name}_lists", lists)
+
+    side_by_side(out.spark, *(partial(publish, kind) for kind in kinds))
 
 
 def stored_probabilities(out: Outputs, models: Sequence[str], kinds: Sequence[str]) -> DataFrame:
     """What `train_and_publish` stored: `id`, `model`, `probs` and `kind`."""
-    tables = (_probability_store(out, kind).read(models).withColumn(KIND, F.lit(kind)) for kind in kinds)
+    tables = (
+        _probability_store(out, kind).read(models).withColumn(KIND, F.lit(kind)) for kind in kinds
+    )
     return reduce(lambda left, right: left.unionByName(right), tables)
 
 
-def forest_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def forest_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
     """Grow a random forest by one tree per batch of history, and rank clusters for every case."""
-    return _recommend(spark, data_dir, out_dir, "forest")
+    out = Outputs(spark, out_dir, "forest_recommendations")
+    _saved_forest(out).clear()
+    return _recommend(out, data_dir, "forest", settings)
 
 
-def boosted_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def boosted_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
     """Train gradient-boosted trees with early stopping, and rank clusters for every case."""
-    return _recommend(spark, data_dir, out_dir, "boosting")
+    out = Outputs(spark, out_dir, "boosted_recommendations")
+    return _recommend(out, data_dir, "boosting", settings)
 
 
-def adaboost_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def adaboost_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
     """Train multiclass AdaBoost on stumps, and rank clusters for every case."""
-    return _recommend(spark, data_dir, out_dir, "adaboost")
+    out = Outputs(spark, out_dir, "adaboost_recommendations")
+    return _recommend(out, data_dir, "adaboost", settings)
 
 
-def random_forest_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def random_forest_holdout(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Train one ordinary random forest on all history bookings, and score the held-out ones."""
     data, cases = _labelled_holdout(Outputs(spark, out_dir, "random_forest_holdout"), data_dir)
     scored = fit_random_forest(data.examples()).transform(cases)
     return with_top_five(scored.select(LINE_NO, F.col(CLUSTER).alias("true_cluster"), PROBS))
 
 
-def forest_growth_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def forest_growth_curve(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
     """Grow the forest batch by batch, and give its MAP@5 on the holdout after each batch.
 
-    With the `out_dir` of a stopped run, the saved forest is continued.
+    With the `out_dir` of a stopped run on the same input, the saved forest is continued.
     """
     out = Outputs(spark, out_dir, "forest_growth_curve")
+    tables = describe_tables(spark, data_dir, "search_log", "destinations")
+    out.claim({**tables, "batch_lines": settings.batch_lines})
     data, cases = _labelled_holdout(out, data_dir)
-    curve = _grow_forest(out, data).growth_curve(cases)
+    curve = _grow_forest(out, data, settings).growth_curve(cases)
     return curve.select("batch_no", "bookings", "accepted", "trees", "holdout_map")
 
 
@@ -171,19 +226,25 @@ def boosting_learning_curve(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    *,
-    params: BoostingParams = BoostingParams(),
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
-    """Boost trees on all bookings of the log, and give both parts' MAP@5 after each round."""
+    """Boost trees on all bookings of the log, and give both parts' MAP@5 as trees are added."""
     out = Outputs(spark, out_dir, "boosting_learning_curve")
-    return _boost(out, out.table("training_features", booking_examples(spark, data_dir)), params)[1]
+    examples = out.table("training_features", booking_examples(spark, data_dir))
+    return _boost(out, examples, settings.boosting)[1]
 
 
-def adaboost_rounds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def adaboost_rounds(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
     """Run AdaBoost on all bookings of the log, and give each stump and its weighted error."""
     out = Outputs(spark, out_dir, "adaboost_rounds")
-    model = fit_adaboost(out.table("training_features", booking_examples(spark, data_dir)))
-    return out.table("adaboost_model", model.to_frame(spark).coalesce(1)).drop("votes")
+    examples = out.table("training_features", booking_examples(spark, data_dir))
+    stumps = fit_adaboost(examples, settings.stumps).to_frame(spark)
+    return out.table("adaboost_model", stumps.coalesce(1)).drop("votes")
 
 
 def with_top_five(scored: DataFrame) -> DataFrame:
@@ -191,31 +252,39 @@ def with_top_five(scored: DataFrame) -> DataFrame:
     return scored.withColumn(CLUSTER, format_ranked_list(top_k_classes(F.col(PROBS))))
 
 
-def _recommend(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> DataFrame:
-    out = Outputs(spark, out_dir, name)
-    history, holdout = holdout_split(read_table(spark, data_dir, "search_log"))
-    cases = stack_cases(holdout, read_table(spark, data_dir, "search_requests"))
-    destinations = read_table(spark, data_dir, "destinations")
-    data = write_features(out, history, cases, write_affinity(out, history), destinations)
+def _recommend(out: Outputs, data_dir: str, name: str, settings: ModelSettings) -> DataFrame:
+    split = holdout_split(read_table(out.spark, data_dir, "search_log"))
+    cases = stack_cases(split, read_table(out.spark, data_dir, "search_requests"))
+    destinations = read_table(out.spark, data_dir, "destinations")
+    affinity = write_affinity(out, split.history)
+    data, _ = side_by_side(
+        out.spark,
+        lambda: write_features(out, split, cases, affinity, destinations),
+        lambda: export_affinity(out, affinity),
+    )
     kinds = (REQUEST, HOLDOUT)
-    train_and_publish(out, data, name, kinds)
+    train_and_publish(out, data, name, kinds, settings)
     return with_top_five(stored_probabilities(out, [name], kinds).select(KIND, ID, PROBS))
 
 
 def _labelled_holdout(out: Outputs, data_dir: str) -> tuple[TrainingData, DataFrame]:
     """Training data without requests, and the held-out bookings with features and true cluster."""
-    history, holdout = holdout_split(read_table(out.spark, data_dir, "search_log"))
-    cases = stack_searches(holdout=filter_bookings(holdout))
+    split = holdout_split(read_table(out.spark, data_dir, "search_log"))
+    cases = stack_searches(holdout=split.bookings.holdout)
     destinations = read_table(out.spark, data_dir, "destinations")
-    data = write_features(out, history, cases, affinity_vectors(booking_counts(history)), destinations)
+    data = write_features(out, split, cases, write_affinity(out, split.history), destinations)
     labelled = data.features.where(F.col(KIND) == HOLDOUT)
     return data, labelled.select(F.col(ID).alias(LINE_NO), CLUSTER, FEATURES)
 
 
-def _grow_forest(out: Outputs, data: TrainingData) -> BatchForest:
-    forest = BatchForest(out.spark, out.path("forest_model"))
-    with cached(assign_batches(data.history.select(LINE_NO, IS_BOOKING, CLUSTER))) as lines:
-        forest.grow(lines, data.examples())
+def _saved_forest(out: Outputs) -> BatchForest:
+    return BatchForest(out.spark, out.path("forest_model"))
+
+
+def _grow_forest(out: Outputs, data: TrainingData, settings: ModelSettings) -> BatchForest:
+    forest, lines = _saved_forest(out), data.history.select(LINE_NO, IS_BOOKING, CLUSTER)
+    with cached(assign_batches(lines, settings.batch_lines)) as batched:
+        forest.grow(batched, data.examples(), settings.max_batches)
     return forest
 
 

@@ -1,24 +1,32 @@
 """The Spark session and the few facts that operators need to know about it."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# None of these changes a result. The last three save time when many short queries follow each
+# other, as they do in training: generated classes are kept, and loaded without a round trip.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session for the command line and for tests. No job's result depends on its settings."""
-    builder = (
-        SparkSession.builder.appName("shortlist")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=settings or {})
-    )
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session for the command line and for tests. The jobs work with any other session too."""
+    builder = SparkSession.builder.appName("shortlist").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -45,3 +53,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at once, so that each uses the cores the others leave idle.
+
+    Returns their results in order. If one fails, its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(max(len(actions), 1)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

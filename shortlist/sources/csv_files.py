@@ -20,14 +20,19 @@ DIALECT = {
 
 
 def scan_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    multiline: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Read CSV files by position under `schema`, or with inferred types and the header's names.
 
     With `multiline`, quoted fields may hold line breaks. Spark then reads each file in one task,
-    which suits the many-part folders that `write_csv` makes but not one huge file.
+    which suits the many-part folders that `write_csv` makes but not one huge file. A malformed
+    value becomes null, or with `strict` an error.
     """
-    reader = spark.read.options(**DIALECT)
+    reader = spark.read.options(**DIALECT, mode="FAILFAST" if strict else "PERMISSIVE")
     if multiline:
         reader = reader.options(multiLine=True, lineSep="\n")
     return reader.csv(path, schema=schema, inferSchema=schema is None)
@@ -45,11 +50,13 @@ def scan_event_log(
     )
 
 
-def scan_csv_positional(spark: SparkSession, path: str, names: Mapping[int, str]) -> DataFrame:
+def scan_csv_positional(
+    spark: SparkSession, path: str, names: Mapping[int, str], multiline: bool = False
+) -> DataFrame:
     """Read only the fields at the given positions, from 0, as raw text under the given names."""
     layout = struct_of(**{f"field_{position}": TEXT for position in range(max(names) + 1)})
     picked = (F.col(f"field_{position}").alias(name) for position, name in names.items())
-    return scan_csv(spark, path, layout).select(*picked)
+    return scan_csv(spark, path, layout, multiline).select(*picked)
 
 
 def write_csv(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shortlist.operators.joins import narrow_to_keys
 from shortlist.schema import FEED_KEY, INT, LONG, TEXT, struct_of
-from shortlist.session import cached
+from shortlist.session import cached, side_by_side
 from shortlist.sources.feeds import BAD, LineFormat, bad_lines, distinct_lines, judge_lines
 from shortlist.sources.store import Store, Table
 
@@ -36,11 +36,15 @@ class FeedStore(Store, ABC):
             seen = narrow_to_keys(self.seen.read(), feed, FEED_KEY)
             lines = lines.join(seen, list(FEED_KEY), "left_anti")
         text_if_bad = F.when(F.col("status") == BAD, F.col("raw_line"))
-        judged = judge_lines(lines, self.line_format).drop("fields").withColumn("raw_line", text_if_bad)
-        with self.commit(), cached(judged):
-            self.absorb(judged)
-            self.quarantine.append(bad_lines(judged))
+        judged = judge_lines(lines, self.line_format).withColumn("raw_line", text_if_bad)
+        with self.commit(), cached(judged.drop("fields")) as judged:
+            # The ledger's write fills the cache for the other two.
             self.seen.append(judged)
+            side_by_side(
+                self.spark,
+                lambda: self.absorb(judged),
+                lambda: self.quarantine.append(bad_lines(judged)),
+            )
 
     @abstractmethod
     def absorb(self, judged: DataFrame) -> None:

@@ -17,7 +17,6 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="shortlist-")
-    if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -38,9 +37,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 class ScratchTable:
-    """A working table in the shared folder that a loop rewrites, for use in a `with` block.
+    """A working table in the shared folder that a loop rewrites.
 
-    It lives in a folder of its own making. Only the newest version is kept, and none after the
+    It lives in a folder of its own making. Only the newest version is kept, and none after a `with`
     block, so a long loop doesn't pile up copies as repeated checkpoints would.
     """
 
@@ -74,6 +73,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of a file or folder."""
+    file_system, target = _locate(spark, path)
+    return file_system.getContentSummary(target).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in `folder`, without hidden ones; none if the folder is absent."""
     file_system, target = _locate(spark, folder)

@@ -1,5 +1,6 @@
 """The folder to which one job writes."""
 
+import json
 import logging
 from collections.abc import Sequence
 
@@ -7,11 +8,15 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from shortlist.session import small_frame
 from shortlist.sources.csv_files import write_csv, write_ranked_lists
-from shortlist.sources.folders import fresh_folder
+from shortlist.sources.folders import exists, fresh_folder, publish_text, read_text
 
 log = logging.getLogger(__name__)
 
 
+class ChangedInputError(ValueError):
+    """An output folder holds unfinished or finished work on other input."""
+
+
 class Outputs:
     """A job's results, each under a fixed name inside one folder.
 
@@ -28,6 +33,22 @@ class Outputs:
         """Where the named result lies."""
         return f"{self.folder}/{name}"
 
+    def claim(self, inputs: dict[str, object]) -> dict[str, object]:
+        """Tie the folder to `inputs`, so that saved work is never continued on other data.
+
+        Returns the inputs of the first claim, of which later ones may name just some.
+        """
+        record = self.path("inputs.json")
+        if not exists(self.spark, record):
+            publish_text(self.spark, record, json.dumps(inputs))
+        first = json.loads(read_text(self.spark, record))
+        changed = [name for name in inputs if inputs[name] != first.get(name)]
+        if changed:
+            raise ChangedInputError(
+                f"{self.folder} was not begun with this {' and '.join(changed)}; use a new folder"
+            )
+        return first
+
     def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as written, so later steps don't recompute it."""
         rows.write.partitionBy(*partition_by).parquet(self.path(name), mode="overwrite")

@@ -77,6 +77,12 @@ class Store:
         finally:
             self._is_open = False
 
+    def clear(self) -> None:
+        """Begin anew, by a commit that lists no table and has no notes."""
+        if self.version:
+            with self.commit():
+                self._state = {"parts": {}, "notes": {}}
+
     def _commit_file(self, version: int) -> str:
         return f"{self.folder}/commits/{version:010d}.json"
 
@@ -112,7 +118,8 @@ class Table:
         parts = [*self.store.parts(self.name), self._write(rows)]
         group = PARTS_PER_COMPACTION
         while len(parts) >= group and parts[-group]["writes"] == parts[-1]["writes"]:
-            parts[-group:] = [self._write(self._combine(parts[-group:]), group * parts[-1]["writes"])]
+            writes = group * parts[-1]["writes"]
+            parts[-group:] = [self._write(self._combine(parts[-group:]), writes)]
         self.store.set_parts(self.name, parts)
 
     def _write(self, rows: DataFrame, writes: int = 1) -> dict:
@@ -139,7 +146,9 @@ class KeyedTable(Table):
         """Add `rows`, which have one row per key, in place of the stored rows with their keys."""
         self.append(rows)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
         """Upsert `combine(stored, changes)`, where `stored` are the rows that `changes` touch."""
         if self.is_new():
             self.upsert(combine(self.read(), changes))
@@ -151,19 +160,21 @@ class KeyedTable(Table):
         """The current rows that agree with one of `rows` in `keys`, some or all of the table's."""
         if self.is_new():
             return self.read()
-        return self._newest(narrow_to_keys(self._versions(self.store.parts(self.name)), rows, keys))
+        parts = self.store.parts(self.name)
+        versions = narrow_to_keys(self._versions(parts), rows, keys)
+        return self._newest(versions) if len(parts) > 1 else versions.drop("_part")
 
     def _combine(self, parts: Sequence[dict]) -> DataFrame:
         oldest = self._scan(parts[:1])
         if len(parts) == 1:
             return oldest
         # The oldest part is usually far the largest. An anti join lets it pass unshuffled.
-        later = self._scan(parts[1:]) if len(parts) == 2 else self._newest(self._versions(parts[1:]))
+        later = self._newest(self._versions(parts[1:])) if len(parts) > 2 else self._scan(parts[1:])
         return join_on(oldest, later, self.keys, "left_anti", match_nulls=True).unionByName(later)
 
     def _versions(self, parts: Sequence[dict]) -> DataFrame:
-        numbered = (self._scan([part]).withColumn("_part", F.lit(n)) for n, part in enumerate(parts))
-        return reduce(lambda left, right: left.unionByName(right), numbered)
+        scans = (self._scan([part]).withColumn("_part", F.lit(n)) for n, part in enumerate(parts))
+        return reduce(lambda left, right: left.unionByName(right), scans)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return latest_per_key(versions, self.keys, ["_part"]).drop("_part")

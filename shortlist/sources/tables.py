@@ -5,12 +5,21 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from shortlist.schema import TABLE_SCHEMAS
+from shortlist.sources.folders import size_in_bytes
+
+# A stream works off a backlog in micro-batches of about this size, so a stop loses little work.
+BYTES_PER_BATCH = 256 << 30
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where the named table of `data_dir` lies."""
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named table of `data_dir`, under its declared schema if it has one."""
     reader = spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return reader.parquet(table_path(data_dir, name))
 
 
 def stream_table(
@@ -20,6 +29,14 @@ def stream_table(
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # The file source takes a plain path only if it is a folder; a glob may also match one file.
     folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
+
+
+def describe_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, dict]:
+    """Each table's path and size, by which a resumed job tells whether its input has changed."""
+    paths = {name: table_path(str(data_dir).rstrip("/"), name) for name in names}
+    return {name: {"path": at, "bytes": size_in_bytes(spark, at)} for name, at in paths.items()}

@@ -20,6 +20,8 @@ from shortlist.streaming.runner import drain, drain_feed
 
 __all__ = ["stream_blend", "stream_history_match"]
 
+BLENDED_LISTS = struct_of(id=LONG, clusters=ArrayType(INT), models=INT)
+
 
 class AnswerStore(FeedStore):
     """The history match's answer to the latest version of each delivered request."""
@@ -35,7 +37,7 @@ class AnswerStore(FeedStore):
     @property
     def answers(self) -> KeyedTable:
         """Each id's list, and the line that it answers."""
-        schema = StructType([*struct_of(id=LONG), *DELIVERY_ORDER, *struct_of(clusters=ArrayType(INT))])
+        schema = StructType([REQUESTS[ID], *DELIVERY_ORDER, *struct_of(clusters=ArrayType(INT))])
         return KeyedTable(self, "answers", schema, [ID])
 
     def seed(self, history: DataFrame) -> None:
@@ -56,7 +58,11 @@ class AnswerStore(FeedStore):
 
 
 def stream_history_match(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Answer raw requests from history as they arrive, and revise an answer when it is amended."""
     store = AnswerStore(spark, Outputs(spark, out_dir, "stream_history_match").path("answer_store"))
@@ -66,14 +72,18 @@ def stream_history_match(
 
 
 def stream_blend(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Blend the models' probabilities as they arrive, improving a list whenever another reports.
 
     The stream's state holds at most one vector per id and model.
     """
     store = Store(spark, Outputs(spark, out_dir, "stream_blend").path("running_blend"))
-    lists = KeyedTable(store, "lists", struct_of(id=LONG, clusters=ArrayType(INT), models=INT), [ID])
+    lists = KeyedTable(store, "lists", BLENDED_LISTS, [ID])
     vectors = vectors_by_model(stream_table(spark, data_dir, "model_scores", files_per_batch))
     drain(add_blend(vectors).where(F.col("models") > 0), store, lists.upsert)
     return list_as_text(lists.read())

@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType
 from shortlist.functions.dates import month_index
 from shortlist.functions.keys import key_presence
 from shortlist.operators.affinity import BOOKING_COUNTS, booking_counts, merge_counts, place_lists
-from shortlist.operators.ranking import best_clusters
+from shortlist.operators.ranking import top_k_per_key
 from shortlist.plans.ingest import LogStore
 from shortlist.schema import (
     CITY,
@@ -76,7 +76,7 @@ class CityDistanceStore(Store):
 
     @property
     def scores(self) -> KeyedTable:
-        """The sums of all clusters, so that one that left the list can return with its whole sum."""
+        """The sums of all clusters, so that one that left the list returns with its whole sum."""
         schema = log_columns(*self.keys, CLUSTER, score=LONG, line_count=LONG)
         return KeyedTable(self, "scores", schema, [*self.keys, CLUSTER])
 
@@ -88,27 +88,27 @@ class CityDistanceStore(Store):
 
     def add(self, lines: DataFrame) -> None:
         """Add the lines' month weights, and rank the keys that they touch again."""
+        score = F.sum(month_index(F.col(EVENT_TIME))).alias("score")
         additions = (
             lines.where(key_presence(self.keys))
             .groupBy(*self.scores.keys)
-            .agg(F.sum(month_index(F.col(EVENT_TIME))).alias("score"), F.count("*").alias("line_count"))
+            .agg(score, F.count("*").alias("line_count"))
         )
+        best = F.col("best")
+        served = {CLUSTERS: best[CLUSTER], "top_score": best[0]["score"]}
         with self.commit(), cached(additions):
             self.scores.merge(additions, partial(merge_counts, keys=self.scores.keys))
-            ranked = (
-                self.scores.touched_by(additions, self.keys)
-                .groupBy(*self.keys)
-                .agg(
-                    best_clusters(F.col("score"), ties_as_text=True).alias("best"),
-                    F.sum("line_count").alias("line_count"),
-                )
-            )
-            best = F.col("best")
-            self.lookup.upsert(ranked.withColumns({CLUSTERS: best[CLUSTER], "top_score": best[0]["score"]}))
+            touched = self.scores.touched_by(additions, self.keys)
+            ranked = top_k_per_key(touched, self.keys, ties_as_text=True, totals=["line_count"])
+            self.lookup.upsert(ranked.withColumns(served))
 
 
 def stream_log_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Load log lines continuously into the typed table and quarantine, with an account per file."""
     store = LogStore(spark, Outputs(spark, out_dir, "stream_log_ingest").path("log_store"))
@@ -117,7 +117,11 @@ def stream_log_ingest(
 
 
 def stream_booking_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the booking and event counts per place and cluster current as log lines arrive."""
     store = Store(spark, Outputs(spark, out_dir, "stream_booking_counts").path("running_counts"))
@@ -128,7 +132,11 @@ def stream_booking_counts(
 
 
 def stream_place_affinity(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each place's five best clusters current as raw lines arrive on top of the stored log."""
     store = PlaceStore(spark, Outputs(spark, out_dir, "stream_place_affinity").path("place_store"))
@@ -138,7 +146,11 @@ def stream_place_affinity(
 
 
 def stream_city_distance_top(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the five best clusters per user city and distance current as log lines arrive."""
     out = Outputs(spark, out_dir, "stream_city_distance_top")

@@ -1,4 +1,4 @@
-"""Small tables full of ties, nulls, extremes and damaged text. All of it is made up for the tests."""
+"""Small tables full of ties, nulls, extremes and damaged text, all made up for the tests."""
 
 import math
 import random
@@ -30,7 +30,8 @@ RARE_TIMES = [datetime(1, 1, 1), datetime(1582, 10, 10, 12), datetime(9999, 12,
 STAY_DATES = [
     *["2013-03-10", "2013-03-11", "2012-02-29", "0001-01-01", "1582-10-10", "9999-12-31"],
     *[None, "", " ", "00", "2014-03-00", "2013-02-29", "0000-01-01", "2014-8-20", "2014/08/20"],
-    *["2014-08-20\n", " 2014-08-20", "2014-08-20 ", "2014-08-20\r", "２０１４-08-20", "+2014-08-20"],
+    *["2014-08-20\n", " 2014-08-20", "2014-08-20 ", "2014-08-20\r"],
+    *["２０１４-08-20", "+2014-08-20"],
     *["a,b", '"', '"2014-08-20"', 'x",y00', "two\r\nlines00", "00\n", "\n", "back\\", '\\"', "#"],
 ]
 DAMAGED_FIELDS = [
@@ -40,7 +41,8 @@ DAMAGED_FIELDS = [
     *["2014-01-01 23:59:60", "0000-01-01 00:00:00", "2014-01-01T10:00:00", "2014-01-01"],
 ]
 LIST_TEXTS = [
-    *[None, "", " ", " 30 10 2", "10 5 6 7 8", "0 1 2 3 99", "1  2 3 4 5 ", "1 1 2 3 4", "7 07 007"],
+    *[None, "", " ", " 30 10 2", "10 5 6 7 8", "0 1 2 3 99", "1  2 3 4 5 ", "1 1 2 3 4"],
+    "7 07 007",
     *["1 2 3 4", "1\t2 3 4 5 6", "nan NaN 7.0 -1 +2", "100 5 6 7 8", "00 1 2 3 4", "1 2 3 4 5\n"],
     *["１ 2 3 4 5", "0" * 40 + "7 " + "9" * 40, 'a,b "c"', " ".join(map(str, range(99, -1, -1)))],
 ]
@@ -61,7 +63,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     requests[0]["date_time"] = None
 
     def lists() -> list[dict]:
-        return [{"id": n, "hotel_cluster": rng.choice(LIST_TEXTS)} for n in rng.sample(range(260), 240)]
+        listed = rng.sample(range(260), 240)
+        return [{"id": number, "hotel_cluster": rng.choice(LIST_TEXTS)} for number in listed]
 
     def traits() -> dict:
         return {name: rng.choice([None, -1.5, 0.25, 2.0]) for name in TRAITS}
@@ -109,10 +112,13 @@ def _feed(rng: random.Random, schema) -> list[dict]:
         fields = text.split(",")
         fields[rng.choice([0, 1, rng.randrange(len(fields))])] = rng.choice(DAMAGED_FIELDS)
         odd = [None, "", " \t\r", f" \t{text}\r\n", f"\x0c{text}", f"{text} ", text[:30], text * 2]
-        return rng.choice([text, text, ",".join(fields), rng.choice([*odd, ",".join(schema.names)])])
+        header = ",".join(schema.names)
+        return rng.choice([text, text, ",".join(fields), rng.choice([*odd, header])])
 
     files = {"a.csv": 2, "B.csv": 2, "￮.csv": 2, "\U0001f600.csv": 2, "z.csv": 1, "": 3}
-    rows = [row for name, day in files.items() for row in feed_file(name, [raw_line() for _ in range(200)], day)]
+    rows = []
+    for name, day in files.items():
+        rows += feed_file(name, [raw_line() for _ in range(200)], day)
     rows += feed_file("only-a-header.csv", []) + rng.choices(rows, k=60)
     rng.shuffle(rows)
     return rows
