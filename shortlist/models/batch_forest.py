@@ -75,6 +75,7 @@ class BatchForest(Store):
         `lines` have a `batch_no`, and `examples` are their bookings with features. Batches that
         the forest has seen are passed over, so a stopped call can simply be repeated.
         """
+        examples = examples.select(LINE_NO, CLUSTER, FEATURES)
         last = lines.agg(F.max("batch_no")).first()[0]
         end = 0 if last is None else last + 1
         end = end if max_batches is None else min(end, max_batches)

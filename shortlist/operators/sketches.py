@@ -21,8 +21,8 @@ def distinct_keys_by_month(lines: DataFrame, key_sets: Mapping[str, Sequence[str
     for name, keys in key_sets.items():
         has_key = key_presence(keys)
         sketch = F.hll_sketch_agg(F.when(has_key, fingerprint(keys)), LOG2_REGISTERS)
-        lines = F.count_if(has_key).alias("lines")
-        summaries.append(F.struct(F.lit(name).alias("key_set"), lines, sketch.alias("sketch")))
+        count = F.count_if(has_key).alias("lines")
+        summaries.append(F.struct(F.lit(name).alias("key_set"), count, sketch.alias("sketch")))
     month = F.concat_ws("-", F.lpad("year", 4, "0"), F.lpad("month", 2, "0"))
     return (
         lines.groupBy(F.year(EVENT_TIME).alias("year"), F.month(EVENT_TIME).alias("month"))

@@ -46,10 +46,6 @@ class Store:
         """A few JSON values, such as progress counters, that are committed with the tables."""
         return self._state["notes"]
 
-    def table_names(self) -> list[str]:
-        """The tables that have been written."""
-        return sorted(self._state["parts"])
-
     def parts(self, table: str) -> list[dict]:
         """A table's parts, oldest first: each one's `path` in the store and its `writes`."""
         return self._state["parts"].get(table, [])

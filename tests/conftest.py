@@ -1,11 +1,13 @@
+import itertools
 import os
 from pathlib import Path
 
 import pytest
 
 from shortlist.session import build_session
+from shortlist.sources import store
 from tests.awkward import awkward_tables
-from tests.helpers import write_tables
+from tests.helpers import Stopped, learnable_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +20,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # A failed task is tried once more, as it would be on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -44,3 +47,28 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def learnable_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("learnable"), **learnable_tables())
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """Call it to make the nth commit from now stop the job, just before or after it is seen."""
+    publish = store.publish_text
+
+    def arrange(nth: int, published: bool = False) -> None:
+        commits = itertools.count(1)
+
+        def publish_or_stop(*arguments) -> None:
+            is_fatal = next(commits) == nth
+            if published or not is_fatal:
+                publish(*arguments)
+            if is_fatal:
+                raise Stopped
+
+        monkeypatch.setattr(store, "publish_text", publish_or_stop)
+
+    return arrange

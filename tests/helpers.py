@@ -2,19 +2,25 @@
 
 import csv
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import random
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shortlist.arrays import to_lists
+from shortlist.jobs import JOBS
+from shortlist.models.training import Model
 from shortlist.schema import DOUBLE, LOG, LOG_FIELDS, LONG, REQUESTS, TABLE_SCHEMAS, struct_of
 
 TRAITS = [f"d{number}" for number in range(1, 33)]
@@ -42,6 +48,10 @@ ORDINARY_LINE = {
 }
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
 def line(line_no: int, **fields) -> dict:
     """An ordinary booking, but for `fields`."""
     return {"line_no": line_no, **ORDINARY_LINE, **fields}
@@ -66,6 +76,29 @@ def feed_file(name: str, raw_lines: Iterable[str | None], day: int = 1) -> list[
     ]
 
 
+def learnable_tables(line_count: int = 4000) -> dict[str, list[dict]]:
+    """A log in which the destination mostly tells the cluster, with a few missing keys."""
+    rng = random.Random(7)
+
+    def search() -> dict:
+        destination = rng.randrange(100)
+        return {
+            "srch_destination_id": destination if rng.random() < 0.97 else None,
+            "hotel_cluster": destination if rng.random() < 0.8 else rng.randrange(100),
+            "orig_destination_distance": rng.choice([None, destination / 4]),
+            "user_location_city": rng.randrange(30),
+            "user_id": rng.randrange(500),
+            "srch_ci": rng.choice(["2014-08-20", "2014-09-00", None]),
+            "is_booking": rng.choice([0, 1, 1, 1]),
+        }
+
+    return {
+        "search_log": [line(3 * number, **search()) for number in range(line_count)],
+        "search_requests": [request(number, **search()) for number in range(120)],
+        "destinations": [{"srch_destination_id": n, "d1": rng.random()} for n in range(5, 110)],
+    }
+
+
 def arrow_table(records: Sequence[Mapping], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(list(records), to_arrow_schema(schema))
 
@@ -120,6 +153,12 @@ def csv_rows(folder: Path | str) -> tuple[list[str], list[list[str]]]:
     return list(header), rows
 
 
+def statement_of(name: str) -> str | None:
+    """The SQL that stands beside a job, if any."""
+    module = f"{JOBS[name].__module__}_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
+
+
 def run_sql(data_dir: Path | str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run DuckDB SQL over the tables in `data_dir`."""
     connection = duckdb.connect()
@@ -149,6 +188,49 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def value_of(spark: SparkSession, expression: Column):
+    """The value of an expression over literals."""
+    return spark.sql("SELECT 1").select(expression).first()[0]
+
+
+def probabilities(model: Model, examples: DataFrame) -> np.ndarray:
+    """What `model` gives for `examples`, in the order of their numbers."""
+    scored = model.transform(examples).select("line_no", "probs")
+    return np.array([probs for _, probs in sorted(rows_of(scored))])
+
+
+def top_five(probs: Sequence[float]) -> list[int]:
+    return sorted(range(len(probs)), key=lambda cluster: (-probs[cluster], cluster))[:5]
+
+
+def mean_precision(lists: Iterable[Sequence[int]], truths: Iterable[int]) -> float:
+    """MAP@5, case by case."""
+    cases = list(zip(lists, truths, strict=True))
+    hits = (1 / (listed.index(truth) + 1) for listed, truth in cases if truth in listed)
+    return sum(hits) / len(cases)
+
+
+def assert_sound_scores(rows: Iterable[Row]) -> None:
+    """Each row has a probability per cluster, and lists the five highest."""
+    for row in rows:
+        assert len(row["probs"]) == 100 and min(row["probs"]) >= 0
+        assert math.isclose(sum(row["probs"]), 1)
+        assert row["hotel_cluster"] == " ".join(map(str, top_five(row["probs"])))
+
+
+@contextmanager
+def settings_of(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()

@@ -1,27 +1,49 @@
 """Every job that has a SQL statement beside it returns what that statement says."""
 
-from importlib import import_module
-from importlib.util import find_spec
+from functools import partial
 
 import pytest
 
 from shortlist.jobs import JOBS
-from tests.helpers import assert_matches_sql, plan_of
-
-
-def statement_of(name: str) -> str | None:
-    module = f"{JOBS[name].__module__}_sql"
-    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
-
-
-STATED_JOBS = [name for name in JOBS if statement_of(name)]
-
-
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = JOBS[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, statement_of(name))
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan_of(result)
+from shortlist.operators import feature_stats, joins, lots, reduction
+from shortlist.session import side_by_side
+from tests.helpers import assert_matches_sql, plan_of, settings_of, statement_of
+
+
+def check_job(spark, name: str, data_dir: str) -> None:
+    try:
+        result = JOBS[name](spark, data_dir)
+        assert_matches_sql(result, data_dir, statement_of(name))
+        for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert operator not in plan_of(result)
+    except Exception as error:
+        error.add_note(f"in {name} on {data_dir}")
+        raise
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])
+def test_job_matches_its_statement(spark, name, sample_dir, awkward_dir, empty_dir):
+    folders = (sample_dir, awkward_dir, empty_dir)
+    side_by_side(spark, *(partial(check_job, spark, name, folder) for folder in folders))
+
+
+def test_results_are_the_same_by_the_plans_for_large_data(spark, awkward_dir, monkeypatch):
+    """With the size limits lowered, nothing is broadcast and most keys count as hot."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
+    monkeypatch.setattr(lots, "MAX_COLLECTED", 50)
+    monkeypatch.setattr(reduction, "MAX_COLLECTED_BYTES", 0)
+    monkeypatch.setattr(feature_stats, "ROWS_PER_RANGE", 30)
+    names = (
+        "baseline_holdout_map",
+        "feature_correlation",
+        "feature_split_gain",
+        "match_refresh_merge",
+        "match_time_backtest",
+        "own_label_leakage",
+        "request_features",
+        "text_key_match",
+    )
+    with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        side_by_side(spark, *(partial(check_job, spark, name, awkward_dir) for name in names))
