@@ -1,10 +1,12 @@
-"""Conditions on key columns."""
+"""Conditions on key columns, and keys made for shuffles."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LANES = 128
+
 
 def key_presence(present: Sequence[str], absent: Sequence[str] = ()) -> Column:
     """Whether all of the `present` columns have a value and none of the `absent` ones has."""
@@ -15,3 +17,11 @@ def key_presence(present: Sequence[str], absent: Sequence[str] = ()) -> Column:
 def fingerprint(keys: Sequence[str]) -> Column:
     """A 64-bit hash of the key columns. Equal keys of equal types have equal fingerprints."""
     return F.xxhash64(*keys)
+
+
+def lane() -> Column:
+    """A grouping key that shares the tasks out among `LANES` groups.
+
+    Grouping sketches by it keeps those of all tasks from being merged in a single one.
+    """
+    return F.spark_partition_id() % LANES

@@ -5,7 +5,7 @@ the trees of many batches are fitted side by side. The forest itself grows with
 in a table, and scoring sends a bounded number of trees to the executors at a time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -19,8 +19,8 @@ from shortlist.models.tree import Tree, fit_tree
 from shortlist.operators.metrics import map_at_k
 from shortlist.operators.splits import batch_class_coverage, filter_bookings
 from shortlist.schema import CLUSTER, DOUBLE, FEATURES, INT, LINE_NO, LONG, PROBS, struct_of
-from shortlist.session import side_by_side, small_frame
-from shortlist.sources.folders import ScratchTable, fresh_folder
+from shortlist.session import cached, small_frame
+from shortlist.sources.folders import ScratchTable, fresh_folder, materialize
 from shortlist.sources.store import Store, Table
 
 MIN_LEAF_ROWS = 20
@@ -75,27 +75,21 @@ class BatchForest(Store):
         `lines` have a `batch_no`, and `examples` are their bookings with features. Batches that
         the forest has seen are passed over, so a stopped call can simply be repeated.
         """
-        examples = examples.select(LINE_NO, CLUSTER, FEATURES)
-        last = lines.agg(F.max("batch_no")).first()[0]
-        end = 0 if last is None else last + 1
-        end = end if max_batches is None else min(end, max_batches)
-        for start in range(self.batch_count, end, BATCHES_PER_COMMIT):
-            stop = min(start + BATCHES_PER_COMMIT, end)
-            portion = lines.where(F.col("batch_no").between(start, stop - 1))
-            records = self._describe_batches(portion)
-            accepted = [record["batch_no"] for record in records if record["accepted"]]
-            members = filter_bookings(portion).where(F.col("batch_no").isin(accepted))
-            batched = examples.join(members.select(LINE_NO, "batch_no"), LINE_NO)
-            trees = _fit_trees(batched, stop - start, min_leaf_rows, seed)
-            rows = [[record[name] for name in BATCHES.names] for record in records]
-            recorded = small_frame(self.spark, rows, BATCHES).coalesce(1)
-            with self.commit():
-                side_by_side(
-                    self.spark,
-                    partial(self.trees.append, trees),
-                    partial(self.batches.append, recorded),
-                )
-                self.notes.update(batches=stop, trees=self.tree_count + len(accepted))
+        booked = filter_bookings(lines).select(LINE_NO, "batch_no")
+        batched = examples.select(LINE_NO, CLUSTER, FEATURES).join(booked, LINE_NO)
+        with cached(batch_class_coverage(lines, "batch_no")) as coverage:
+            end = coverage.agg(F.max("batch_no") + 1).first()[0] or 0
+            end = end if max_batches is None else min(end, max_batches)
+            if end - self.batch_count > BATCHES_PER_COMMIT:
+                # Sorted files let each commit read only its own batches.
+                batched = materialize(batched.orderBy("batch_no"), "batched-examples")
+            for start in range(self.batch_count, end, BATCHES_PER_COMMIT):
+                stop = min(start + BATCHES_PER_COMMIT, end)
+                in_portion = F.col("batch_no").between(start, stop - 1)
+                fit = partial(_fit_trees, batches=stop - start, leaf_rows=min_leaf_rows, seed=seed)
+                with self.commit():
+                    self._add_batches(coverage.where(in_portion), batched.where(in_portion), fit)
+                    self.notes["batches"] = stop
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add `probs` to rows with `features`."""
@@ -123,13 +117,20 @@ class BatchForest(Store):
             quality = self.spark.read.schema(QUALITY).parquet(folder)
         return self.batches.read().join(quality, "trees", "left")
 
-    def _describe_batches(self, lines: DataFrame) -> list[dict]:
-        """The records of at most `BATCHES_PER_COMMIT` new batches, in order."""
-        records, trees = [], self.tree_count
-        for batch in sorted(batch_class_coverage(lines, "batch_no").collect()):
+    def _add_batches(
+        self, coverage: DataFrame, examples: DataFrame, fit: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Record at most `BATCHES_PER_COMMIT` batches, and add the trees of those complete."""
+        records, rejected, trees = [], [], self.tree_count
+        for batch in sorted(coverage.select(*BATCHES.names[:-2], "complete").collect()):
             trees += batch["complete"]
-            records.append({**batch.asDict(), "accepted": batch["complete"], "trees": trees})
-        return records
+            records.append((*batch, trees))
+            if not batch["complete"]:
+                rejected.append(batch["batch_no"])
+        if trees > self.tree_count:
+            self.trees.append(fit(examples.where(~F.col("batch_no").isin(rejected))))
+        self.batches.append(small_frame(self.spark, records, BATCHES).coalesce(1))
+        self.notes["trees"] = trees
 
     def _vote_in_passes(
         self, rows: DataFrame, rank_labels: bool
@@ -151,13 +152,13 @@ class BatchForest(Store):
                 done += len(trees)
 
 
-def _fit_trees(examples: DataFrame, batches: int, min_leaf_rows: int, seed: int) -> DataFrame:
+def _fit_trees(examples: DataFrame, batches: int, leaf_rows: int, seed: int) -> DataFrame:
     """A tree for each of `batches` consecutive batches that has examples, in a task of its own."""
 
     def fit(batch: pa.Table) -> pa.Table:
         batch = batch.sort_by(LINE_NO)
         rng = np.random.default_rng([seed, batch["batch_no"][0].as_py()])
-        tree = fit_tree(from_lists(batch[FEATURES]), batch[CLUSTER].to_numpy(), min_leaf_rows, rng)
+        tree = fit_tree(from_lists(batch[FEATURES]), batch[CLUSTER].to_numpy(), leaf_rows, rng)
         parts = {name: to_lists(values[None]) for name, values in tree._asdict().items()}
         return pa.table({"batch_no": batch["batch_no"][:1], **parts})
 

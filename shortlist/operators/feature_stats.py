@@ -11,6 +11,7 @@ from shortlist.arrays import from_lists, to_lists
 from shortlist.operators.binning import MAX_BINS, fit_bins
 from shortlist.operators.reduction import KeyedArrays, reduce_arrays
 from shortlist.schema import CLUSTER, FEATURES, N_CLUSTERS
+from shortlist.session import shuffle_width
 
 FEATURE_NO = "feature_no"
 # Split search aims at no more than this many bookings per range of a feature's values.
@@ -45,7 +46,8 @@ def quantile_edges(vectors: DataFrame, n_bins: int = 32, accuracy: int = 1000) -
     block = 4
     shares = F.lit([edge_no / n_bins for edge_no in range(1, n_bins)])
     firsts = F.sequence(F.lit(0), F.size(FEATURES) - 1, F.lit(block))
-    values = vectors.select(FEATURES, F.explode(firsts).alias("first")).select(
+    in_few_tasks = vectors.coalesce(shuffle_width(vectors.sparkSession))
+    values = in_few_tasks.select(FEATURES, F.explode(firsts).alias("first")).select(
         "first", *(F.get(FEATURES, F.col("first") + i).alias(f"value_{i}") for i in range(block))
     )
     sketches = (F.percentile_approx(f"value_{i}", shares, accuracy) for i in range(block))

@@ -1,42 +1,46 @@
 """Joins that stay balanced when a few keys hold much of the data."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shortlist.functions.keys import fingerprint
+from shortlist.functions.keys import fingerprint, key_presence
 from shortlist.schema import ID, INT, LONG, struct_of
-from shortlist.session import shuffle_width, small_frame
+from shortlist.session import shuffle_width, small_frame, use_all_cores
 
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_SALT = 20_000
 # The most key fingerprints, of eight bytes each, that are ever broadcast.
-MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_KEYS = 4_000_000
 # The largest table, uncompressed, that is ever broadcast.
 MAX_BROADCAST_BYTES = 96 << 20
 
+_FINGERPRINT, _SALT = "_fingerprint", "_salt"
+
 
 @dataclass(frozen=True)
 class Lookup:
     """A `table` with at most one row per value of `keys`.
 
-    With `match_nulls`, a null key part equals another null. With `prefilter`, and few enough rows
-    looking, the table rows that none of them asks for are dropped before they are computed.
+    With `match_nulls`, a null key part equals another null. The table may instead have several rows
+    per key, if `summarise(table, columns)` makes one row of all that agree in `columns`. That step
+    shares the join's shuffle, and is spared the keys that no row asks for if these can be told.
     """
 
     table: DataFrame
     keys: Sequence[str]
     match_nulls: bool = False
-    prefilter: bool = False
+    summarise: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None
     is_small: bool = False
 
     def measured(self, row_bytes: int) -> "Lookup":
         """Count the table, whose rows take at most `row_bytes`, to see if it may be broadcast."""
-        return replace(self, is_small=self.table.count() * row_bytes <= MAX_BROADCAST_BYTES)
+        fits = not self.summarise and self.table.count() * row_bytes <= MAX_BROADCAST_BYTES
+        return replace(self, is_small=fits)
 
 
 def lookup_join(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str]) -> DataFrame:
@@ -47,8 +51,17 @@ def lookup_join(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str]) ->
     `spread_by` columns and their table row is repeated once per salt, so no task gets much more
     than its share.
     """
-    large = [lookup for lookup in lookups if not lookup.is_small]
-    joined = _salted_join(rows, large, spread_by) if large else rows
+    if large := [lookup for lookup in lookups if not lookup.is_small]:
+        row_bound, salts = _count_keys(rows, large)
+        joined = rows
+        for lookup, hot_keys in zip(large, salts):
+            _require_same_types(rows, lookup.table, lookup.keys)
+            if lookup.summarise and row_bound <= MAX_BROADCAST_KEYS:
+                wanted = F.broadcast(_fingerprints(rows, lookup.keys))
+                lookup = replace(lookup, table=_keep_wanted(lookup.table, wanted, lookup.keys))
+            joined = _salted_join(joined, lookup, hot_keys, spread_by)
+    else:
+        joined = use_all_cores(rows, *spread_by)
     for small in (lookup for lookup in lookups if lookup.is_small):
         joined = join_on(joined, F.broadcast(small.table), small.keys, "left", small.match_nulls)
     return joined
@@ -58,11 +71,8 @@ def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool = False
 ) -> DataFrame:
     """An equi-join that keeps the left side's key columns, and can let null equal null."""
-    renamed = {key: f"_right_{key}" for key in keys}
     equals = "<=>" if match_nulls else "="
-    condition = " AND ".join(f"`{key}` {equals} `{other}`" for key, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
-    return joined.drop(*renamed.values())
+    return _join(left, right, keys, [f"`{key}` {equals} `_right_{key}`" for key in keys], how)
 
 
 def narrow_to_keys(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -76,7 +86,7 @@ def narrow_to_keys(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> Da
     in_range = F.col(keys[0]).between(low, high) | F.col(keys[0]).isNull()
     wanted = _fingerprints(rows, keys)
     wanted = F.broadcast(wanted) if count <= MAX_BROADCAST_KEYS else wanted.distinct()
-    return _keep_fingerprints(table.where(in_range), wanted, keys)
+    return _keep_wanted(table.where(in_range), wanted, keys)
 
 
 def align_by_id(ids: DataFrame, *tables: DataFrame, on: Sequence[str] = (ID,)) -> DataFrame:
@@ -84,24 +94,6 @@ def align_by_id(ids: DataFrame, *tables: DataFrame, on: Sequence[str] = (ID,)) -
     return reduce(lambda aligned, table: aligned.join(table, list(on), "left"), tables, ids)
 
 
-def _salted_join(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str]) -> DataFrame:
-    row_bound, salts = _count_keys(rows, lookups)
-    joined = rows
-    for lookup, hot_keys in zip(lookups, salts):
-        table, keys = lookup.table, list(lookup.keys)
-        _require_same_types(rows, table, keys)
-        if lookup.prefilter and row_bound <= MAX_BROADCAST_KEYS:
-            table = _keep_fingerprints(table, F.broadcast(_fingerprints(rows, keys)), keys)
-        if hot_keys:
-            hot = small_frame(rows.sparkSession, hot_keys, struct_of(_hot=LONG, _salts=INT))
-            salt_count = F.coalesce("_salts", F.lit(1))
-            joined = _salted(joined, keys, hot, F.pmod(F.hash(*spread_by), salt_count))
-            table = _salted(table, keys, hot, F.explode(F.sequence(F.lit(0), salt_count - 1)))
-            keys.append("_salt")
-        joined = join_on(joined, table, keys, "left", lookup.match_nulls).drop("_salt")
-    return joined
-
-
 def _count_keys(
     rows: DataFrame, lookups: Sequence[Lookup]
 ) -> tuple[int, list[list[tuple[int, int]]]]:
@@ -128,19 +120,52 @@ def _count_keys(
     return row_bound, salts
 
 
+def _salted_join(
+    rows: DataFrame, lookup: Lookup, hot_keys: Sequence[tuple[int, int]], spread_by: Sequence[str]
+) -> DataFrame:
+    """A left join that shuffles and sorts both sides by the key's fingerprint, and any salt."""
+    keys, route = list(lookup.keys), [_FINGERPRINT]
+    table = lookup.table if lookup.match_nulls else lookup.table.where(key_presence(keys))
+    rows, table = (side.withColumn(_FINGERPRINT, fingerprint(keys)) for side in (rows, table))
+    if hot_keys:
+        hot = small_frame(rows.sparkSession, hot_keys, struct_of(_hot=LONG, _salts=INT))
+        salt_count = F.coalesce("_salts", F.lit(1))
+        rows = _with_salt(rows, hot, F.pmod(F.hash(*spread_by), salt_count))
+        table = _with_salt(table, hot, F.explode(F.sequence(F.lit(0), salt_count - 1)))
+        route.append(_SALT)
+    if lookup.summarise:
+        table = lookup.summarise(table.repartition(*route), [*route, *keys])
+
+    # The keys are held equal by two inequalities. With `=`, Spark would shuffle again by them.
+    own = ", ".join(f"`{key}`" for key in keys)
+    other = ", ".join(f"`_right_{key}` AS `{key}`" for key in keys)
+    tests = [f"{name} = _right_{name}" for name in route]
+    tests += [f"struct({own}) {compares} struct({other})" for compares in ("<=", ">=")]
+    return _join(rows, table, [*route, *keys], tests, "left").drop(*route)
+
+
+def _join(
+    left: DataFrame, right: DataFrame, shared: Sequence[str], tests: Sequence[str], how: str
+) -> DataFrame:
+    """Join by SQL `tests`, in which the right side's `shared` columns begin with `_right_`."""
+    renamed = {name: f"_right_{name}" for name in shared}
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(tests)), how)
+    return joined.drop(*renamed.values())
+
+
+def _with_salt(side: DataFrame, hot: DataFrame, salt: Column) -> DataFrame:
+    marked = side.join(F.broadcast(hot), F.col(_FINGERPRINT) == F.col("_hot"), "left")
+    return marked.withColumn(_SALT, salt).drop(*hot.columns)
+
+
 def _fingerprints(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.select(fingerprint(keys).alias("_wanted"))
 
 
-def _keep_fingerprints(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _keep_wanted(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     return table.join(wanted, fingerprint(keys) == F.col("_wanted"), "left_semi")
 
 
-def _salted(side: DataFrame, keys: Sequence[str], hot: DataFrame, salt: Column) -> DataFrame:
-    marked = side.join(F.broadcast(hot), fingerprint(keys) == F.col("_hot"), "left")
-    return marked.withColumn("_salt", salt).drop(*hot.columns)
-
-
 def _require_same_types(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> None:
     """Equal values of different types have different fingerprints."""
     for key in keys:

@@ -12,11 +12,11 @@ the join.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from shortlist.functions.dates import RECENCY_EPOCH, month_index
 from shortlist.functions.keys import key_presence
@@ -185,7 +185,7 @@ class Matcher:
 
     @cached_property
     def keys(self) -> list[str]:
-        """The key columns of `scores` and `lookup`."""
+        """The key columns of `scores`."""
         return score_keys(self.tables)
 
     @property
@@ -193,12 +193,6 @@ class Matcher:
         """The schema of `scores` for a typed log."""
         return log_columns(*self.keys[:-1], CLUSTER, score_table=TEXT, score=LONG)
 
-    @property
-    def lookup_schema(self) -> StructType:
-        """The schema of `lookup` for a typed log."""
-        best = ArrayType(log_columns(CLUSTER, score=LONG))
-        return log_columns(*self.keys[:-1], score_table=TEXT, best=best)
-
     def match(
         self,
         history: DataFrame,
@@ -207,20 +201,15 @@ class Matcher:
         keep: Sequence[str] = (),
     ) -> DataFrame:
         """Match `requests` against the lines of `history`; see `answer` for the result."""
-        return self.answer(self.lookup(self.scores(history)), requests, ids, keep)
+        return self.answer(self.scores(history), requests, ids, keep)
 
     def scores(self, history: DataFrame) -> DataFrame:
         """All score tables. Scores of separate parts of a log add up to those of the whole."""
         return score_lines(history, self.tables, self.epoch)
 
-    def lookup(self, scores: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-        """One row per table and key (and `per`), with as many of its best as a tier can offer."""
-        depth = max(tier.limit for tier in self.tiers)
-        return top_k_per_key(scores, [*self.keys, *per], depth, ties_as_text=True)
-
     def answer(
         self,
-        lookup: DataFrame,
+        scores: DataFrame,
         requests: DataFrame,
         ids: Sequence[str] = (ID,),
         keep: Sequence[str] = (),
@@ -231,15 +220,17 @@ class Matcher:
         The result has the `ids`, `keep` and `per` columns, the list `clusters`, and `found`: a map
         from table name to the best clusters found there, from which `offers` explains the list.
         """
-        carried = [*ids, *keep, *per]
-        tables = Lookup(lookup, [*self.keys, *per], match_nulls=True, prefilter=True)
+        carried, depth = [*ids, *keep, *per], max(tier.limit for tier in self.tiers)
+        best_few = partial(top_k_per_key, k=depth, ties_as_text=True)
+        tables = Lookup(scores, [*self.keys, *per], match_nulls=True, summarise=best_few)
         looked_up = lookup_join(self._probes(requests, carried), tables, spread_by=ids)
         is_hit = F.col("best").isNotNull()
         hits = F.collect_list(F.when(is_hit, F.struct(TABLE, "best")))
         return (
             looked_up.where(is_hit | F.col(_IS_FIRST))
-            .groupBy(*carried)
-            .agg(F.map_from_entries(hits).alias("found"))
+            .withColumn("hits", hits.over(Window.partitionBy(*ids)))
+            .where(F.col(_IS_FIRST))
+            .select(*carried, F.map_from_entries("hits").alias("found"))
             .withColumn(CLUSTERS, self.clusters())
         )
 
@@ -271,7 +262,7 @@ class Matcher:
             "asked", lambda month: (month > F.col(MONTH)) & (month <= F.coalesce("until", month))
         )
         as_of = running.select(*self.keys, CLUSTER, "score", F.explode(valid_for).alias(MONTH))
-        return self.answer(self.lookup(as_of, per=[MONTH]), cases, ids, keep, per=[MONTH])
+        return self.answer(as_of, cases, ids, keep, per=[MONTH])
 
     def clusters(self) -> Column:
         """A request's list, from its `found`."""

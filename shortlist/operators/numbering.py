@@ -1,17 +1,20 @@
 """Dense row numbers over a whole table, without a single-task window.
 
 The order is cut into buckets of similar size. One count gives each bucket's offset, and a window
-inside each bucket does the rest. There are at most `MAX_BUCKETS` offsets to broadcast.
+inside each bucket does the rest. `MAX_BUCKETS` bounds the offsets that are broadcast.
 """
 
 import math
 from collections.abc import Sequence
 from itertools import accumulate
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shortlist.arrays import from_lists
+from shortlist.functions.keys import lane
 from shortlist.schema import INT, LONG, struct_of
 from shortlist.session import shuffle_width, small_frame
 
@@ -50,9 +53,16 @@ def _bucket_count(rows: DataFrame) -> int:
 
 def _bucket_by_quantile(rows: DataFrame, key: str) -> DataFrame:
     buckets = _bucket_count(rows)
-    shares = ", ".join(f"{edge / buckets}D" for edge in range(1, buckets))
-    quantiles = f"approx_percentile(double(`{key}`), array({shares}), {4 * buckets})"
-    edges = rows.selectExpr(quantiles).first()[0] or [0.0]
+    shares = (np.arange(buckets) + 0.5) / buckets
+    listed = ", ".join(f"{share}D" for share in shares)
+    sketch = F.expr(f"approx_percentile(double(`{key}`), array({listed}), {2 * buckets})")
+    of_lanes = rows.select(key, lane().alias("_lane")).groupBy("_lane")
+    lanes = of_lanes.agg(sketch.alias("quantiles"), F.count("*").alias("size")).toArrow()
+    edges = [0.0]
+    if len(lanes):
+        weights = np.repeat(lanes["size"].to_numpy(), buckets)
+        points = from_lists(lanes["quantiles"]).ravel()
+        edges = np.quantile(points, shares, weights=weights, method="inverted_cdf").tolist()
     splits = [-math.inf, *sorted(set(edges)), math.inf]
     bucketed = Bucketizer(splits=splits, inputCol=key, outputCol=_BUCKET).transform(rows)
     return bucketed.withColumn(_BUCKET, F.col(_BUCKET).cast("int"))

@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortlist.functions.keys import fingerprint, key_presence
+from shortlist.functions.keys import fingerprint, key_presence, lane
 from shortlist.schema import EVENT_TIME
+from shortlist.session import shuffle_width
 
 # 2**15 registers give a standard error of 0.6%, in 32 KB per sketch.
 LOG2_REGISTERS = 15
@@ -25,7 +26,8 @@ def distinct_keys_by_month(lines: DataFrame, key_sets: Mapping[str, Sequence[str
         summaries.append(F.struct(F.lit(name).alias("key_set"), count, sketch.alias("sketch")))
     month = F.concat_ws("-", F.lpad("year", 4, "0"), F.lpad("month", 2, "0"))
     return (
-        lines.groupBy(F.year(EVENT_TIME).alias("year"), F.month(EVENT_TIME).alias("month"))
+        lines.withColumn("lane", lane())
+        .groupBy(F.year(EVENT_TIME).alias("year"), F.month(EVENT_TIME).alias("month"), "lane")
         .agg(F.array(*summaries).alias("summaries"))
         .select(F.explode(F.array(month, F.lit("all"))).alias("event_month"), F.inline("summaries"))
         .where(F.col("lines") > 0)
@@ -44,7 +46,9 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], min_share: float) ->
     qualifies. A second scan counts only these, so the counts are exact and the shuffle is tiny.
     """
     total = rows.count()
-    sketched = rows.stat.freqItems(list(columns), min_share * 0.9).first()
+    # One task merges all sketches, so their number must not grow with the data.
+    in_few_tasks = rows.coalesce(shuffle_width(rows.sparkSession))
+    sketched = in_few_tasks.stat.freqItems(list(columns), min_share * 0.9).first()
 
     def candidate(column: str, values: Sequence[int | None]) -> str:
         listed = ", ".join(f"{value}L" for value in values if value is not None) or "NULL"

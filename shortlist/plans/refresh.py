@@ -80,7 +80,7 @@ class MatchStore(FeedStore):
                 self.lists.upsert(changed)
 
     def _answer(self, requests: DataFrame) -> DataFrame:
-        return self.matcher.answer(self.matcher.lookup(self.scores.read()), requests)
+        return self.matcher.answer(self.scores.read(), requests)
 
 
 def booking_counts_merge(

@@ -36,6 +36,15 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
+    """Even out a `scan` that has only a few tasks, before much work is done on each row.
+
+    A large scan is balanced by its many splits, and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() > 4 * cores else scan.repartition(cores, *keys)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
     """A DataFrame of a few local rows, sent through Arrow so that no Python worker starts."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -30,9 +30,9 @@ class AnswerStore(FeedStore):
     matcher = Matcher()
 
     @property
-    def lookup(self) -> Table:
-        """History's best clusters per key, ranked once so that a micro-batch only looks them up."""
-        return Table(self, "lookup", self.matcher.lookup_schema)
+    def scores(self) -> Table:
+        """History's scores, summed once so that a micro-batch only looks them up."""
+        return Table(self, "scores", self.matcher.score_schema)
 
     @property
     def answers(self) -> KeyedTable:
@@ -44,13 +44,13 @@ class AnswerStore(FeedStore):
         """Start a new store from `history`. A store that has begun doesn't read it."""
         if not self.version:
             with self.commit():
-                self.lookup.replace(self.matcher.lookup(self.matcher.scores(history)))
+                self.scores.replace(self.matcher.scores(history))
 
     def absorb(self, judged: DataFrame) -> None:
         order = DELIVERY_ORDER.names
         lines = feeds.good_lines(judged).select(*REQUESTS.names, *order)
         with cached(latest_per_key(lines, [ID], order)) as requests:
-            answered = self.matcher.answer(self.lookup.read(), requests, keep=order)
+            answered = self.matcher.answer(self.scores.read(), requests, keep=order)
             self.answers.merge(
                 answered.select(self.answers.schema.names),
                 lambda stored, new: latest_per_key(stored.unionByName(new), [ID], order),

@@ -8,6 +8,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from shortlist.functions.keys import fingerprint
 from shortlist.operators import joins, reduction
 from shortlist.operators.joins import Lookup, lookup_join
 from shortlist.plans.features import booking_examples
@@ -62,6 +63,34 @@ def test_the_match_reads_nine_columns_of_the_log_once(spark, sample_dir):
     assert scan.split("ReadSchema: ")[1].count(":") == 9
 
 
+def test_the_match_drops_unwanted_keys_before_it_sums_and_shuffles(spark, sample_dir):
+    plan = plan_of(match_requests(spark, sample_dir))
+    assert plan.index("partial_sum") < plan.index("LeftSemi")
+
+
+def test_a_large_match_ranks_and_joins_in_one_shuffle(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
+    with settings_of(spark, ALWAYS_SHUFFLE):
+        plan = plan_of(match_requests(spark, sample_dir))
+    # Summing the lines, both sides of the join, and gathering each request's hits.
+    assert plan.count("Exchange hashpartitioning") == 4
+    assert "_salt" in plan
+
+
+def test_keys_with_the_same_fingerprint_are_told_apart(spark):
+    keys = spark.sql("SELECT * FROM VALUES (1, 5, NULL), (2, NULL, 5) AS keys(id, a, b)")
+    assert keys.select(fingerprint(["a", "b"])).distinct().count() == 1
+    table = Lookup(keys.withColumnRenamed("id", "found"), ["a", "b"], match_nulls=True)
+    joined = lookup_join(keys, table, spread_by=["id"])
+    assert sorted(rows_of(joined.select("id", "found"))) == [(1, 1), (2, 2)]
+
+
+def test_features_of_a_single_file_are_built_on_all_cores(spark, sample_dir):
+    tasks = booking_examples(spark, sample_dir).select(F.spark_partition_id()).distinct()
+    assert tasks.count() == spark.sparkContext.defaultParallelism
+
+
 def test_the_booking_filter_reaches_the_scan(spark, sample_dir):
     (scan,) = log_scans(spark, lambda: booking_examples(spark, sample_dir))
     assert "EqualTo(is_booking,1)" in scan
