@@ -1,7 +1,39 @@
 """Moving matrices between Arrow columns and NumPy inside tasks, without a loop over rows."""
 
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# About 200 MB of feature vectors at Spark's default batch size.
+READ_AHEAD_BATCHES = 16
+
+
+def read_ahead[Batch](batches: Iterable[Batch]) -> Iterator[Batch]:
+    """`batches`, taken from the JVM several at a time. For functions that send much data back.
+
+    A worker that answers each batch at once keeps its socket full in both directions, and on some
+    kernels a loopback connection in that state stalls.
+    """
+    for group in batched(batches, READ_AHEAD_BATCHES):
+        yield from group
+        del group
+
+
+def map_vectors(
+    function: Callable[..., pa.Array], result_type: str, *columns: str | Column
+) -> Column:
+    """A column made by `function`, which gets a matrix for each of the vector `columns`."""
+
+    @F.arrow_udf(result_type)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for vectors in read_ahead(batches):
+            yield function(*map(from_lists, vectors.flatten()))
+
+    return apply(F.struct(*columns))
 
 
 def from_lists(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from shortlist.jobs import JOBS
 from shortlist.models.boosting import BoostingParams
-from shortlist.plans.full_run import STAGES, MissingStageError, RecommendationRun
+from shortlist.plans.full_run import STAGES, RecommendationRun
 from shortlist.plans.results import score_result_file
 from shortlist.plans.training import ModelSettings
 from shortlist.session import build_session
@@ -22,7 +22,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("shortlist").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (MissingStageError, ChangedInputError) as error:
+    except (FileNotFoundError, ChangedInputError) as error:
         raise SystemExit(f"shortlist: {error}") from error
 
 

@@ -14,11 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType
 
-from shortlist.arrays import from_lists, label_positions, to_lists
+from shortlist.arrays import from_lists, label_positions, map_vectors, to_lists
 from shortlist.models.tree import Tree, fit_tree
 from shortlist.operators.metrics import map_at_k
 from shortlist.operators.splits import batch_class_coverage, filter_bookings
-from shortlist.schema import CLUSTER, DOUBLE, FEATURES, INT, LINE_NO, LONG, PROBS, struct_of
+from shortlist.schema import (
+    CLUSTER,
+    DOUBLE,
+    FEATURES,
+    INT,
+    LINE_NO,
+    LONG,
+    N_CLUSTERS,
+    PROBS,
+    struct_of,
+)
 from shortlist.session import cached, small_frame
 from shortlist.sources.folders import ScratchTable, fresh_folder, materialize
 from shortlist.sources.store import Store, Table
@@ -26,8 +36,8 @@ from shortlist.sources.store import Store, Table
 MIN_LEAF_ROWS = 20
 # A stop loses the work on at most this many batches.
 BATCHES_PER_COMMIT = 8_192
-# A tree of 200,000 examples takes under 3 MB, so a scoring pass ships under 200 MB.
-BATCHES_PER_PASS = 64
+# A tree takes under 15 bytes per booking it learned from, so a scoring pass ships under 120 MB.
+BOOKINGS_PER_PASS = 8_000_000
 
 BATCHES = struct_of(
     batch_no=LONG, line_count=LONG, bookings=LONG, clusters=INT, accepted=BooleanType(), trees=INT
@@ -97,8 +107,7 @@ class BatchForest(Store):
             raise ValueError("the forest has no tree: no batch's bookings held every cluster")
         for voted, _ in self._vote_in_passes(rows, rank_labels=False):
             scored = voted
-        mean = F.transform(_VOTES, lambda votes: votes / self.tree_count)
-        return scored.withColumn(PROBS, mean).drop(_VOTES)
+        return scored.withColumnRenamed(_VOTES, PROBS).drop(_POSITIONS)
 
     def growth_curve(self, cases: DataFrame) -> DataFrame:
         """The record of batches with `holdout_map`: the MAP@5 on `cases` of the trees so far.
@@ -122,31 +131,38 @@ class BatchForest(Store):
     ) -> None:
         """Record at most `BATCHES_PER_COMMIT` batches, and add the trees of those complete."""
         records, rejected, trees = [], [], self.tree_count
+        most_bookings = self.notes.get("most_bookings", 1)
         for batch in sorted(coverage.select(*BATCHES.names[:-2], "complete").collect()):
             trees += batch["complete"]
+            most_bookings = max(most_bookings, batch["bookings"])
             records.append((*batch, trees))
             if not batch["complete"]:
                 rejected.append(batch["batch_no"])
         if trees > self.tree_count:
             self.trees.append(fit(examples.where(~F.col("batch_no").isin(rejected))))
         self.batches.append(small_frame(self.spark, records, BATCHES).coalesce(1))
-        self.notes["trees"] = trees
+        self.notes.update(trees=trees, most_bookings=most_bookings)
 
     def _vote_in_passes(
         self, rows: DataFrame, rank_labels: bool
     ) -> Iterator[tuple[DataFrame, int]]:
-        """After each group of trees: the rows with their votes, and the trees before the group."""
+        """After each group of trees: the rows with their votes, and the trees before the group.
+
+        The votes are sums until the last group, which turns them into means.
+        """
         votes, done = ScratchTable(self.spark, "votes"), 0
-        for start in range(0, self.batch_count, BATCHES_PER_PASS):
-            in_pass = F.col("batch_no").between(start, start + BATCHES_PER_PASS - 1)
+        batches_per_pass = max(1, BOOKINGS_PER_PASS // self.notes.get("most_bookings", 1))
+        for start in range(0, self.batch_count, batches_per_pass):
+            in_pass = F.col("batch_no").between(start, start + batches_per_pass - 1)
             stored = self.trees.read().where(in_pass).toArrow().sort_by("batch_no")
             trees = [
                 Tree(*(stored[part][index].values.to_numpy() for part in Tree._fields))
                 for index in range(len(stored))
             ]
             if trees:
-                rows = _add_votes(rows.drop(_POSITIONS), trees, rank_labels)
-                if done + len(trees) < self.tree_count:
+                is_last = done + len(trees) == self.tree_count
+                rows = _add_votes(rows, trees, rank_labels, self.tree_count if is_last else 1)
+                if not is_last:
                     rows = votes.rewrite(rows)
                 yield rows, done
                 done += len(trees)
@@ -171,24 +187,21 @@ def _fit_trees(examples: DataFrame, batches: int, leaf_rows: int, seed: int) ->
     )
 
 
-def _add_votes(rows: DataFrame, trees: list[Tree], rank_labels: bool) -> DataFrame:
+def _add_votes(rows: DataFrame, trees: list[Tree], rank_labels: bool, divisor: int) -> DataFrame:
     """Add the trees' shares to the votes, and note the label's position after each if asked."""
-    kept = rows.drop(_VOTES)
-    names, has_votes = kept.columns, _VOTES in rows.columns
-
-    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            features = from_lists(batch[FEATURES])
-            votes = from_lists(batch[_VOTES]) if has_votes else 0
-            positions = []
-            for tree in trees:
-                votes = votes + tree.predict(features)
-                if rank_labels:
-                    positions.append(label_positions(votes, batch[CLUSTER].to_numpy()))
-            result = batch.select(names).append_column(_VOTES, to_lists(votes))
-            if rank_labels:
-                result = result.append_column(_POSITIONS, to_lists(np.column_stack(positions)))
-            yield result
 
-    layout = f"{kept.schema.toDDL()}, {_VOTES} array<double>"
-    return rows.mapInArrow(vote, layout + (f", {_POSITIONS} array<int>" if rank_labels else ""))
+    def vote(features: np.ndarray, earlier: np.ndarray, labels: np.ndarray) -> pa.Array:
+        votes = earlier + np.zeros(N_CLUSTERS)
+        positions = np.empty((len(votes), len(trees) if rank_labels else 0), dtype=np.int32)
+        for index, tree in enumerate(trees):
+            votes += tree.predict(features)
+            if rank_labels:
+                positions[:, index] = label_positions(votes, labels[:, 0])
+        columns = [to_lists(votes / divisor), to_lists(positions)]
+        return pa.StructArray.from_arrays(columns, [_VOTES, _POSITIONS])
+
+    earlier = _VOTES if _VOTES in rows.columns else F.array(F.lit(0.0))
+    label = F.array(CLUSTER if rank_labels else F.lit(0))
+    layout = f"{_VOTES} array<double>, {_POSITIONS} array<int>"
+    voted = rows.withColumn("_voted", map_vectors(vote, layout, FEATURES, earlier, label))
+    return voted.select(*rows.drop(_VOTES, _POSITIONS).columns, "_voted.*")

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shortlist.arrays import from_lists, to_lists
+from shortlist.arrays import from_lists, map_vectors, to_lists
 from shortlist.operators.binning import MAX_BINS, fit_bins
 from shortlist.operators.reduction import KeyedArrays, reduce_arrays
 from shortlist.schema import CLUSTER, FEATURES, N_CLUSTERS
@@ -115,12 +115,11 @@ def best_split_gains(examples: DataFrame, width: int) -> DataFrame:
         return no_gain
     bins = fit_bins(examples, min(row_count // ROWS_PER_RANGE + 2, MAX_BINS))
 
-    @F.arrow_udf("array<short>")
-    def ranges_of(features: pa.Array) -> pa.Array:
-        return to_lists(bins.encode(from_lists(features)).astype(np.int16))
+    def ranges_of(features: np.ndarray) -> pa.Array:
+        return to_lists(bins.encode(features).astype(np.int16))
 
     counts = (
-        examples.select(CLUSTER, FEATURES, ranges_of(FEATURES).alias("ranges"))
+        examples.withColumn("ranges", map_vectors(ranges_of, "array<short>", FEATURES))
         .select(CLUSTER, "ranges", F.posexplode(FEATURES).alias(FEATURE_NO, "value"))
         .groupBy(FEATURE_NO, F.get("ranges", F.col(FEATURE_NO)).alias("range"), "value", CLUSTER)
         .agg(F.count("*").cast("double").alias("rows"))

@@ -4,6 +4,7 @@ from shortlist.plans.shared_sql import (
     NUMBERED_LOG,
     PLACE,
     as_text,
+    mean_precision,
     place_lists,
     place_worths,
 )
@@ -49,7 +50,7 @@ listed AS (
         PARTITION BY click_pct, fold, {PLACE} ORDER BY worth DESC, hotel_cluster) AS slot
     FROM worths WHERE worth > 0 QUALIFY slot <= 5)
 SELECT click_pct, fold, count(line_no) AS cases, count(slot) AS hits,
-       sum(coalesce(1 / slot, 0)) / nullif(count(line_no), 0) AS map_at_5
+       {mean_precision("slot", "count(line_no)")} AS map_at_5
 FROM settings LEFT JOIN (FROM dealt WHERE is_booking = 1) USING (fold)
 LEFT JOIN listed USING (click_pct, fold, {PLACE}, hotel_cluster)
 GROUP BY ALL"""

@@ -1,13 +1,20 @@
 """What the jobs that score stored probabilities return, in DuckDB SQL."""
 
-from shortlist.plans.shared_sql import normalised, quality, ranking, weighted, with_vectors
+from shortlist.plans.shared_sql import (
+    mean_precision,
+    normalised,
+    quality,
+    ranking,
+    weighted,
+    with_vectors,
+)
 
 _SCORED_LINES = "(FROM search_log SEMI JOIN validation_scores USING (line_no))"
 _CASES = with_vectors(_SCORED_LINES, "validation_scores", "line_no")
 
 MODEL_MAP_AT_5 = f"""
-SELECT model, count(*) AS cases, avg(CASE WHEN slot <= 5 THEN 1 / slot ELSE 0 END) AS map_at_5,
-       avg(CASE WHEN slot = 100 THEN 1 WHEN slot <= 4 THEN 1 / (slot + 1) ELSE 0 END)
+SELECT model, count(*) AS cases, {mean_precision("CASE WHEN slot <= 5 THEN slot END")} AS map_at_5,
+       {mean_precision("CASE WHEN slot = 100 THEN 1 WHEN slot <= 4 THEN slot + 1 END")}
            AS shifted_map_at_5,
        avg((slot <= 5)::INT) AS hit_rate
 FROM (SELECT model, list_position({ranking("probs")}, hotel_cluster) AS slot

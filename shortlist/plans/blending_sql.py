@@ -17,7 +17,7 @@ FROM (SELECT id, {ranking(weighted(forest="0"))}[1:5] AS two, {ranking(weighted(
 
 MODEL_TOP_FIVE = f"""
 SELECT id, model, {as_text(ranking("probs") + "[1:5]")} AS hotel_cluster,
-       list_sum(list_reverse_sort(unit)[1:5]) AS top_mass
+       coalesce(list_sum(list_reverse_sort(probs)[1:5]) / nullif(norm, 0), 0) AS top_mass
 FROM {normalised("model_scores")}"""
 
 PROBABILITY_STORE_REPLACE = f"""

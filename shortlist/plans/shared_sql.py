@@ -36,11 +36,16 @@ def first_five(clusters: str) -> str:
     return f"list_filter({clusters}, lambda item, i: list_position({clusters}, item) = i)[1:5]"
 
 
+def mean_precision(position: str, cases: str = "count(*)") -> str:
+    """The mean of 1 / `position`, a null counting as 0. Sixtieths make the sum exact."""
+    return f"coalesce(sum(60 // ({position})), 0) / nullif(60 * {cases}, 0)"
+
+
 def quality(clusters: str, answered: str = "answered") -> str:
     """The aggregates that score the list `clusters` against `hotel_cluster`."""
     position = f"list_position({clusters}, hotel_cluster)"
     return f"""count(*) AS cases, count(*) FILTER (len({clusters}) > 0) AS {answered},
-        count({position}) AS hits, avg(coalesce(1 / {position}, 0)) AS map_at_5"""
+        count({position}) AS hits, {mean_precision(position)} AS map_at_5"""
 
 
 def match_offers(

@@ -14,10 +14,11 @@ from pyspark.sql.types import ArrayType, BooleanType
 
 from shortlist.functions.lists import format_ranked_list
 from shortlist.functions.vectors import top_k_classes
-from shortlist.models.adaboost import fit_adaboost
+from shortlist.models.adaboost import AdaBoostModel, fit_adaboost
 from shortlist.models.batch_forest import BatchForest
+from shortlist.models.boosted_model import BoostedModel
 from shortlist.models.boosting import BoostingParams, fit_boosted_trees
-from shortlist.models.random_forest import fit_random_forest
+from shortlist.models.random_forest import RandomForest, fit_random_forest
 from shortlist.models.training import Model
 from shortlist.operators.features import KIND, FeatureBuilder, stack_searches
 from shortlist.operators.splits import (
@@ -45,6 +46,7 @@ from shortlist.schema import (
     struct_of,
 )
 from shortlist.session import cached, side_by_side, small_frame
+from shortlist.sources.folders import replacing
 from shortlist.sources.outputs import Outputs
 from shortlist.sources.probability_store import ProbabilityStore
 from shortlist.sources.tables import describe_tables, read_table
@@ -114,7 +116,12 @@ def write_features(
 def train_forest(out: Outputs, data: TrainingData, settings: ModelSettings) -> Model:
     """Grow the saved forest. If no batch is complete, one tree learns from all bookings."""
     forest = _grow_forest(out, data, settings)
-    return forest if forest.tree_count else fit_random_forest(data.examples(), n_trees=1)
+    if forest.tree_count:
+        return forest
+    single_tree = fit_random_forest(data.examples(), n_trees=1)
+    with replacing(out.spark, out.path("single_tree_model")) as path:
+        single_tree.save(out.spark, path)
+    return single_tree
 
 
 def train_boosting(out: Outputs, data: TrainingData, settings: ModelSettings) -> Model:
@@ -136,6 +143,18 @@ TRAINERS: dict[str, Callable[[Outputs, TrainingData, ModelSettings], Model]] = {
 }
 
 
+def load_models(out: Outputs) -> dict[str, Model]:
+    """The models that the `TRAINERS` saved, by name."""
+    forest, read = _saved_forest(out), out.spark.read.parquet
+    if not forest.tree_count:
+        forest = RandomForest.load(out.spark, out.path("single_tree_model"))
+    return {
+        "forest": forest,
+        "boosting": BoostedModel.from_frame(read(out.path("boosting_model"))),
+        "adaboost": AdaBoostModel.from_frame(read(out.path("adaboost_model"))),
+    }
+
+
 def train_and_publish(
     out: Outputs, data: TrainingData, name: str, kinds: Sequence[str], settings: ModelSettings
 ) -> None:

@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# None of these changes a result. The last three save time when many short queries follow each
-# other, as they do in training: generated classes are kept, and loaded without a round trip.
+# None of these changes a result.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
+    # A Python worker that has stalled fails its task, which can then be tried again.
+    "spark.python.worker.idleTimeoutSeconds": "900",
+    "spark.python.worker.killOnIdleTimeout": "true",
+    # These save time when many short queries follow each other, as they do in training.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

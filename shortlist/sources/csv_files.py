@@ -13,6 +13,8 @@ from shortlist.schema import CHECK_IN, CHECK_OUT, CLUSTER, CLUSTERS, ID, LOG_FIE
 DIALECT = {
     "header": True,
     "escape": '"',
+    # Without this, the reader takes a NUL in a quoted field for an escape and drops it.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
@@ -59,11 +61,9 @@ def scan_csv_positional(
     return scan_csv(spark, path, layout, multiline).select(*picked)
 
 
-def write_csv(
-    rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()
-) -> None:
-    """Write a folder of CSV parts, each with a header. Null and empty text give an empty field."""
-    rows.write.options(**DIALECT, emptyValue="").partitionBy(*partition_by).csv(path, mode=mode)
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new folder of CSV parts with headers. Null and empty text give an empty field."""
+    rows.write.options(**DIALECT, emptyValue="").partitionBy(*partition_by).csv(path)
 
 
 def list_as_text(lists: DataFrame) -> DataFrame:
@@ -77,6 +77,6 @@ def as_list_file(lists: DataFrame) -> DataFrame:
     return list_as_text(lists.select(ID, CLUSTERS))
 
 
-def write_ranked_lists(lists: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_ranked_lists(lists: DataFrame, path: str) -> None:
     """Write one `id,hotel_cluster` line per row. The parts, taken by name, are in id order."""
-    write_csv(as_list_file(lists).orderBy(ID), path, mode)
+    write_csv(as_list_file(lists).orderBy(ID), path)

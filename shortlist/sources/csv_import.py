@@ -72,11 +72,19 @@ def import_table(spark: SparkSession, name: str, path: str, data_dir: str) -> No
     """Make the named table of `data_dir` from the CSV file or folder at `path`.
 
     A feed grows by each import, since its jobs count a repeated line once. Any other table must
-    not exist yet.
+    not exist yet, and no value may occur twice in its first column.
     """
     scan = SCANNERS[name]
-    mode = "append" if scan is scan_feed else "errorifexists"
-    scan(spark, path).write.parquet(table_path(data_dir, name), mode=mode)
+    rows = scan(spark, path)
+    if scan not in (scan_feed, scan_log):
+        require_unique(rows, rows.columns[0])
+    rows.write.parquet(table_path(data_dir, name), mode="append" if scan is scan_feed else "error")
+
+
+def require_unique(rows: DataFrame, key: str) -> None:
+    """Raise if a value of `key` is repeated, which would double rows in later joins."""
+    if repeated := rows.groupBy(key).count().where(F.col("count") > 1).first():
+        raise ValueError(f"{key} {repeated[key]} occurs {repeated['count']} times")
 
 
 def _checked(rows: DataFrame, line_format: LineFormat, key: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,6 +70,25 @@ class ScratchTable:
         file_system.delete(target, True)
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give the path at which a block should write the folder `path`.
+
+    An earlier folder stays in place until the new one is complete. It is then kept under
+    `_replaced`, next to it, so neither a failed nor a mistaken rerun destroys a result.
+    """
+    if not exists(spark, path):
+        yield path
+        return
+    parent, _, name = path.rpartition("/")
+    stamp = f"{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
+    draft = f"{parent}/_drafts/{name}-{stamp}"
+    yield draft
+    _move(spark, path, f"{parent}/_replaced/{name}-{stamp}")
+    _move(spark, draft, path)
+    spark.catalog.refreshByPath(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at `path`."""
     file_system, target = _locate(spark, path)
@@ -76,6 +98,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total size of a file or folder."""
     file_system, target = _locate(spark, path)
+    if not file_system.exists(target):
+        raise FileNotFoundError(f"{path} does not exist")
     return file_system.getContentSummary(target).getLength()
 
 
@@ -111,6 +135,13 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another run")
 
 
+def _move(spark: SparkSession, old_path: str, new_path: str) -> None:
+    (file_system, source), (_, target) = _locate(spark, old_path), _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(source, target):
+        raise OSError(f"{old_path} could not be moved to {new_path}")
+
+
 def _locate(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

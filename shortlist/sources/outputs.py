@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from shortlist.session import small_frame
 from shortlist.sources.csv_files import write_csv, write_ranked_lists
-from shortlist.sources.folders import exists, fresh_folder, publish_text, read_text
+from shortlist.sources.folders import exists, fresh_folder, publish_text, read_text, replacing
 
 log = logging.getLogger(__name__)
 
@@ -51,16 +51,19 @@ class Outputs:
 
     def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as written, so later steps don't recompute it."""
-        rows.write.partitionBy(*partition_by).parquet(self.path(name), mode="overwrite")
+        with replacing(self.spark, self.path(name)) as path:
+            rows.write.partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(rows.columns)
 
     def csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write CSV with a header."""
-        write_csv(rows, self.path(name), "overwrite", partition_by)
+        with replacing(self.spark, self.path(name)) as path:
+            write_csv(rows, path, partition_by)
 
     def lists(self, name: str, lists: DataFrame) -> None:
         """Write `id` and `clusters` as a result file, in id order."""
-        write_ranked_lists(lists, self.path(name), "overwrite")
+        with replacing(self.spark, self.path(name)) as path:
+            write_ranked_lists(lists, path)
 
     def report(self, name: str, summary: DataFrame) -> list[Row]:
         """Log a summary whose few rows don't grow with the data, and keep it as one CSV file."""

@@ -132,7 +132,7 @@ class Table:
 
 
 class KeyedTable(Table):
-    """A table with one row per key. A change costs in proportion to the keys it touches."""
+    """A table with one row per key. A change writes only the keys that it touches."""
 
     def __init__(self, store: Store, name: str, schema: StructType, keys: Sequence[str]):
         super().__init__(store, name, schema)

@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType, StructType
 from shortlist.operators.blending import add_blend, vectors_by_model
 from shortlist.operators.matching import Matcher
 from shortlist.operators.ranking import latest_per_key
-from shortlist.plans.ingest import DELIVERY_ORDER
+from shortlist.plans.ingest import DELIVERY_ORDER, latest_requests
 from shortlist.schema import ID, INT, LONG, REQUESTS, struct_of
 from shortlist.session import cached
 from shortlist.sources import feeds
@@ -48,8 +48,7 @@ class AnswerStore(FeedStore):
 
     def absorb(self, judged: DataFrame) -> None:
         order = DELIVERY_ORDER.names
-        lines = feeds.good_lines(judged).select(*REQUESTS.names, *order)
-        with cached(latest_per_key(lines, [ID], order)) as requests:
+        with cached(latest_requests(judged)) as requests:
             answered = self.matcher.answer(self.scores.read(), requests, keep=order)
             self.answers.merge(
                 answered.select(self.answers.schema.names),

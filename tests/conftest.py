@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from shortlist.session import build_session
-from shortlist.sources import store
+from shortlist.sources import probability_store, store
 from tests.awkward import awkward_tables
 from tests.helpers import Stopped, learnable_tables, write_tables
 
@@ -69,6 +69,7 @@ def stop_at_commit(monkeypatch):
             if is_fatal:
                 raise Stopped
 
-        monkeypatch.setattr(store, "publish_text", publish_or_stop)
+        for module in (store, probability_store):
+            monkeypatch.setattr(module, "publish_text", publish_or_stop)
 
     return arrange

@@ -49,7 +49,7 @@ def test_growth_continues_after_a_stop(
 def test_scoring_in_several_passes_changes_nothing(examples, forest, monkeypatch):
     cases = examples.where("batch_no = 1").select("line_no", "hotel_cluster", "features")
     at_once = probabilities(forest, cases)
-    monkeypatch.setattr(batch_forest, "BATCHES_PER_PASS", 2)
+    monkeypatch.setattr(batch_forest, "BOOKINGS_PER_PASS", 2000)
     np.testing.assert_array_equal(probabilities(forest, cases), at_once)
     np.testing.assert_allclose(at_once.sum(axis=1), 1)
 

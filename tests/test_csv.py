@@ -2,6 +2,7 @@
 
 import os
 from datetime import date, datetime
+from itertools import chain, product
 
 import pytest
 
@@ -24,7 +25,9 @@ def csv_file(path, *lines: str) -> str:
 
 
 def test_any_text_survives_a_round_trip(spark, tmp_path):
-    texts = [text for text in STAY_DATES if text != ""]
+    troublesome = ['"', ",", "\n", "\r", "\\", " ", "\t", "\0", "\ufeff", "#", "0"]
+    mixtures = (product(troublesome, repeat=length) for length in (1, 2, 3))
+    texts = [*filter(None, STAY_DATES), None, *map("".join, chain(*mixtures))]
     log = log_frame(spark, [line(n, srch_ci=text, srch_co=text) for n, text in enumerate(texts)])
     csv_files.write_csv(log, str(tmp_path / "log"))
     again = csv_files.scan_csv(spark, str(tmp_path / "log"), LOG, multiline=True)
@@ -92,6 +95,12 @@ def test_an_unsound_log_is_not_imported(spark, tmp_path, fault, message):
         csv_import.import_table(spark, "search_log", path, str(tmp_path))
 
 
+def test_a_repeated_id_is_not_imported(spark, tmp_path):
+    path = csv_file(tmp_path / "a.csv", "place,d1", "3,0.5", "4,0.5", "3,1.5")
+    with pytest.raises(ValueError, match="srch_destination_id 3 occurs 2 times"):
+        csv_import.import_table(spark, "destinations", path, str(tmp_path))
+
+
 def test_delivered_files_become_a_feed(spark, tmp_path):
     # The damaged line is made up for the test.
     first = csv_file(tmp_path / "csv" / "a.csv", HEADER, csv_line(line(0)) + "\r", "", "cut,short")

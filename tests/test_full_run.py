@@ -13,15 +13,18 @@ from shortlist.plans import training
 from shortlist.plans.full_run import (
     MissingStageError,
     RecommendationRun,
+    feed_recommendations,
     full_recommendation_run,
     stage_comparison,
 )
 from shortlist.plans.match_quality_sql import BASELINE_HOLDOUT_MAP
-from shortlist.plans.shared_sql import HOLDOUT
+from shortlist.plans.results import final_lists_as_text
+from shortlist.plans.shared_sql import HISTORY, HOLDOUT, LATEST_REQUEST_LINES, as_text, match_lists
 from shortlist.plans.training import ModelSettings
 from shortlist.schema import LIST_FILE
 from shortlist.session import side_by_side
 from shortlist.sources.outputs import ChangedInputError
+from shortlist.sources.tables import read_table
 from tests.helpers import Stopped, csv_rows, frame, learnable_tables, run_sql, write_tables
 
 QUICK = ModelSettings(batch_lines=1600, boosting=BoostingParams(max_rounds=2))
@@ -89,10 +92,33 @@ def test_a_stopped_run_resumes_and_held_out_labels_influence_nothing(
     assert {name: modification_times(out / name) for name in kept} == kept
 
 
+def test_saved_models_give_the_lists_that_the_run_gave(spark, learnable_dir, finished):
+    out, rows = finished
+    run = RecommendationRun(spark, learnable_dir, out, QUICK)
+    lists = final_lists_as_text(run.recommend(read_table(spark, learnable_dir, "search_requests")))
+    assert sorted(lists.collect()) == [row[1:] for row in rows if row["kind"] == "request"]
+
+
+def test_delivered_requests_are_answered_again_without_training(spark, awkward_dir, tmp_path):
+    rows = sorted(feed_recommendations(spark, awkward_dir, tmp_path, QUICK).collect())
+    matches = f"""
+        SELECT id, {as_text("matched")} FROM {LATEST_REQUEST_LINES}
+        LEFT JOIN {match_lists(HISTORY, LATEST_REQUEST_LINES)} USING (id)"""
+    assert [row[:2] for row in rows] == sorted(run_sql(awkward_dir, matches).fetchall())
+    assert all(len(set(row["hotel_cluster"].split())) == 5 for row in rows)
+
+    models = {folder: modification_times(folder) for folder in tmp_path.glob("*_model")}
+    assert sorted(feed_recommendations(spark, awkward_dir, tmp_path, QUICK).collect()) == rows
+    assert {folder: modification_times(folder) for folder in models} == models
+    assert len(csv_rows(tmp_path / "feed_lists")[1]) == len(rows)
+
+
 def test_a_stage_says_what_it_lacks(spark, learnable_dir, finished, tmp_path):
     folders = ["--input", learnable_dir, "--output", str(tmp_path / "new")]
     with pytest.raises(SystemExit, match="first run forest, boosting, adaboost"):
         cli.main(["run", "--stage", "blend", *folders])
+    with pytest.raises(SystemExit, match="search_log.parquet does not exist"):
+        cli.main(["run", "--input", str(tmp_path), "--output", str(tmp_path / "other")])
 
     without = shutil.ignore_patterns("matches", "final")
     damaged = shutil.copytree(finished[0], tmp_path / "damaged", ignore=without)

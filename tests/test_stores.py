@@ -8,6 +8,7 @@ from shortlist.jobs import JOBS
 from shortlist.schema import LONG, MODEL_SCORES, TEXT, struct_of
 from shortlist.session import side_by_side, small_frame
 from shortlist.sources import store as stores
+from shortlist.sources.outputs import Outputs
 from shortlist.sources.probability_store import ProbabilityStore
 from shortlist.sources.store import KeyedTable, Store, Table
 from tests.awkward import awkward_tables
@@ -21,6 +22,18 @@ def pairs(spark, *rows):
     return small_frame(spark, rows, PAIRS).coalesce(1)
 
 
+def test_a_result_is_replaced_only_by_a_complete_one_and_is_then_kept_aside(spark, tmp_path):
+    out = Outputs(spark, tmp_path, "job")
+    out.table("result", pairs(spark, (1, "old")))
+    with pytest.raises(Exception, match="out of order"):
+        out.table("result", spark.range(1).selectExpr("string(raise_error('out of order')) AS a"))
+    assert rows_of(spark.read.parquet(out.path("result"))) == [(1, "old")]
+
+    assert rows_of(out.table("result", pairs(spark, (2, "new")))) == [(2, "new")]
+    (earlier,) = (tmp_path / "_replaced").iterdir()
+    assert rows_of(spark.read.parquet(str(earlier))) == [(1, "old")]
+
+
 def test_a_commit_that_stops_changes_no_table(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     with store.commit():
