@@ -30,7 +30,7 @@ def test_job_matches_its_statement(spark, name, sample_dir, awkward_dir, empty_d
 def test_results_are_the_same_by_the_plans_for_large_data(spark, awkward_dir, monkeypatch):
     """With the size limits lowered, nothing is broadcast and most keys count as hot."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(joins, "MAX_FILTERED_KEYS", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
     monkeypatch.setattr(lots, "MAX_COLLECTED", 50)
     monkeypatch.setattr(reduction, "MAX_COLLECTED_BYTES", 0)

@@ -47,6 +47,14 @@ def test_a_table_is_broadcast_only_if_it_measures_small(spark):
             assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
 
 
+def test_a_crowded_key_filter_loses_no_wanted_row(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", 40)
+    wanted = range(0, 20_000, 20)
+    narrowed = joins.narrow_to_keys(spark.range(20_000), spark.range(0, 20_000, 20), ["id"])
+    kept = {key for (key,) in rows_of(narrowed)}
+    assert kept >= set(wanted) and len(kept) < 20_000 / 2
+
+
 def test_keys_of_different_types_are_refused(spark):
     table = spark.range(3).selectExpr("int(id) AS id")
     with pytest.raises(TypeError, match="bigint on one side and int"):
@@ -69,7 +77,7 @@ def test_the_match_drops_unwanted_keys_before_it_sums_and_shuffles(spark, sample
 
 
 def test_a_large_match_ranks_and_joins_in_one_shuffle(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(joins, "MAX_FILTERED_KEYS", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
     with settings_of(spark, ALWAYS_SHUFFLE):
         plan = plan_of(match_requests(spark, sample_dir))
