@@ -38,6 +38,7 @@ MIN_LEAF_ROWS = 20
 BATCHES_PER_COMMIT = 8_192
 # A tree takes under 15 bytes per booking it learned from, so a scoring pass ships under 120 MB.
 BOOKINGS_PER_PASS = 8_000_000
+MAX_BATCHES_PER_PASS = 1_024
 
 BATCHES = struct_of(
     batch_no=LONG, line_count=LONG, bookings=LONG, clusters=INT, accepted=BooleanType(), trees=INT
@@ -151,7 +152,8 @@ class BatchForest(Store):
         The votes are sums until the last group, which turns them into means.
         """
         votes, done = ScratchTable(self.spark, "votes"), 0
-        batches_per_pass = max(1, BOOKINGS_PER_PASS // self.notes.get("most_bookings", 1))
+        that_fit = BOOKINGS_PER_PASS // self.notes.get("most_bookings", 1)
+        batches_per_pass = min(max(that_fit, 1), MAX_BATCHES_PER_PASS)
         for start in range(0, self.batch_count, batches_per_pass):
             in_pass = F.col("batch_no").between(start, start + batches_per_pass - 1)
             stored = self.trees.read().where(in_pass).toArrow().sort_by("batch_no")

@@ -25,6 +25,7 @@ def number_in_file_order(scan: DataFrame, name: str, per_file: bool = False) ->
             name: F.monotonically_increasing_id(),
         }
     )
+    # One row per split is no more than Spark's own plan of the scan holds.
     splits = marked.groupBy("_file", "_start").agg(F.min(name), F.count("*")).collect()
     shifts, rows_before, previous_file = [], 0, None
     for file, start, first_id, row_count in sorted(splits):
