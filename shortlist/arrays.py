@@ -66,9 +66,11 @@ def to_bytes(matrix: np.ndarray) -> pa.Array:
 
 def softmax(scores: np.ndarray, axis: int = -1) -> np.ndarray:
     """Probabilities in proportion to `exp(scores)` along `axis`, in double precision."""
-    scores = scores.astype(np.float64)
-    powers = np.exp(scores - scores.max(axis=axis, keepdims=True))
-    return powers / powers.sum(axis=axis, keepdims=True)
+    powers = scores.astype(np.float64)
+    powers -= scores.max(axis=axis, keepdims=True)
+    np.exp(powers, out=powers)
+    powers /= powers.sum(axis=axis, keepdims=True)
+    return powers
 
 
 def label_positions(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:

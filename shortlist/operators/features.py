@@ -41,6 +41,8 @@ DATE_FEATURES = (
     "bk_day",
     "bk_hour",
 )
+# Where a vector holds the place, which determines its traits and affinities.
+PLACE_POSITIONS = tuple(RAW_FEATURES.index(name) for name in PLACE)
 TRAITS = "traits"
 KIND = "kind"
 

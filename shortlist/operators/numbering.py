@@ -44,7 +44,9 @@ def number_by_digest(
     position = F.conv(F.substring("_digest", 1, 8), 16, 10).cast("long") / 16**8
     bucket = F.least(F.floor(position * (buckets / (spread or 1))), F.lit(buckets - 1)).cast("int")
     bucketed = rows.withColumn("_digest", digest).withColumn(_BUCKET, bucket)
-    return _number(bucketed, ["_digest", key], name).drop("_digest")
+    # As bytes, the digests sort alike and take half the room in the shuffle.
+    compact = bucketed.withColumn("_digest", F.unhex("_digest"))
+    return _number(compact, ["_digest", key], name).drop("_digest")
 
 
 def _bucket_count(rows: DataFrame) -> int:

@@ -1,5 +1,5 @@
 """Batch jobs.
 
 Each takes a session and the folder of input tables, and returns its result as a DataFrame. A job
-that also writes files takes `out_dir`; without one it uses a new folder in the shared folder.
+that also writes files takes `out_dir`; without one it writes inside the shared folder.
 """

@@ -20,7 +20,7 @@ from shortlist.models.boosted_model import BoostedModel
 from shortlist.models.boosting import BoostingParams, fit_boosted_trees
 from shortlist.models.random_forest import RandomForest, fit_random_forest
 from shortlist.models.training import Model
-from shortlist.operators.features import KIND, FeatureBuilder, stack_searches
+from shortlist.operators.features import KIND, PLACE_POSITIONS, FeatureBuilder, stack_searches
 from shortlist.operators.splits import (
     BATCH_LINES,
     Split,
@@ -308,7 +308,7 @@ def _grow_forest(out: Outputs, data: TrainingData, settings: ModelSettings) -> B
 
 
 def _boost(out: Outputs, examples: DataFrame, params: BoostingParams) -> tuple[Model, DataFrame]:
-    model, points = fit_boosted_trees(stratified_split(examples), params)
+    model, points = fit_boosted_trees(stratified_split(examples), params, alike=PLACE_POSITIONS)
     out.table("boosting_model", model.to_frame(out.spark).coalesce(1))
     curve = small_frame(out.spark, points, LEARNING_CURVE)
     out.report("boosting_curve", curve)

@@ -1,5 +1,7 @@
 """Folders and small marker files on whatever file system Spark is configured for."""
 
+import hashlib
+import json
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -29,6 +31,12 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/shortlist/{purpose}-{uuid.uuid4().hex}"
 
 
+def folder_for(spark: SparkSession, purpose: str, inputs: dict) -> str:
+    """A path in the shared folder that is the same whenever the JSON values `inputs` are."""
+    digest = hashlib.sha256(json.dumps(inputs, sort_keys=True).encode()).hexdigest()
+    return f"{shared_folder(spark)}/shortlist/{purpose}-{digest[:32]}"
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write `rows` to the shared folder and read them back.
 
@@ -95,12 +103,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The total size of a file or folder."""
+def describe_path(spark: SparkSession, path: str) -> dict:
+    """The path, total size and time of last change of a file or folder."""
     file_system, target = _locate(spark, path)
     if not file_system.exists(target):
         raise FileNotFoundError(f"{path} does not exist")
-    return file_system.getContentSummary(target).getLength()
+    status = file_system.getFileStatus(target)
+    return {
+        "path": status.getPath().toString(),
+        "bytes": file_system.getContentSummary(target).getLength(),
+        "modified": status.getModificationTime(),
+    }
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

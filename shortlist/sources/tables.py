@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from shortlist.schema import TABLE_SCHEMAS
-from shortlist.sources.folders import size_in_bytes
+from shortlist.sources.folders import describe_path
 
 # A stream works off a backlog in micro-batches of about this size, so a stop loses little work.
 BYTES_PER_BATCH = 256 << 30
@@ -37,6 +37,5 @@ def stream_table(
 
 
 def describe_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, dict]:
-    """Each table's path and size, by which a resumed job tells whether its input has changed."""
-    paths = {name: table_path(str(data_dir).rstrip("/"), name) for name in names}
-    return {name: {"path": at, "bytes": size_in_bytes(spark, at)} for name, at in paths.items()}
+    """Facts about each table, by which a resumed job tells whether its input has changed."""
+    return {name: describe_path(spark, table_path(data_dir, name)) for name in names}

@@ -25,7 +25,7 @@ from shortlist.schema import LIST_FILE
 from shortlist.session import side_by_side
 from shortlist.sources.outputs import ChangedInputError
 from shortlist.sources.tables import read_table
-from tests.helpers import Stopped, csv_rows, frame, learnable_tables, run_sql, write_tables
+from tests.helpers import Stopped, csv_rows, frame, learnable_tables, line, run_sql, write_tables
 
 QUICK = ModelSettings(batch_lines=1600, boosting=BoostingParams(max_rounds=2))
 QUICK_FLAGS = ["--batch-lines", "1600", "--max-rounds", "2"]
@@ -67,6 +67,17 @@ def test_running_again_writes_nothing(spark, learnable_dir, finished, capsys):
     assert modification_times(out) == before
 
 
+def test_without_a_folder_a_run_finds_its_own_until_a_table_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(RecommendationRun, "run", lambda run: None)
+    monkeypatch.setattr(RecommendationRun, "results", lambda run: run.out.folder)
+    data_dir = write_tables(tmp_path, search_log=[line(1, hotel_cluster=2)])
+    folder = full_recommendation_run(spark, data_dir)
+    assert full_recommendation_run(spark, f"{data_dir}/") == folder
+    assert full_recommendation_run(spark, data_dir, settings=QUICK) != folder
+    write_tables(tmp_path, search_log=[line(1, hotel_cluster=3)])
+    assert full_recommendation_run(spark, data_dir) != folder
+
+
 def test_a_stopped_run_resumes_and_held_out_labels_influence_nothing(
     spark, learnable_dir, finished, tmp_path, monkeypatch
 ):
@@ -166,3 +177,8 @@ def test_the_command_line_lists_and_runs_jobs(spark, learnable_dir, tmp_path, ca
         cli.main(["job", name, "--input", learnable_dir, "--output", str(tmp_path)])
     assert len(csv_rows(tmp_path / "place_affinity")[1]) == 100
     assert spark.read.parquet(str(tmp_path / "affinity_recommendations_result")).count() == 120
+
+
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []

@@ -97,6 +97,16 @@ def test_boosting_with_sampling_gives_one_model_on_any_cluster(spark, monkeypatc
     assert max(map(len, used)) == 2 < len(set().union(*used))
 
 
+def test_adding_up_alike_examples_first_changes_no_tree(spark):
+    features, labels = noisy_examples()
+    features[:, 3] = features[:, 0] ** 2
+    examples = with_every_fifth_set_aside(examples_frame(spark, features, labels))
+    params = replace(SMALL_TREES, max_rounds=1)
+    plain, pooled = (fit_boosted_trees(examples, params, alike=by)[0] for by in ([], [0]))
+    for part, same_part in zip(plain.rounds[0], pooled.rounds[0], strict=True):
+        np.testing.assert_array_equal(part, same_part)
+
+
 def test_boosting_takes_any_metric_and_leaves_nothing_cached(spark):
     examples = with_every_fifth_set_aside(examples_frame(spark, *noisy_examples(100)))
     cached_before = spark.sparkContext._jsc.getPersistentRDDs().size()
