@@ -13,6 +13,7 @@ from shortlist.plans.training import ModelSettings
 from shortlist.session import build_session
 from shortlist.sources.csv_import import SCANNERS, import_table
 from shortlist.sources.outputs import ChangedInputError, Outputs
+from shortlist.streaming.runner import Pace
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -42,7 +43,8 @@ def _run_stages(options: argparse.Namespace) -> None:
 
 def _run_job(options: argparse.Namespace) -> None:
     spark, job = build_session(), JOBS[options.name]
-    offered = {"out_dir": options.output, "settings": _settings(options)}
+    pace = Pace(options.files_per_batch, options.every)
+    offered = {"out_dir": options.output, "settings": _settings(options), "pace": pace}
     wanted = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
     result = job(spark, options.input, **wanted)
     Outputs(spark, options.output, options.name).table(f"{options.name}_result", result).show()
@@ -81,6 +83,9 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=JOBS, metavar="NAME", help="a job that `list` shows")
     job.set_defaults(command=_run_job)
     _add_job_options(job)
+    streams = job.add_argument_group("streams")
+    streams.add_argument("--files-per-batch", type=int, help="the most files in a micro-batch")
+    streams.add_argument("--every", help="keep running, with an interval such as '1 minute'")
 
     commands.add_parser("list", help="describe the jobs").set_defaults(command=_list_jobs)
 

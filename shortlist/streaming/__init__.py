@@ -1,6 +1,6 @@
 """Streaming jobs.
 
-Each reads an input table as a file stream, works off what has arrived, and returns the table that
-it keeps current. Called again with the same `out_dir`, it continues where it stopped. Old lines
-always count, so no job has a watermark.
+Each reads an input table as a file stream, runs at a given `Pace`, and returns the table that it
+keeps current. Called again with the same `out_dir`, it continues where it stopped. Old lines always
+count, so no job has a watermark.
 """

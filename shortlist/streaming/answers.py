@@ -15,8 +15,8 @@ from shortlist.sources.csv_files import list_as_text
 from shortlist.sources.feed_store import FeedStore
 from shortlist.sources.outputs import Outputs
 from shortlist.sources.store import KeyedTable, Store, Table
-from shortlist.sources.tables import read_table, stream_table
-from shortlist.streaming.runner import drain, drain_feed
+from shortlist.sources.tables import read_table
+from shortlist.streaming.runner import Pace, drain, drain_feed
 
 __all__ = ["stream_blend", "stream_history_match"]
 
@@ -57,25 +57,17 @@ class AnswerStore(FeedStore):
 
 
 def stream_history_match(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Answer raw requests from history as they arrive, and revise an answer when it is amended."""
     store = AnswerStore(spark, Outputs(spark, out_dir, "stream_history_match").path("answer_store"))
     store.seed(read_table(spark, data_dir, "search_log"))
-    drain_feed(stream_table(spark, data_dir, "request_feed", files_per_batch), store)
+    drain_feed(pace.read(spark, data_dir, "request_feed"), store, pace)
     return list_as_text(store.answers.read().drop("arrived_at"))
 
 
 def stream_blend(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Blend the models' probabilities as they arrive, improving a list whenever another reports.
 
@@ -83,6 +75,6 @@ def stream_blend(
     """
     store = Store(spark, Outputs(spark, out_dir, "stream_blend").path("running_blend"))
     lists = KeyedTable(store, "lists", BLENDED_LISTS, [ID])
-    vectors = vectors_by_model(stream_table(spark, data_dir, "model_scores", files_per_batch))
-    drain(add_blend(vectors).where(F.col("models") > 0), store, lists.upsert)
+    vectors = vectors_by_model(pace.read(spark, data_dir, "model_scores"))
+    drain(add_blend(vectors).where(F.col("models") > 0), store, lists.upsert, pace)
     return list_as_text(lists.read())

@@ -29,8 +29,8 @@ from shortlist.sources.csv_files import list_as_text
 from shortlist.sources.feed_store import FeedStore
 from shortlist.sources.outputs import Outputs
 from shortlist.sources.store import KeyedTable, Store
-from shortlist.sources.tables import read_table, stream_table
-from shortlist.streaming.runner import drain, drain_feed
+from shortlist.sources.tables import read_table
+from shortlist.streaming.runner import Pace, drain, drain_feed
 
 __all__ = [
     "stream_booking_counts",
@@ -104,56 +104,40 @@ class CityDistanceStore(Store):
 
 
 def stream_log_ingest(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Load log lines continuously into the typed table and quarantine, with an account per file."""
     store = LogStore(spark, Outputs(spark, out_dir, "stream_log_ingest").path("log_store"))
-    drain_feed(stream_table(spark, data_dir, "log_feed", files_per_batch), store)
+    drain_feed(pace.read(spark, data_dir, "log_feed"), store, pace)
     return store.accounts.read()
 
 
 def stream_booking_counts(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the booking and event counts per place and cluster current as log lines arrive."""
     store = Store(spark, Outputs(spark, out_dir, "stream_booking_counts").path("running_counts"))
     counts = KeyedTable(store, "counts", BOOKING_COUNTS, [*PLACE, CLUSTER])
-    lines = stream_table(spark, data_dir, "search_log", files_per_batch)
-    drain(booking_counts(lines), store, counts.upsert)
+    lines = pace.read(spark, data_dir, "search_log")
+    drain(booking_counts(lines), store, counts.upsert, pace)
     return counts.read()
 
 
 def stream_place_affinity(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each place's five best clusters current as raw lines arrive on top of the stored log."""
     store = PlaceStore(spark, Outputs(spark, out_dir, "stream_place_affinity").path("place_store"))
     store.seed(read_table(spark, data_dir, "search_log"))
-    drain_feed(stream_table(spark, data_dir, "log_feed", files_per_batch), store)
+    drain_feed(pace.read(spark, data_dir, "log_feed"), store, pace)
     return list_as_text(store.serving.read())
 
 
 def stream_city_distance_top(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the five best clusters per user city and distance current as log lines arrive."""
     out = Outputs(spark, out_dir, "stream_city_distance_top")
     store = CityDistanceStore(spark, out.path("city_distance_store"))
-    drain(stream_table(spark, data_dir, "search_log", files_per_batch), store, store.add)
+    drain(pace.read(spark, data_dir, "search_log"), store, store.add, pace)
     return list_as_text(store.lookup.read())

@@ -1,17 +1,34 @@
 """Running a stream into a store, exactly once."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shortlist.sources.feed_store import FeedStore
 from shortlist.sources.folders import exists
 from shortlist.sources.store import Store
+from shortlist.sources.tables import stream_table
 
 LAST_BATCH = "last_stream_batch"
 
 
-def drain(stream: DataFrame, store: Store, apply: Callable[[DataFrame], None]) -> None:
+@dataclass(frozen=True)
+class Pace:
+    """How a stream runs. By default it works off what has arrived and then ends.
+
+    With an `interval`, such as '1 minute', it keeps looking for new files until it is stopped.
+    """
+
+    files_per_batch: int | None = None
+    interval: str | None = None
+
+    def read(self, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+        """The named input table as a stream."""
+        return stream_table(spark, data_dir, name, self.files_per_batch)
+
+
+def drain(stream: DataFrame, store: Store, apply: Callable[[DataFrame], None], pace: Pace) -> None:
     """Work off `stream`, letting `apply` change `store` by each micro-batch in one commit.
 
     After a stop Spark may offer the last micro-batch again. Its number is committed with the
@@ -29,20 +46,23 @@ def drain(stream: DataFrame, store: Store, apply: Callable[[DataFrame], None]) -
             apply(batch)
             store.notes[LAST_BATCH] = number
 
-    _run(stream, store, apply_once)
+    _run(stream, store, apply_once, pace)
 
 
-def drain_feed(feed: DataFrame, store: FeedStore) -> None:
+def drain_feed(feed: DataFrame, store: FeedStore, pace: Pace) -> None:
     """Work off a stream of delivered lines. The store's ledger makes each count once."""
-    _run(feed, store, lambda batch, _: store.load(batch))
+    _run(feed, store, lambda batch, _: store.load(batch), pace)
 
 
-def _run(stream: DataFrame, store: Store, sink: Callable[[DataFrame, int], None]) -> None:
+def _run(
+    stream: DataFrame, store: Store, sink: Callable[[DataFrame, int], None], pace: Pace
+) -> None:
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(sink)
         .option("checkpointLocation", _progress_folder(store))
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
     try:

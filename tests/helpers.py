@@ -138,7 +138,9 @@ def deliver(folder: Path, name: str, records: Sequence[Mapping]) -> None:
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     part = table / f"part-{len(list(table.iterdir())):03d}.parquet"
-    pq.write_table(arrow_table(records, SCHEMAS[name]), part)
+    # A running stream must never see a half-written file.
+    pq.write_table(arrow_table(records, SCHEMAS[name]), folder / "_arriving")
+    (folder / "_arriving").rename(part)
 
 
 def csv_rows(folder: Path | str) -> tuple[list[str], list[list[str]]]:

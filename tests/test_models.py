@@ -82,7 +82,7 @@ def test_boosting_equals_exact_greedy_boosting(spark, monkeypatch):
     np.testing.assert_array_equal(loaded.predict(features), model.predict(features))
 
 
-def test_boosting_with_sampling_gives_one_model_on_any_cluster(spark, monkeypatch):
+def test_boosting_gives_one_model_however_rows_are_spread_or_lost(spark, monkeypatch):
     features, labels = noisy_examples()
     examples = with_every_fifth_set_aside(examples_frame(spark, features, labels))
     params = replace(SMALL_TREES, max_rounds=2, feature_share=0.4)
@@ -90,6 +90,14 @@ def test_boosting_with_sampling_gives_one_model_on_any_cluster(spark, monkeypatc
 
     monkeypatch.setattr(training, "MAX_TASK_ROWS", 170)
     monkeypatch.setattr(reduction, "MAX_COLLECTED_BYTES", 0)
+    grow_trees = boosting._grow_trees
+
+    def lose_the_cache_and_grow(*arguments):
+        for blocks in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+            blocks.unpersist(True)
+        return grow_trees(*arguments)
+
+    monkeypatch.setattr(boosting, "_grow_trees", lose_the_cache_and_grow)
     spread_out, same_curve = fit_boosted_trees(examples.repartition(6), params)
     assert same_curve == curve
     np.testing.assert_array_equal(spread_out.predict(features), model.predict(features))

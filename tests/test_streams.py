@@ -1,5 +1,7 @@
 """Streams end with the batch result, however their input is cut and wherever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +14,7 @@ from shortlist.models.random_forest import RandomForest
 from shortlist.plans.features import booking_examples, request_features
 from shortlist.plans.shared_sql import PLACE
 from shortlist.streaming.models import stream_forest_growth, stream_model_recommendations
+from shortlist.streaming.runner import Pace
 from tests.awkward import awkward_tables
 from tests.helpers import (
     assert_matches_sql,
@@ -23,6 +26,8 @@ from tests.helpers import (
     statement_of,
 )
 
+FILE_BY_FILE = Pace(files_per_batch=1)
+
 
 def deliver_all_but(folder: Path, tables: dict, streamed: str) -> list[list[dict]]:
     """Write the other tables, and return the streamed one's records in three portions."""
@@ -51,22 +56,38 @@ def test_stream_resumes_after_a_stop(spark, tmp_path, stop_at_commit, name, stre
         deliver(data, streamed, portion)
     stop_at_commit(2, published)
     with pytest.raises(StreamingQueryException, match="Stopped"):
-        JOBS[name](spark, str(data), out, files_per_batch=1)
+        JOBS[name](spark, str(data), out, FILE_BY_FILE)
 
     deliver(data, streamed, late)
-    result = JOBS[name](spark, str(data), out, files_per_batch=1)
+    result = JOBS[name](spark, str(data), out, FILE_BY_FILE)
     assert_matches_sql(result, data, statement_of(name))
     assert not spark.streams.active
 
 
+def test_with_an_interval_a_stream_takes_in_new_files_until_it_is_stopped(spark, tmp_path):
+    name, log = "stream_booking_counts", awkward_tables()["search_log"]
+    deliver(tmp_path, "search_log", log[:300])
+    with ThreadPoolExecutor() as thread:
+        job = thread.submit(JOBS[name], spark, str(tmp_path), pace=Pace(interval="1 second"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            deliver(tmp_path, "search_log", log[300:])
+            query.processAllAvailable()
+            query.stop()
+    assert_matches_sql(job.result(), tmp_path, statement_of(name))
+    assert len(list((tmp_path / "search_log.parquet").iterdir())) == 2
+
+
 def test_streamed_scores_equal_batch_scores_of_the_saved_model(spark, tmp_path, stop_at_commit):
     data, out = tmp_path / "in", tmp_path / "out"
     for portion in deliver_all_but(data, awkward_tables(), "search_requests"):
         deliver(data, "search_requests", portion)
     stop_at_commit(3, published=True)
     with pytest.raises(StreamingQueryException, match="Stopped"):
-        stream_model_recommendations(spark, str(data), out, files_per_batch=1)
-    scored = stream_model_recommendations(spark, str(data), out, files_per_batch=1)
+        stream_model_recommendations(spark, str(data), out, FILE_BY_FILE)
+    scored = stream_model_recommendations(spark, str(data), out, FILE_BY_FILE)
 
     (saved,) = (out / "scoring_store").glob("model-*")
     at_once = RandomForest.load(spark, str(saved)).transform(request_features(spark, str(data)))
