@@ -39,13 +39,27 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
+def use_all_cores(scan: DataFrame, *keys: str, tasks_per_core: int = 4) -> DataFrame:
     """Even out a `scan` that has only a few tasks, before much work is done on each row.
 
-    A large scan is balanced by its many splits, and is not shuffled.
+    A scan of more than `tasks_per_core` is balanced by its many splits, and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > 4 * cores else scan.repartition(cores, *keys)
+    is_wide = scan.rdd.getNumPartitions() > tasks_per_core * cores
+    return scan if is_wide else scan.repartition(cores, *keys)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of `settings` that the user hasn't set."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,8 +22,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="shortlist-")
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="shortlist-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -47,37 +48,48 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-class ScratchTable:
-    """A working table in the shared folder that a loop rewrites.
+class ScratchFolder:
+    """Working tables in the shared folder, inside a folder of this object's own making.
 
-    It lives in a folder of its own making. Only the newest version is kept, and none after a `with`
-    block, so a long loop doesn't pile up copies as repeated checkpoints would.
+    A `with` block removes that folder at its end.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
-        self._spark = spark
+        self.spark = spark
         self._folder = fresh_folder(spark, purpose)
-        self._version = 0
+        self._tables = 0
 
-    def __enter__(self) -> "ScratchTable":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
         self._remove(self._folder)
 
-    def rewrite(self, rows: DataFrame) -> DataFrame:
-        """Write `rows`, which may read the previous version, and return them as written."""
-        self._version += 1
-        path = f"{self._folder}/{self._version}"
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Write `rows` and return them as written."""
+        self._tables += 1
+        path = f"{self._folder}/{self._tables}"
         rows.write.parquet(path)
-        self._remove(f"{self._folder}/{self._version - 1}")
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def _remove(self, own_path: str) -> None:
-        file_system, target = _locate(self._spark, own_path)
+        file_system, target = _locate(self.spark, own_path)
         file_system.delete(target, True)
 
 
+class ScratchTable(ScratchFolder):
+    """A working table that a loop rewrites.
+
+    Only the newest version is kept, so a long loop doesn't pile up copies as checkpoints would.
+    """
+
+    def rewrite(self, rows: DataFrame) -> DataFrame:
+        """Write `rows`, which may read the previous version, and return them as written."""
+        written = self.table(rows)
+        self._remove(f"{self._folder}/{self._tables - 1}")
+        return written
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Give the path at which a block should write the folder `path`.
