@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from shortlist.llm.ragged import portions
 
 # Functions see about this much text at once, or one document if that is longer.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 class PerWorker:

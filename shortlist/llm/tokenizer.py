@@ -1,27 +1,38 @@
-"""Byte-level BPE over whole slices of text, with each distinct word tokenised only once."""
+"""Byte-level BPE over whole slices of text, with the ids of recent words kept at hand."""
 
+import codecs
 import json
 import os
 from functools import partial
-from itertools import count, repeat
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from shortlist.llm.ragged import offsets_of, portions, ranges
 from shortlist.llm.tasks import PerWorker
 from shortlist.llm.texts import binary_array, utf8
+from shortlist.llm.word_cache import WordCache
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# A worker forgets its words when it holds more than either of these, which is about 200 MB.
-MAX_KNOWN_WORDS = 1_300_000
-MAX_KNOWN_IDS = 8_000_000
 # The library keeps about 100 bytes of bookkeeping for each byte that it is given at once.
 _BYTES_PER_CALL = 1 << 14
 
+# A word of Latin letters, which the byte-level splitter leaves in one piece.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ž]+$"
+# Plain words are merged in runs, with a byte between them that no word holds.
+_BARRIER, _WORDS_PER_RUN = b"\n", 64
+# Byte-level vocabularies spell a visible byte as itself, and the others from U+0100 on.
+_HIDDEN_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_BYTE_SYMBOLS = "".join(
+    chr(0x100 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES and byte != 0x0A else byte)
+    for byte in range(256)
+)
+
 
 def vocabulary_file(path: str | None, default_name: str) -> Path:
     """`path`, or else the named file in the folder that the variable TOKENIZER_DIR names."""
@@ -35,7 +46,8 @@ def load_encoder(spark: SparkSession, path: str | None = None) -> PerWorker:
     splitter = parts["pre_tokenizer"] or {}
     is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     has_added_words = not all(token["special"] for token in parts["added_tokens"])
-    if not is_plain or splitter["add_prefix_space"] or parts["normalizer"] or has_added_words:
+    has_extras = has_added_words or parts["normalizer"] or parts["model"].get("ignore_merges")
+    if not is_plain or splitter["add_prefix_space"] or has_extras:
         raise ValueError("the tokenizer must be byte-level BPE that takes the text as it is")
     return PerWorker(spark, partial(Encoder, definition))
 
@@ -58,64 +70,78 @@ class Encoder:
         # A byte-level vocabulary spells each byte as one character.
         self.token_bytes = np.zeros(self.vocabulary_size, np.int64)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._forget()
+        self._merger = _bare_merger(definition, self.vocabulary_size)
+        self._cache = WordCache()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts`, and the offsets at which those of each text begin."""
         data, offsets = utf8(texts)
         cuts = _safe_cuts(data, offsets)
-        words = binary_array(data, cuts).dictionary_encode()
-        entries = self._look_up(words.dictionary.to_numpy(zero_copy_only=False))
-        starts = self._offsets[entries]
-        codes = words.indices.to_numpy().astype(np.intp)
-        lengths = (self._offsets[entries + 1] - starts)[codes]
-        ids = self._ids[ranges(starts[codes], lengths)]
-        return ids, offsets_of(lengths)[np.searchsorted(cuts, offsets)]
+        words = self._cache.probe(data, cuts)
+        if len(words.missing):
+            unknown = binary_array(data, cuts).take(words.missing).dictionary_encode()
+            ids, starts, lengths = self._encode_words(unknown.dictionary)
+            codes = unknown.indices.to_numpy()
+            self._cache.complete(words, ids, starts[codes], lengths[codes])
+        ids = self._cache.ids.take(ranges(words.starts, words.lengths))
+        return ids, offsets_of(words.lengths)[np.searchsorted(cuts, offsets)]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that `ids` spell."""
         return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
-    def _look_up(self, words: np.ndarray) -> np.ndarray:
-        """The entry of each of the distinct `words`, made now for those that have none."""
-        if len(self._entries) > MAX_KNOWN_WORDS or len(self._ids) > MAX_KNOWN_IDS:
-            self._forget()
-        entries = np.fromiter(map(self._entries.get, words, repeat(-1)), np.int64, len(words))
-        if len(new := np.flatnonzero(entries < 0)):
-            entries[new] = len(self._entries) + np.arange(len(new))
-            self._learn(words[new].tolist())
-        return entries
-
-    def _learn(self, words: list[bytes]) -> None:
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        calls = portions(sizes, _BYTES_PER_CALL)
-        ids = np.concatenate([self._tokenise(words[call]) for call in calls], dtype=np.int32)
-        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(sizes), "right")
-        self._entries.update(zip(words, count(len(self._entries))))
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + ends])
-        self._ids = np.concatenate([self._ids, ids])
-
-    def _tokenise(self, words: list[bytes]) -> list[int]:
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of some words, and the start and length of each word's run among them."""
+        is_plain = pc.match_substring_regex(words.cast(pa.large_string()), _PLAIN_WORD)
+        is_plain = is_plain.to_numpy(zero_copy_only=False)
+        spellings, sizes = words.to_numpy(zero_copy_only=False), pc.binary_length(words).to_numpy()
+        groups = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        parts = [
+            tokenise(spellings[group[call]].tolist())
+            for group, tokenise in zip(groups, (self._merge, self._tokenise))
+            for call in portions(sizes[group], _BYTES_PER_CALL)
+        ]
+        ids, order = np.concatenate(parts), np.concatenate(groups)
+        offsets = np.searchsorted(offsets_of(self.token_bytes[ids]), offsets_of(sizes[order]))
+        starts, lengths = np.empty((2, len(words)), np.int64)
+        starts[order], lengths[order] = offsets[:-1], np.diff(offsets)
+        return ids, starts, lengths
+
+    def _merge(self, words: list[bytes]) -> np.ndarray:
+        """The ids of plain words. These need no splitting, which is most of the library's work."""
+        starts = range(0, len(words), _WORDS_PER_RUN)
+        runs = (_BARRIER.join(words[start : start + _WORDS_PER_RUN]) for start in starts)
+        spelled = [codecs.charmap_decode(run, "strict", _BYTE_SYMBOLS)[0] for run in runs]
+        encodings = self._merger.encode_batch_fast(spelled, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        return ids[ids < self.vocabulary_size]
+
+    def _tokenise(self, words: list[bytes]) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast(
             [list(map(bytes.decode, words))], is_pretokenized=True, add_special_tokens=False
         )
-        return encoding.ids
+        return np.array(encoding.ids, np.int32)
+
 
-    def _forget(self) -> None:
-        self._entries: dict[bytes, int] = {}
-        self._offsets = np.zeros(1, np.int64)
-        self._ids = np.zeros(0, np.int32)
+def _bare_merger(definition: str, free_id: int) -> Tokenizer:
+    """The tokenizer's merges alone. The barrier is given an id that takes part in none of them."""
+    model = json.loads(definition)["model"]
+    model["vocab"][_BARRIER.decode()] = free_id
+    return Tokenizer.from_str(json.dumps({"version": "1.0", "model": model}))
 
 
 def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Positions at which texts can be cut without changing any token.
 
-    The byte-level splitter always starts afresh at the last white space before other text. Leaving
-    a cut out does no harm, so none is made before a lead byte that might begin a wide space.
+    The byte-level splitter always starts afresh at the last white space before other text, and at
+    the first sign or digit after a letter. Leaving a cut out does no harm, so none is made before a
+    lead byte that might begin a wide space.
     """
     before, after = data[:-1], data[1:]
     may_be_space = (after <= 0x20) | (after == 0xC2) | ((after >= 0xE1) & (after <= 0xE3))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[: len(before)] = ((before == 0x20) | (before == 0x0A)) & ~may_be_space
+    is_letter = (before | 0x20) - np.uint8(ord("a")) < 26
+    is_cut[1 : len(data)] |= is_letter & (after < ord("A"))
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
