@@ -60,9 +60,9 @@ def dedup_lines(
 
 def normal_form(line: str | Column) -> Column:
     """The form in which a line is compared."""
-    # Lone spaces are the bulk of all separators, and leaving them unmatched saves most of the work.
-    separators = r"[^a-z\p{L}\p{M}\p{N}](?!(?<= )[a-z])[^\p{L}\p{M}\p{N}]*"
-    return F.trim(F.regexp_replace(F.lower(line), separators, " "))
+    # Matching whole runs of plain words costs far less than matching each separator.
+    phrase = r"(?=[\p{L}\p{M}\p{N}])(?:[a-z]++| [a-z]++|[\p{L}\p{M}\p{N}])++"
+    return F.array_join(F.regexp_extract_all(F.lower(line), F.lit(phrase), 0), " ")
 
 
 def _has_words(line: Column) -> Column:

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Votes for three bits are summed side by side in one long, in counters of this width.
-_COUNTERS, _COUNTER_BITS = 3, 21
+# Votes for four bits are summed side by side in one long, in counters of this width.
+_COUNTERS, _COUNTER_BITS = 4, 15
 _MAX_VOTES = (1 << _COUNTER_BITS) - 1
 _LOWEST_BITS = sum(1 << (_COUNTER_BITS * counter) for counter in range(_COUNTERS))
 _MAX_WORD_WEIGHT = 12
@@ -21,11 +21,11 @@ class SimHash:
     """
 
     blocks: int = 6
-    block_bits: int = 30
+    block_bits: int = 28
 
     def __post_init__(self):
         if self.blocks < 1 or self.block_bits not in range(_COUNTERS, 64, _COUNTERS):
-            raise ValueError("there must be a block, and its bits must be a multiple of 3 below 64")
+            raise ValueError("there must be a block, and its bits must be a multiple of 4 below 64")
 
     def of_forms(self, rows: DataFrame) -> DataFrame:
         """`rows`, which their other columns tell apart, with `blocks` in place of their `form`.
@@ -37,7 +37,7 @@ class SimHash:
         per_block = self.block_bits // _COUNTERS
         sums = self.blocks * per_block
         seeds = range(-(-sums // _COUNTER_BITS))
-        # In a text of millions of characters, words weigh less so that no counter overflows.
+        # In a text of thousands of words, each weighs less so that no counter overflows.
         heaviest = F.least(F.lit(_MAX_WORD_WEIGHT), F.expr(f"{_MAX_VOTES} div size(words)"))
         voters = (
             rows.select(*others, F.array_distinct(F.split("form", " ")).alias("words"))
