@@ -14,9 +14,8 @@ from shortlist.session import shuffle_width, small_frame, use_all_cores
 
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_SALT = 20_000
-# A Bloom filter has at most this many words of 64 bits, and is of use for up to this many keys.
-MAX_FILTER_WORDS = 2_000_000
-MAX_FILTERED_KEYS = 50_000_000
+# The fingerprints of up to this many wanted keys are broadcast, to spare a shuffle all other keys.
+MAX_FILTERED_KEYS = 4_000_000
 # The largest table, uncompressed, that is ever broadcast.
 MAX_BROADCAST_BYTES = 96 << 20
 
@@ -58,7 +57,7 @@ def lookup_join(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str]) ->
         for lookup, hot_keys in zip(large, salts):
             _require_same_types(rows, lookup.table, lookup.keys)
             if lookup.summarise and row_bound <= MAX_FILTERED_KEYS:
-                wanted = _bloom_filter(lookup.table, rows, lookup.keys)
+                wanted = _with_keys_of(lookup.table, rows, lookup.keys, are_few=True)
                 lookup = replace(lookup, table=wanted)
             joined = _salted_join(joined, lookup, hot_keys, spread_by)
     else:
@@ -79,16 +78,10 @@ def join_on(
 def narrow_to_keys(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a stored `table` whose key occurs in `rows`, and those of a few other keys.
 
-    The range of the first key reaches the file scan, which skips the row groups outside it. Unless
-    `rows` are very many, the table isn't shuffled.
+    Unless `rows` are very many, the table isn't shuffled.
     """
     _require_same_types(rows, table, keys)
-    count, low, high = rows.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).first()
-    in_range = table.where(F.col(keys[0]).between(low, high) | F.col(keys[0]).isNull())
-    if count <= MAX_FILTERED_KEYS:
-        return _bloom_filter(in_range, rows, keys)
-    wanted = rows.select(fingerprint(keys).alias("_wanted")).distinct()
-    return in_range.join(wanted, fingerprint(keys) == F.col("_wanted"), "left_semi")
+    return _with_keys_of(table, rows, keys, are_few=rows.count() <= MAX_FILTERED_KEYS)
 
 
 def align_by_id(ids: DataFrame, *tables: DataFrame, on: Sequence[str] = (ID,)) -> DataFrame:
@@ -160,20 +153,13 @@ def _with_salt(side: DataFrame, hot: DataFrame, salt: Column) -> DataFrame:
     return marked.withColumn(_SALT, salt).drop(*hot.columns)
 
 
-def _bloom_filter(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`table` without most of the keys that `rows` lack, by a broadcast of bounded size.
-
-    Each key sets three bits in one word, and only the words in use are sent.
-    """
-    hashed = fingerprint(keys)
-    word = F.pmod(hashed, F.lit(MAX_FILTER_WORDS))
-    places = (F.shiftright(hashed, shift).cast("int") for shift in (40, 48, 56))
-    one = F.lit(1).cast("long")
-    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
-    bits = first.bitwiseOR(second).bitwiseOR(third)
-    words = rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    has_bits = F.bitwise_not("_bits").bitwiseAND(bits) == 0
-    return table.join(F.broadcast(words), (word == F.col("_word")) & has_bits, "left_semi")
+def _with_keys_of(
+    table: DataFrame, rows: DataFrame, keys: Sequence[str], are_few: bool
+) -> DataFrame:
+    """The rows of `table` whose key has the fingerprint of a key of `rows`."""
+    wanted = rows.select(fingerprint(keys).alias("_wanted")).distinct()
+    wanted = F.broadcast(wanted) if are_few else wanted
+    return table.join(wanted, fingerprint(keys) == F.col("_wanted"), "left_semi")
 
 
 def _require_same_types(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> None:

@@ -313,6 +313,10 @@ class Matcher:
 
         return fixed_rows(sizes, [totals(index) for index in range(len(self.tiers))])
 
+    def wanted_keys(self, requests: DataFrame) -> DataFrame:
+        """The keys of `scores` that `requests` look up."""
+        return self._probes(requests, []).select(*self.keys)
+
     def touched_requests(self, requests: DataFrame, scores: DataFrame) -> DataFrame:
         """The requests that look up some key of `scores`: those whose list these can change."""
         changed = scores.select(*self.keys).distinct().withColumn("touched", F.lit(True))

@@ -26,14 +26,14 @@ class FeedStore(Store, ABC):
 
     def __init__(self, spark: SparkSession, folder: str, version: int | None = None):
         super().__init__(spark, folder, version)
-        self.seen = Table(self, "seen_lines", LINE_KEYS)
+        self.seen = Table(self, "seen_lines", LINE_KEYS, sought_by=["file_name"])
         self.quarantine = Table(self, "quarantine", QUARANTINE)
 
     def load(self, feed: DataFrame) -> None:
         """Judge the lines of `feed` that are new to the store, and apply them in one commit."""
         lines = distinct_lines(feed)
         if not self.seen.is_new():
-            seen = narrow_to_keys(self.seen.read(), feed, FEED_KEY)
+            seen = narrow_to_keys(self.seen.near(feed), feed, FEED_KEY)
             lines = lines.join(seen, list(FEED_KEY), "left_anti")
         text_if_bad = F.when(F.col("status") == BAD, F.col("raw_line"))
         judged = judge_lines(lines, self.line_format).withColumn("raw_line", text_if_bad)

@@ -1,14 +1,16 @@
 """Parquet tables that change over time and must survive a stop at any moment.
 
 Each write goes to a new folder, a *part*. A commit then publishes one small file that lists every
-table's parts, so readers see all changes of a commit or none. Nothing is overwritten or deleted;
-parts that no commit of interest lists can be expired by the storage's own rules. A store has one
-writer at a time.
+table's parts, so readers see all changes of a commit or none. A store has one writer at a time.
+
+Nothing is overwritten or deleted. To free space, remove what `Store.unused_parts` lists and nothing
+else. Never expire a store's files by age: its oldest part usually holds most of the live rows.
 """
 
 import copy
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -19,11 +21,18 @@ from pyspark.sql.types import StructType
 
 from shortlist.operators.joins import join_on, narrow_to_keys
 from shortlist.operators.ranking import latest_per_key
+from shortlist.schema import INT, struct_of
 from shortlist.session import cached, small_frame
-from shortlist.sources.folders import list_names, publish_text, read_text
+from shortlist.sources.folders import describe_path, exists, list_names, publish_text, read_text
 
 # This many parts of equal age are rewritten as one, which keeps a table's parts few.
 PARTS_PER_COMPACTION = 16
+# In a table that only grows, rewriting a part of this size would gain nothing.
+LARGE_PART_BYTES = 128 << 20
+# A lookup of up to this many keys reads only the Parquet pages that can hold them.
+MAX_SOUGHT_KEYS = 1_000
+
+_BUCKET = "_bucket"
 
 
 class Store:
@@ -47,7 +56,7 @@ class Store:
         return self._state["notes"]
 
     def parts(self, table: str) -> list[dict]:
-        """A table's parts, oldest first: each one's `path` in the store and its `writes`."""
+        """A table's parts, oldest first: each one's `path` in the store, `writes` and `bytes`."""
         return self._state["parts"].get(table, [])
 
     def set_parts(self, table: str, parts: list[dict]) -> None:
@@ -79,21 +88,47 @@ class Store:
             with self.commit():
                 self._state = {"parts": {}, "notes": {}}
 
+    def unused_parts(self, kept_versions: Sequence[int] = (1,)) -> list[str]:
+        """The paths of the parts that neither the current commit nor any of `kept_versions` needs.
+
+        The first commit is kept by default, since jobs compare later results with it. Parts that a
+        running job has yet to commit are never listed.
+        """
+        kept = [Store(self.spark, self.folder, n) for n in kept_versions if n < self.version]
+        tables = (parts for store in (self, *kept) for parts in store._state["parts"].values())
+        needed = {part["path"] for parts in tables for part in parts}
+        return [
+            f"{self.folder}/{table}/{name}"
+            for table in self._state["parts"]
+            for name in list_names(self.spark, f"{self.folder}/{table}")
+            if int(name.partition("-")[0]) <= self.version and f"{table}/{name}" not in needed
+        ]
+
     def _commit_file(self, version: int) -> str:
         return f"{self.folder}/commits/{version:010d}.json"
 
     def _last_version(self) -> int:
-        names = list_names(self.spark, f"{self.folder}/commits")
-        return int(names[-1].removesuffix(".json")) if names else 0
+        def is_missing(version: int) -> bool:
+            return not exists(self.spark, self._commit_file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
 
 
 class Table:
-    """A table of a `Store` to which rows are added."""
+    """A table of a `Store` to which rows are added.
 
-    def __init__(self, store: Store, name: str, schema: StructType):
+    With `sought_by`, each part is sorted by a hash of these columns, so that a few of their values
+    can be found without reading the rest.
+    """
+
+    def __init__(self, store: Store, name: str, schema: StructType, sought_by: Sequence[str] = ()):
         self.store = store
         self.name = name
         self.schema = schema
+        self.sought_by = list(sought_by)
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
@@ -105,6 +140,12 @@ class Table:
             return small_frame(self.store.spark, [], self.schema)
         return self._combine(self.store.parts(self.name))
 
+    def near(self, rows: DataFrame) -> DataFrame:
+        """Some of the table, including all that agrees with one of `rows` in `sought_by`."""
+        if self.is_new():
+            return self.read()
+        return self._combine(self.store.parts(self.name), self._filter_for(rows))
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content."""
         self.store.set_parts(self.name, [self._write(rows)])
@@ -113,29 +154,54 @@ class Table:
         """Add `rows`."""
         parts = [*self.store.parts(self.name), self._write(rows)]
         group = PARTS_PER_COMPACTION
-        while len(parts) >= group and parts[-group]["writes"] == parts[-1]["writes"]:
+        while len(parts) >= group and self._gains_by_compaction(parts[-group:]):
             writes = group * parts[-1]["writes"]
             parts[-group:] = [self._write(self._combine(parts[-group:]), writes)]
         self.store.set_parts(self.name, parts)
 
+    def _gains_by_compaction(self, parts: Sequence[dict]) -> bool:
+        return _are_peers(parts) and all(part["bytes"] < LARGE_PART_BYTES for part in parts)
+
     def _write(self, rows: DataFrame, writes: int = 1) -> dict:
         path = f"{self.name}/{self.store.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        rows.select(self.schema.names).to(self.schema).write.parquet(f"{self.store.folder}/{path}")
-        return {"path": path, "writes": writes}
-
-    def _scan(self, parts: Sequence[dict]) -> DataFrame:
+        rows = rows.select(self.schema.names).to(self.schema)
+        if self.sought_by:
+            # The second sort key lets the rows of one hot value spread over several files.
+            order = [_BUCKET, F.hash(*self.schema.names)]
+            rows = rows.withColumn(_BUCKET, F.hash(*self.sought_by)).orderBy(*order)
+        rows.write.parquet(target := f"{self.store.folder}/{path}")
+        size = describe_path(self.store.spark, target)["bytes"]
+        return {"path": path, "writes": writes, "bytes": size}
+
+    def _filter_for(self, rows: DataFrame) -> str:
+        if not self.sought_by:
+            return "true"
+        typed = rows.to(StructType([self.schema[name] for name in self.sought_by]))
+        buckets = typed.select(F.hash(*self.sought_by)).distinct().take(MAX_SOUGHT_KEYS + 1)
+        tests = [f"{_BUCKET} = {bucket}" for (bucket,) in sorted(buckets)]
+        return "true" if len(tests) > MAX_SOUGHT_KEYS else _any_of(tests or ["false"])
+
+    def _scan(self, parts: Sequence[dict], condition: str) -> DataFrame:
         paths = (f"{self.store.folder}/{part['path']}" for part in parts)
-        return self.store.spark.read.schema(self.schema).parquet(*paths)
+        stored = StructType([*self.schema, *struct_of(_bucket=INT)])
+        return self.store.spark.read.schema(stored).parquet(*paths).where(condition).drop(_BUCKET)
 
-    def _combine(self, parts: Sequence[dict]) -> DataFrame:
-        return self._scan(parts)
+    def _combine(self, parts: Sequence[dict], condition: str = "true") -> DataFrame:
+        return self._scan(parts, condition)
 
 
 class KeyedTable(Table):
     """A table with one row per key. A change writes only the keys that it touches."""
 
-    def __init__(self, store: Store, name: str, schema: StructType, keys: Sequence[str]):
-        super().__init__(store, name, schema)
+    def __init__(
+        self,
+        store: Store,
+        name: str,
+        schema: StructType,
+        keys: Sequence[str],
+        sought_by: Sequence[str] = (),
+    ):
+        super().__init__(store, name, schema, sought_by)
         self.keys = list(keys)
 
     def upsert(self, rows: DataFrame) -> None:
@@ -153,24 +219,41 @@ class KeyedTable(Table):
             self.upsert(combine(self.touched_by(changes, self.keys), changes))
 
     def touched_by(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The current rows that agree with one of `rows` in `keys`, some or all of the table's."""
+        """The current rows that agree with one of `rows` in `keys`, which include `sought_by`."""
         if self.is_new():
             return self.read()
         parts = self.store.parts(self.name)
-        versions = narrow_to_keys(self._versions(parts), rows, keys)
+        versions = narrow_to_keys(self._versions(parts, self._filter_for(rows)), rows, keys)
         return self._newest(versions) if len(parts) > 1 else versions.drop("_part")
 
-    def _combine(self, parts: Sequence[dict]) -> DataFrame:
-        oldest = self._scan(parts[:1])
+    def _gains_by_compaction(self, parts: Sequence[dict]) -> bool:
+        return _are_peers(parts)
+
+    def _combine(self, parts: Sequence[dict], condition: str = "true") -> DataFrame:
+        oldest = self._scan(parts[:1], condition)
         if len(parts) == 1:
             return oldest
         # The oldest part is usually far the largest. An anti join lets it pass unshuffled.
-        later = self._newest(self._versions(parts[1:])) if len(parts) > 2 else self._scan(parts[1:])
+        versions = self._versions(parts[1:], condition)
+        later = self._newest(versions) if len(parts) > 2 else versions.drop("_part")
         return join_on(oldest, later, self.keys, "left_anti", match_nulls=True).unionByName(later)
 
-    def _versions(self, parts: Sequence[dict]) -> DataFrame:
-        scans = (self._scan([part]).withColumn("_part", F.lit(n)) for n, part in enumerate(parts))
-        return reduce(lambda left, right: left.unionByName(right), scans)
+    def _versions(self, parts: Sequence[dict], condition: str) -> DataFrame:
+        scans = (self._scan([part], condition) for part in parts)
+        numbered = (scan.withColumn("_part", F.lit(n)) for n, scan in enumerate(scans))
+        return reduce(lambda left, right: left.unionByName(right), numbered)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return latest_per_key(versions, self.keys, ["_part"]).drop("_part")
+
+
+def _are_peers(parts: Sequence[dict]) -> bool:
+    """Whether parts are of equal age, and none so large that it would be recopied for the rest."""
+    *smaller, largest = sorted(part["bytes"] for part in parts)
+    return len({part["writes"] for part in parts}) == 1 and largest <= 2 * sum(smaller)
+
+
+def _any_of(tests: Sequence[str]) -> str:
+    """A balanced OR. Parquet checks each of its terms against every page, unlike those of an IN."""
+    middle = len(tests) // 2
+    return f"({_any_of(tests[:middle])} OR {_any_of(tests[middle:])})" if middle else tests[0]

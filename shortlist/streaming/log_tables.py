@@ -48,7 +48,7 @@ class PlaceStore(FeedStore):
     @property
     def counts(self) -> KeyedTable:
         """The counts of all clusters, from which a touched place is ranked again."""
-        return KeyedTable(self, "counts", BOOKING_COUNTS, [*PLACE, CLUSTER])
+        return KeyedTable(self, "counts", BOOKING_COUNTS, [*PLACE, CLUSTER], sought_by=PLACE)
 
     @property
     def serving(self) -> KeyedTable:
@@ -78,7 +78,7 @@ class CityDistanceStore(Store):
     def scores(self) -> KeyedTable:
         """The sums of all clusters, so that one that left the list returns with its whole sum."""
         schema = log_columns(*self.keys, CLUSTER, score=LONG, line_count=LONG)
-        return KeyedTable(self, "scores", schema, [*self.keys, CLUSTER])
+        return KeyedTable(self, "scores", schema, [*self.keys, CLUSTER], sought_by=self.keys)
 
     @property
     def lookup(self) -> KeyedTable:
