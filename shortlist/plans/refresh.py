@@ -8,8 +8,9 @@ from pyspark.sql.types import ArrayType, StructType
 
 from shortlist.functions.lists import format_ranked_list
 from shortlist.operators.affinity import BOOKING_COUNTS, booking_counts, merge_counts
+from shortlist.operators.joins import join_on
 from shortlist.operators.matching import Matcher
-from shortlist.schema import CLUSTER, CLUSTERS, ID, INT, LONG, PLACE, struct_of
+from shortlist.schema import CLUSTER, CLUSTERS, ID, INT, LONG, PLACE, REQUESTS, struct_of
 from shortlist.session import cached
 from shortlist.sources import feeds
 from shortlist.sources.feed_store import FeedStore
@@ -19,6 +20,8 @@ from shortlist.sources.tables import read_table
 
 __all__ = ["booking_counts_merge", "match_refresh_merge"]
 
+_LIST = ArrayType(INT)
+
 
 class CountStore(FeedStore):
     """Booking counts per place and cluster, kept current from the log feed."""
@@ -29,7 +32,7 @@ class CountStore(FeedStore):
     def counts(self) -> KeyedTable:
         """`booking_counts`, with `fed_events`: how many of the events came from the feed."""
         schema = StructType([*BOOKING_COUNTS, *struct_of(fed_events=LONG)])
-        return KeyedTable(self, "counts", schema, [*PLACE, CLUSTER])
+        return KeyedTable(self, "counts", schema, [*PLACE, CLUSTER], sought_by=PLACE)
 
     def seed(self, log: DataFrame) -> None:
         """Start a new store from the counts of `log`. A store that has begun doesn't read it."""
@@ -43,44 +46,57 @@ class CountStore(FeedStore):
 
 
 class MatchStore(FeedStore):
-    """The four score tables and the lists of `requests`, kept current from the log feed."""
+    """The four score tables and the lists of the requests, kept current from the log feed."""
 
     line_format = feeds.LOG_LINE
     matcher = Matcher()
-
-    def __init__(
-        self, spark: SparkSession, folder: str, requests: DataFrame, version: int | None = None
-    ):
-        super().__init__(spark, folder, version)
-        self.requests = requests
+    asked = [name for name in REQUESTS.names if name in (ID, *Matcher().keys)]
 
     @property
     def scores(self) -> KeyedTable:
         """Every cluster's score, also below a tier's limit, since new lines can lift it."""
-        return KeyedTable(self, "scores", self.matcher.score_schema, [*self.matcher.keys, CLUSTER])
+        keys, schema = self.matcher.keys, self.matcher.score_schema
+        return KeyedTable(self, "scores", schema, [*keys, CLUSTER], sought_by=keys)
+
+    @property
+    def requests(self) -> KeyedTable:
+        """What each request last asked, and its `seed_clusters`: its list before any feed."""
+        fields = [*(REQUESTS[name] for name in self.asked), *struct_of(seed_clusters=_LIST)]
+        return KeyedTable(self, "requests", StructType(fields), [ID])
 
     @property
     def lists(self) -> KeyedTable:
         """Each request's current list."""
-        return KeyedTable(self, "lists", struct_of(id=LONG, clusters=ArrayType(INT)), [ID])
+        return KeyedTable(self, "lists", struct_of(id=LONG, clusters=_LIST), [ID])
 
     def seed(self, log: DataFrame) -> None:
         """Start a new store from the scores of `log`. A store that has begun doesn't read it."""
         if not self.version:
             with self.commit():
                 self.scores.replace(self.matcher.scores(log))
-                self.lists.replace(self._answer(self.requests))
+
+    def ask(self, requests: DataFrame) -> None:
+        """Answer those of `requests` that are new or have been amended, from the stored scores."""
+        known, asked = self.requests.read(), requests.select(self.asked)
+        with cached(join_on(asked, known, self.asked, "left_anti", match_nulls=True)) as fresh:
+            if fresh.isEmpty():
+                return
+            at_first = MatchStore(self.spark, self.folder, version=1)._answer(fresh)
+            with self.commit(), cached(at_first):
+                self.requests.upsert(fresh.join(at_first.toDF(ID, "seed_clusters"), ID))
+                self.lists.upsert(at_first if self.seen.is_new() else self._answer(fresh))
 
     def absorb(self, judged: DataFrame) -> None:
         """Add the lines' scores, and match again only the requests that look up a changed key."""
         with cached(self.matcher.scores(feeds.good_lines(judged))) as additions:
             self.scores.merge(additions, partial(merge_counts, keys=self.scores.keys))
-            with cached(self.matcher.touched_requests(self.requests, additions)) as touched:
+            with cached(self.matcher.touched_requests(self.requests.read(), additions)) as touched:
                 changed = self._answer(touched).join(self.lists.read(), [ID, CLUSTERS], "left_anti")
                 self.lists.upsert(changed)
 
     def _answer(self, requests: DataFrame) -> DataFrame:
-        return self.matcher.answer(self.scores.read(), requests)
+        scores = self.scores.near(self.matcher.wanted_keys(requests))
+        return self.matcher.answer(scores, requests).select(ID, CLUSTERS)
 
 
 def booking_counts_merge(
@@ -100,17 +116,20 @@ def booking_counts_merge(
 def match_refresh_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge the log feed into the stored match tables, and show each list before and after."""
-    folder = Outputs(spark, out_dir, "match_refresh_merge").path("match_store")
+    """Merge the log feed into the stored match tables, and show each list before and after.
+
+    Between calls on one `out_dir`, requests may be added, amended and withdrawn.
+    """
+    store = MatchStore(spark, Outputs(spark, out_dir, "match_refresh_merge").path("match_store"))
     requests = read_table(spark, data_dir, "search_requests")
-    store = MatchStore(spark, folder, requests)
     store.seed(read_table(spark, data_dir, "search_log"))
+    store.ask(requests)
     store.load(read_table(spark, data_dir, "log_feed"))
 
-    as_text = format_ranked_list(F.col(CLUSTERS))
-    before = MatchStore(spark, folder, requests, version=1).lists.read()
+    old, new = (format_ranked_list(F.col(name)) for name in ("seed_clusters", CLUSTERS))
     return (
-        before.select(ID, as_text.alias("old_list"))
-        .join(store.lists.read().select(ID, as_text.alias(CLUSTER)), ID)
-        .withColumn("changed", F.col("old_list") != F.col(CLUSTER))
+        requests.select(ID)
+        .join(store.requests.read(), ID)
+        .join(store.lists.read(), ID)
+        .select(ID, old.alias("old_list"), new.alias(CLUSTER), (old != new).alias("changed"))
     )

@@ -12,7 +12,14 @@ from shortlist.sources.outputs import Outputs
 from shortlist.sources.probability_store import ProbabilityStore
 from shortlist.sources.store import KeyedTable, Store, Table
 from tests.awkward import awkward_tables
-from tests.helpers import Stopped, assert_matches_sql, rows_of, statement_of, write_tables
+from tests.helpers import (
+    Stopped,
+    assert_matches_sql,
+    rows_of,
+    settings_of,
+    statement_of,
+    write_tables,
+)
 
 PAIRS = struct_of(key=LONG, value=TEXT)
 MERGING_JOBS = ("log_ingest", "request_upsert", "booking_counts_merge", "match_refresh_merge")
@@ -70,6 +77,42 @@ def test_upserts_keep_the_newest_row_of_each_key_through_compactions(spark, tmp_
     assert sorted(rows_of(touched), key=str) == [(1, expected[1]), (None, expected[None])]
 
 
+def test_a_few_keys_are_found_in_a_small_share_of_a_large_table(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    table = KeyedTable(store, "pairs", PAIRS, ["key"], sought_by=["key"])
+    with store.commit():
+        table.replace(spark.range(1_000_000).selectExpr("id AS key", "string(-id) AS value"))
+    wanted = pairs(spark, (5, ""), (999_000, ""), (None, ""))
+    assert sorted(rows_of(table.touched_by(wanted, ["key"]))) == [(5, "-5"), (999_000, "-999000")]
+    with settings_of(spark, {"spark.sql.adaptive.enabled": "false"}):
+        near = table.near(wanted)
+        assert len(near.collect()) == 2
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 100_000
+    for count in (stores.MAX_SOUGHT_KEYS, stores.MAX_SOUGHT_KEYS + 1):
+        assert table.touched_by(spark.range(count).toDF("key"), ["key"]).count() == count
+
+
+def test_small_upserts_spare_the_seed_and_spent_parts_are_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "PARTS_PER_COMPACTION", 2)
+    store = Store(spark, str(tmp_path))
+    table = KeyedTable(store, "pairs", PAIRS, ["key"])
+    with store.commit():
+        table.replace(spark.range(50_000).selectExpr("id AS key", "'old' AS value"))
+    (seed,) = store.parts("pairs")
+    for key in range(4):
+        with store.commit():
+            table.upsert(pairs(spark, (key, "new")))
+    assert store.parts("pairs")[:-1] == [seed]
+    assert dict(rows_of(table.read().groupBy("value").count())) == {"old": 49_996, "new": 4}
+
+    in_use = {tmp_path / part["path"] for part in store.parts("pairs")}
+    spent = sorted(map(str, set((tmp_path / "pairs").iterdir()) - in_use))
+    with store.commit():
+        table.upsert(pairs(spark, (0, "not yet committed")))
+        assert Store(spark, str(tmp_path)).unused_parts() == spent and len(spent) == 6
+
+
 def test_replacing_one_models_probabilities_leaves_the_others(spark, tmp_path, stop_at_commit):
     def scores(*rows):
         return small_frame(spark, rows, MODEL_SCORES)
@@ -122,3 +165,13 @@ def test_a_merge_that_stops_counts_no_line_twice(
     with pytest.raises(Stopped):
         JOBS[name](spark, awkward_dir, tmp_path)
     assert_matches_sql(JOBS[name](spark, awkward_dir, tmp_path), awkward_dir, statement_of(name))
+
+
+def test_a_refresh_follows_added_amended_and_withdrawn_requests(spark, awkward_dir, tmp_path):
+    name, tables = "match_refresh_merge", awkward_tables()
+    requests = tables["search_requests"]
+    unamended = [{**old, "id": new["id"]} for old, new in zip(requests[::-1], requests[1::3])]
+    at_first = [*requests[::3], *unamended, {**requests[0], "id": 987_654}]
+    begun = {"search_requests": at_first, "log_feed": tables["log_feed"][::2]}
+    JOBS[name](spark, write_tables(tmp_path / "begun", **tables | begun), tmp_path)
+    assert_matches_sql(JOBS[name](spark, awkward_dir, tmp_path), awkward_dir, statement_of(name))
