@@ -1,7 +1,7 @@
 """The models' input: one vector per booking or request, laid out alike for both.
 
 In order: the search's numeric fields, its destination's traits, its place's affinity for each
-cluster, and seven date features. Whatever is missing counts as 0.
+cluster, and seven date features. Whatever is missing or not finite counts as 0.
 """
 
 from collections.abc import Sequence
@@ -95,7 +95,7 @@ class FeatureBuilder:
     Otherwise it is joined by a shuffle, in which the few places that draw most searches are salted.
     """
 
-    def __init__(self, affinity: DataFrame, destinations: DataFrame):
+    def __init__(self, affinity: DataFrame, destinations: DataFrame, keys: Sequence[str] = PLACE):
         self.trait_names = [column for column in destinations.columns if column != DESTINATION]
         traits = destinations.selectExpr(
             f"bigint({DESTINATION}) AS {DESTINATION}",
@@ -104,7 +104,7 @@ class FeatureBuilder:
         self._lookups = side_by_side(
             affinity.sparkSession,
             lambda: Lookup(traits, [DESTINATION]).measured(_row_bytes(len(self.trait_names))),
-            lambda: Lookup(affinity, PLACE).measured(_row_bytes(N_CLUSTERS)),
+            lambda: Lookup(affinity, keys).measured(_row_bytes(N_CLUSTERS)),
         )
 
     @property
@@ -138,5 +138,6 @@ def _row_bytes(vector_length: int) -> int:
 
 
 def _filled_array(columns: Sequence[str]) -> str:
-    values = ", ".join(f"coalesce(double(`{column}`), 0D)" for column in columns)
+    numbers = (f"double(`{column}`)" for column in columns)
+    values = ", ".join(f"if(abs({number}) < double('inf'), {number}, 0D)" for number in numbers)
     return f"CAST(array({values}) AS array<double>)"

@@ -3,15 +3,27 @@
 Fields are taken by position, so a header may name them differently. These files are trusted to be
 sound, and a value of the wrong type stops the import. Deliveries that may be damaged are imported
 as a feed instead, whose bad lines the loading jobs set aside.
+
+NaN and infinities count as missing.
 """
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlist.functions.keys import key_presence
-from shortlist.schema import DESTINATION, ID, LINE_NO, LIST_FILE, LOG, LOG_FIELDS, REQUESTS
+from shortlist.schema import (
+    DESTINATION,
+    DISTANCE,
+    ID,
+    LINE_NO,
+    LIST_FILE,
+    LOG,
+    LOG_FIELDS,
+    REQUESTS,
+)
 from shortlist.sources.csv_files import scan_csv
 from shortlist.sources.feeds import LOG_LINE, REQUEST_LINE, LineFormat
 from shortlist.sources.file_order import number_in_file_order
@@ -33,7 +45,7 @@ def scan_destinations(spark: SparkSession, path: str) -> DataFrame:
     """Files of an id and any number of numeric traits as `destinations`."""
     rows = scan_csv(spark, path, strict=True)
     key, *traits = rows.columns
-    as_doubles = (rows[trait].cast("double") for trait in traits)
+    as_doubles = (_finite(rows[trait].cast("double")).alias(trait) for trait in traits)
     return rows.select(rows[key].cast("long").alias(DESTINATION), *as_doubles)
 
 
@@ -43,11 +55,15 @@ def scan_lists(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Delivered files as a feed of raw lines. A file arrived when it was last modified, in UTC."""
-    lines = spark.read.text(path, lineSep="\n")
+    """The delivered files in and below `path` as a feed of raw lines.
+
+    A file is known by its whole path, so files of one name in different folders all count. It
+    arrived when it was last modified, in UTC. Lines end at a carriage return, a line feed or both.
+    """
+    lines = spark.read.text(path, recursiveFileLookup=True)
     modified = F.unix_seconds("_metadata.file_modification_time")
     arrived_at = F.timestamp_add("SECOND", modified, F.lit("1970-01-01").cast("timestamp_ntz"))
-    described = lines.withColumns({"file_name": F.col("_metadata.file_name"), "at": arrived_at})
+    described = lines.withColumns({"file_name": F.col("_metadata.file_path"), "at": arrived_at})
     return number_in_file_order(described, "index", per_file=True).select(
         "file_name",
         (F.col("index") + 1).alias("file_line"),
@@ -93,4 +109,9 @@ def _checked(rows: DataFrame, line_format: LineFormat, key: str) -> DataFrame:
     for name, bounds in line_format.ranges.items():
         is_sound &= F.col(name).between(*bounds)
     fault = F.concat(F.lit("a value is missing or out of range: "), F.to_json(F.struct("*")))
-    return rows.withColumn(key, F.when(is_sound, F.col(key)).otherwise(F.raise_error(fault)))
+    checked_key = F.when(is_sound, F.col(key)).otherwise(F.raise_error(fault))
+    return rows.withColumns({key: checked_key, DISTANCE: _finite(F.col(DISTANCE))})
+
+
+def _finite(number: Column) -> Column:
+    return F.when(F.abs(number) < math.inf, number)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shortlist.schema import LONG, TEXT, struct_of
 from shortlist.session import small_frame
+from shortlist.sources.folders import materialize
 
 # With more input splits than this, their offsets are joined by a shuffle and not broadcast.
 MAX_BROADCAST_SPLITS = 1_000_000
@@ -15,8 +16,9 @@ _SHIFTS = struct_of(_file=TEXT, _start=LONG, _shift=LONG)
 def number_in_file_order(scan: DataFrame, name: str, per_file: bool = False) -> DataFrame:
     """Add `name`, which counts the rows of a file `scan` from 0, taking the files by their paths.
 
-    With `per_file`, the count starts again in each file. One pass counts the rows of every input
-    split, which gives each split's offset. No row is shuffled, and split sizes don't matter.
+    With `per_file`, the count starts again in each file. The rows are written once to the shared
+    folder with their place in their input split, because two scans need not be split alike.
+    Counting that copy gives each split's offset. No row is shuffled.
     """
     marked = scan.withColumns(
         {
@@ -25,6 +27,7 @@ def number_in_file_order(scan: DataFrame, name: str, per_file: bool = False) ->
             name: F.monotonically_increasing_id(),
         }
     )
+    marked = materialize(marked, "file-order")
     # One row per split is no more than Spark's own plan of the scan holds.
     splits = marked.groupBy("_file", "_start").agg(F.min(name), F.count("*")).collect()
     shifts, rows_before, previous_file = [], 0, None

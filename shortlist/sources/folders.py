@@ -104,8 +104,8 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     stamp = f"{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
     draft = f"{parent}/_drafts/{name}-{stamp}"
     yield draft
-    _move(spark, path, f"{parent}/_replaced/{name}-{stamp}")
-    _move(spark, draft, path)
+    move(spark, path, f"{parent}/_replaced/{name}-{stamp}")
+    move(spark, draft, path)
     spark.catalog.refreshByPath(path)
 
 
@@ -160,7 +160,8 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another run")
 
 
-def _move(spark: SparkSession, old_path: str, new_path: str) -> None:
+def move(spark: SparkSession, old_path: str, new_path: str) -> None:
+    """Give a file or folder a new path, at which nothing lies yet."""
     (file_system, source), (_, target) = _locate(spark, old_path), _locate(spark, new_path)
     file_system.mkdirs(target.getParent())
     if not file_system.rename(source, target):

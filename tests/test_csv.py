@@ -1,5 +1,6 @@
 """Reading CSV files, and importing them as input tables."""
 
+import math
 import os
 from datetime import date, datetime
 from itertools import chain, product
@@ -7,13 +8,15 @@ from itertools import chain, product
 import pytest
 
 from shortlist import cli
-from shortlist.plans.ingest import log_ingest
+from shortlist.plans.features import booking_examples
+from shortlist.plans.ingest import load_log_files, log_ingest
 from shortlist.plans.results import score_result_file
 from shortlist.schema import LOG, LOG_FIELDS, REQUESTS
+from shortlist.session import configured
 from shortlist.sources import csv_files, csv_import
 from shortlist.sources.tables import read_table
 from tests.awkward import STAY_DATES
-from tests.helpers import csv_line, line, log_frame, request, rows_of, settings_of
+from tests.helpers import csv_line, line, log_frame, request, rows_of, settings_of, write_tables
 
 HEADER = ",".join(f"named_otherwise_{number}" for number in range(24))
 
@@ -104,7 +107,7 @@ def test_a_repeated_id_is_not_imported(spark, tmp_path):
 def test_delivered_files_become_a_feed(spark, tmp_path):
     # The damaged line is made up for the test.
     first = csv_file(tmp_path / "csv" / "a.csv", HEADER, csv_line(line(0)) + "\r", "", "cut,short")
-    csv_file(tmp_path / "csv" / "b.csv", ",".join(LOG_FIELDS.names), csv_line(line(0)))
+    second = csv_file(tmp_path / "csv" / "b.csv", ",".join(LOG_FIELDS.names), csv_line(line(0)))
     os.utime(first, (0, 1_436_000_000))
     for path in (first, str(tmp_path / "csv")):
         csv_import.import_table(spark, "log_feed", path, str(tmp_path))
@@ -112,11 +115,43 @@ def test_delivered_files_become_a_feed(spark, tmp_path):
     feed = read_table(spark, str(tmp_path), "log_feed").where("file_line > 2").distinct()
     arrived_at = datetime(2015, 7, 4, 8, 53, 20)
     assert sorted(rows_of(feed)) == [
-        ("a.csv", 3, arrived_at, ""),
-        ("a.csv", 4, arrived_at, "cut,short"),
+        (f"file:{first}", 3, arrived_at, ""),
+        (f"file:{first}", 4, arrived_at, "cut,short"),
     ]
     loaded = log_ingest(spark, str(tmp_path)).select("file_name", "file_line")
-    assert sorted(rows_of(loaded)) == [("a.csv", 2), ("b.csv", 2)]
+    assert sorted(rows_of(loaded)) == [(f"file:{first}", 2), (f"file:{second}", 2)]
+
+
+def test_files_of_one_name_in_different_folders_all_load_once(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for day in ("day1", "day2"):
+        # The damaged line is made up for the test.
+        csv_file(tmp_path / "in" / day / "log.csv", HEADER, csv_line(line(0)) + "\rcut,short", "")
+    load_log_files(spark, str(tmp_path / "in" / "day1"), tmp_path)
+    lines = load_log_files(spark, str(tmp_path / "in"), tmp_path)
+    verdicts = [(1, "skipped", None), (2, "good", None), (3, "bad", "field_count")]
+    assert [row[1:4] for row in sorted(rows_of(lines))] == [*verdicts, (4, "skipped", None)] * 2
+
+
+def test_line_numbers_survive_a_change_of_parallelism(spark, tmp_path):
+    for name in range(8):
+        lines = (line(0, user_id=user) for user in range(50 * name, 50 * name + 50))
+        csv_file(tmp_path / f"{name}.csv", HEADER, *map(csv_line, lines))
+    log = csv_import.scan_log(spark, str(tmp_path))
+    with configured(spark, {"spark.sql.leafNodeDefaultParallelism": "1"}):
+        assert sorted(rows_of(log.select("line_no", "user_id"))) == [(n, n) for n in range(400)]
+
+
+def test_numbers_that_are_not_finite_count_as_missing(spark, tmp_path):
+    lines = (line(0, orig_destination_distance=text) for text in ("NaN", "Inf", "-Inf"))
+    log = csv_import.scan_log(spark, csv_file(tmp_path / "a.csv", HEADER, *map(csv_line, lines)))
+    assert rows_of(log.select("orig_destination_distance")) == [(None,)] * 3
+    traits = csv_import.scan_destinations(spark, csv_file(tmp_path / "b.csv", "id,d1", "1,NaN"))
+    assert rows_of(traits) == [(1, None)]
+
+    typed = [line(n, orig_destination_distance=x) for n, x in enumerate([None, math.nan, math.inf])]
+    examples = booking_examples(spark, write_tables(tmp_path, search_log=typed))
+    assert examples.select("features").distinct().count() == 1
 
 
 def test_a_result_file_is_scored_against_the_truth(spark, tmp_path):
