@@ -1,7 +1,7 @@
 """Cutting each feature's range into a few bins, so that split search can work on histograms.
 
 The edges come from one pass over all rows, which counts each feature's values in *cells*. Values
-share a cell if their leading bits agree, and as few bits are ignored as leave `MAX_CELLS` cells.
+share a cell if their leading bits agree, and as few bits are ignored as leave a few cells per bin.
 Unlike a quantile sketch or a sample, such counts don't depend on how the rows are partitioned.
 """
 
@@ -16,8 +16,8 @@ from shortlist.arrays import from_lists
 from shortlist.operators.reduction import KeyedArrays, reduce_arrays
 from shortlist.schema import FEATURES
 
-MAX_BINS = 255
-MAX_CELLS = 1024
+MAX_BINS = 8_192
+MIN_CELLS, CELLS_PER_BIN = 1_024, 4
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,7 @@ class Bins:
 
     def encode(self, features: np.ndarray) -> np.ndarray:
         """The bin of every value of a rows-by-features matrix."""
-        codes = np.empty(features.shape, dtype=np.uint8)
+        codes = np.empty(features.shape, dtype=np.min_scalar_type(self.edges.shape[1]))
         for feature, edges in enumerate(self.edges):
             codes[:, feature] = np.searchsorted(edges, features[:, feature])
         return codes
@@ -43,18 +43,19 @@ def fit_bins(rows: DataFrame, n_bins: int) -> Bins:
     """Bins of similar size for the `features` of `rows`."""
     if not 2 <= n_bins <= MAX_BINS:
         raise ValueError(f"the number of bins must lie between 2 and {MAX_BINS}, not {n_bins}")
+    limit = max(MIN_CELLS, CELLS_PER_BIN * n_bins)
 
     def count_cells(batch: pa.RecordBatch) -> KeyedArrays:
         ones = np.ones(len(batch))
         for feature, column in enumerate(from_lists(batch[FEATURES]).T):
             # Adding zero turns -0.0, which has other bits, into 0.0.
             values = np.sort(column + 0.0)
-            yield feature, _Cells(0, values, values, ones).coarsened().flat()
+            yield feature, _Cells(0, values, values, ones).coarsened(limit).flat()
 
     def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return _Cells.from_flat(left).merged(_Cells.from_flat(right)).flat()
+        return _Cells.from_flat(left).merged(_Cells.from_flat(right)).coarsened(limit).flat()
 
-    size = feature_count(rows) * (3 * MAX_CELLS + 1)
+    size = feature_count(rows) * (3 * limit + 1)
     counted = reduce_arrays(rows.select(FEATURES), count_cells, size, merge)
     features = [_Cells.from_flat(values) for values in counted.values()]
     edges = np.array([cells.bin_edges(n_bins) for cells in features]).reshape(-1, n_bins)
@@ -91,14 +92,14 @@ class _Cells(NamedTuple):
     def merged(self, other: "_Cells") -> "_Cells":
         runs = np.hstack([self[1:], other[1:]])
         in_order = runs.take(np.argsort(runs[0], kind="stable"), axis=1)
-        return _Cells(max(self.ignored_bits, other.ignored_bits), *in_order).coarsened()
+        return _Cells(max(self.ignored_bits, other.ignored_bits), *in_order)
 
-    def coarsened(self) -> "_Cells":
-        """Join the runs of each cell, after ignoring more bits if there are too many cells."""
+    def coarsened(self, limit: int) -> "_Cells":
+        """Join the runs of each cell, after ignoring more bits if there are over `limit` cells."""
         bits, ignored = self.low.view(np.uint64), self.ignored_bits
         differences = bits[1:] ^ bits[:-1]
-        if len(differences) >= MAX_CELLS:
-            ignored = max(ignored, int(np.sort(differences)[-MAX_CELLS]).bit_length())
+        if len(differences) >= limit:
+            ignored = max(ignored, int(np.sort(differences)[-limit]).bit_length())
         starts = np.flatnonzero(np.concatenate([[True], differences >> np.uint64(ignored) > 0]))
         high, count = np.maximum.reduceat(self.high, starts), np.add.reduceat(self.count, starts)
         return _Cells(ignored, self.low[starts], high, count)

@@ -5,6 +5,7 @@ inside each bucket does the rest. `MAX_BUCKETS` bounds the offsets that are broa
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -28,8 +29,19 @@ def assign_row_ids(rows: DataFrame, key: str, name: str = "row_no") -> DataFrame
 
 
 def first_n_rows(rows: DataFrame, n: int, key: str, name: str = "row_no") -> DataFrame:
-    """The first `n` rows by `key`, numbered. Unlike `limit`, it doesn't gather them in one task."""
-    return _number(_bucket_by_quantile(rows, key), [key], name, stop_at=n).where(F.col(name) < n)
+    """The first `n` rows by `key`, numbered. Unlike `limit`, it doesn't gather them in one task.
+
+    The rows are first narrowed to the buckets that hold these, so that they fill many buckets
+    however small a part of the table they are.
+    """
+    while True:
+        bucketed = _bucket_by_quantile(rows, key)
+        buckets = sorted(bucketed.groupBy(_BUCKET).agg(F.count("*"), F.max(key)).collect())
+        ends = list(accumulate(size for _, size, _ in buckets))
+        last = bisect_left(ends, n)
+        if last == len(ends) or 2 * ends[last] > ends[-1]:
+            return _number(bucketed, [key], name, stop_at=n).where(F.col(name) < n)
+        rows = rows.where(F.col(key) <= buckets[last][2])
 
 
 def number_by_digest(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shortlist.operators.lots import is_drawn, lot
 from shortlist.operators.numbering import assign_row_ids, number_by_digest
 from shortlist.schema import CLUSTER, ID, IS_BOOKING, LINE_NO, N_CLUSTERS, REQUESTS, TRUTH
+from shortlist.sources.folders import fresh_folder
 
 # A fifth of the rows is set aside. The two splits use different seeds to be independent.
 SET_ASIDE = 0.2
@@ -47,6 +48,16 @@ class Split:
         """The same split of only the bookings. Clicks are dropped before any digest is computed."""
         return Split(filter_bookings(self.lines), self.is_held_out)
 
+    def written(self, *columns: str) -> "Split":
+        """The same split of just `columns`, with its parts written apart to the shared folder.
+
+        However often they are used after that, no line is read from the log or hashed again.
+        """
+        spark = self.lines.sparkSession
+        marked = self.lines.select(*columns, self.is_held_out.alias("held_out"))
+        marked.write.partitionBy("held_out").parquet(path := fresh_folder(spark, "split"))
+        return Split(spark.read.schema(marked.schema).parquet(path), F.col("held_out"))
+
 
 def filter_bookings(lines: DataFrame) -> DataFrame:
     """The lines that are bookings rather than clicks."""

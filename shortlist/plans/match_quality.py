@@ -10,7 +10,7 @@ from shortlist.operators.affinity import popular_clusters, recommend_by_place
 from shortlist.operators.matching import MONTH, Matcher
 from shortlist.operators.metrics import compare_lists, fixed_rows, list_quality
 from shortlist.operators.splits import Split, filter_bookings, holdout_split
-from shortlist.schema import CLUSTER, CLUSTERS, INT, IS_BOOKING, LINE_NO, struct_of
+from shortlist.schema import CLUSTER, CLUSTERS, EVENT_TIME, INT, IS_BOOKING, LINE_NO, struct_of
 from shortlist.session import side_by_side, small_frame
 from shortlist.sources.tables import read_table
 
@@ -115,7 +115,8 @@ def baseline_holdout_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split_log(spark: SparkSession, data_dir: str) -> Split:
-    return holdout_split(read_table(spark, data_dir, "search_log"))
+    split = holdout_split(read_table(spark, data_dir, "search_log"))
+    return split.written(LINE_NO, EVENT_TIME, IS_BOOKING, CLUSTER, *Matcher().keys[:-1])
 
 
 def _match_bookings(matcher: Matcher, split: Split) -> DataFrame:
