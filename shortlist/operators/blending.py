@@ -1,6 +1,7 @@
 """Combining the models' probabilities, and the blend with the history match."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,14 +34,25 @@ from shortlist.schema import (
 )
 from shortlist.session import small_frame
 
-# Each model's weight in the blend.
-BLEND_WEIGHTS = {"forest": 0.44, "boosting": 0.55, "adaboost": 0.01}
-MODELS = tuple(BLEND_WEIGHTS)
 
+class BlendWeights(NamedTuple):
+    """Each model's weight in the blend."""
 
-def usable_scores(scores: DataFrame, id_column: str = ID) -> DataFrame:
-    """Each id and model once, if its vector has one finite value per cluster."""
-    return scores.where(is_usable(F.col(PROBS))).dropDuplicates([id_column, MODEL])
+    forest: float = 0.44
+    boosting: float = 0.55
+    adaboost: float = 0.01
+
+    def percents(self) -> dict[str, int]:
+        """The weights in whole percent, as `forest_pct` and so on."""
+        return {f"{model}_pct": round(100 * weight) for model, weight in self._asdict().items()}
+
+
+MODELS = BlendWeights._fields
+
+
+def usable_scores(scores: DataFrame) -> DataFrame:
+    """The rows whose vector has one finite value per cluster. Repeated rows stay."""
+    return scores.where(is_usable(F.col(PROBS)))
 
 
 def vectors_by_model(
@@ -53,14 +65,14 @@ def vectors_by_model(
     return scores.groupBy(*ids).agg(*_model_vectors(models))
 
 
-def blend(weights: Mapping[str, float] = BLEND_WEIGHTS) -> Column:
+def blend(weights: BlendWeights = BlendWeights()) -> Column:
     """The blended vector of a row of `vectors_by_model`."""
-    return blend_probabilities([F.col(model) for model in weights], list(weights.values()))
+    return blend_probabilities([F.col(model) for model in MODELS], weights)
 
 
-def add_blend(vectors: DataFrame, weights: Mapping[str, float] = BLEND_WEIGHTS) -> DataFrame:
+def add_blend(vectors: DataFrame, weights: BlendWeights = BlendWeights()) -> DataFrame:
     """Add the blend's best `clusters`, the first one's `top_score`, and the `models` present."""
-    present = sum(F.col(model).isNotNull().cast("int") for model in weights)
+    present = sum(F.col(model).isNotNull().cast("int") for model in MODELS)
     blended = F.col("_blend")
     return (
         vectors.withColumn("_blend", blend(weights))
@@ -72,13 +84,13 @@ def add_blend(vectors: DataFrame, weights: Mapping[str, float] = BLEND_WEIGHTS)
 
 
 def blended_lists(
-    ids: DataFrame, scores: DataFrame, weights: Mapping[str, float] = BLEND_WEIGHTS
+    ids: DataFrame, scores: DataFrame, weights: BlendWeights = BlendWeights()
 ) -> DataFrame:
     """`add_blend` for every row of `ids`. A missing or unusable vector counts as zeros."""
     # The ids go through the same aggregation as the vectors, which saves joining the wide rows.
     rows = scores.unionByName(ids.withColumn("_wanted", F.lit(True)), allowMissingColumns=True)
     wanted = F.max("_wanted").alias("_wanted")
-    vectors = rows.groupBy(*ids.columns).agg(*_model_vectors(weights), wanted)
+    vectors = rows.groupBy(*ids.columns).agg(*_model_vectors(MODELS), wanted)
     return add_blend(vectors.where("_wanted").drop("_wanted"), weights)
 
 

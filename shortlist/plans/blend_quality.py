@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from shortlist.functions.lists import list_position, shifted_list
 from shortlist.functions.vectors import ranked_classes
 from shortlist.operators import blending
+from shortlist.operators.blending import BlendWeights
 from shortlist.operators.metrics import list_quality, map_at_k
-from shortlist.schema import CLUSTER, CLUSTERS, COUNTRY, LINE_NO, MODEL, PROBS
+from shortlist.schema import CLUSTER, CLUSTERS, COUNTRY, LINE_NO, LIST_LENGTH, MODEL, PROBS
 from shortlist.sources.tables import read_table
 
 __all__ = ["blend_quality_by_segment", "blend_weight_search", "model_map_at_5"]
@@ -21,16 +22,19 @@ def model_map_at_5(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The shifted figure is for comparison with scores that were computed that way.
     """
-    scores = blending.usable_scores(read_table(spark, data_dir, "validation_scores"), LINE_NO)
+    scores = blending.usable_scores(read_table(spark, data_dir, "validation_scores"))
     ranking, truth = F.col("ranking"), F.col(CLUSTER)
-    positions = (
-        _with_truth(scores, data_dir)
-        .withColumn("ranking", ranked_classes(F.col(PROBS)))
-        .select(
-            MODEL,
-            list_position(ranking, truth).alias("position"),
-            list_position(shifted_list(ranking), truth).alias("shifted"),
-        )
+    # Vectors become short lists before anything is shuffled.
+    lists = scores.withColumn("ranking", ranked_classes(F.col(PROBS))).select(
+        LINE_NO,
+        MODEL,
+        F.slice(ranking, 1, LIST_LENGTH).alias("best"),
+        shifted_list(ranking).alias("shifted"),
+    )
+    positions = _with_truth(lists.distinct(), data_dir).select(
+        MODEL,
+        list_position(F.col("best"), truth).alias("position"),
+        list_position(F.col("shifted"), truth).alias("shifted"),
     )
     return positions.groupBy(MODEL).agg(
         F.count("*").alias("cases"),
@@ -40,14 +44,16 @@ def model_map_at_5(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def blend_quality_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def blend_quality_by_segment(
+    spark: SparkSession, data_dir: str, weights: BlendWeights = BlendWeights()
+) -> DataFrame:
     """Break the blend's MAP@5 down by cluster, country, channel, device and package."""
     segments = (
         F.struct(F.lit(name).alias("segment"), F.col(name).cast("long").alias("segment_value"))
         for name in SEGMENTS
     )
     return (
-        blending.add_blend(_cases(spark, data_dir))
+        blending.add_blend(_cases(spark, data_dir), weights)
         .select(CLUSTER, CLUSTERS, F.inline(F.array(*segments)))
         .groupBy("segment", "segment_value")
         .agg(*list_quality(F.col(CLUSTERS)))
@@ -55,14 +61,27 @@ def blend_quality_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def blend_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def blend_weight_search(
+    spark: SparkSession, data_dir: str, weights: BlendWeights = BlendWeights()
+) -> DataFrame:
     """Try the blend's own weights and all in steps of 10%, and mark those with the best MAP@5."""
     steps = range(0, 101, WEIGHT_STEP_PCT)
     grid = [(a, b, 100 - a - b) for a in steps for b in steps if a + b <= 100]
-    in_use = tuple(round(100 * weight) for weight in blending.BLEND_WEIGHTS.values())
+    in_use = tuple(weights.percents().values())
     return blending.search_weights(_cases(spark, data_dir), sorted({*grid, in_use}))
 
 
+def best_weights(spark: SparkSession, data_dir: str) -> BlendWeights:
+    """The best of `blend_weight_search`. Ties favour the default, then boosting, then forest."""
+    rows = blend_weight_search(spark, data_dir).where("is_best").collect()
+    best = [BlendWeights(*(row[name] / 100 for name in BlendWeights().percents())) for row in rows]
+
+    def preference(weights: BlendWeights) -> tuple:
+        return weights == BlendWeights(), weights.boosting, weights.forest
+
+    return max(best, key=preference, default=BlendWeights())
+
+
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = read_table(spark, data_dir, "validation_scores")
     return _with_truth(blending.vectors_by_model(scores, [LINE_NO]), data_dir)

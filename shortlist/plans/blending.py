@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shortlist.functions.lists import format_ranked_list
 from shortlist.functions.vectors import is_usable, l1_normalize, top_k_classes, top_k_mass
 from shortlist.operators.audits import audit_probabilities
-from shortlist.operators.blending import BLEND_WEIGHTS, blend, blended_lists, usable_scores
+from shortlist.operators.blending import BlendWeights, blend, blended_lists, usable_scores
 from shortlist.schema import CLUSTER, CLUSTERS, ID, MODEL, PROBS
 from shortlist.sources.csv_files import list_as_text
 from shortlist.sources.outputs import Outputs
@@ -23,25 +23,30 @@ __all__ = [
 
 
 def blend_recommendations(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    weights: BlendWeights = BlendWeights(),
 ) -> DataFrame:
     """Blend the three models' stored probabilities into five clusters for every template id.
 
     Writes the result file `blend_lists`.
     """
     out = Outputs(spark, out_dir, "blend_recommendations")
-    blended = _template_blend(spark, data_dir)
+    blended = _template_blend(spark, data_dir, weights)
     lists = out.table("blend", blended.select(ID, CLUSTERS, "top_score", "models"))
     out.lists("blend_lists", lists)
     return list_as_text(lists)
 
 
-def blend_without_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def blend_without_forest(
+    spark: SparkSession, data_dir: str, weights: BlendWeights = BlendWeights()
+) -> DataFrame:
     """Blend with the forest left out, and show how each list differs from the full blend's."""
     reduced, full = F.col("reduced"), F.col(CLUSTERS)
     return (
-        _template_blend(spark, data_dir)
-        .withColumn("reduced", top_k_classes(blend({**BLEND_WEIGHTS, "forest": 0})))
+        _template_blend(spark, data_dir, weights)
+        .withColumn("reduced", top_k_classes(blend(weights._replace(forest=0))))
         .select(
             ID,
             format_ranked_list(reduced).alias(CLUSTER),
@@ -61,7 +66,8 @@ def model_top_five(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         format_ranked_list(top_k_classes(probs)).alias(CLUSTER),
         top_k_mass(probs).alias("top_mass"),
     )
-    lists = out.table("top_five", ranked)
+    # Repeats go only now, so that short lists are shuffled and not whole vectors.
+    lists = out.table("top_five", ranked.distinct())
     folder_name = entry_name_of(F.col(MODEL)).alias(MODEL)
     out.csv("model_lists", lists.select(ID, CLUSTER, folder_name), partition_by=[MODEL])
     return lists
@@ -86,6 +92,6 @@ def probability_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_probabilities(scores, read_table(spark, data_dir, "output_template"))
 
 
-def _template_blend(spark: SparkSession, data_dir: str) -> DataFrame:
+def _template_blend(spark: SparkSession, data_dir: str, weights: BlendWeights) -> DataFrame:
     ids = read_table(spark, data_dir, "output_template").select(ID)
-    return blended_lists(ids, read_table(spark, data_dir, "model_scores"))
+    return blended_lists(ids, read_table(spark, data_dir, "model_scores"), weights)

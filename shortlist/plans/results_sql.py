@@ -1,5 +1,6 @@
 """What the jobs on result files return, in DuckDB SQL."""
 
+from shortlist.plans.blend_quality_sql import BLEND_WEIGHT_SEARCH
 from shortlist.plans.shared_sql import (
     HISTORY,
     HOLDOUT,
@@ -24,6 +25,20 @@ FROM (SELECT id, matched AS a, {ranking(weighted())}[1:5] AS b
       FROM {with_vectors("search_requests", "model_scores", "id")}
       LEFT JOIN {match_lists("search_log", "search_requests")} USING (id))"""
 
+_TUNED = weighted("forest_pct / 100", "boosting_pct / 100", "adaboost_pct / 100")
+
+TUNED_RECOMMENDATIONS = f"""
+WITH chosen AS (
+    SELECT * FROM ({BLEND_WEIGHT_SEARCH})
+    ORDER BY is_best DESC, forest_pct = 44 DESC, boosting_pct DESC, forest_pct DESC LIMIT 1)
+SELECT id, forest_pct, boosting_pct, adaboost_pct, {as_text("b")} AS blended,
+       {as_text(first_five("list_concat(a, b)"))} AS hotel_cluster,
+       {first_five("list_concat(a, b)")} <> {first_five("list_concat(a, usual)")} AS changed
+FROM (SELECT id, chosen.*, matched AS a, {ranking(_TUNED)}[1:5] AS b,
+             {ranking(weighted())}[1:5] AS usual
+      FROM {with_vectors("search_requests", "model_scores", "id")}
+      LEFT JOIN {match_lists("search_log", "search_requests")} USING (id), chosen)"""
+
 FINAL_LIST_MERGE = f"""
 SELECT id, {as_text("kept")} AS hotel_cluster,
        len(list_filter(kept, lambda piece: list_contains(a, piece)))::INT AS from_match

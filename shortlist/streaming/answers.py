@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from shortlist.operators.blending import add_blend, vectors_by_model
+from shortlist.operators.blending import BlendWeights, add_blend, usable_scores, vectors_by_model
 from shortlist.operators.matching import Matcher
 from shortlist.operators.ranking import latest_per_key
 from shortlist.plans.ingest import DELIVERY_ORDER, latest_requests
-from shortlist.schema import ID, INT, LONG, REQUESTS, struct_of
+from shortlist.schema import ID, INT, LONG, MODEL, REQUESTS, struct_of
 from shortlist.session import cached
 from shortlist.sources import feeds
 from shortlist.sources.csv_files import list_as_text
@@ -32,13 +32,13 @@ class AnswerStore(FeedStore):
     @property
     def scores(self) -> Table:
         """History's scores, summed once so that a micro-batch only looks them up."""
-        return Table(self, "scores", self.matcher.score_schema)
+        return Table(self, "scores", self.matcher.score_schema, sought_by=self.matcher.keys)
 
     @property
     def answers(self) -> KeyedTable:
         """Each id's list, and the line that it answers."""
         schema = StructType([REQUESTS[ID], *DELIVERY_ORDER, *struct_of(clusters=ArrayType(INT))])
-        return KeyedTable(self, "answers", schema, [ID])
+        return KeyedTable(self, "answers", schema, [ID], sought_by=[ID])
 
     def seed(self, history: DataFrame) -> None:
         """Start a new store from `history`. A store that has begun doesn't read it."""
@@ -49,7 +49,8 @@ class AnswerStore(FeedStore):
     def absorb(self, judged: DataFrame) -> None:
         order = DELIVERY_ORDER.names
         with cached(latest_requests(judged)) as requests:
-            answered = self.matcher.answer(self.scores.read(), requests, keep=order)
+            scores = self.scores.near(self.matcher.wanted_keys(requests))
+            answered = self.matcher.answer(scores, requests, keep=order)
             self.answers.merge(
                 answered.select(self.answers.schema.names),
                 lambda stored, new: latest_per_key(stored.unionByName(new), [ID], order),
@@ -67,7 +68,11 @@ def stream_history_match(
 
 
 def stream_blend(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = Pace(),
+    weights: BlendWeights = BlendWeights(),
 ) -> DataFrame:
     """Blend the models' probabilities as they arrive, improving a list whenever another reports.
 
@@ -75,6 +80,7 @@ def stream_blend(
     """
     store = Store(spark, Outputs(spark, out_dir, "stream_blend").path("running_blend"))
     lists = KeyedTable(store, "lists", BLENDED_LISTS, [ID])
-    vectors = vectors_by_model(pace.read(spark, data_dir, "model_scores"))
-    drain(add_blend(vectors).where(F.col("models") > 0), store, lists.upsert, pace)
+    scores = usable_scores(pace.read(spark, data_dir, "model_scores"))
+    vectors = vectors_by_model(scores.where(F.col(MODEL).isin(*weights._fields)))
+    drain(add_blend(vectors, weights), store, lists.upsert, pace)
     return list_as_text(lists.read())

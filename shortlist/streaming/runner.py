@@ -1,10 +1,12 @@
 """Running a stream into a store, exactly once."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shortlist.session import configured
 from shortlist.sources.feed_store import FeedStore
 from shortlist.sources.folders import exists
 from shortlist.sources.store import Store
@@ -12,6 +14,16 @@ from shortlist.sources.tables import stream_table
 
 LAST_BATCH = "last_stream_batch"
 
+# Old rows always count, so state is never dropped. RocksDB keeps it on disk and off the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# A stream copies the session's settings as it starts.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -58,13 +70,14 @@ def _run(
     stream: DataFrame, store: Store, sink: Callable[[DataFrame, int], None], pace: Pace
 ) -> None:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(sink)
         .option("checkpointLocation", _progress_folder(store))
         .trigger(**trigger)
-        .start()
     )
+    with _STARTING, configured(store.spark, STATE_ON_DISK):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

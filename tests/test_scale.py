@@ -1,6 +1,7 @@
 """What keeps jobs going on a cluster: balanced joins, bounded collects and repeatable tasks."""
 
 import re
+import tempfile
 from types import SimpleNamespace
 
 import numpy as np
@@ -10,12 +11,16 @@ from pyspark.sql import functions as F
 
 from shortlist.functions.keys import fingerprint
 from shortlist.operators import joins, reduction
+from shortlist.operators.binning import fit_bins
 from shortlist.operators.joins import Lookup, lookup_join
+from shortlist.operators.numbering import first_n_rows
+from shortlist.plans.blend_quality import model_map_at_5
 from shortlist.plans.features import booking_examples
+from shortlist.plans.match_quality import baseline_holdout_map
 from shortlist.plans.matching import match_requests
 from shortlist.session import side_by_side
 from shortlist.sources.folders import ScratchTable, list_names, shared_folder
-from tests.helpers import Stopped, plan_of, rows_of, settings_of
+from tests.helpers import Stopped, examples_frame, plan_of, rows_of, settings_of
 
 ALWAYS_SHUFFLE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -47,12 +52,36 @@ def test_a_table_is_broadcast_only_if_it_measures_small(spark):
             assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
 
 
-def test_a_crowded_key_filter_loses_no_wanted_row(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", 40)
-    wanted = range(0, 20_000, 20)
-    narrowed = joins.narrow_to_keys(spark.range(20_000), spark.range(0, 20_000, 20), ["id"])
-    kept = {key for (key,) in rows_of(narrowed)}
-    assert kept >= set(wanted) and len(kept) < 20_000 / 2
+@pytest.mark.parametrize("most_keys", [999, 1000])
+def test_wanted_keys_are_broadcast_only_if_they_are_few(spark, monkeypatch, most_keys):
+    monkeypatch.setattr(joins, "MAX_FILTERED_KEYS", most_keys)
+    with settings_of(spark, ALWAYS_SHUFFLE):
+        narrowed = joins.narrow_to_keys(spark.range(20_000), spark.range(0, 20_000, 20), ["id"])
+        assert ("Broadcast" in plan_of(narrowed)) == (most_keys == 1000)
+        assert sorted(key for (key,) in rows_of(narrowed)) == list(range(0, 20_000, 20))
+
+
+def test_a_short_prefix_of_a_long_table_is_numbered_by_many_tasks(spark):
+    with settings_of(spark, ALWAYS_SHUFFLE):
+        first = first_n_rows(spark.range(400_000), 2_000, "id")
+        rows = rows_of(first.withColumn("task", F.spark_partition_id()))
+    assert sorted(row[:2] for row in rows) == [(n, n) for n in range(2_000)]
+    assert np.bincount([task for *_, task in rows]).max() < 2_000 / 3
+
+
+def test_a_feature_can_be_cut_into_thousands_of_even_ranges(spark):
+    values = np.arange(2**16, 2**17, dtype=float)[:, None]
+    bins = fit_bins(examples_frame(spark, values, np.zeros(len(values))), 2_048)
+    assert np.bincount(bins.encode(values).ravel()).max() <= 2 * len(values) / 2_048
+
+
+def test_baselines_read_a_written_split_and_not_the_log(spark, awkward_dir):
+    assert not log_scans(spark, lambda: baseline_holdout_map(spark, awkward_dir))
+
+
+def test_vectors_are_ranked_before_they_are_shuffled(spark, awkward_dir):
+    plan = plan_of(model_map_at_5(spark, awkward_dir))
+    assert not re.search(r"(Aggregate|Exchange|Sort ).*probs", plan)
 
 
 def test_keys_of_different_types_are_refused(spark):
@@ -147,6 +176,18 @@ def test_a_cluster_never_gets_a_local_temporary_folder():
     assert shared_folder(SimpleNamespace(sparkContext=context, conf=named)) == "hdfs:///shared"
 
 
+def test_a_local_session_without_the_setting_keeps_one_shared_folder(monkeypatch, tmp_path):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]",
+        getCheckpointDir=lambda: chosen[-1],
+        setCheckpointDir=lambda folder: chosen.append(f"{folder}/made-by-spark"),
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert shared_folder(session) == shared_folder(session)
+
+
 def test_actions_side_by_side_all_end_before_an_error_is_raised(spark):
     def fail():
         raise Stopped
