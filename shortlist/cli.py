@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from shortlist.jobs import JOBS
 from shortlist.models.boosting import BoostingParams
+from shortlist.operators.blending import MODELS, BlendWeights
 from shortlist.plans.full_run import STAGES, RecommendationRun
 from shortlist.plans.results import score_result_file
 from shortlist.plans.training import ModelSettings
@@ -32,7 +33,8 @@ def _import_table(options: argparse.Namespace) -> None:
 
 
 def _run_stages(options: argparse.Namespace) -> None:
-    run = RecommendationRun(build_session(), options.input, options.output, _settings(options))
+    folders, weights = (options.input, options.output), BlendWeights(*options.weights)
+    run = RecommendationRun(build_session(), *folders, _settings(options), weights=weights)
     if options.stage:
         run.run_stage(options.stage)
     else:
@@ -45,6 +47,8 @@ def _run_job(options: argparse.Namespace) -> None:
     spark, job = build_session(), JOBS[options.name]
     pace = Pace(options.files_per_batch, options.every)
     offered = {"out_dir": options.output, "settings": _settings(options), "pace": pace}
+    if options.weights:
+        offered["weights"] = BlendWeights(*options.weights)
     wanted = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
     result = job(spark, options.input, **wanted)
     Outputs(spark, options.output, options.name).table(f"{options.name}_result", result).show()
@@ -61,7 +65,8 @@ def _score_file(options: argparse.Namespace) -> None:
 
 def _settings(options: argparse.Namespace) -> ModelSettings:
     boosting = BoostingParams(max_rounds=options.max_rounds)
-    return ModelSettings(options.batch_lines, options.max_batches, boosting)
+    shape = {"max_depth": options.max_depth, "min_leaf_rows": options.min_leaf_rows}
+    return ModelSettings(options.batch_lines, options.max_batches, boosting, **shape)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -99,10 +104,14 @@ def _parser() -> argparse.ArgumentParser:
 def _add_job_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--input", required=True, help="folder of the input tables")
     parser.add_argument("--output", required=True, help="folder for the results")
+    weights = {"type": float, "nargs": len(MODELS), "default": (), "metavar": MODELS}
+    parser.add_argument("--weights", **weights, help=f"of the blend {tuple(BlendWeights())}")
     defaults, training = ModelSettings(), parser.add_argument_group("training")
     for flag, default, meaning in (
         ("--batch-lines", defaults.batch_lines, "log lines per tree of the forest"),
         ("--max-batches", defaults.max_batches, "stop the forest after this many batches"),
+        ("--max-depth", defaults.max_depth, "the most splits above a forest's leaf; 0 for any"),
+        ("--min-leaf-rows", defaults.min_leaf_rows, "the fewest bookings in a forest's leaf"),
         ("--max-rounds", defaults.boosting.max_rounds, "the most boosting rounds"),
     ):
         training.add_argument(flag, type=int, default=default, help=f"{meaning} ({default})")

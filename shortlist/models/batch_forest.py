@@ -2,10 +2,10 @@
 
 A batch has a fixed number of lines, so its bookings fit in one task however large the log is, and
 the trees of many batches are fitted side by side. The forest itself grows with the log. It stays
-in a table, and scoring sends a bounded number of trees to the executors at a time.
+in a table, from which the tasks that score get their trees.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -14,31 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType
 
-from shortlist.arrays import from_lists, label_positions, map_vectors, to_lists
+from shortlist.arrays import from_lists, to_lists
+from shortlist.models.forest_votes import add_mean_votes, quality_by_tree
+from shortlist.models.training import ForestSize
 from shortlist.models.tree import Tree, fit_tree
-from shortlist.operators.metrics import map_at_k
 from shortlist.operators.splits import batch_class_coverage, filter_bookings
-from shortlist.schema import (
-    CLUSTER,
-    DOUBLE,
-    FEATURES,
-    INT,
-    LINE_NO,
-    LONG,
-    N_CLUSTERS,
-    PROBS,
-    struct_of,
-)
+from shortlist.schema import CLUSTER, DOUBLE, FEATURES, INT, LINE_NO, LONG, struct_of
 from shortlist.session import cached, small_frame
-from shortlist.sources.folders import ScratchTable, fresh_folder, materialize
+from shortlist.sources.folders import materialize
 from shortlist.sources.store import Store, Table
 
 MIN_LEAF_ROWS = 20
 # A stop loses the work on at most this many batches.
 BATCHES_PER_COMMIT = 8_192
-# A tree takes under 15 bytes per booking it learned from, so a scoring pass ships under 120 MB.
-BOOKINGS_PER_PASS = 8_000_000
-MAX_BATCHES_PER_PASS = 1_024
 
 BATCHES = struct_of(
     batch_no=LONG, line_count=LONG, bookings=LONG, clusters=INT, accepted=BooleanType(), trees=INT
@@ -50,28 +38,45 @@ TREES = struct_of(
     link=ArrayType(INT),
     cell=ArrayType(INT),
     share=ArrayType(DOUBLE),
+    depth=INT,
 )
-QUALITY = struct_of(trees=INT, holdout_map=DOUBLE)
-_VOTES, _POSITIONS = "_votes", "_positions"
 
 
 class BatchForest(Store):
-    """The forest in a folder, with a record of every batch it has seen. All trees count equally."""
+    """The forest in a folder, with a record of every batch it has seen. All trees count equally.
+
+    The last batch may be *open*. Its record and tree are then kept apart, to be made again when
+    more of its lines have come.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, version: int | None = None):
         super().__init__(spark, folder, version)
-        self.batches = Table(self, "batches", BATCHES)
-        self.trees = Table(self, "trees", TREES)
+        self.batches, self.trees = Table(self, "batches", BATCHES), Table(self, "trees", TREES)
+        self._open_batch = Table(self, "open_batch", BATCHES)
+        self._open_tree = Table(self, "open_tree", TREES)
 
     @property
     def batch_count(self) -> int:
-        """The batches seen so far, which are those numbered below this."""
+        """The batches closed so far, which are those numbered below this."""
         return self.notes.get("batches", 0)
 
     @property
     def tree_count(self) -> int:
-        """The batches accepted so far."""
-        return self.notes.get("trees", 0)
+        """The batches accepted so far, including an open one."""
+        return self.notes.get("trees", 0) + (not self._open_tree.is_new())
+
+    def all_batches(self) -> DataFrame:
+        """The records of the closed `batches` and of an open one."""
+        return self.batches.read().union(self._open_batch.read())
+
+    def all_trees(self) -> DataFrame:
+        """The `trees` of the closed batches and that of an open one."""
+        return self.trees.read().union(self._open_tree.read())
+
+    def size(self) -> ForestSize:
+        """How large the trees have grown."""
+        leaves = F.sum(F.expr("(size(feature) + 1) div 2"))
+        return ForestSize(*self.all_trees().agg(F.count("*"), F.max("depth"), leaves).first())
 
     def grow(
         self,
@@ -79,131 +84,90 @@ class BatchForest(Store):
         examples: DataFrame,
         max_batches: int | None = None,
         min_leaf_rows: int = MIN_LEAF_ROWS,
+        max_depth: int | None = None,
+        open_batch: int | None = None,
         seed: int = 42,
     ) -> None:
         """Add a tree for each new batch of `lines` whose bookings hold every cluster.
 
-        `lines` have a `batch_no`, and `examples` are their bookings with features. Batches that
-        the forest has seen are passed over, so a stopped call can simply be repeated.
+        `lines` have a `batch_no`, and `examples` are their bookings with features. Closed batches
+        are passed over, so a stopped call can simply be repeated. If the last batch has the number
+        `open_batch`, it is left open.
         """
         booked = filter_bookings(lines).select(LINE_NO, "batch_no")
         batched = examples.select(LINE_NO, CLUSTER, FEATURES).join(booked, LINE_NO)
+        shaped = partial(fit_tree, min_leaf_rows=min_leaf_rows, max_depth=max_depth)
         with cached(batch_class_coverage(lines, "batch_no")) as coverage:
             end = coverage.agg(F.max("batch_no") + 1).first()[0] or 0
             end = end if max_batches is None else min(end, max_batches)
+            closed = end - (open_batch == end - 1)
             if end - self.batch_count > BATCHES_PER_COMMIT:
                 # Sorted files let each commit read only its own batches.
                 batched = materialize(batched.orderBy("batch_no"), "batched-examples")
-            for start in range(self.batch_count, end, BATCHES_PER_COMMIT):
-                stop = min(start + BATCHES_PER_COMMIT, end)
-                in_portion = F.col("batch_no").between(start, stop - 1)
-                fit = partial(_fit_trees, batches=stop - start, leaf_rows=min_leaf_rows, seed=seed)
+            add = partial(self._add_batches, coverage, partial(_fit_trees, batched, shaped, seed))
+            for start in range(self.batch_count, closed, BATCHES_PER_COMMIT):
+                numbers = range(start, min(start + BATCHES_PER_COMMIT, closed))
+                with self.commit():
+                    trees = add(numbers, self.batches, self.trees)
+                    self.notes.update(batches=numbers.stop, trees=trees)
+            if closed < end:
                 with self.commit():
-                    self._add_batches(coverage.where(in_portion), batched.where(in_portion), fit)
-                    self.notes["batches"] = stop
+                    add(range(closed, end), self._open_batch, self._open_tree)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add `probs` to rows with `features`."""
         if not self.tree_count:
             raise ValueError("the forest has no tree: no batch's bookings held every cluster")
-        for voted, _ in self._vote_in_passes(rows, rank_labels=False):
-            scored = voted
-        return scored.withColumnRenamed(_VOTES, PROBS).drop(_POSITIONS)
+        return add_mean_votes(rows, self.all_trees())
 
     def growth_curve(self, cases: DataFrame) -> DataFrame:
         """The record of batches with `holdout_map`: the MAP@5 on `cases` of the trees so far.
 
         Votes accumulate tree by tree, so the whole curve costs one scoring of the cases.
         """
-        folder = fresh_folder(self.spark, "forest-quality")
-        quality = small_frame(self.spark, [], QUALITY)
-        for voted, earlier_trees in self._vote_in_passes(cases, rank_labels=True):
-            (
-                voted.select(F.posexplode(_POSITIONS).alias("index", "position"))
-                .groupBy((F.col("index") + earlier_trees + 1).alias("trees"))
-                .agg(map_at_k(F.col("position")).alias("holdout_map"))
-                .write.parquet(folder, mode="append")
-            )
-            quality = self.spark.read.schema(QUALITY).parquet(folder)
-        return self.batches.read().join(quality, "trees", "left")
+        return self.all_batches().join(quality_by_tree(cases, self.all_trees()), "trees", "left")
 
     def _add_batches(
-        self, coverage: DataFrame, examples: DataFrame, fit: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Record at most `BATCHES_PER_COMMIT` batches, and add the trees of those complete."""
-        records, rejected, trees = [], [], self.tree_count
-        most_bookings = self.notes.get("most_bookings", 1)
-        for batch in sorted(coverage.select(*BATCHES.names[:-2], "complete").collect()):
-            trees += batch["complete"]
-            most_bookings = max(most_bookings, batch["bookings"])
-            records.append((*batch, trees))
-            if not batch["complete"]:
-                rejected.append(batch["batch_no"])
-        if trees > self.tree_count:
-            self.trees.append(fit(examples.where(~F.col("batch_no").isin(rejected))))
-        self.batches.append(small_frame(self.spark, records, BATCHES).coalesce(1))
-        self.notes.update(trees=trees, most_bookings=most_bookings)
-
-    def _vote_in_passes(
-        self, rows: DataFrame, rank_labels: bool
-    ) -> Iterator[tuple[DataFrame, int]]:
-        """After each group of trees: the rows with their votes, and the trees before the group.
-
-        The votes are sums until the last group, which turns them into means.
-        """
-        votes, done = ScratchTable(self.spark, "votes"), 0
-        that_fit = BOOKINGS_PER_PASS // self.notes.get("most_bookings", 1)
-        batches_per_pass = min(max(that_fit, 1), MAX_BATCHES_PER_PASS)
-        for start in range(0, self.batch_count, batches_per_pass):
-            in_pass = F.col("batch_no").between(start, start + batches_per_pass - 1)
-            stored = self.trees.read().where(in_pass).toArrow().sort_by("batch_no")
-            trees = [
-                Tree(*(stored[part][index].values.to_numpy() for part in Tree._fields))
-                for index in range(len(stored))
-            ]
-            if trees:
-                is_last = done + len(trees) == self.tree_count
-                rows = _add_votes(rows, trees, rank_labels, self.tree_count if is_last else 1)
-                if not is_last:
-                    rows = votes.rewrite(rows)
-                yield rows, done
-                done += len(trees)
-
-
-def _fit_trees(examples: DataFrame, batches: int, leaf_rows: int, seed: int) -> DataFrame:
-    """A tree for each of `batches` consecutive batches that has examples, in a task of its own."""
+        self,
+        coverage: DataFrame,
+        fit: Callable[[list[int]], DataFrame],
+        numbers: range,
+        batch_table: Table,
+        tree_table: Table,
+    ) -> int:
+        """Put the batches with these `numbers` in place of any open one. Returns the tree count."""
+        for table in (self._open_batch, self._open_tree):
+            self.set_parts(table.name, [])
+        wanted = coverage.where(F.col("batch_no").between(numbers[0], numbers[-1]))
+        records, accepted, earlier = [], [], self.tree_count
+        for batch in sorted(wanted.select(*BATCHES.names[:-2], "complete").collect()):
+            if batch["complete"]:
+                accepted.append(batch["batch_no"])
+            records.append((*batch, earlier + len(accepted)))
+        if accepted:
+            tree_table.append(fit(accepted))
+        batch_table.append(small_frame(self.spark, records, BATCHES).coalesce(1))
+        return earlier + len(accepted)
+
+
+def _fit_trees(
+    examples: DataFrame, shaped: Callable[..., Tree], seed: int, numbers: list[int]
+) -> DataFrame:
+    """A tree for each of the batches with these rising `numbers`, in a task of its own."""
 
     def fit(batch: pa.Table) -> pa.Table:
         batch = batch.sort_by(LINE_NO)
         rng = np.random.default_rng([seed, batch["batch_no"][0].as_py()])
-        tree = fit_tree(from_lists(batch[FEATURES]), batch[CLUSTER].to_numpy(), leaf_rows, rng)
+        tree = shaped(from_lists(batch[FEATURES]), batch[CLUSTER].to_numpy(), rng=rng)
         parts = {name: to_lists(values[None]) for name, values in tree._asdict().items()}
-        return pa.table({"batch_no": batch["batch_no"][:1], **parts})
+        depth = np.int32([tree.depth])
+        return pa.table({"batch_no": batch["batch_no"][:1], **parts, "depth": depth})
 
-    task = F.pmod("batch_no", F.lit(batches)).cast("int").alias("task")
+    task = (F.col("batch_no") - numbers[0]).cast("int").alias("task")
     return (
-        examples.select(task, "batch_no", LINE_NO, CLUSTER, FEATURES)
-        .repartitionById(batches, "task")
+        examples.where(F.expr(f"batch_no IN ({', '.join(map(str, numbers))})"))
+        .select(task, "batch_no", LINE_NO, CLUSTER, FEATURES)
+        .repartitionById(numbers[-1] - numbers[0] + 1, "task")
         .groupBy("task")
         .applyInArrow(fit, TREES)
     )
-
-
-def _add_votes(rows: DataFrame, trees: list[Tree], rank_labels: bool, divisor: int) -> DataFrame:
-    """Add the trees' shares to the votes, and note the label's position after each if asked."""
-
-    def vote(features: np.ndarray, earlier: np.ndarray, labels: np.ndarray) -> pa.Array:
-        votes = earlier + np.zeros(N_CLUSTERS)
-        positions = np.empty((len(votes), len(trees) if rank_labels else 0), dtype=np.int32)
-        for index, tree in enumerate(trees):
-            votes += tree.predict(features)
-            if rank_labels:
-                positions[:, index] = label_positions(votes, labels[:, 0])
-        columns = [to_lists(votes / divisor), to_lists(positions)]
-        return pa.StructArray.from_arrays(columns, [_VOTES, _POSITIONS])
-
-    earlier = _VOTES if _VOTES in rows.columns else F.array(F.lit(0.0))
-    label = F.array(CLUSTER if rank_labels else F.lit(0))
-    layout = f"{_VOTES} array<double>, {_POSITIONS} array<int>"
-    voted = rows.withColumn("_voted", map_vectors(vote, layout, FEATURES, earlier, label))
-    return voted.select(*rows.drop(_VOTES, _POSITIONS).columns, "_voted.*")

@@ -5,22 +5,24 @@ Unless a job says otherwise, its model learns from the bookings of history and i
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType
 
-from shortlist.functions.lists import format_ranked_list
+from shortlist.functions.lists import format_ranked_list, list_position
 from shortlist.functions.vectors import top_k_classes
 from shortlist.models.adaboost import AdaBoostModel, fit_adaboost
-from shortlist.models.batch_forest import BatchForest
+from shortlist.models.batch_forest import MIN_LEAF_ROWS, BatchForest
 from shortlist.models.boosted_model import BoostedModel
 from shortlist.models.boosting import BoostingParams, fit_boosted_trees
 from shortlist.models.random_forest import RandomForest, fit_random_forest
 from shortlist.models.training import Model
 from shortlist.operators.features import KIND, PLACE_POSITIONS, FeatureBuilder, stack_searches
+from shortlist.operators.metrics import map_at_k
 from shortlist.operators.splits import (
     BATCH_LINES,
     Split,
@@ -56,6 +58,7 @@ __all__ = [
     "adaboost_rounds",
     "boosted_recommendations",
     "boosting_learning_curve",
+    "forest_depth_search",
     "forest_growth_curve",
     "forest_recommendations",
     "random_forest_holdout",
@@ -65,6 +68,16 @@ HISTORY, HOLDOUT, REQUEST = "history", "holdout", "request"
 
 FEATURE_TABLE = struct_of(kind=TEXT, id=LONG, hotel_cluster=INT, features=ArrayType(DOUBLE))
 LEARNING_CURVE = struct_of(round_no=INT, train_map=DOUBLE, valid_map=DOUBLE, is_best=BooleanType())
+DEPTH_SEARCH = struct_of(
+    max_depth=INT,
+    min_leaf=INT,
+    trees=INT,
+    depth=INT,
+    leaves=LONG,
+    holdout_map=DOUBLE,
+    is_best=BooleanType(),
+)
+TRIED_DEPTHS, TRIED_LEAF_ROWS = (8, 16, 0), (1, 20)
 
 
 @dataclass(frozen=True)
@@ -73,12 +86,21 @@ class ModelSettings:
 
     The forest gets a tree for every batch, and each tree adds to the cost of scoring a request. On
     a very large log, `max_batches` trades that cost against the use of all history.
+
+    `max_depth` and `min_leaf_rows` limit the trees of any forest, and a depth of 0 means no limit.
+    Without a depth, a batch's tree has no limit and a forest over all bookings has a default.
     """
 
     batch_lines: int = BATCH_LINES
     max_batches: int | None = None
     boosting: BoostingParams = BoostingParams()
     stumps: int = 10
+    max_depth: int | None = None
+    min_leaf_rows: int = MIN_LEAF_ROWS
+
+    def forest_shape(self) -> dict[str, int | None]:
+        """The settings that must stay the same while a saved forest grows."""
+        return {name: getattr(self, name) for name in ("batch_lines", "max_depth", "min_leaf_rows")}
 
 
 @dataclass(frozen=True)
@@ -113,12 +135,15 @@ def write_features(
     return TrainingData(split.history, out.table("features", features, partition_by=[KIND]))
 
 
-def train_forest(out: Outputs, data: TrainingData, settings: ModelSettings) -> Model:
+def train_forest(
+    out: Outputs, data: TrainingData, settings: ModelSettings
+) -> BatchForest | RandomForest:
     """Grow the saved forest. If no batch is complete, one tree learns from all bookings."""
     forest = _grow_forest(out, data, settings)
     if forest.tree_count:
         return forest
-    single_tree = fit_random_forest(data.examples(), n_trees=1)
+    depth = settings.max_depth or 0
+    single_tree = fit_random_forest(data.examples(), 1, depth, settings.min_leaf_rows)
     with replacing(out.spark, out.path("single_tree_model")) as path:
         single_tree.save(out.spark, path)
     return single_tree
@@ -215,14 +240,49 @@ def adaboost_recommendations(
 
 
 def random_forest_holdout(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Train one ordinary random forest on all history bookings, and score the held-out ones."""
     data, cases = _labelled_holdout(Outputs(spark, out_dir, "random_forest_holdout"), data_dir)
-    scored = fit_random_forest(data.examples()).transform(cases)
+    scored = fit_whole_forest(data.examples(), settings).transform(cases)
     return with_top_five(scored.select(LINE_NO, F.col(CLUSTER).alias("true_cluster"), PROBS))
 
 
+def fit_whole_forest(examples: DataFrame, settings: ModelSettings) -> RandomForest:
+    """An ordinary random forest over all `examples`, within the limits of `settings`."""
+    depth, leaf_rows = settings.max_depth, settings.min_leaf_rows
+    return fit_random_forest(examples, max_depth=depth, min_leaf_rows=leaf_rows)
+
+
+def forest_depth_search(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
+    """Grow the forest at several depths and leaf sizes, and mark those with the best holdout MAP@5.
+
+    All share one table of features. Without history bookings, nothing is tried.
+    """
+    out = Outputs(spark, out_dir, "forest_depth_search")
+    data, cases = _labelled_holdout(out, data_dir)
+    quality = map_at_k(list_position(top_k_classes(F.col(PROBS)), F.col(CLUSTER)))
+
+    def trial(depth: int, leaf_rows: int) -> tuple:
+        own = Outputs(spark, out.path(f"depth_{depth}_leaf_{leaf_rows}"), "forest_depth_search")
+        _saved_forest(own).clear()
+        model = train_forest(own, data, replace(settings, max_depth=depth, min_leaf_rows=leaf_rows))
+        return depth, leaf_rows, *model.size(), model.transform(cases).agg(quality).first()[0]
+
+    shapes = [] if data.examples().isEmpty() else product(TRIED_DEPTHS, TRIED_LEAF_ROWS)
+    trials = side_by_side(spark, *(partial(trial, *shape) for shape in shapes))
+    best = max((score for *_, score in trials if score is not None), default=-1)
+    return small_frame(spark, [(*row, row[-1] == best) for row in trials], DEPTH_SEARCH)
+
+
 def forest_growth_curve(
     spark: SparkSession,
     data_dir: str,
@@ -235,7 +295,7 @@ def forest_growth_curve(
     """
     out = Outputs(spark, out_dir, "forest_growth_curve")
     tables = describe_tables(spark, data_dir, "search_log", "destinations")
-    out.claim({**tables, "batch_lines": settings.batch_lines})
+    out.claim({**tables, **settings.forest_shape()})
     data, cases = _labelled_holdout(out, data_dir)
     curve = _grow_forest(out, data, settings).growth_curve(cases)
     return curve.select("batch_no", "bookings", "accepted", "trees", "holdout_map")
@@ -302,8 +362,9 @@ def _saved_forest(out: Outputs) -> BatchForest:
 
 def _grow_forest(out: Outputs, data: TrainingData, settings: ModelSettings) -> BatchForest:
     forest, lines = _saved_forest(out), data.history.select(LINE_NO, IS_BOOKING, CLUSTER)
+    limits = settings.max_batches, settings.min_leaf_rows, settings.max_depth
     with cached(assign_batches(lines, settings.batch_lines)) as batched:
-        forest.grow(batched, data.examples(), settings.max_batches)
+        forest.grow(batched, data.examples(), *limits)
     return forest
 
 

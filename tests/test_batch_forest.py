@@ -3,9 +3,18 @@
 import numpy as np
 import pytest
 
-from shortlist.models import batch_forest
+from shortlist.models import batch_forest, forest_votes
 from shortlist.models.batch_forest import BatchForest
-from tests.helpers import Stopped, examples_frame, mean_precision, probabilities, rows_of, top_five
+from shortlist.models.tree import Tree
+from tests.helpers import (
+    Stopped,
+    examples_frame,
+    mean_precision,
+    probabilities,
+    rows_of,
+    settings_of,
+    top_five,
+)
 
 
 @pytest.fixture(scope="module")
@@ -46,14 +55,24 @@ def test_growth_continues_after_a_stop(
     assert sorted(rows_of(resumed.trees.read())) == sorted(rows_of(forest.trees.read()))
 
 
-def test_scoring_in_several_passes_changes_nothing(examples, forest, monkeypatch):
+def test_scoring_in_several_blocks_gives_the_mean_of_all_trees(examples, forest, monkeypatch):
     cases = examples.where("batch_no = 1").select("line_no", "hotel_cluster", "features")
     at_once = probabilities(forest, cases)
-    monkeypatch.setattr(batch_forest, "BOOKINGS_PER_PASS", 2000)
-    np.testing.assert_array_equal(probabilities(forest, cases), at_once)
+    features = np.array([vector for *_, vector in sorted(rows_of(cases))])
+    trees = [Tree(*map(np.array, row[1:-1])) for row in sorted(rows_of(forest.trees.read()))]
+    np.testing.assert_array_equal(at_once, sum(tree.predict(features) for tree in trees) / 4)
+    assert forest.transform(cases.limit(0)).isEmpty()
+
+    monkeypatch.setattr(forest_votes, "MAX_BLOCK_CASES", 300)
+    with settings_of(forest.spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        np.testing.assert_array_equal(probabilities(forest, cases), at_once)
     np.testing.assert_allclose(at_once.sum(axis=1), 1)
 
     curve = dict(rows_of(forest.growth_curve(cases).select("batch_no", "holdout_map")))
     labels = [label for _, label, _ in sorted(rows_of(cases))]
     assert curve[4] == pytest.approx(mean_precision(map(top_five, at_once), labels))
     assert 0.3 < curve[0] == curve[1] < curve[4]
+
+
+def test_scoring_reads_the_trees_from_their_table_and_writes_nothing(examples, forest):
+    assert set(forest.transform(examples).inputFiles()) == set(forest.trees.read().inputFiles())

@@ -202,3 +202,30 @@ def test_random_forest_learns_and_survives_saving(spark, tmp_path):
     unseen = probabilities(model, examples.where("line_no >= 600"))
     assert unseen.shape == (200, 100) and not unseen[:, 51:].any()
     assert np.mean(unseen.argmax(axis=1) == labels[600:]) > 0.6
+
+
+def test_random_forest_is_the_same_on_any_number_of_cores(spark, monkeypatch):
+    monkeypatch.setattr(training, "MIN_TASK_ROWS", 100)
+    examples, results = examples_frame(spark, *noisy_examples()), []
+    for cores in (1, 5):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        model = fit_random_forest(examples.repartition(cores), n_trees=2, max_depth=3)
+        results.append(probabilities(model, examples))
+    np.testing.assert_array_equal(*results)
+    assert model.size()[:2] == (2, 3)
+
+
+def test_a_tree_keeps_to_its_depth():
+    features, labels = noisy_examples()
+    trees = (fit_tree(features, labels, 1, np.random.default_rng(0), limit) for limit in (1, 4, 0))
+    stump, shallow, full = (tree.depth for tree in trees)
+    assert (stump, shallow) == (1, 4) and full > 8
+
+
+def test_each_boosted_tree_sees_its_own_seventy_percent_of_the_rows(spark):
+    """No feature varies and `l2` dwarfs the hessians, so a root's value counts its rows."""
+    examples = examples_frame(spark, np.ones((2500, 1)), np.zeros(2500))
+    params = BoostingParams(max_rounds=1, depth=1, rate=1, l2=1e9)
+    model, _ = fit_boosted_trees(with_every_fifth_set_aside(examples), params)
+    shares = -model.rounds[0].value[1:, 0] * 1e9 / 0.01 / 2000
+    assert shares.mean() == pytest.approx(0.7, abs=0.005) and 0.005 < shares.std() < 0.02

@@ -112,6 +112,7 @@ def test_learning_curve_ends_at_the_first_loss_and_keeps_the_best_model(
     assert [point["round_no"] for point in curve if point["is_best"]] == [len(rising)]
     saved = BoostedModel.from_frame(spark.read.parquet(str(tmp_path / "boosting_model")))
     assert len(saved.rounds) == len(rising)
+    assert [float(row[2]) for row in csv_rows(tmp_path / "boosting_curve")[1]] == [*rising, last]
 
 
 def test_the_first_stump_comes_close_to_the_best_split(spark, sample_dir):
@@ -144,3 +145,19 @@ def test_reports_on_tables_with_little_or_nothing_to_learn(spark, awkward_dir, e
     assert [point["round_no"] for point in curve if point["is_best"]] == [len(curve) - 1]
     assert len(stumps) == 10
     assert of_nothing == [[], [], []]
+
+
+def test_depth_search_keeps_each_limit_and_marks_the_best(
+    spark, popular_map, sample_dir, awkward_dir, empty_dir
+):
+    folders = (sample_dir, awkward_dir, empty_dir)
+    searches = (partial(training.forest_depth_search, spark, folder) for folder in folders)
+    runs = side_by_side(spark, *searches)
+    trials, single_trees, of_nothing = (sorted(run.collect()) for run in runs)
+    assert [row[:2] for row in trials] == [(0, 1), (0, 20), (8, 1), (8, 20), (16, 1), (16, 20)]
+    assert [row["depth"] for row in trials[2::2]] == [8, 16] and trials[0]["depth"] > 16
+    assert all(one["leaves"] > other["leaves"] for one, other in zip(trials[::2], trials[1::2]))
+    best = max(row["holdout_map"] for row in trials)
+    assert all(row["is_best"] == (row["holdout_map"] == best) for row in trials)
+    assert best > 3 * popular_map
+    assert [row["trees"] for row in single_trees] == [1] * 6 and not of_nothing
