@@ -76,12 +76,32 @@ def cluster_shares(counts: DataFrame) -> DataFrame:
     )
 
 
-def affinity_vectors(counts: DataFrame, n_clusters: int = N_CLUSTERS) -> DataFrame:
+def counts_as_of_batches(earlier: DataFrame, by_batch: DataFrame) -> DataFrame:
+    """For each batch and each place booked in it, the place's counts up to the end of the batch.
+
+    `by_batch` are `booking_counts` per `batch_no`, and `earlier` those from before any of them.
+    """
+    booked = by_batch.where(F.col("bookings") > 0).select(*PLACE, "batch_no").distinct()
+    changes = by_batch.unionByName(earlier.withColumn("batch_no", F.lit(-1)))
+    asked = booked.join(changes.select(*PLACE, CLUSTER).distinct(), list(PLACE))
+    so_far = Window.partitionBy(*PLACE, CLUSTER).orderBy("batch_no")
+    sums = {name: F.sum(name).over(so_far) for name in ("bookings", "event_count")}
+    return (
+        changes.unionByName(asked.withColumn("is_asked", F.lit(True)), allowMissingColumns=True)
+        .withColumns(sums)
+        .where(F.col("is_asked") & (F.col("event_count") > 0))
+        .drop("is_asked")
+    )
+
+
+def affinity_vectors(
+    counts: DataFrame, n_clusters: int = N_CLUSTERS, keys: Sequence[str] = PLACE
+) -> DataFrame:
     """One row per place, whose `affinities` hold each cluster's share of the worth, or 0.
 
     A share is one division of whole numbers, so shares that are equal as fractions are equal.
     """
-    places = counts.groupBy(*PLACE).agg(
+    places = counts.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct(CLUSTER, worth().alias("worth")))).alias("seen"),
         F.sum(worth()).alias("total"),
     )
@@ -94,7 +114,7 @@ def affinity_vectors(counts: DataFrame, n_clusters: int = N_CLUSTERS) -> DataFra
 
     unseen_at_end = zeros(n_clusters - 1 - F.element_at("seen", -1)[CLUSTER])
     shares = F.concat(F.flatten(F.transform("seen", with_gap)), unseen_at_end)
-    return places.select(*PLACE, shares.alias(AFFINITIES))
+    return places.select(*keys, shares.alias(AFFINITIES))
 
 
 def affinity_pivot(vectors: DataFrame, n_clusters: int = N_CLUSTERS) -> DataFrame:

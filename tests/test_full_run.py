@@ -3,29 +3,47 @@
 import shutil
 from pathlib import Path
 
+import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from shortlist import cli
+from shortlist.arrays import softmax
 from shortlist.jobs import JOBS
 from shortlist.models.boosting import BoostingParams
 from shortlist.operators.audits import UnsoundResultError, require_sound
+from shortlist.operators.blending import MODELS, BlendWeights
 from shortlist.plans import training
 from shortlist.plans.full_run import (
     MissingStageError,
     RecommendationRun,
+    blend_calibration,
     feed_recommendations,
     full_recommendation_run,
     stage_comparison,
 )
 from shortlist.plans.match_quality_sql import BASELINE_HOLDOUT_MAP
 from shortlist.plans.results import final_lists_as_text
-from shortlist.plans.shared_sql import HISTORY, HOLDOUT, LATEST_REQUEST_LINES, as_text, match_lists
+from shortlist.plans.shared_sql import HOLDOUT, LATEST_REQUEST_LINES, as_text, match_lists
 from shortlist.plans.training import ModelSettings
 from shortlist.schema import LIST_FILE
 from shortlist.session import side_by_side
 from shortlist.sources.outputs import ChangedInputError
+from shortlist.sources.probability_store import ProbabilityStore
 from shortlist.sources.tables import read_table
-from tests.helpers import Stopped, csv_rows, frame, learnable_tables, line, run_sql, write_tables
+from shortlist.streaming.models import stream_final_recommendations
+from tests.helpers import (
+    Stopped,
+    csv_rows,
+    frame,
+    learnable_tables,
+    line,
+    mean_precision,
+    rows_of,
+    run_sql,
+    top_five,
+    write_tables,
+)
 
 QUICK = ModelSettings(batch_lines=1600, boosting=BoostingParams(max_rounds=2))
 QUICK_FLAGS = ["--batch-lines", "1600", "--max-rounds", "2"]
@@ -74,6 +92,14 @@ def test_without_a_folder_a_run_finds_its_own_until_a_table_changes(spark, tmp_p
     folder = full_recommendation_run(spark, data_dir)
     assert full_recommendation_run(spark, f"{data_dir}/") == folder
     assert full_recommendation_run(spark, data_dir, settings=QUICK) != folder
+
+    def stop_and_tell(run: RecommendationRun) -> None:
+        raise Stopped(run.out.folder)
+
+    monkeypatch.setattr(RecommendationRun, "train", stop_and_tell)
+    for job in (feed_recommendations, blend_calibration):
+        with pytest.raises(Stopped, match=folder):
+            job(spark, data_dir)
     write_tables(tmp_path, search_log=[line(1, hotel_cluster=3)])
     assert full_recommendation_run(spark, data_dir) != folder
 
@@ -114,7 +140,7 @@ def test_delivered_requests_are_answered_again_without_training(spark, awkward_d
     rows = sorted(feed_recommendations(spark, awkward_dir, tmp_path, QUICK).collect())
     matches = f"""
         SELECT id, {as_text("matched")} FROM {LATEST_REQUEST_LINES}
-        LEFT JOIN {match_lists(HISTORY, LATEST_REQUEST_LINES)} USING (id)"""
+        LEFT JOIN {match_lists("search_log", LATEST_REQUEST_LINES)} USING (id)"""
     assert [row[:2] for row in rows] == sorted(run_sql(awkward_dir, matches).fetchall())
     assert all(len(set(row["hotel_cluster"].split())) == 5 for row in rows)
 
@@ -124,6 +150,58 @@ def test_delivered_requests_are_answered_again_without_training(spark, awkward_d
     assert len(csv_rows(tmp_path / "feed_lists")[1]) == len(rows)
 
 
+@pytest.fixture
+def trained(finished, tmp_path, monkeypatch) -> Path:
+    """A copy of the finished run, in a session in which any training would fail."""
+    monkeypatch.setattr(training, "TRAINERS", {})
+    return shutil.copytree(finished[0], tmp_path / "run")
+
+
+def test_a_finished_run_is_blended_anew_under_other_weights(spark, learnable_dir, trained):
+    folders = ["--input", learnable_dir, "--output", str(trained)]
+    cli.main(["run", "--stage", "blend", *folders, *QUICK_FLAGS, "--weights", "0", "1", "0"])
+    reblended = csv_rows(trained / "weights_0.0_1.0_0.0" / "blend_lists")
+    assert reblended == csv_rows(trained / "boosting_lists") != csv_rows(trained / "blend_lists")
+
+
+def test_the_stream_answers_as_the_run_did(spark, learnable_dir, finished, trained, stop_at_commit):
+    stop_at_commit(2, published=True)
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        stream_final_recommendations(spark, learnable_dir, trained, settings=QUICK)
+    served = stream_final_recommendations(spark, learnable_dir, trained, settings=QUICK)
+    lists = sorted(rows_of(served.drop(*MODELS)))
+    assert lists == [row[1:] for row in finished[1] if row["kind"] == "request"]
+    store = ProbabilityStore(spark, str(trained / "request_probabilities"))
+    for model in MODELS:
+        stored = store.read([model]).select("id", "probs")
+        assert sorted(rows_of(served.select("id", model))) == sorted(rows_of(stored))
+
+
+def test_calibration_fits_each_folds_powers_to_the_other_folds(spark, learnable_dir, trained):
+    rows = blend_calibration(spark, learnable_dir, trained, QUICK).collect()
+    cases = f"SELECT id, draw % 5, hotel_cluster FROM {HOLDOUT} WHERE is_booking = 1"
+    assert sorted(row[:3] for row in rows) == sorted(run_sql(learnable_dir, cases).fetchall())
+    folds, labels = np.array([row[1:3] for row in rows]).T
+    vectors, powers = np.array([row[3:6] for row in rows]), np.array([row.powers for row in rows])
+    logs = np.log(np.maximum(vectors, 1e-6))
+
+    def loss(fold: int, model: int, power: float) -> float:
+        leads = power * (logs[:, model] - logs[np.arange(len(rows)), model, labels][:, None])
+        return np.logaddexp.reduce(leads[folds != fold], axis=1).mean()
+
+    for fold, model in np.ndindex(5, 3):
+        (power,) = set(powers[folds == fold, model])
+        rivals = np.clip([0.01, 0.9 * power, 0.99 * power, 1.01 * power, 1.1 * power], 0.01, 1000)
+        assert loss(fold, model, power) <= min(loss(fold, model, other) for other in rivals) + 1e-5
+    report = []
+    for name, used in (("plain", vectors), ("calibrated", softmax(powers[:, :, None] * logs))):
+        lists = [top_five(sum(w * p for w, p in zip(BlendWeights(), case))) for case in used]
+        assert np.mean([row[name] == " ".join(map(str, to)) for row, to in zip(rows, lists)]) > 0.99
+        report.append(mean_precision([list(map(int, row[name].split())) for row in rows], labels))
+        assert np.mean([row[f"{name}_score"] for row in rows]) == pytest.approx(report[-1])
+    assert list(map(float, *csv_rows(trained / "calibration_quality")[1])) == pytest.approx(report)
+
+
 def test_a_stage_says_what_it_lacks(spark, learnable_dir, finished, tmp_path):
     folders = ["--input", learnable_dir, "--output", str(tmp_path / "new")]
     with pytest.raises(SystemExit, match="first run forest, boosting, adaboost"):

@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +14,7 @@ from shortlist.models.batch_forest import BatchForest
 from shortlist.models.random_forest import RandomForest
 from shortlist.plans.features import booking_examples, request_features
 from shortlist.plans.shared_sql import PLACE
+from shortlist.plans.training import ModelSettings
 from shortlist.streaming.models import stream_forest_growth, stream_model_recommendations
 from shortlist.streaming.runner import Pace
 from tests.awkward import awkward_tables
@@ -62,6 +64,7 @@ def test_stream_resumes_after_a_stop(spark, tmp_path, stop_at_commit, name, stre
     result = JOBS[name](spark, str(data), out, FILE_BY_FILE)
     assert_matches_sql(result, data, statement_of(name))
     assert not spark.streams.active
+    assert "RocksDB" in next(out.glob("*/stream_progress/offsets/0")).read_text()
 
 
 def test_with_an_interval_a_stream_takes_in_new_files_until_it_is_stopped(spark, tmp_path):
@@ -107,22 +110,34 @@ def test_streamed_recommendations_fit_their_place(spark, sample_dir, empty_dir):
     assert stream_model_recommendations(spark, empty_dir).isEmpty()
 
 
-def test_the_forest_grows_with_the_stream(spark, tmp_path, stop_at_commit):
-    data, out = tmp_path / "in", tmp_path / "out"
-    first, second, third = deliver_all_but(data, learnable_tables(9000), "search_log")
-    deliver(data, "search_log", first)
-    stop_at_commit(1, published=True)
+def test_the_forest_is_the_same_however_lines_are_delivered(spark, tmp_path, stop_at_commit):
+    data, tables = tmp_path / "in", learnable_tables(7600)
+    log = tables["search_log"]
+    for record in log[2000:4000]:
+        record["hotel_cluster"] = max(record["hotel_cluster"], 1)
+    deliver_all_but(data, tables, "search_log")
+    grow = partial(stream_forest_growth, spark, str(data), settings=ModelSettings(batch_lines=2000))
+
+    def forest(name: str) -> BatchForest:
+        return BatchForest(spark, str(tmp_path / name / "growing_forest"))
+
+    deliver(data, "search_log", log[:100])
+    deliver(data, "search_log", log[100:1900])
+    stop_at_commit(2, published=True)
     with pytest.raises(StreamingQueryException, match="Stopped"):
-        stream_forest_growth(spark, str(data), out)
-    (first_tree,) = rows_of(BatchForest(spark, str(out / "growing_forest")).trees.read())
-
-    deliver(data, "search_log", [record for record in second if record["hotel_cluster"] != 5])
-    stream_forest_growth(spark, str(data), out)
-    deliver(data, "search_log", third)
-    batches = stream_forest_growth(spark, str(data), out).select("batch_no", "accepted", "trees")
-    assert sorted(rows_of(batches)) == [(0, True, 1), (1, False, 1), (2, True, 2)]
-
-    forest = BatchForest(spark, str(out / "growing_forest"))
-    assert min(rows_of(forest.trees.read())) == first_tree
-    scored = forest.transform(booking_examples(spark, str(data))).collect()
+        grow(tmp_path / "piecemeal", FILE_BY_FILE)
+    provisional = forest("piecemeal").all_batches().select("batch_no", "line_count", "trees")
+    assert rows_of(provisional) == [(0, 1900, 1)]
+
+    deliver(data, "search_log", log[1900:4000])
+    deliver(data, "search_log", log[4000:])
+    batches = sorted(rows_of(grow(tmp_path / "piecemeal", FILE_BY_FILE)))
+    assert batches == sorted(rows_of(grow(tmp_path / "at_once")))
+    sizes_and_trees = [(2000, 1), (2000, 1), (2000, 2), (1600, 3)]
+    assert [(batch[1], batch[-1]) for batch in batches] == sizes_and_trees
+    assert sum(batch[2] for batch in batches) == sum(record["is_booking"] for record in log)
+    one, other = (sorted(rows_of(forest(name).all_trees())) for name in ("piecemeal", "at_once"))
+    assert one == other and len(one) == 3
+
+    scored = forest("piecemeal").transform(booking_examples(spark, str(data))).collect()
     assert np.mean([np.argmax(row["probs"]) == row["hotel_cluster"] for row in scored]) > 0.4
