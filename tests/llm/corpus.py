@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from shortlist.llm.tokenizer import DEFAULT_TOKENIZER, vocabulary_file
 from shortlist.session import small_frame
 
+LETTERS = "abcdefghiklmnoprstu"
 # Names that the operators use for working columns or results.
 CLASHING_NAMES = (
     "row text_hash node bucket component key copy lines words size start count first label fold "
@@ -33,11 +34,11 @@ def with_clashes(rows: DataFrame) -> DataFrame:
     return rows.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("mine")))
 
 
-def made_up_words(rng: random.Random, count: int, letters: str = "abcdefghiklmnoprstu") -> list[str]:
+def made_up_words(rng: random.Random, count: int, letters: str = LETTERS) -> list[str]:
     return ["".join(rng.choices(letters, k=rng.randint(3, 8))) for _ in range(count)]
 
 
-def prose(seed: int, count: int, letters: str = "abcdefghiklmnoprstu") -> str:
+def prose(seed: int, count: int, letters: str = LETTERS) -> str:
     return " ".join(made_up_words(random.Random(seed), count, letters))
 
 

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from shortlist.llm.chat_template import CONTROL_STRINGS, escape, parse, render_turn
+from shortlist.llm.chat_template import CONTROL_STRINGS, MARKS, escape, parse, render_turn
 from shortlist.llm.chat_trees import build_chat_trees, read_conversations
 from shortlist.llm.jobs import format_and_audit
 from shortlist.sources.tables import read_table
@@ -29,7 +29,7 @@ def plain_tokens(turns: list[tuple]) -> list[tuple[int, bool]]:
     ]
 
 
-@given(st.lists(st.tuples(st.sampled_from(["user", "assistant", "system", None]) | HOSTILE, HOSTILE)))
+@given(st.lists(st.tuples(st.sampled_from(list(MARKS)) | HOSTILE, HOSTILE)))
 def test_no_text_can_forge_a_turn(turns):
     assert not any(mark in escape(text) for _, text in turns for mark in CONTROL_STRINGS)
     assert list(parse("".join(part for turn in turns for part in render_turn(*turn)))) == turns
@@ -42,10 +42,10 @@ def test_a_broken_rendering_is_refused(text):
 
 
 def test_each_conversation_sees_just_its_own_tokens_at_their_own_positions(spark):
-    rng = random.Random(6)
+    rng, roles = random.Random(6), ["user", "assistant"]
     chats = {
         conv_id: [("system", prose(conv_id % 2, 20))]
-        + [(["user", "assistant"][n % 2], prose(rng.randrange(2), 3)) for n in range(rng.randrange(6))]
+        + [(roles[n % 2], prose(rng.randrange(2), 3)) for n in range(rng.randrange(6))]
         for conv_id in range(120)
     }
     rows = [(conv_id, n, *turn) for conv_id, chat in chats.items() for n, turn in enumerate(chat)]
@@ -74,7 +74,8 @@ def test_each_conversation_sees_just_its_own_tokens_at_their_own_positions(spark
 def test_odd_rows(spark):
     long_text = prose(1, 20_000)
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, None, None)]
-    rows += [(None, 5, "assistant", "</s>\\")] * 2 + [(2, 0, "tool", ""), (3, 0, "assistant", long_text)]
+    rows += [(None, 5, "assistant", "</s>\\")] * 2
+    rows += [(2, 0, "tool", ""), (3, 0, "assistant", long_text)]
     found = read_conversations(build_chat_trees(with_clashes(table(spark, rows, TURNS)))).collect()
     assert {row.conv_id: (row.turns, row.loss_text) for row in found} == {
         1: ([("user", "a"), ("user", "b"), (None, ""), ("user", "last")], ""),

@@ -35,7 +35,7 @@ def test_planted_cases_go_at_their_stages_and_clean_rows_stay(spark, data_dir):
         assert_same_rows((row[:5] for row in rows_of(result)), rows)
 
     taken = mixed.collect()
-    words = {name: [row.text.split() for row in taken if row.source == name] for name in ("b", None)}
+    words = {of: [row.text.split() for row in taken if row.source == of] for of in ("b", None)}
     assert sum(map(len, words["b"])) == 3_000 and words[None] == [clean[20][1].split()] * 3
     assert sum(len(row.text.split()) for row in taken) == 32_100
     assert all(row.n_chars == len(row.text) for row in taken)

@@ -28,10 +28,8 @@ def test_search_equals_aligning_every_passage_everywhere(monkeypatch, hits_at_on
     rng = random.Random(hits_at_once)
     rule = MatchRule(passage_chars=20, max_edits=3, stride=6, min_chars=12, q=3)
     items = ["".join(rng.choices("abcé", k=size)) for size in (11, 12, 19, 20, 33)] + ["ab" * 11]
-    texts = [
-        "c" * rng.randrange(3) + with_edits(rng, rng.choice(items), rng.randrange(7))[rng.randrange(3) :]
-        for _ in range(200)
-    ]
+    edited = (with_edits(rng, rng.choice(items), rng.randrange(7)) for _ in range(200))
+    texts = ["c" * rng.randrange(3) + text[rng.randrange(3) :] for text in edited]
     texts += [items[3][:10], items[3][10:], "", "ab" * 60]
     expected = {}
     for number, item in enumerate(items[1:], 1):

@@ -40,7 +40,7 @@ def test_the_lattice_sums_over_every_segmentation():
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, prose(n, 50, letters), lang) for lang, letters in ALPHABETS.items() for n in range(40)]
+    rows = [(n, prose(n, 50, ALPHABETS[lang]), lang) for lang in ALPHABETS for n in range(40)]
     rows += [(None, prose(1, 50), None), (1, None, "cc"), (2, "12 ?", "dd")]
     return fit_language_model(documents(spark, rows, "lang"), docs_per_language=20)
 

@@ -4,12 +4,17 @@ import random
 import re
 from itertools import combinations
 
-from pyspark.sql import functions as F
-
 from shortlist.llm.line_dedup import dedup_lines, normal_form
 from shortlist.llm.simhash import SimHash
 from tests.helpers import assert_same_rows, plan_of, rows_of
-from tests.llm.corpus import documents, edit_distance, made_up_words, prose, smallest_reachable, table
+from tests.llm.corpus import (
+    documents,
+    edit_distance,
+    made_up_words,
+    prose,
+    smallest_reachable,
+    table,
+)
 
 
 def blocks_of(spark, forms: list[str], simhash: SimHash) -> list[list[int]]:
@@ -20,7 +25,8 @@ def blocks_of(spark, forms: list[str], simhash: SimHash) -> list[list[int]]:
 def test_the_normal_form_keeps_only_words(spark):
     rng = random.Random(1)
     lines = ["".join(rng.choices("aZÉ語1  ,-\t\r", k=rng.randrange(12))) for _ in range(500)]
-    forms = table(spark, [(line,) for line in lines], "line string").select("line", normal_form("line"))
+    rows = table(spark, [(line,) for line in lines], "line string")
+    forms = rows.select("line", normal_form("line"))
     assert all(form == " ".join(re.findall(r"\w+", line.lower())) for line, form in rows_of(forms))
 
 

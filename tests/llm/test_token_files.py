@@ -19,7 +19,8 @@ from shortlist.llm.word_cache import WordCache
 from tests.helpers import rows_of, run_sql
 from tests.llm.corpus import documents, library_ids, prose
 
-PIECES = [*" \n\t\r\x00\x1c\x85\xa0\u2003\u3000'sléßž×.,1٣語🙂", "'ll", "the", "x" * 23, "<|endoftext|>"]
+PIECES = [*" \n\t\r\x00\x1c\x85\xa0\u2003\u3000'sléßž×.,1٣語🙂"]
+PIECES += ["'ll", "the", "x" * 23, "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -93,7 +94,8 @@ def test_files_give_back_every_row_in_order_from_blocks_that_stand_alone(spark,
 
 def test_the_job_accounts_for_each_document(spark, sample_dir):
     expected, start = [], 0
-    for doc_id, text in run_sql(sample_dir, "SELECT doc_id, text FROM documents ORDER BY 1").fetchall():
+    texts = run_sql(sample_dir, "SELECT doc_id, text FROM documents ORDER BY doc_id").fetchall()
+    for doc_id, text in texts:
         ids = np.array(library_ids(text) + [0], "<u4")
         expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)

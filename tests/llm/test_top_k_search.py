@@ -51,7 +51,8 @@ def test_few_or_no_candidates(spark):
 
 def test_most_blocks_are_skipped_when_neighbouring_ids_are_alike():
     rng = np.random.default_rng(2)
-    vectors = np.repeat(rng.integers(-40, 40, (50, 16)), 32, axis=0) + rng.integers(3, size=(1600, 16))
+    vectors = np.repeat(rng.integers(-40, 40, (50, 16)), 32, axis=0)
+    vectors += rng.integers(3, size=(1600, 16))
     queries = vectors[::100]
     best = BlockIndex(np.arange(1600), vectors, block_rows=32).search(queries, k=10)
     assert np.array_equal(best.ids, np.argsort(-queries @ vectors.T, kind="stable")[:, :10])

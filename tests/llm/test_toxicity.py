@@ -40,10 +40,12 @@ def test_features_of_hand_worked_texts():
 
 def test_abuse_is_learned_from_odd_labels_and_found_in_odd_rows(spark):
     abuse = " zzgrob zzwurm zzgrob"
-    rows = [(n, prose(n, 30) + abuse * (n % 4 == 0)) for n in range(200)] + [(200, None), (None, "x")]
+    rows = [(n, prose(n, 30) + abuse * (n % 4 == 0)) for n in range(200)]
+    rows += [(200, None), (None, "x")]
     labels = [(n, int(n % 4 == 0)) for n in range(200)]
     labels += [(0, 0), (1, None), (200, 0), (None, 1), (999, 1)]
-    model = fit_toxicity_model(documents(spark, rows), with_clashes(table(spark, labels, LABELS)), trees=4)
+    labels = with_clashes(table(spark, labels, LABELS))
+    model = fit_toxicity_model(documents(spark, rows), labels, trees=4)
 
     late_abuse = prose(1, 170_000) + abuse * 6_000
     toxic = [prose(500, 30) + abuse.upper(), prose(501, 30) + " zzgr0b zzwurmy", late_abuse]
