@@ -28,9 +28,12 @@ FOLDS = 5
 # The lexicon holds at most this many terms: those found in the most toxic examples.
 MAX_TERMS = 20_000
 
-_MIN_TOXIC_TEXTS = 3
-# A term is weighed as if it had also been seen in this many clean texts.
-_CLEAN_PRIOR = 1
+# A text casts a full vote for a term that makes up this share of its words, and less for a rarer
+# one. Long texts, which hold nearly every term somewhere, would otherwise drown the others.
+_FULL_VOTE, _FULL_VOTE_SHARE = 100, 0.01
+_MIN_TOXIC_VOTES = 2 * _FULL_VOTE
+# A term is weighed as if clean texts had cast these votes for it too.
+_CLEAN_PRIOR = _FULL_VOTE // 2
 # This much of the trees' own score is mixed in, which keeps the order within a flat step.
 _TIE_BREAK = 1e-3
 _EXAMPLES_PER_TASK = 100_000
@@ -147,16 +150,16 @@ def _calibrate(unseen: DataFrame) -> IsotonicRegressionModel:
 
 
 def _learn_lexicon(examples: DataFrame, base_rate: float) -> Lexicon:
-    """Weigh each term by the share of toxic texts among those that hold it, if that is high.
+    """Weigh each term by the share of its votes that come from toxic texts, if that is high.
 
     Version f leaves out fold f, and version `FOLDS` uses all examples.
     """
     least_weight = (1 + base_rate) / 2
-    names = [f"texts_{cell}" for cell in range(2 * FOLDS)]
+    names = [f"votes_{cell}" for cell in range(2 * FOLDS)]
     layout = ", ".join(["term string", *(f"{name} int" for name in names)])
 
     def count_terms(part: pa.RecordBatch) -> dict:
-        terms, counts = _texts_per_term(part)
+        terms, counts = _votes_per_term(part)
         return {"term": terms, **dict(zip(names, counts))}
 
     counted = map_slices(examples.select("text", "label", "fold").distinct(), count_terms, layout)
@@ -164,25 +167,27 @@ def _learn_lexicon(examples: DataFrame, base_rate: float) -> Lexicon:
     clean, toxic = (F.expr(" + ".join(half)) for half in (names[:FOLDS], names[FOLDS:]))
     # No version can give a term a higher weight than this.
     at_best = toxic / (toxic + clean - F.greatest(*names[:FOLDS]) + _CLEAN_PRIOR)
-    candidates = summed.where((toxic >= _MIN_TOXIC_TEXTS) & (at_best >= least_weight))
+    candidates = summed.where((toxic >= _MIN_TOXIC_VOTES) & (at_best >= least_weight))
     table = candidates.orderBy(toxic.desc(), "term").limit(MAX_TERMS).toArrow()
 
     counts = np.stack([table[name].to_numpy() for name in names], axis=1).reshape(-1, 2, FOLDS)
     left_out = np.pad(counts, [(0, 1), (0, 0), (0, 1)])
     clean, toxic = (left_out.sum(axis=2, keepdims=True) - left_out).transpose(1, 0, 2)
     weights = toxic / (toxic + clean + _CLEAN_PRIOR)
-    weights *= (toxic >= _MIN_TOXIC_TEXTS) & (weights >= least_weight)
+    weights *= (toxic >= _MIN_TOXIC_VOTES) & (weights >= least_weight)
     return Lexicon(table["term"].combine_chunks(), weights.astype(np.float32))
 
 
-def _texts_per_term(examples: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
-    """The terms of some examples, and for each label and fold how many texts hold each term."""
+def _votes_per_term(examples: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+    """The terms of some examples, and for each label and fold the votes for each term."""
     reading = Reading(examples["text"])
-    terms = pa.concat_arrays([reading.words, reading.stems]).dictionary_encode()
-    of_words = np.stack(np.split(terms.indices.to_numpy().astype(np.int64), 2))[:, reading.codes]
-    pairs = of_words * len(examples) + row_numbers(np.diff(reading.offsets))
-    term, row = np.divmod(np.unique(pairs, return_counts=True)[0], len(examples))
-    cell = examples["label"].to_numpy() * np.int64(FOLDS) + examples["fold"].to_numpy()
-    size = len(terms.dictionary)
-    counts = np.bincount(cell[row] * size + term, minlength=2 * FOLDS * size)
-    return terms.dictionary, counts.reshape(2 * FOLDS, size)
+    terms, sizes = pa.concat_arrays(reading.terms).dictionary_encode(), np.diff(reading.offsets)
+    of_words = np.stack(np.split(terms.indices.to_numpy().astype(np.int64), len(reading.terms)))
+    pairs = of_words[:, reading.codes] * len(examples) + row_numbers(sizes)
+    pairs, uses = np.unique(pairs, return_counts=True)
+    term, row = np.divmod(pairs, len(examples))
+    strength = np.minimum(uses / sizes[row] / _FULL_VOTE_SHARE, 1)
+    cell = examples["label"].to_numpy() * FOLDS + examples["fold"].to_numpy()
+    votes = np.zeros((2 * FOLDS, len(terms.dictionary)), np.int32)
+    np.add.at(votes, (cell[row], term), np.ceil(_FULL_VOTE * strength).astype(np.int32))
+    return terms.dictionary, votes

@@ -30,8 +30,8 @@ SECOND_PERSON = "you your yours yourself du dich dir dein deine tu toi vous votr
 # Signs that are written for letters to get past filters, and the letters that they stand for.
 LOOKALIKES, PLAIN_LETTERS = b"013457@$", b"oieastas"
 
-# A word's first letters are a term of their own, which also catches unseen forms of the word.
-STEM_LETTERS = 4
+# A word's first letters are terms of their own, which also catch unseen forms of the word.
+STEM_LETTERS = (4, 6)
 # A learned term of at least this weight is nearly always abuse.
 STRONG_WEIGHT = 0.85
 NEARBY_WORDS = 4
@@ -63,9 +63,10 @@ class Lexicon(NamedTuple):
 
 
 class Reading:
-    """Some texts as `words` in lower case, with lookalike signs read as letters, and their `stems`.
+    """Some texts as `words` in lower case, with lookalike signs read as letters.
 
-    Both have one entry per distinct spelling, and text i has `codes[offsets[i]:offsets[i + 1]]`.
+    There is one word per distinct spelling, and text i has `codes[offsets[i]:offsets[i + 1]]`.
+    `terms` are the words, and their stems of each length.
     """
 
     def __init__(self, texts: pa.Array):
@@ -80,8 +81,8 @@ class Reading:
         data, offsets = utf8(self._spellings)
         plain = translate(data, bytes.maketrans(LOOKALIKES, PLAIN_LETTERS))
         self.words = binary_array(plain, offsets).cast(pa.string())
-        beginnings = pc.utf8_slice_codeunits(self.words, 0, STEM_LETTERS)
-        self.stems = pc.binary_join_element_wise(beginnings, "-", "")
+        stems = (pc.utf8_slice_codeunits(self.words, 0, letters) for letters in STEM_LETTERS)
+        self.terms = [self.words, *(pc.binary_join_element_wise(stem, "-", "") for stem in stems)]
 
     def features(self, lexicon: Lexicon, versions: np.ndarray) -> np.ndarray:
         """A matrix of texts by `FEATURE_NAMES`. Each text uses the given version of the lexicon."""
@@ -90,7 +91,7 @@ class Reading:
 
     def _word_features(self, lexicon: Lexicon, versions: np.ndarray) -> dict[str, np.ndarray]:
         listed = {name: self._is_among(words) for name, words in WORD_LISTS.items()}
-        weights = np.maximum(lexicon.weights_of(self.words), lexicon.weights_of(self.stems))
+        weights = np.max([lexicon.weights_of(terms) for terms in self.terms], axis=0)
         is_listed, addresses = np.any(list(listed.values()), axis=0), self._is_among(SECOND_PERSON)
         is_obfuscated = self._is_obfuscated()
 
