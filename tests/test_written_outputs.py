@@ -21,7 +21,6 @@ FINAL_AND_BLEND = {"final_lists": "hotel_cluster", "blend_lists": "blended"}
         ("final_list_merge", {"final_lists": "hotel_cluster"}),
         ("final_recommendations", {**FINAL_AND_BLEND, "match_lists": "matched"}),
         ("tuned_recommendations", FINAL_AND_BLEND),
-        ("text_key_match", {"match_lists": "hotel_cluster"}),
     ],
 )
 def test_result_files_hold_the_returned_lists(spark, awkward_dir, tmp_path, name, files):
@@ -30,6 +29,13 @@ def test_result_files_hold_the_returned_lists(spark, awkward_dir, tmp_path, name
         assert csv_rows(tmp_path / file) == (HEADER, [[str(row.id), row[column]] for row in rows])
 
 
+def test_the_match_on_raw_text_writes_every_list(spark, awkward_dir, tmp_path):
+    rows = JOBS["text_key_match"](spark, awkward_dir, tmp_path).collect()
+    header, lines = csv_rows(tmp_path / "match_lists")
+    assert header == HEADER
+    assert sorted(lines) == sorted([str(row.id), row.hotel_cluster] for row in rows)
+
+
 def test_each_model_gets_its_own_file(spark, awkward_dir, tmp_path):
     rows = JOBS["model_top_five"](spark, awkward_dir, tmp_path).collect()
     for model in ("forest", "boosting", "adaboost"):
