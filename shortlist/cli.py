@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 
 from shortlist.jobs import JOBS
-from shortlist.models.boosting import BoostingParams
+from shortlist.models.boosting_params import BoostingParams
 from shortlist.operators.blending import MODELS, BlendWeights
 from shortlist.plans.full_run import STAGES, RecommendationRun
 from shortlist.plans.results import score_result_file

@@ -42,6 +42,25 @@ def reduce_arrays(
     Arrays are combined and returned flat, as doubles. All keys together must never hold more than
     `max_values` numbers. At most `tasks` tasks read the rows, and each sends one array per key.
     """
+    lanes = tasks or 4 * shuffle_width(rows.sparkSession)
+    that_fit = MAX_COLLECTED_BYTES // (8 * max(max_values, 1))
+    parts = partial_arrays(rows, summarise, lanes, max(that_fit, 1), combine)
+    by_key = defaultdict(list)
+    for part in parts.toArrow().to_pylist():
+        by_key[part["key"]].append(part)
+    with ThreadPoolExecutor(LOCAL_THREADS) as threads:
+        totals = threads.map(lambda key: reduce(combine, map(unpack, by_key[key])), sorted(by_key))
+        return dict(zip(sorted(by_key), totals))
+
+
+def partial_arrays(
+    rows: DataFrame,
+    summarise: Callable[[pa.RecordBatch], KeyedArrays],
+    lanes: int,
+    parts_per_key: int = FAN_IN,
+    combine: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
+) -> DataFrame:
+    """What `reduce_arrays` does on the executors: up to `parts_per_key` packed arrays per `key`."""
 
     def combined(arrays: KeyedArrays) -> Iterator[pa.RecordBatch]:
         totals = {}
@@ -49,7 +68,7 @@ def reduce_arrays(
             values = np.ascontiguousarray(values, np.float64).ravel()
             totals[key] = combine(totals[key], values) if key in totals else values
         task = TaskContext.get().partitionId()
-        parts = [{"key": key, "task": task, **_pack(values)} for key, values in totals.items()]
+        parts = [{"key": key, "task": task, **pack(values)} for key, values in totals.items()]
         yield pa.RecordBatch.from_pylist(parts, _ARROW_PARTS)
 
     def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,26 +81,20 @@ def reduce_arrays(
 
     def of_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in batch.to_pylist())
-        yield from combined((part["key"], _unpack(part)) for part in parts)
+        yield from combined((part["key"], unpack(part)) for part in parts)
 
-    lanes = tasks or 4 * shuffle_width(rows.sparkSession)
     parts = rows.coalesce(lanes).mapInArrow(of_rows, _PARTS)
-    while lanes > 1 and lanes * max_values * 8 > MAX_COLLECTED_BYTES:
+    while lanes > parts_per_key:
         lanes = math.ceil(lanes / FAN_IN)
         parts = parts.repartition("key", F.col("task") % lanes).mapInArrow(of_parts, _PARTS)
-
-    by_key = defaultdict(list)
-    for part in parts.toArrow().to_pylist():
-        by_key[part["key"]].append(part)
-    with ThreadPoolExecutor(LOCAL_THREADS) as threads:
-        totals = threads.map(lambda key: reduce(combine, map(_unpack, by_key[key])), sorted(by_key))
-        return dict(zip(sorted(by_key), totals))
+    return parts
 
 
-def _pack(values: np.ndarray) -> dict:
-    """Histograms are mostly zeros, and shrink about eightfold."""
+def pack(values: np.ndarray) -> dict:
+    """Doubles as the `size` and `packed` of a part. Histograms shrink about eightfold."""
     return {"size": values.nbytes, "packed": pa.compress(values.data, "lz4", asbytes=True)}
 
 
-def _unpack(part: dict) -> np.ndarray:
+def unpack(part: dict) -> np.ndarray:
+    """The doubles that `pack` was given."""
     return np.frombuffer(pa.decompress(part["packed"], part["size"], "lz4"))

@@ -18,7 +18,8 @@ from shortlist.functions.vectors import top_k_classes
 from shortlist.models.adaboost import AdaBoostModel, fit_adaboost
 from shortlist.models.batch_forest import MIN_LEAF_ROWS, BatchForest
 from shortlist.models.boosted_model import BoostedModel
-from shortlist.models.boosting import BoostingParams, fit_boosted_trees
+from shortlist.models.boosting import fit_boosted_trees
+from shortlist.models.boosting_params import BoostingParams
 from shortlist.models.random_forest import RandomForest, fit_random_forest
 from shortlist.models.training import Model
 from shortlist.operators.features import KIND, PLACE_POSITIONS, FeatureBuilder, stack_searches

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from shortlist import cli
 from shortlist.arrays import softmax
 from shortlist.jobs import JOBS
-from shortlist.models.boosting import BoostingParams
+from shortlist.models.boosting_params import BoostingParams
 from shortlist.operators.audits import UnsoundResultError, require_sound
 from shortlist.operators.blending import MODELS, BlendWeights
 from shortlist.plans import training

@@ -10,10 +10,12 @@ from shortlist.arrays import softmax
 from shortlist.models import boosting, training
 from shortlist.models.adaboost import AdaBoostModel, fit_adaboost
 from shortlist.models.boosted_model import NO_SPLIT, BoostedModel
-from shortlist.models.boosting import BoostingParams, fit_boosted_trees
+from shortlist.models.boosting import fit_boosted_trees
+from shortlist.models.boosting_params import BoostingParams
 from shortlist.models.early_stopping import stop_early
 from shortlist.models.random_forest import RandomForest, fit_random_forest
 from shortlist.models.tree import fit_tree
+from shortlist.models.tree_growth import MIN_GAIN
 from shortlist.operators import reduction
 from tests.helpers import examples_frame, mean_precision, probabilities, top_five
 
@@ -44,7 +46,7 @@ def greedy_tree(features, gradient, hessian, inside, depth, params) -> np.ndarra
     def fit(rows: np.ndarray) -> float:
         return gradient[rows].sum() ** 2 / (hessian[rows].sum() + params.l2)
 
-    best_gain, best_sides = boosting.MIN_GAIN, None
+    best_gain, best_sides = MIN_GAIN, None
     for left in splits_of(features) if depth else ():
         sides = inside & left, inside & ~left
         if min(hessian[side].sum() for side in sides) >= params.min_child_hessian:
@@ -89,6 +91,7 @@ def test_boosting_gives_one_model_however_rows_are_spread_or_lost(spark, monkeyp
     model, curve = fit_boosted_trees(examples, params)
 
     monkeypatch.setattr(training, "MAX_TASK_ROWS", 170)
+    monkeypatch.setattr(boosting, "MAX_COPIED_ROWS", 0)
     monkeypatch.setattr(reduction, "MAX_COLLECTED_BYTES", 0)
     grow_trees = boosting._grow_trees
 
