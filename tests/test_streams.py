@@ -10,12 +10,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shortlist.jobs import JOBS
-from shortlist.models.batch_forest import BatchForest
 from shortlist.models.random_forest import RandomForest
-from shortlist.plans.features import booking_examples, request_features
+from shortlist.plans.features import request_features
 from shortlist.plans.shared_sql import PLACE
 from shortlist.plans.training import ModelSettings
-from shortlist.streaming.models import stream_forest_growth, stream_model_recommendations
+from shortlist.sources.tables import read_table
+from shortlist.streaming.models import (
+    GrowingForest,
+    stream_forest_growth,
+    stream_model_recommendations,
+)
 from shortlist.streaming.runner import Pace
 from tests.awkward import awkward_tables
 from tests.helpers import (
@@ -118,8 +122,8 @@ def test_the_forest_is_the_same_however_lines_are_delivered(spark, tmp_path, sto
     deliver_all_but(data, tables, "search_log")
     grow = partial(stream_forest_growth, spark, str(data), settings=ModelSettings(batch_lines=2000))
 
-    def forest(name: str) -> BatchForest:
-        return BatchForest(spark, str(tmp_path / name / "growing_forest"))
+    def forest(name: str) -> GrowingForest:
+        return GrowingForest(spark, str(tmp_path / name / "growing_forest"))
 
     deliver(data, "search_log", log[:100])
     deliver(data, "search_log", log[100:1900])
@@ -139,5 +143,7 @@ def test_the_forest_is_the_same_however_lines_are_delivered(spark, tmp_path, sto
     one, other = (sorted(rows_of(forest(name).all_trees())) for name in ("piecemeal", "at_once"))
     assert one == other and len(one) == 3
 
-    scored = forest("piecemeal").transform(booking_examples(spark, str(data))).collect()
-    assert np.mean([np.argmax(row["probs"]) == row["hotel_cluster"] for row in scored]) > 0.4
+    asked = (read_table(spark, str(data), name) for name in ("search_requests", "destinations"))
+    scored = forest("piecemeal").recommend(*asked).collect()
+    truth = {record["id"]: record["hotel_cluster"] for record in tables["search_requests"]}
+    assert np.mean([np.argmax(row["probs"]) == truth[row["id"]] for row in scored]) > 0.4
