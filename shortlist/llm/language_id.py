@@ -82,7 +82,7 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame,
     docs_per_language: int = 2_000,
-    rounds: int = 3,
+    iterations: int = 3,
     vocabulary_path: str | None = None,
 ) -> LanguageModel:
     """Learn piece probabilities from `text` and `lang`, by expectation maximisation.
@@ -111,7 +111,7 @@ def fit_language_model(
     with Workspace(spark, "language-model") as work:
         counted = map_slices(sample, _count_words, "language int, text binary, count long")
         words = work.table(counted.groupBy("language", "text").agg(F.sum("count").alias("count")))
-        for _ in range(rounds):
+        for _ in range(iterations):
             probabilities = _improve(words, trie, probabilities)
     return LanguageModel([name for name, _ in sizes], pieces, probabilities)
 
@@ -146,7 +146,7 @@ def _count_words(docs: pa.RecordBatch) -> dict:
 
 
 def _improve(words: DataFrame, trie: PerWorker, current: np.ndarray) -> np.ndarray:
-    """One round of expectation maximisation. It collects one number per piece and language."""
+    """One step of expectation maximisation. It collects one number per piece and language."""
 
     def expect(part: pa.RecordBatch) -> dict:
         counts = np.zeros(current.shape, np.int64)

@@ -84,9 +84,10 @@ def write_token_files(
             yield pa.record_batch([[shard], [start], [len(block.ids)], [packed]], schema)
             start += len(block.ids)
 
+    # The start of the text lets very many rows with one id, such as null, spread over shards.
     ordered = (
         docs.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange(shards or shuffle_width(spark), "doc_id")
+        .repartitionByRange(shards or shuffle_width(spark), "doc_id", F.left("text", F.lit(32)))
         .sortWithinPartitions("doc_id", "text")
         .select("doc_id", safe_text())
     )

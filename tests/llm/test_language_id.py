@@ -69,9 +69,9 @@ def test_the_filter_drops_mixed_unwanted_and_wordless_texts(spark, model):
 
 def test_a_tie_goes_to_the_first_language_and_no_examples_to_none(spark):
     docs = documents(spark, [(1, "same", "y"), (1, "same", "x")], "lang")
-    tied = fit_language_model(docs, rounds=1).identify(docs).first()
+    tied = fit_language_model(docs, iterations=1).identify(docs).first()
     assert tied.lang_pred == "x" and math.isclose(tied.score, 0.5)
-    untaught = fit_language_model(documents(spark, [], "lang"), rounds=1).identify(docs).first()
+    untaught = fit_language_model(docs.limit(0), iterations=1).identify(docs).first()
     assert (untaught.lang_pred, untaught.score) == ("und", 0)
 
 
