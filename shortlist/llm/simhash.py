@@ -37,15 +37,13 @@ class SimHash:
         per_block = self.block_bits // _COUNTERS
         sums = self.blocks * per_block
         seeds = range(-(-sums // _COUNTER_BITS))
-        # In a text of thousands of words, each weighs less so that no counter overflows.
-        heaviest = F.least(F.lit(_MAX_WORD_WEIGHT), F.expr(f"{_MAX_VOTES} div size(words)"))
         voters = (
             rows.select(*others, F.array_distinct(F.split("form", " ")).alias("words"))
-            .select(*others, heaviest.alias("heaviest"), "words")
-            .select(*others, "heaviest", F.explode_outer("words").alias("word"))
+            .select(*others, F.size("words").alias("voters"), "words")
+            .select(*others, "voters", F.explode_outer("words").alias("word"))
             .select(
                 *others,
-                F.coalesce(F.least(F.octet_length("word"), "heaviest"), F.lit(0)).alias("weight"),
+                _weight().alias("weight"),
                 *(F.xxhash64("word", F.lit(seed)).alias(f"hash_{seed}") for seed in seeds),
             )
         )
@@ -55,6 +53,17 @@ class SimHash:
         return tallies.select(*others, F.array(*blocks).alias("blocks"))
 
 
+def _weight() -> Column:
+    """The votes of a `word` among so many `voters`, few enough that no counter overflows.
+
+    Where not even one each would fit, a word has one with a matching chance, decided by its hash.
+    """
+    each = F.expr(f"{_MAX_VOTES} div voters")
+    by_length = F.least(F.octet_length("word"), each, F.lit(_MAX_WORD_WEIGHT))
+    by_lot = (F.hash("word") / 2**32 + 0.5) * F.col("voters") < _MAX_VOTES / 2
+    return F.coalesce(F.when(each > 0, by_length).otherwise(by_lot.cast("long")), F.lit(0))
+
+
 def _votes(number: int) -> Column:
     seed, shift = divmod(number, _COUNTER_BITS)
     bits = f"shiftright(hash_{seed}, {shift}) & {_LOWEST_BITS}"

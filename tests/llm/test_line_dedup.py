@@ -40,6 +40,12 @@ def test_each_bit_is_the_weighted_majority_of_the_distinct_words(spark):
             assert found >> bit & 1 == (2 * votes > sum(weights))
 
 
+def test_lines_of_more_words_than_a_counter_holds_are_still_told_apart(spark):
+    forms = [prose(1, 90_000), prose(1, 89_999), prose(2, 90_000)]
+    one, nearly_one, other = map(set, blocks_of(spark, forms, SimHash()))
+    assert one & nearly_one and not one & other
+
+
 def test_the_first_line_of_each_connected_group_stays(spark):
     rng, lines, simhash = random.Random(3), [], SimHash(blocks=8, block_bits=8)
     for _ in range(12):
