@@ -143,5 +143,7 @@ def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     is_cut[: len(before)] = ((before == 0x20) | (before == 0x0A)) & ~may_be_space
     is_letter = (before | 0x20) - np.uint8(ord("a")) < 26
     is_cut[1 : len(data)] |= is_letter & (after < ord("A"))
+    # What follows a text's last byte belongs to the next text, and says nothing about this one.
+    is_cut[offsets - 1] = False
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from shortlist.llm import range_coder, token_files
@@ -32,6 +32,7 @@ def crowded_encoder() -> Encoder:
 
 
 @settings(deadline=None, max_examples=300)
+@example(["\n\n", "next"])
 @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), max_size=4))
 def test_cached_words_give_the_ids_of_whole_texts(crowded_encoder, texts):
     ids, offsets = crowded_encoder.encode(pa.array(texts, pa.string()))
