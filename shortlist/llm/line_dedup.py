@@ -8,6 +8,7 @@ linked if they share a block and their edit similarity reaches a threshold.
 """
 
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +25,9 @@ from shortlist.llm.workspace import (
 )
 from shortlist.operators.joins import join_on
 
-# Edit distance is tried within each of these bands in turn, as its cost is length times band.
-_BANDS = (16, 128, 1_024, 1 << 30)
+# Edit distance costs the square of the length, so long lines are first tried in such pieces.
+_PIECE_CHARS = (256, 1_024, 8_192)
+_IN_WORD = r"[\p{L}\p{M}\p{N}]"
 _PLACE = [*IDENTITY, "line_no"]
 
 
@@ -60,9 +62,10 @@ def dedup_lines(
 
 def normal_form(line: str | Column) -> Column:
     """The form in which a line is compared."""
-    # Matching whole runs of plain words costs far less than matching each separator.
-    phrase = r"(?=[\p{L}\p{M}\p{N}])(?:[a-z]++| [a-z]++|[\p{L}\p{M}\p{N}])++"
-    return F.array_join(F.regexp_extract_all(F.lower(line), F.lit(phrase), 0), " ")
+    # Matching whole phrases, by a plain list of letters, costs far less than matching each word.
+    phrase = f"{_IN_WORD}(?:[{ascii_lowercase} ]*{_IN_WORD})*+"
+    single_spaced = F.replace(F.lower(line), F.lit("  "), F.lit(","))
+    return F.array_join(F.regexp_extract_all(single_spaced, F.lit(phrase), 0), " ")
 
 
 def _has_words(line: Column) -> Column:
@@ -81,8 +84,8 @@ def _first_of_each_form(texts: DataFrame) -> DataFrame:
         .where(_has_words(F.col("line")))
         .withColumn("form", normal_form("line"))
         .groupBy(F.xxhash64("form").alias("digest_1"), F.hash("form").alias("digest_2"))
-        .agg(F.min(F.struct(*_PLACE, "form")).alias("first"))
-        .select("digest_1", "digest_2", "first.*", F.length("first.form").alias("length"))
+        .agg(F.min(F.struct(*_PLACE, F.length("form").alias("length"), "form")).alias("first"))
+        .select("digest_1", "digest_2", "first.*")
     )
 
 
@@ -100,11 +103,11 @@ class _Comparison:
         spelled = self._spell(nodes_of(self.work, pairs))
         both = pairs.join(spelled.toDF("a", "of_a"), "a").join(spelled.toDF("b", "of_b"), "b")
         budget = self._budget(F.length("of_a"), F.length("of_b"))
-        is_close, tried = F.lit(False), -1
-        for band in _BANDS:
-            within = F.call_function("levenshtein", "of_a", "of_b", F.least(budget, F.lit(band)))
-            is_close, tried = is_close | ((budget > tried) & (within >= 0)), band
-        return both.where(is_close).select("a", "b")
+        is_close = F.call_function("levenshtein", "of_a", "of_b", budget) >= 0
+        for chars in reversed(_PIECE_CHARS):
+            is_close = (_distance_by_pieces("of_a", "of_b", chars) <= budget) | is_close
+        is_possible = F.abs(F.length("of_a") - F.length("of_b")) <= budget
+        return both.where(is_possible & is_close).select("a", "b")
 
     def remaining_pairs(self, members: DataFrame) -> DataFrame:
         """The pairs of different components within one bucket whose lengths allow a link."""
@@ -126,6 +129,23 @@ class _Comparison:
         return self.work.table(spelled.dropDuplicates(["node"]))
 
 
+def _distance_by_pieces(one: str, other: str, chars: int) -> Column:
+    """An upper bound on the edit distance of two columns, or null if they are short.
+
+    Both are cut into equally many pieces, and the edits that match each pair of pieces are added.
+    """
+    pieces = F.floor(F.length(one) / chars)
+
+    def piece(text: str, index: Column) -> Column:
+        start, stop = ((F.length(text) * at / pieces).cast("int") for at in (index, index + 1))
+        return F.substring(text, start + 1, stop - start)
+
+    def add_piece(total: Column, index: Column) -> Column:
+        return total + F.levenshtein(piece(one, index), piece(other, index))
+
+    return F.when(pieces > 2, F.aggregate(F.sequence(F.lit(0), pieces - 1), F.lit(0), add_piece))
+
+
 def _first_lines(work: Workspace, forms: DataFrame, components: DataFrame) -> DataFrame:
     """Per document, the `first_lines`: the numbers of those that come first in their groups."""
     roots = components.select(F.col("component").alias("node"), "component").distinct()

@@ -54,8 +54,8 @@ def first_copies(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> Data
 
     Nulls in keys are equal. The join and the choice among repeated rows share one shuffle.
     """
-    # The leading hash keeps the sort fast, and the struct compares nulls as values.
-    route = {"key_hash": F.xxhash64(*keys), "key": F.struct(*keys)}
+    # The leading hash keeps the sort fast, and as JSON a null is a value like any other.
+    route = {"key_hash": F.xxhash64(*keys), "key": F.to_json(F.struct(*keys))}
     joined = rows.withColumns(route).join(facts.withColumns(route).drop(*keys), list(route), "left")
     copy = F.row_number().over(Window.partitionBy(*route).orderBy(F.lit(0)))
     once = {name: F.when(F.col("copy") == 1, F.col(name)) for name in facts.drop(*keys).columns}
