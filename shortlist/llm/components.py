@@ -6,6 +6,7 @@ and joins are between written tables, so adaptive execution can split a hot key.
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,10 @@ from shortlist.llm.workspace import Workspace, broadcast_if_small
 
 # The members of a bucket are compared in parts of about this size, each in any task.
 MEMBERS_PER_PART = 512
+# Before it meets all of a larger component, an outsider is tried with about this many members.
+TRIAL_PARTNERS = 32
+
+Verifier = Callable[[DataFrame], DataFrame]
 
 
 def connected_components(work: Workspace, links: DataFrame) -> DataFrame:
@@ -41,7 +46,7 @@ def connected_components(work: Workspace, links: DataFrame) -> DataFrame:
 def connect_buckets(
     work: Workspace,
     members: DataFrame,
-    verify: Callable[[DataFrame], DataFrame],
+    verify: Verifier,
     remaining_pairs: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """The `connected_components` that verifying every pair within each bucket would give.
@@ -83,37 +88,50 @@ def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def crossing_pairs(
-    work: Workspace, members: DataFrame, may_match: Column, seeks: Column | None = None
+    work: Workspace,
+    members: DataFrame,
+    verify: Verifier,
+    may_match: Column,
+    seeks: Column | None = None,
 ) -> DataFrame:
-    """Pairs (a, b) that share a bucket but not a `component`, and for which `may_match` holds.
+    """Pairs that join all the components which links within the buckets of `members` would join.
 
-    It sees the two members' columns as `x.NAME` and `y.NAME`, where x is a member for which `seeks`
-    holds. Members of a bucket's largest component never meet each other, however many they are.
+    Every link must satisfy `may_match` one way round. It sees the two members' columns as `x.NAME`
+    and `y.NAME`, where x is a member for which `seeks` holds.
+
+    A bucket's largest component is its *inside*, whose members never meet each other. An outsider
+    that links to one of a few of them moves inside, and so is spared the rest.
     """
-    buckets = work.table(
-        members.groupBy("bucket", "component")
-        .agg(F.count("*").alias("size"))
-        .groupBy("bucket")
-        .agg(
-            F.max_by("component", "size").alias("largest"),
-            F.ceil(F.max("size") / MEMBERS_PER_PART).alias("inner"),
-            F.ceil((F.sum("size") - F.max("size")) / MEMBERS_PER_PART).alias("outer"),
+    inside, outside, lot = F.col("inside"), F.col("outside"), F.xxhash64("node", "bucket")
+    is_inside = F.col("component") == F.col("largest")
+    seeks = F.lit(True) if seeks is None else seeks
+
+    def meet(seekers: DataFrame, visited: Column, others: DataFrame, own: Column) -> DataFrame:
+        return (
+            seekers.where(seeks)
+            .withColumn("part", visited)
+            .alias("x")
+            .join(others.withColumn("part", own).alias("y"), ["bucket", "part"])
+            .where((F.col("x.component") != F.col("y.component")) & may_match)
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         )
-        .where(F.col("outer") > 0)
-    )
-    # The largest component has the `inner` parts, below zero. The others have the `outer` parts.
-    is_inner, lot = F.col("component") == F.col("largest"), F.xxhash64("node")
-    own_part = F.when(is_inner, -1 - F.pmod(lot, "inner")).otherwise(F.pmod(lot, "outer"))
-    first_part = F.when(is_inner, 0).otherwise(-F.col("inner"))
+
+    buckets, found = work.table(_divided_buckets(members)), []
+    if not buckets.where(inside > TRIAL_PARTNERS).isEmpty():
+        large = members.join(buckets.where(inside > TRIAL_PARTNERS), "bucket")
+        few = F.pmod(lot, F.ceil(inside / TRIAL_PARTNERS))
+        trials = meet(large.where(~is_inside), few, large.where(is_inside), few)
+        found.append(links := work.table(verify(work.table(trials.distinct()))))
+        members = work.table(_moved_along(members, links))
+        buckets = work.table(_divided_buckets(members))
+
+    # The inside has the parts below zero, and the outside those from zero.
+    inner, outer = (F.ceil(size / MEMBERS_PER_PART) for size in (inside, outside))
+    own_part = F.when(is_inside, -1 - F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+    other_parts = F.sequence(F.when(is_inside, 0).otherwise(-inner), outer - 1)
     placed = members.join(buckets, "bucket")
-    seekers = placed if seeks is None else placed.where(seeks)
-    return (
-        seekers.withColumn("part", F.explode(F.sequence(first_part, F.col("outer") - 1)))
-        .alias("x")
-        .join(placed.withColumn("part", own_part).alias("y"), ["bucket", "part"])
-        .where((F.col("x.component") != F.col("y.component")) & may_match)
-        .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
-    )
+    pairs = reduce(DataFrame.union, found, meet(placed, F.explode(other_parts), placed, own_part))
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
 
 
 def nodes_of(work: Workspace, pairs: DataFrame) -> DataFrame:
@@ -121,6 +139,29 @@ def nodes_of(work: Workspace, pairs: DataFrame) -> DataFrame:
     return work.table(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
 
 
+def _divided_buckets(members: DataFrame) -> DataFrame:
+    """For each bucket with several components: the `largest`, and the members in and outside it."""
+    return (
+        members.groupBy("bucket", "component")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.max_by("component", "count").alias("largest"),
+            F.max("count").alias("inside"),
+            (F.sum("count") - F.max("count")).alias("outside"),
+        )
+        .where(F.col("outside") > 0)
+    )
+
+
+def _moved_along(members: DataFrame, links: DataFrame) -> DataFrame:
+    """`members`, with each node a of `links` in the component of one of its partners b."""
+    partners = members.select(F.col("node").alias("b"), "component").distinct()
+    moves = links.join(partners, "b").groupBy("a").agg(F.min("component")).toDF("node", "moved")
+    moved = members.join(moves, "node", "left")
+    return moved.withColumn("component", F.coalesce("moved", "component")).drop("moved")
+
+
 def _summarise_nodes(edges: DataFrame) -> DataFrame:
     """Each node's smallest lower neighbour, and whether it is just a centre or a tip of a star."""
     as_high = edges.select(F.col("high").alias("node"), "low")

@@ -114,7 +114,7 @@ class _Comparison:
         measured = self.work.table(members.join(self.forms.select("node", "length"), "node"))
         shorter, longer = F.col("x.length"), F.col("y.length")
         is_near = (longer - shorter).between(0, self._budget(shorter, longer))
-        return crossing_pairs(self.work, measured, is_near)
+        return crossing_pairs(self.work, measured, self.verify, is_near)
 
     def _budget(self, length: Column, other_length: Column) -> Column:
         """The most edits by which lines of these lengths may differ."""

@@ -11,9 +11,11 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shortlist.llm.ragged import offsets_of, ranges, reduce_rows
+from shortlist.llm.ragged import offsets_of, ranges, reduce_rows, row_numbers
 from shortlist.llm.texts import split_words, utf8
 
+PARITY_WORDS = 16
+
 # An odd constant, 2**64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -57,6 +59,17 @@ def set_digests(hashes: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     return [reduce_rows(np.add, terms, offsets).view(np.int64) for terms in (hashes, remixed)]
 
 
+def set_parities(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """`PARITY_WORDS` longs per set, in which each element flips one bit.
+
+    Two sets differ in at least as many elements as their parities differ in bits.
+    """
+    bits, sizes = 64 * PARITY_WORDS, np.diff(offsets)
+    flipped = row_numbers(sizes) * bits + (hashes.view(np.int64) & (bits - 1))
+    flips = np.bincount(flipped, minlength=len(sizes) * bits).astype(np.uint8)
+    return np.packbits(flips & 1).view(np.int64).reshape(len(sizes), PARITY_WORDS)
+
+
 @dataclass(frozen=True)
 class TensoredBands:
     """`collections` groups of `width` minhashes, every two of which make the key of one table.

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from shortlist.arrays import to_lists
 from shortlist.llm.components import connect_buckets, crossing_pairs, nodes_of, with_components
-from shortlist.llm.minhash import TensoredBands, set_digests, shingle_sets
+from shortlist.llm.minhash import (
+    PARITY_WORDS,
+    TensoredBands,
+    set_digests,
+    set_parities,
+    shingle_sets,
+)
 from shortlist.llm.tasks import map_slices, safe_text
 from shortlist.llm.workspace import IDENTITY, Workspace, broadcast_if_small, identity, whole_row
 from shortlist.operators.joins import join_on
@@ -25,8 +31,10 @@ from shortlist.sources.folders import materialize
 MAX_DIRECT_MEMBERS = 16
 
 _SET = ["digest_1", "digest_2"]
+_SKETCHES = ["n_shingles", "halves", "parity"]
 _SIGNATURES = (
-    "doc_id long, text_hash long, n_shingles long, digest_1 long, digest_2 long, halves array<long>"
+    "doc_id long, text_hash long, n_shingles long, digest_1 long, digest_2 long, "
+    "halves array<long>, parity array<long>"
 )
 
 
@@ -93,7 +101,7 @@ def _find_groups(
         sets = work.table(
             signed.where(F.col("n_shingles") > 0)
             .groupBy(*_SET)
-            .agg(F.min(precedence).alias("first"), F.first("halves").alias("halves"))
+            .agg(F.min(precedence).alias("first"), *(F.first(n).alias(n) for n in _SKETCHES))
             .withColumn("node", F.monotonically_increasing_id())
         )
         threshold = Fraction(similarity).limit_denominator(10_000)
@@ -101,7 +109,7 @@ def _find_groups(
         members = _table_members(work, sets, bands)
         components = connect_buckets(work, members, comparison.verify, comparison.remaining_pairs)
 
-        placed = work.table(with_components(sets.drop("halves"), components))
+        placed = work.table(with_components(sets.drop(*_SKETCHES), components))
         firsts = work.table(placed.groupBy("component").agg(F.min("first").alias("first")))
         of_sets = work.table(placed.drop("first").join(firsts, "component").select(*_SET, "first"))
         first = F.coalesce("first", precedence)
@@ -122,6 +130,7 @@ def _sign(texts: DataFrame, words_per_shingle: int, bands: TensoredBands) -> Dat
             **dict(zip(_SET, set_digests(hashes, offsets))),
             "n_shingles": np.diff(offsets),
             "halves": to_lists(bands.half_keys(hashes, offsets)),
+            "parity": to_lists(set_parities(hashes, offsets)),
         }
 
     return map_slices(texts.select(*IDENTITY, safe_text()), sign, _SIGNATURES)
@@ -165,12 +174,12 @@ class _Comparison:
         """Pairs among which is every link between two components within one bucket."""
         sizes = members.groupBy("bucket").count()
         large = self.work.table(sizes.where(F.col("count") > MAX_DIRECT_MEMBERS))
+        few = self.work.table(self._with_parities(members.join(large, "bucket", "left_anti")))
+        pairs = crossing_pairs(self.work, few, self.verify, self._may_match())
         if large.isEmpty():
-            return crossing_pairs(self.work, members, F.lit(True))
-        few = self.work.table(members.join(large, "bucket", "left_anti"))
+            return pairs
         crowd = members.join(large, "bucket", "left_semi").select("node", "component").distinct()
-        by_rare_shingle = self._pairs_by_rare_shingle(self.work.table(crowd))
-        return crossing_pairs(self.work, few, F.lit(True)).union(by_rare_shingle)
+        return pairs.union(self._pairs_by_rare_shingle(self.work.table(self._with_parities(crowd))))
 
     def _pairs_by_rare_shingle(self, crowd: DataFrame) -> DataFrame:
         """Prefix filtering (Xiao et al., 2008), for buckets that a common passage has filled.
@@ -179,21 +188,30 @@ class _Comparison:
         of their rarest common shingle, so only high ranks can reveal a link. No link is lost.
         """
         entries = self._shingles_of(crowd.select("node")).select(
-            "node", F.size("shingles").alias("set_size"), F.explode("shingles").alias("bucket")
+            "node", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("bucket")
         )
         repeated = self.work.table(entries.groupBy("bucket").count().where(F.col("count") > 1))
         by_frequency = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
-        size, rank = F.col("set_size"), F.col("rank")
+        size, rank = F.col("n_shingles"), F.col("rank")
         rare = self.work.table(
             entries.join(repeated, "bucket")
             .select("bucket", "node", size, F.row_number().over(by_frequency).alias("rank"))
             .where(self._suffices(rank, size, rank))
-            .join(crowd, "node")
+            .join(crowd.drop("n_shingles"), "node")
         )
-        smaller, larger = F.col("x.set_size"), F.col("y.set_size")
-        leaves_enough = self._suffices(F.least("x.rank", "y.rank"), smaller, larger)
+        may_match = self._may_match(F.col("x.rank"), F.col("y.rank"))
         may_be_smaller = self._suffices(rank, size, size)
-        return crossing_pairs(self.work, rare, (smaller <= larger) & leaves_enough, may_be_smaller)
+        return crossing_pairs(self.work, rare, self.verify, may_match, may_be_smaller)
+
+    def _with_parities(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.sets.select("node", "n_shingles", "parity"), "node")
+
+    def _may_match(self, *other_bounds: Column) -> Column:
+        """Whether set x is no larger than y, and no bound on their overlap rules a link out."""
+        smaller, larger = F.col("x.n_shingles"), F.col("y.n_shingles")
+        flips = " + ".join(f"bit_count(x.parity[{n}] ^ y.parity[{n}])" for n in range(PARITY_WORDS))
+        overlap = F.least(smaller, (smaller + larger - F.expr(flips)) / 2, *other_bounds)
+        return (smaller <= larger) & self._suffices(overlap, smaller, larger)
 
     def _suffices(self, common: Column, size: Column, other_size: Column) -> Column:
         """Whether sets of these sizes are linked by `common` shingles, in whole numbers."""
