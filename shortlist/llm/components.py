@@ -53,7 +53,7 @@ def connect_buckets(
 
     First each member is verified against its bucket's leader alone, which joins up groups of near
     copies in linear work. Only pairs from different components can still matter. `remaining_pairs`
-    gets the (bucket, node, component) rows of the buckets that hold such pairs, and proposes them.
+    gets (bucket, node, component, size) rows for the buckets that hold such pairs, to propose them.
     """
     leaders = work.table(
         members.groupBy("bucket")
@@ -69,12 +69,12 @@ def connect_buckets(
     placed = work.table(with_components(unpaired, components))
     mixed = work.table(
         placed.groupBy("bucket")
-        .agg((F.min("component") != F.max("component")).alias("is_mixed"))
-        .where("is_mixed")
+        .agg(F.when(F.min("component") != F.max("component"), F.count("*")).alias("size"))
+        .dropna()
     )
     if mixed.isEmpty():
         return components
-    undecided = work.table(placed.join(mixed, "bucket", "left_semi"))
+    undecided = work.table(placed.join(mixed, "bucket"))
     links = work.table(verify(work.table(remaining_pairs(undecided).distinct())))
     if links.isEmpty():
         return components

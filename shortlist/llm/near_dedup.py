@@ -172,13 +172,12 @@ class _Comparison:
 
     def remaining_pairs(self, members: DataFrame) -> DataFrame:
         """Pairs among which is every link between two components within one bucket."""
-        sizes = members.groupBy("bucket").count()
-        large = self.work.table(sizes.where(F.col("count") > MAX_DIRECT_MEMBERS))
-        few = self.work.table(self._with_parities(members.join(large, "bucket", "left_anti")))
+        is_crowded = F.col("size") > MAX_DIRECT_MEMBERS
+        few = self.work.table(self._with_parities(members.where(~is_crowded)))
         pairs = crossing_pairs(self.work, few, self.verify, self._may_match())
-        if large.isEmpty():
+        if members.where(is_crowded).isEmpty():
             return pairs
-        crowd = members.join(large, "bucket", "left_semi").select("node", "component").distinct()
+        crowd = members.where(is_crowded).select("node", "component").distinct()
         return pairs.union(self._pairs_by_rare_shingle(self.work.table(self._with_parities(crowd))))
 
     def _pairs_by_rare_shingle(self, crowd: DataFrame) -> DataFrame:
