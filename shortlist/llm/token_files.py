@@ -31,7 +31,7 @@ from shortlist.schema import INT, LONG, struct_of
 from shortlist.session import shuffle_width, small_frame
 from shortlist.sources.folders import replacing
 
-BLOCK_IDS = 3_000_000
+BLOCK_IDS = 2_000_000
 BLOCK_ROWS = "shard int, start_in_shard long, n_ids long, block binary"
 
 _MAGIC, _VERSION = b"TKRC", 1

@@ -61,16 +61,19 @@ class Encoder:
     def __init__(self, definition: str):
         # Spark already runs one worker per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        vocabulary = self._tokenizer.get_vocab()
-        self.vocabulary_size = max(vocabulary.values()) + 1
+        parts = json.loads(definition)
+        vocabulary, added = parts["model"]["vocab"], parts["added_tokens"]
+        self.vocabulary_size = max(*vocabulary.values(), *(token["id"] for token in added)) + 1
         # A byte-level vocabulary spells each byte as one character.
         self.token_bytes = np.zeros(self.vocabulary_size, np.int64)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._merger = _bare_merger(definition, self.vocabulary_size)
+        # The barrier gets an id that takes part in no merge, and that no text can produce.
+        vocabulary[_BARRIER.decode()] = self.vocabulary_size
+        self._tokenizer = Tokenizer.from_str(json.dumps(parts))
+        self._merger = Tokenizer(self._tokenizer.model)
+        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self._cache = WordCache()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -123,13 +126,6 @@ class Encoder:
         return np.array(encoding.ids, np.int32)
 
 
-def _bare_merger(definition: str, free_id: int) -> Tokenizer:
-    """The tokenizer's merges alone. The barrier is given an id that takes part in none of them."""
-    model = json.loads(definition)["model"]
-    model["vocab"][_BARRIER.decode()] = free_id
-    return Tokenizer.from_str(json.dumps({"version": "1.0", "model": model}))
-
-
 def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Positions at which texts can be cut without changing any token.
 

@@ -5,8 +5,8 @@ from typing import NamedTuple
 import numpy as np
 
 MAX_WORD_BYTES = 24
-# Together these take about 100 MB.
-SLOT_BITS, MAX_IDS = 21, 1 << 23
+# Together these take about 50 MB.
+SLOT_BITS, MAX_IDS = 20, 1 << 22
 
 # Row n keeps the first n bytes of a key.
 _MASKS = (np.tri(MAX_WORD_BYTES + 1, 32, -1, np.uint8) * 0xFF).view(np.int64)
