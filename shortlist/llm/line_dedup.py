@@ -25,8 +25,14 @@ from shortlist.llm.workspace import (
 )
 from shortlist.operators.joins import join_on
 
-# Edit distance costs the square of the length, so long lines are first tried in such pieces.
-_PIECE_CHARS = (256, 1_024, 8_192)
+# Edit distance costs the square of the length, so a link is first sought piece by piece. Each entry
+# has a pattern for the pieces, the most edits counted in one, and the shortest line to try it on.
+_PIECES = (
+    ("[^ ]+ ?", 32, 0),
+    (".{1,256}", 32, 256),
+    (".{1,2048}", 256, 4_096),
+    (".{1,16384}", 2_048, 65_536),
+)
 _IN_WORD = r"[\p{L}\p{M}\p{N}]"
 _PLACE = [*IDENTITY, "line_no"]
 
@@ -104,8 +110,9 @@ class _Comparison:
         both = pairs.join(spelled.toDF("a", "of_a"), "a").join(spelled.toDF("b", "of_b"), "b")
         budget = self._budget(F.length("of_a"), F.length("of_b"))
         is_close = F.call_function("levenshtein", "of_a", "of_b", budget) >= 0
-        for chars in reversed(_PIECE_CHARS):
-            is_close = (_distance_by_pieces("of_a", "of_b", chars) <= budget) | is_close
+        for pattern, band, shortest in reversed(_PIECES):
+            at_most = _distance_by_pieces("of_a", "of_b", pattern, band)
+            is_close = ((F.length("of_a") >= shortest) & (at_most <= budget)) | is_close
         is_possible = F.abs(F.length("of_a") - F.length("of_b")) <= budget
         return both.where(is_possible & is_close).select("a", "b")
 
@@ -129,21 +136,20 @@ class _Comparison:
         return self.work.table(spelled.dropDuplicates(["node"]))
 
 
-def _distance_by_pieces(one: str, other: str, chars: int) -> Column:
-    """An upper bound on the edit distance of two columns, or null if they are short.
+def _distance_by_pieces(one: str, other: str, pattern: str, band: int) -> Column:
+    """An upper bound on the edit distance of two columns: the sum over their nth pieces.
 
-    Both are cut into equally many pieces, and the edits that match each pair of pieces are added.
+    Two pieces that are more than `band` edits apart count as replaced whole.
     """
-    pieces = F.floor(F.length(one) / chars)
-
-    def piece(text: str, index: Column) -> Column:
-        start, stop = ((F.length(text) * at / pieces).cast("int") for at in (index, index + 1))
-        return F.substring(text, start + 1, stop - start)
 
-    def add_piece(total: Column, index: Column) -> Column:
-        return total + F.levenshtein(piece(one, index), piece(other, index))
+    def edits(left: Column, right: Column) -> Column:
+        pair = [F.coalesce(piece, F.lit("")) for piece in (left, right)]
+        # Too many edits are given as -1, which the remainder turns into the greater length.
+        needed = F.pmod(F.levenshtein(*pair, band), F.greatest(*map(F.length, pair)) + 1)
+        return F.when(left == right, 0).otherwise(needed)
 
-    return F.when(pieces > 2, F.aggregate(F.sequence(F.lit(0), pieces - 1), F.lit(0), add_piece))
+    pieces = (F.regexp_extract_all(text, F.lit(pattern), 0) for text in (one, other))
+    return F.aggregate(F.zip_with(*pieces, edits), F.lit(0), lambda total, more: total + more)
 
 
 def _first_lines(work: Workspace, forms: DataFrame, components: DataFrame) -> DataFrame:
