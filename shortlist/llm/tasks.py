@@ -47,6 +47,9 @@ def text_slices(
     for batch in batches:
         for rows in portions(pc.binary_length(batch["text"]).to_numpy(), slice_bytes):
             yield batch[rows]
+    # The worker outlives its task, and would otherwise sit idle on all that the task has freed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def map_slices(
