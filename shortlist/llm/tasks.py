@@ -15,6 +15,8 @@ from shortlist.llm.ragged import portions
 
 # Functions see about this much text at once, or one document if that is longer.
 SLICE_BYTES = 1 << 20
+# A batch is held several times over outside the JVM's heap, so it should be only a few slices.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(3 * SLICE_BYTES)}
 
 
 class PerWorker:
@@ -47,9 +49,7 @@ def text_slices(
     for batch in batches:
         for rows in portions(pc.binary_length(batch["text"]).to_numpy(), slice_bytes):
             yield batch[rows]
-    # The worker outlives its task, and would otherwise sit idle on all that the task has freed.
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
+    _release_freed_memory()
 
 
 def map_slices(
@@ -80,3 +80,9 @@ def map_texts(function: Callable[[pa.RecordBatch], dict], layout: str, *others:
 def arrow_schema(layout: str) -> pa.Schema:
     """The Arrow form of a schema that is written as in SQL."""
     return to_arrow_schema(StructType.fromDDL(layout))
+
+
+def _release_freed_memory() -> None:
+    """Hand back what the allocators have in reserve, which a worker would keep for all its life."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

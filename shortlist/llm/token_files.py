@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 
 from shortlist.llm.ragged import offsets_of
 from shortlist.llm.range_coder import decode, encode
-from shortlist.llm.tasks import arrow_schema, safe_text, text_slices
+from shortlist.llm.tasks import SMALL_BATCHES, arrow_schema, safe_text, text_slices
 from shortlist.llm.texts import binary_array
 from shortlist.llm.tokenizer import Encoder, load_encoder
 from shortlist.schema import INT, LONG, struct_of
-from shortlist.session import shuffle_width, small_frame
+from shortlist.session import configured, shuffle_width, small_frame
 from shortlist.sources.folders import replacing
 
 BLOCK_IDS = 2_000_000
@@ -91,7 +91,7 @@ def write_token_files(
         .sortWithinPartitions("doc_id", "text")
         .select("doc_id", safe_text())
     )
-    with replacing(spark, path) as target:
+    with replacing(spark, path) as target, configured(spark, SMALL_BATCHES):
         ordered.mapInArrow(write_shard, BLOCK_ROWS).write.options(**_ENVELOPE).parquet(target)
 
 

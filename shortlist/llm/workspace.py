@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shortlist.llm.tasks import SMALL_BATCHES
 from shortlist.schema import INT, LONG, struct_of
 from shortlist.session import configured, small_frame
 from shortlist.sources.folders import ScratchFolder, materialize
@@ -24,12 +25,12 @@ class Workspace(ScratchFolder):
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Write `rows` for the length of the `with` block, and return them as written."""
-        with configured(self.spark, _RELEASE_SHUFFLES):
+        with configured(self.spark, _RELEASE_SHUFFLES | SMALL_BATCHES):
             return super().table(rows)
 
     def result(self, rows: DataFrame, purpose: str) -> DataFrame:
         """Write `rows` to a table that is still there after the `with` block."""
-        with configured(self.spark, _RELEASE_SHUFFLES):
+        with configured(self.spark, _RELEASE_SHUFFLES | SMALL_BATCHES):
             return materialize(rows, purpose)
 
 
