@@ -1,19 +1,29 @@
 """Removing repeated and nearly repeated lines from a whole corpus, in DataFrame operations only.
 
 Lines are compared in a normal form: lower case, with every run of other characters than letters and
-digits as one space. Each distinct form gets a SimHash of its words, cut into blocks. By the
-pigeonhole principle, two hashes that differ in fewer bits than there are blocks agree in a whole
-block, so a join on the blocks finds all such pairs, and many that differ in more. Two lines are
-linked if they share a block and their edit similarity reaches a threshold.
+digits as one space. Two lines are linked just if their edit similarity reaches a threshold.
+
+Each distinct form gets a SimHash of its words, cut into blocks, and a join on the blocks groups the
+closest copies cheaply. Few edits can change every word, though, so no choice of blocks lets all
+similar lines meet. A second pass therefore tests all pairs from different groups, by length, by
+q-grams and last by edit distance. It misses none, and its time grows with the square of the forms.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shortlist.llm.components import connect_buckets, crossing_pairs, nodes_of
+from shortlist.llm.components import (
+    connect_buckets,
+    connected_components,
+    crossing_pairs,
+    nodes_of,
+    with_components,
+)
+from shortlist.llm.gram_filter import GramFilter
 from shortlist.llm.simhash import SimHash
 from shortlist.llm.workspace import (
     IDENTITY,
@@ -24,6 +34,7 @@ from shortlist.llm.workspace import (
     whole_row,
 )
 from shortlist.operators.joins import join_on
+from shortlist.session import shuffle_width
 
 # Edit distance costs the square of the length, so a link is first sought piece by piece. Each entry
 # has a pattern for the pieces, the most edits counted in one, and the shortest line to try it on.
@@ -33,6 +44,14 @@ _PIECES = (
     (".{1,2048}", 256, 4_096),
     (".{1,16384}", 2_048, 65_536),
 )
+# Longer lines need larger bitmaps. A pair gets the filter for the length of its longer line.
+_FILTERS = (
+    (range(1, 80), GramFilter(q=3, zones=4, longs=16)),
+    (range(80, 230), GramFilter(q=3, zones=8, longs=32)),
+    (range(230, 380), GramFilter(q=4, zones=4, longs=64)),
+    (range(380, 600), GramFilter(q=4, zones=8, longs=128)),
+    (range(600, 2**31), GramFilter(q=4, zones=16, longs=512)),
+)
 _IN_WORD = r"[\p{L}\p{M}\p{N}]"
 _PLACE = [*IDENTITY, "line_no"]
 
@@ -45,7 +64,8 @@ def dedup_lines(
     Adds `n_lines`, the number of lines before, and `removed_lines`, the numbers from 0 of those
     that went. Lines end at line feeds. First means by `doc_id`, nulls first, and then by line.
     Edit similarity is 1 - distance / the longer length; a pair exactly at the threshold is linked.
-    Lines of any length are compared whole, and equal forms are always linked.
+    Lines of any length are compared whole, and equal forms are always linked. `simhash` changes
+    only the time taken.
 
     Lines without a letter or digit always stay. A null text stays null and has no lines, and a text
     that loses all lines becomes empty. Of rows with the same id and text, one keeps the lines; rows
@@ -62,6 +82,7 @@ def dedup_lines(
         members = members.select(F.xxhash64("position", "block").alias("bucket"), "node")
         comparison = _Comparison(work, texts, forms, similarity)
         components = connect_buckets(work, members, comparison.verify, comparison.remaining_pairs)
+        components = comparison.complete(components)
         first_lines = work.result(_first_lines(work, forms, components), "first-lines")
     return _keep_lines(docs, first_lines)
 
@@ -109,12 +130,8 @@ class _Comparison:
         spelled = self._spell(nodes_of(self.work, pairs))
         both = pairs.join(spelled.toDF("a", "of_a"), "a").join(spelled.toDF("b", "of_b"), "b")
         budget = self._budget(F.length("of_a"), F.length("of_b"))
-        is_close = F.call_function("levenshtein", "of_a", "of_b", budget) >= 0
-        for pattern, band, shortest in reversed(_PIECES):
-            at_most = _distance_by_pieces("of_a", "of_b", pattern, band)
-            is_close = ((F.length("of_a") >= shortest) & (at_most <= budget)) | is_close
         is_possible = F.abs(F.length("of_a") - F.length("of_b")) <= budget
-        return both.where(is_possible & is_close).select("a", "b")
+        return both.where(is_possible & _is_within(budget, _PIECES)).select("a", "b")
 
     def remaining_pairs(self, members: DataFrame) -> DataFrame:
         """The pairs of different components within one bucket whose lengths allow a link."""
@@ -123,10 +140,53 @@ class _Comparison:
         is_near = (longer - shorter).between(0, self._budget(shorter, longer))
         return crossing_pairs(self.work, measured, self.verify, is_near)
 
+    def complete(self, components: DataFrame) -> DataFrame:
+        """`components`, joined by every link that there is between any two of them."""
+        spelled = self._spell(self.forms.select("node")).withColumn("length", F.length("form"))
+        lines, links = with_components(spelled, components), components.toDF("a", "b")
+        for lengths, grams in _FILTERS:
+            links = links.union(self._crossing_links(lines, lengths, grams))
+        return connected_components(self.work, links)
+
+    def _crossing_links(self, lines: DataFrame, lengths: range, grams: GramFilter) -> DataFrame:
+        """All links between different components whose longer line has one of these `lengths`."""
+        spark, length, least = self.work.spark, F.col("length"), F.lit(lengths[0])
+        lines = lines.where(length.between(least - self._budget(least, least), lengths[-1]))
+        has_pairs = (F.max(length) >= least) & (F.min("component") != F.max("component"))
+        if not lines.agg(has_pairs).first()[0]:
+            return lines.select("node", "component").limit(0).toDF("a", "b")
+
+        def side(rows: DataFrame, name: str, bitmap: str) -> DataFrame:
+            named = [f"{column} AS {column}_{name}" for column in ("length", "component")]
+            spread = grams.columns(bitmap)
+            return rows.selectExpr(f"node AS {name}", f"form AS of_{name}", *named, *spread)
+
+        longer, shorter, budget = F.col("length_a"), F.col("length_b"), F.col("budget")
+        is_open = (
+            (longer - shorter).between(0, budget)
+            & ((longer > shorter) | (F.col("a") > F.col("b")))
+            & (F.col("component_a") != F.col("component_b"))
+        )
+        # Few of these pairs are links, so pieces are worth a try only on very long lines.
+        is_close = _is_within(budget, _PIECES[-2:])
+        is_link = is_open & F.when(grams.may_be_within(budget), is_close)
+        with Workspace(spark, "line-bitmaps") as work:
+            dealt = lines.repartition(shuffle_width(spark), "node")
+            mapped = work.table(grams.bitmaps(dealt, self._edits_per_million / 1e6))
+            seekers = side(mapped.where(length >= least), "a", "own")
+            seekers = seekers.withColumn("budget", self._budget(longer, longer))
+            # Each task reads one split of either side, so no pair is shuffled or stored.
+            others = side(mapped, "b", "reach").hint("shuffle_replicate_nl")
+            return self.work.table(seekers.join(others, is_link, "cross").select("a", "b"))
+
+    @property
+    def _edits_per_million(self) -> int:
+        return round((1 - self.similarity) * 1e6)
+
     def _budget(self, length: Column, other_length: Column) -> Column:
         """The most edits by which lines of these lengths may differ."""
-        per_million = round((1 - self.similarity) * 1e6)
-        return (F.greatest(length, other_length).cast("long") * per_million / 1e6).cast("int")
+        longer = F.greatest(length, other_length).cast("long")
+        return (longer * self._edits_per_million / 1e6).cast("int")
 
     def _spell(self, nodes: DataFrame) -> DataFrame:
         chosen = self.forms.join(broadcast_if_small(nodes), "node", "left_semi")
@@ -136,6 +196,15 @@ class _Comparison:
         return self.work.table(spelled.dropDuplicates(["node"]))
 
 
+def _is_within(budget: Column, pieces: Sequence[tuple[str, int, int]]) -> Column:
+    """Whether `of_a` and `of_b` are at most `budget` edits apart, tried by `pieces` first."""
+    is_close = F.call_function("levenshtein", "of_a", "of_b", budget) >= 0
+    for pattern, band, shortest in reversed(pieces):
+        at_most = _distance_by_pieces("of_a", "of_b", pattern, band)
+        is_close = ((F.length("of_a") >= shortest) & (at_most <= budget)) | is_close
+    return is_close
+
+
 def _distance_by_pieces(one: str, other: str, pattern: str, band: int) -> Column:
     """An upper bound on the edit distance of two columns: the sum over their nth pieces.
 

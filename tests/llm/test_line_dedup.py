@@ -4,6 +4,9 @@ import random
 import re
 from itertools import combinations
 
+import duckdb
+import pytest
+
 from shortlist.llm.line_dedup import dedup_lines, normal_form
 from shortlist.llm.simhash import SimHash
 from tests.helpers import assert_same_rows, plan_of, rows_of
@@ -56,21 +59,62 @@ def test_the_first_line_of_each_connected_group_stays(spark):
     lines += lines[:1] * 30
     rng.shuffle(lines)
 
-    blocks = dict(zip(lines, blocks_of(spark, lines, simhash)))
+    forms = set(lines)
     links = [(lines.index(line), n) for n, line in enumerate(lines)] + [
         (lines.index(a), lines.index(b))
-        for a, b in combinations(blocks, 2)
-        if any(x == y for x, y in zip(blocks[a], blocks[b]))
-        and 100 * edit_distance(a, b) <= 15 * max(len(a), len(b))
+        for a, b in combinations(forms, 2)
+        if 100 * edit_distance(a, b) <= 15 * max(len(a), len(b))
     ]
     firsts = set(smallest_reachable(range(len(lines)), links).values())
-    assert len(firsts) < 0.7 * len(blocks)
+    assert len(firsts) < 0.7 * len(forms)
     starts = range(0, len(lines), 5)
     docs = documents(spark, [(at, "\n".join(lines[at : at + 5])) for at in starts])
     kept = [(at, "\n".join(lines[n] for n in range(at, at + 5) if n in firsts)) for at in starts]
     assert sorted(rows_of(dedup_lines(docs, simhash=simhash).select("doc_id", "text"))) == kept
 
 
+def near_copies(line: str, edits: int) -> list[str]:
+    """Corruptions made up for the test: edits spread over all words, or heaped at the ends."""
+    places, half = {n * len(line) // edits for n in range(edits)}, edits // 2
+    return [
+        "".join("x" if at in places else letter for at, letter in enumerate(line)),
+        line[edits:],
+        line[:-edits],
+        line[half:] + "x" * half,
+        "x" * half + line[: len(line) - half],
+    ]
+
+
+@pytest.mark.parametrize("percent, options", [(15, {}), (40, {"similarity": 0.6})])
+def test_the_groups_are_those_of_edit_similarity_over_all_pairs(spark, percent, options):
+    rng, lines = random.Random(5), ["a", "ab"]
+    for length in (7, 20, 79, 80, 229, 230, 380, 600, 700):
+        for kind in range(5):
+            for beyond in (0, 1):
+                line = prose(len(lines), length)[: length - 1] + "z"
+                copy = near_copies(line, length * percent // 100 + beyond)[kind]
+                lines += [line, re.sub("^ | $", "x", copy)]
+    rng.shuffle(lines)
+
+    all_pairs = """
+        WITH lines AS (SELECT unnest($1) AS line, unnest(range(len($1))) AS n)
+        SELECT a.n, b.n FROM lines a JOIN lines b ON a.n < b.n
+        WHERE 100 * levenshtein(a.line, b.line) <= $2 * greatest(len(a.line), len(b.line))
+    """
+    links = duckdb.execute(all_pairs, [lines, percent]).fetchall()
+    firsts = set(smallest_reachable(range(len(lines)), links).values())
+    assert 0.6 * len(lines) < len(firsts) < 0.85 * len(lines)
+    result = dedup_lines(documents(spark, list(enumerate(lines))), **options)
+    assert {n for n, text in rows_of(result.select("doc_id", "text")) if text} == firsts
+
+
+def test_an_edit_is_one_character_in_any_script(spark):
+    line = "".join(random.Random(6).choices("aéж語𠀀𠀁𠀂", k=40))
+    lines = [line, near_copies(line, 6)[0], line[7:]]
+    result = dedup_lines(documents(spark, [(1, "\n".join(lines))]))
+    assert result.first().removed_lines == [1]
+
+
 def test_odd_rows(spark):
     long_line = prose(4, 40_000)
     cases = [
