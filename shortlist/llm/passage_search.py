@@ -16,9 +16,9 @@ import pyarrow.compute as pc
 
 from shortlist.llm.ragged import offsets_of, portions, ranges, row_numbers
 from shortlist.llm.texts import DIGIT, code_points, kind_of, utf8
+from shortlist.llm.word_runs import WordRunIndex, gram_hashes, split_words
 
 _SPACE = ord(" ")
-_MULTIPLIER = np.uint32(0x9E3779B1)
 _HITS_AT_ONCE = 1 << 20
 _BANDS_AT_ONCE = 1 << 13
 
@@ -31,6 +31,10 @@ class MatchRule:
     one space. Passages have `passage_chars` characters; they begin every `stride` characters, and
     one ends with the item. A shorter item is one passage with a budget in proportion, unless it has
     fewer than `min_chars` characters, which could occur by chance.
+
+    Any `run_words` words in a row are a passage too, and so is an item of fewer, though not a lone
+    word. These are found verbatim however short they are, and with one word of any length replaced,
+    added or left out if `min_chars` characters remain. All that word's characters count as edits.
     """
 
     passage_chars: int = 80
@@ -38,11 +42,14 @@ class MatchRule:
     stride: int = 10
     min_chars: int = 30
     q: int = 9
+    run_words: int = 13
 
     def __post_init__(self):
         lengths = np.arange(self.min_chars, self.passage_chars + 1)
         if min(self.stride, self.q, self.max_edits + 1, len(lengths)) < 1:
             raise ValueError("sizes must be positive, and min_chars at most passage_chars")
+        if self.run_words < 2:
+            raise ValueError("a run must have at least two words")
         if self.shared_grams(lengths).min() < 1:
             raise ValueError("so many edits could destroy every q-gram; lower q or max_edits")
 
@@ -63,6 +70,11 @@ class Normalised(NamedTuple):
     origins: np.ndarray
     original_offsets: np.ndarray
 
+    def original_spans(self, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Where these spans of `points` start and stop in the original texts of their `rows`."""
+        spans = np.stack([self.origins[starts], self.origins[stops - 1] + 1])
+        return spans - self.original_offsets[rows]
+
 
 class Normaliser:
     """Puts texts in normal form, by a table of characters that is filled as they are met."""
@@ -114,7 +126,7 @@ class PassageIndex:
         self._needed = rule.shared_grams(self._lengths)
 
         grams = self._lengths - rule.q + 1
-        hashes = _gram_hashes(self._points, rule.q)[ranges(self._starts, grams)]
+        hashes = gram_hashes(self._points, rule.q)[ranges(self._starts, grams)]
         order = np.argsort(hashes, kind="stable")
         self._grams, postings = np.unique(hashes, return_counts=True)
         self._posting_offsets = offsets_of(postings)
@@ -124,6 +136,8 @@ class PassageIndex:
         self._shift = 32 - min(len(self._grams).bit_length() + 5, 26)
         self._is_known = np.zeros(1 << (32 - self._shift), bool)
         self._is_known[self._grams >> self._shift] = True
+        words = split_words(self._points, offsets)
+        self._runs = WordRunIndex(words, rule.run_words, rule.min_chars)
 
     def search(self, texts: pa.Array) -> Matches:
         """Every passage that occurs in one of `texts` within its budget, once or more."""
@@ -132,6 +146,9 @@ class PassageIndex:
         for bands in self._promising_bands(text) if len(self._grams) else ():
             for at in range(0, bands.shape[1], _BANDS_AT_ONCE):
                 found.append(self._align(text, *bands[:, at : at + _BANDS_AT_ONCE]))
+        for rows, runs, edits, *span in self._runs.search(split_words(text.points, text.offsets)):
+            items, passages = self._runs.items[runs], len(self._items) + runs
+            found.append(Matches(rows, items, passages, edits, *text.original_spans(rows, *span)))
         return Matches(*map(np.concatenate, zip(*found)))
 
     def _promising_bands(self, text: Normalised) -> Iterator[np.ndarray]:
@@ -162,7 +179,7 @@ class PassageIndex:
 
     def _shared_grams(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places of the indexed q-grams that could count towards a match, and their numbers."""
-        hashes = _gram_hashes(points, self._rule.q)
+        hashes = gram_hashes(points, self._rule.q)
         places = self._crowded(np.flatnonzero(self._is_known.take(hashes >> self._shift)))
         grams = np.minimum(np.searchsorted(self._grams, hashes[places]), len(self._grams) - 1)
         is_hit = self._grams[grams] == hashes[places]
@@ -207,15 +224,5 @@ class PassageIndex:
         found = edits <= self._rule.budget(lengths)
         rows, passages, stops = rows[found], passages[found], stops[found]
         starts = np.maximum(stops - lengths[found], text.offsets[rows])
-        spans = np.stack([text.origins[starts], text.origins[stops - 1] + 1])
-        spans -= text.original_offsets[rows]
+        spans = text.original_spans(rows, starts, stops)
         return Matches(rows, self._items[passages], passages, edits[found], *spans)
-
-
-def _gram_hashes(points: np.ndarray, q: int) -> np.ndarray:
-    """A hash of the q-gram at each position. A collision can only add to the count of a band."""
-    hashes = np.zeros(max(len(points) - q + 1, 0), np.uint32)
-    for shift in range(q):
-        hashes += points[shift : shift + len(hashes)]
-        hashes *= _MULTIPLIER
-    return hashes

@@ -45,6 +45,50 @@ def test_search_equals_aligning_every_passage_everywhere(monkeypatch, hits_at_on
     assert 40 < len(expected) < 160
 
 
+def found_in(texts: list[str], items: list[str], rule: MatchRule = MatchRule()) -> set[tuple]:
+    matches = PassageIndex(pa.array(items), rule).search(pa.array(texts))
+    return set(zip(matches.rows, matches.items))
+
+
+def test_thirteen_words_of_an_item_are_found_at_every_offset():
+    words = prose(1, 60).split() + list("abcdefghijklmnop")
+    texts = [f"zz {' '.join(words[at : at + 13])} zz" for at in range(len(words) - 12)]
+    assert found_in(texts, [" ".join(words)]) == {(row, 0) for row in range(len(texts))}
+
+
+def test_an_item_is_found_with_any_one_word_changed():
+    words = prose(2, 11).split()
+    # Corruptions made up for the test: each word is replaced, left out or given a neighbour.
+    texts = [
+        " ".join([*words[:at], *change, *words[at + 1 :]])
+        for at, word in enumerate(words)
+        for change in (["x" * 20], [], [word, "x" * 20])
+    ]
+    assert found_in(texts, [" ".join(words)]) == {(row, 0) for row in range(len(texts))}
+
+
+def test_a_short_item_is_found_only_verbatim():
+    texts = ["So, WHAT is 2 + 2?", "what is 2+3", "what is 2+22", "what is", "2+2"]
+    assert found_in(texts, ["What is 2+2?", "what"]) == {(0, 0)}
+
+
+def test_word_runs_equal_aligning_every_run_everywhere():
+    rng = random.Random(7)
+    items = [rng.choices("abcé", k=size) for size in (2, 3, 5, 6, 7, 12)]
+    texts = [rng.choices("abcéz", k=rng.randrange(25)) for _ in range(400)]
+    texts += [list(with_edits(rng, "".join(item), rng.randrange(3))) for item in items * 20]
+    expected = {
+        (row, number)
+        for number, item in enumerate(items)
+        for row, text in enumerate(texts)
+        for at in range(max(len(item) - 7, 0) + 1)
+        if edit_distance(item[at : at + 7], text, anywhere=True) <= (len(item) >= 5)
+    }
+    rule = MatchRule(max_edits=0, min_chars=8, q=3, run_words=7)
+    assert found_in([*map(" ".join, texts)], [*map(" ".join, items)], rule) == expected
+    assert {number for _, number in expected} == set(range(len(items)))
+
+
 def test_a_budget_that_the_filter_cannot_guarantee_is_refused():
     with pytest.raises(ValueError, match="every q-gram"):
         MatchRule(max_edits=20)
