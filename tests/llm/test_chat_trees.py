@@ -4,15 +4,18 @@ import hashlib
 import random
 from collections import defaultdict
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from shortlist.llm import jobs
 from shortlist.llm.chat_template import CONTROL_STRINGS, MARKS, escape, parse, render_turn
 from shortlist.llm.chat_trees import build_chat_trees, read_conversations
 from shortlist.llm.jobs import format_and_audit
 from shortlist.sources.tables import read_table
-from tests.helpers import rows_of, run_sql
+from tests.helpers import plan_of, rows_of, run_sql
 from tests.llm.corpus import library_ids, prose, table, with_clashes
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -99,3 +102,27 @@ def test_digests_read_back_from_the_trees_equal_those_of_the_input(spark, sample
         expected.append((conv_id, len(turns), digests[0], len(learned), digests[1]))
     audit = format_and_audit(read_table(spark, sample_dir, "conversations"))
     assert sorted(row[:5] for row in rows_of(audit)) == expected
+
+
+def test_many_long_trees_are_stored_and_read_a_few_at_a_time(spark, monkeypatch, tmp_path):
+    many_trees = spark.range(600, numPartitions=1).selectExpr(
+        "transform(sequence(1, 8192), at -> pmod(hash(id, at), 50000)) AS input_ids",
+        "array_repeat(0, 8192) AS loss_weights",
+    )
+    chat = table(spark, [(1, 0, "user", "hello")], TURNS)
+    one_tree, batch_bytes = build_chat_trees(chat), []
+
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    def measure_and_read(trees):
+        batch_bytes.extend(size for (size,) in rows_of(trees.mapInArrow(sizes, "bytes long")))
+        return read_conversations(one_tree)
+
+    monkeypatch.setattr(jobs, "build_chat_trees", lambda _: many_trees)
+    monkeypatch.setattr(jobs, "read_conversations", measure_and_read)
+    audit = format_and_audit(chat, str(tmp_path))
+    assert sum(batch_bytes) > 600 * 8192 * 8 and max(batch_bytes) < 4 << 20
+    (stored,) = map(pq.read_metadata, (tmp_path / "chat_trees").glob("*.parquet"))
+    assert max(stored.row_group(n).num_rows for n in range(stored.num_row_groups)) < 400
+    assert "MapInArrow" not in plan_of(audit) and audit.first()[:2] == (1, 1)
