@@ -1,6 +1,7 @@
 """The forest that grows by one tree per batch."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shortlist.models import batch_forest, forest_votes
@@ -76,3 +77,15 @@ def test_scoring_in_several_blocks_gives_the_mean_of_all_trees(examples, forest,
 
 def test_scoring_reads_the_trees_from_their_table_and_writes_nothing(examples, forest):
     assert set(forest.transform(examples).inputFiles()) == set(forest.trees.read().inputFiles())
+
+
+def test_a_task_scores_one_batch_of_its_block_at_a_time(examples, forest):
+    def sizes(cases, sums):
+        return pa.record_batch({"cases": [len(cases)], "trees": [sum(1 for _ in sums)]})
+
+    with settings_of(forest.spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        found = forest_votes._score_blocks(
+            examples, forest.all_trees(), sizes, "cases long, trees long"
+        )
+        cases, trees = zip(*rows_of(found))
+    assert sum(cases) == 5000 and max(cases) == 100 and set(trees) == {4}
