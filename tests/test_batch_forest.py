@@ -1,12 +1,14 @@
 """The forest that grows by one tree per batch."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from shortlist.models import batch_forest, forest_votes
 from shortlist.models.batch_forest import BatchForest
-from shortlist.models.tree import Tree
+from shortlist.models.tree import LEAF, Tree, fit_tree
 from tests.helpers import (
     Stopped,
     examples_frame,
@@ -89,3 +91,22 @@ def test_a_task_scores_one_batch_of_its_block_at_a_time(examples, forest):
         )
         cases, trees = zip(*rows_of(found))
     assert sum(cases) == 5000 and max(cases) == 100 and set(trees) == {4}
+
+
+def test_a_tree_adds_the_shares_of_each_leaf_without_a_copy_of_the_votes():
+    rng = np.random.default_rng(3)
+    features = rng.normal(size=(10_000, 4))
+    tree = fit_tree(features[:500], rng.integers(100, size=500), 2, rng)
+    features[0], features[1, tree.feature[0]] = np.nan, tree.threshold[0]
+    tracemalloc.start()
+    (votes,) = forest_votes._running_votes(features, iter([tree]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1.5 * votes.nbytes
+
+    for vector, found in zip(features, votes):
+        node = 0
+        while tree.feature[node] != LEAF:
+            node = tree.link[node] + (vector[tree.feature[node]] > tree.threshold[node])
+        own = tree.cell // 100 == tree.link[node]
+        assert np.array_equal(found, np.bincount(tree.cell[own] % 100, tree.share[own], 100))
