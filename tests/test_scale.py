@@ -115,6 +115,22 @@ def test_a_large_match_ranks_and_joins_in_one_shuffle(spark, sample_dir, monkeyp
     assert "_salt" in plan
 
 
+def test_too_many_keys_to_list_are_still_filtered_before_the_sum(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_FILTERED_KEYS", 4_000)
+    rows = spark.range(27_000).selectExpr("id", "nullif(10 * id, 0) AS key")
+    table = spark.range(200_000).selectExpr("nullif(id, 0) AS key", "id AS value")
+    summed_rows = []
+
+    def summarise(lines, columns):
+        summed_rows.append(lines.count())
+        return lines.groupBy(*columns).sum("value")
+
+    lookup = Lookup(table, ["key"], match_nulls=True, summarise=summarise)
+    joined = lookup_join(rows, lookup, spread_by=["id"]).drop("key")
+    assert sorted(rows_of(joined)) == [(n, 10 * n if n < 20_000 else None) for n in range(27_000)]
+    assert summed_rows[0] < 50_000
+
+
 def test_keys_with_the_same_fingerprint_are_told_apart(spark):
     keys = spark.sql("SELECT * FROM VALUES (1, 5, NULL), (2, NULL, 5) AS keys(id, a, b)")
     assert keys.select(fingerprint(["a", "b"])).distinct().count() == 1
