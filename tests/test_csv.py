@@ -6,6 +6,7 @@ from datetime import date, datetime
 from itertools import chain, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from shortlist import cli
 from shortlist.plans.features import booking_examples
@@ -27,6 +28,18 @@ def csv_file(path, *lines: str) -> str:
     return str(path)
 
 
+def test_the_csv_of_one_task_can_be_read_by_several(spark, tmp_path):
+    rows = spark.range(1_100_000, numPartitions=1)
+    csv_files.write_csv(rows, path := str(tmp_path / "rows"))
+    fields = csv_files.scan_csv_positional(spark, path, {0: "id"}, multiline=True)
+    with settings_of(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        sizes = [size for _, size in rows_of(fields.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 1_100_000 and max(sizes) <= 500_000
+    parts = sorted((tmp_path / "rows").glob("*.csv"))
+    in_order = [int(text) for part in parts for text in part.read_text().split()[1:]]
+    assert in_order == list(range(1_100_000))
+
+
 def test_any_text_survives_a_round_trip(spark, tmp_path):
     troublesome = ['"', ",", "\n", "\r", "\\", " ", "\t", "\0", "\ufeff", "#", "0"]
     mixtures = (product(troublesome, repeat=length) for length in (1, 2, 3))
