@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from shortlist.arrays import READ_AHEAD_BATCHES, read_ahead
+from shortlist.arrays import READ_AHEAD_BATCHES, read_ahead, regroup
 
 
 def test_batches_that_are_read_ahead_do_not_wait_in_memory():
@@ -20,3 +20,11 @@ def test_batches_that_are_read_ahead_do_not_wait_in_memory():
         assert len(taken) == min((number // READ_AHEAD_BATCHES + 1) * READ_AHEAD_BATCHES, count)
         assert pa.total_allocated_bytes() - at_start < 3 * batch.nbytes
     assert not list(read_ahead([]))
+
+
+def test_regrouped_batches_keep_every_row_in_order():
+    whole = pa.record_batch({"number": np.arange(23)})
+    batches = list(regroup([whole[:2], whole[2:2], whole[2:4], whole[4:]], 5))
+    assert [len(batch) for batch in batches] == [5, 5, 5, 5, 3]
+    assert pa.Table.from_batches(batches)["number"].to_pylist() == list(range(23))
+    assert not list(regroup([whole[:0]], 5))
