@@ -33,6 +33,7 @@ LARGE_PART_BYTES = 128 << 20
 MAX_SOUGHT_KEYS = 1_000
 
 _BUCKET = "_bucket"
+_ALL_ROWS = "true"
 
 
 class Store:
@@ -173,20 +174,23 @@ class Table:
         size = describe_path(self.store.spark, target)["bytes"]
         return {"path": path, "writes": writes, "bytes": size}
 
+    def _sought(self, rows: DataFrame) -> DataFrame:
+        return rows.to(StructType([self.schema[name] for name in self.sought_by]))
+
     def _filter_for(self, rows: DataFrame) -> str:
         if not self.sought_by:
-            return "true"
-        typed = rows.to(StructType([self.schema[name] for name in self.sought_by]))
+            return _ALL_ROWS
+        typed = self._sought(rows)
         buckets = typed.select(F.hash(*self.sought_by)).distinct().take(MAX_SOUGHT_KEYS + 1)
         tests = [f"{_BUCKET} = {bucket}" for (bucket,) in sorted(buckets)]
-        return "true" if len(tests) > MAX_SOUGHT_KEYS else _any_of(tests or ["false"])
+        return _ALL_ROWS if len(tests) > MAX_SOUGHT_KEYS else _any_of(tests or ["false"])
 
     def _scan(self, parts: Sequence[dict], condition: str) -> DataFrame:
         paths = (f"{self.store.folder}/{part['path']}" for part in parts)
         stored = StructType([*self.schema, *struct_of(_bucket=INT)])
         return self.store.spark.read.schema(stored).parquet(*paths).where(condition).drop(_BUCKET)
 
-    def _combine(self, parts: Sequence[dict], condition: str = "true") -> DataFrame:
+    def _combine(self, parts: Sequence[dict], condition: str = _ALL_ROWS) -> DataFrame:
         return self._scan(parts, condition)
 
 
@@ -204,6 +208,17 @@ class KeyedTable(Table):
         super().__init__(store, name, schema, sought_by)
         self.keys = list(keys)
 
+    def near(self, rows: DataFrame) -> DataFrame:
+        parts = self.store.parts(self.name)
+        if len(parts) < 2 or not self.sought_by:
+            return super().near(rows)
+        condition = self._filter_for(rows)
+        oldest = self._scan(parts[:1], condition)
+        if condition == _ALL_ROWS:
+            # If the later parts are too large to broadcast, what is left of this one is shuffled.
+            oldest = narrow_to_keys(oldest, self._sought(rows), self.sought_by, sift=True)
+        return self._overlay(oldest, parts[1:], condition)
+
     def upsert(self, rows: DataFrame) -> None:
         """Add `rows`, which have one row per key, in place of the stored rows with their keys."""
         self.append(rows)
@@ -223,19 +238,23 @@ class KeyedTable(Table):
         if self.is_new():
             return self.read()
         parts = self.store.parts(self.name)
-        versions = narrow_to_keys(self._versions(parts, self._filter_for(rows)), rows, keys)
+        scanned = self._versions(parts, self._filter_for(rows))
+        versions = narrow_to_keys(scanned, rows, keys, sift=True)
         return self._newest(versions) if len(parts) > 1 else versions.drop("_part")
 
     def _gains_by_compaction(self, parts: Sequence[dict]) -> bool:
         return _are_peers(parts)
 
-    def _combine(self, parts: Sequence[dict], condition: str = "true") -> DataFrame:
-        oldest = self._scan(parts[:1], condition)
-        if len(parts) == 1:
+    def _combine(self, parts: Sequence[dict], condition: str = _ALL_ROWS) -> DataFrame:
+        return self._overlay(self._scan(parts[:1], condition), parts[1:], condition)
+
+    def _overlay(self, oldest: DataFrame, parts: Sequence[dict], condition: str) -> DataFrame:
+        """The rows of the `oldest` part, as the later `parts` change them."""
+        if not parts:
             return oldest
         # The oldest part is usually far the largest. An anti join lets it pass unshuffled.
-        versions = self._versions(parts[1:], condition)
-        later = self._newest(versions) if len(parts) > 2 else versions.drop("_part")
+        versions = self._versions(parts, condition)
+        later = self._newest(versions) if len(parts) > 1 else versions.drop("_part")
         return join_on(oldest, later, self.keys, "left_anti", match_nulls=True).unionByName(later)
 
     def _versions(self, parts: Sequence[dict], condition: str) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 
 from shortlist.jobs import JOBS
+from shortlist.operators import joins
 from shortlist.schema import LONG, MODEL_SCORES, TEXT, struct_of
 from shortlist.session import side_by_side, small_frame
 from shortlist.sources import store as stores
@@ -15,6 +16,8 @@ from tests.awkward import awkward_tables
 from tests.helpers import (
     Stopped,
     assert_matches_sql,
+    assert_same_rows,
+    plan_of,
     rows_of,
     settings_of,
     statement_of,
@@ -93,6 +96,21 @@ def test_a_few_keys_are_found_in_a_small_share_of_a_large_table(spark, tmp_path)
         assert table.touched_by(spark.range(count).toDF("key"), ["key"]).count() == count
 
 
+def test_a_lookup_of_very_many_keys_does_not_shuffle_the_whole_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_FILTERED_KEYS", 500)
+    store = Store(spark, str(tmp_path))
+    table = KeyedTable(store, "pairs", PAIRS, ["key"], sought_by=["key"])
+    with store.commit():
+        table.replace(spark.range(40_000).selectExpr("nullif(id, 0) AS key", "'old' AS value"))
+        table.upsert(pairs(spark, (20, "new"), (40_000, "new")))
+    wanted = spark.range(0, 40_100, 20).selectExpr("nullif(id, 0) AS key")
+    expected = [(n or None, "new" if n in (20, 40_000) else "old") for n in range(0, 40_001, 20)]
+    with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for found in (table.near(wanted), table.touched_by(wanted, ["key"])):
+            assert "BroadcastHashJoin" in plan_of(found)
+            assert_same_rows(rows_of(found), expected)
+
+
 def test_small_upserts_spare_the_seed_and_spent_parts_are_listed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stores, "PARTS_PER_COMPACTION", 2)
     store = Store(spark, str(tmp_path))
