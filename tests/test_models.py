@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from shortlist.arrays import softmax
@@ -218,6 +219,17 @@ def test_random_forest_is_the_same_on_any_number_of_cores(spark, monkeypatch):
     assert model.size()[:2] == (2, 3)
 
 
+@pytest.mark.parametrize("count, tasks", [(50_000, 3), (700_000, 12), (6_500_000, 13)])
+def test_random_forest_learns_from_many_examples_in_few_tasks(spark, monkeypatch, count, tasks):
+    def task_sizes(_, rows) -> list[int]:
+        return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", task_sizes)
+    columns = "id AS line_no", "int(id % 100) AS hotel_cluster", "array(double(id)) AS features"
+    sizes = fit_random_forest(spark.range(count).selectExpr(*columns)).trees
+    assert (len(sizes), sum(sizes)) == (tasks, count) and max(sizes) < 1.05 * min(sizes)
+
+
 def test_a_tree_keeps_to_its_depth():
     features, labels = noisy_examples()
     trees = (fit_tree(features, labels, 1, np.random.default_rng(0), limit) for limit in (1, 4, 0))
