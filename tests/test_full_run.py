@@ -11,6 +11,7 @@ from shortlist import cli
 from shortlist.arrays import softmax
 from shortlist.jobs import JOBS
 from shortlist.models.boosting_params import BoostingParams
+from shortlist.operators import binning
 from shortlist.operators.audits import UnsoundResultError, require_sound
 from shortlist.operators.blending import MODELS, BlendWeights
 from shortlist.plans import training
@@ -260,3 +261,20 @@ def test_the_command_line_lists_and_runs_jobs(spark, learnable_dir, tmp_path, ca
 def test_the_readme_names_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name in JOBS if f"`{name}`" not in readme] == []
+
+
+def test_the_models_of_a_run_share_one_pass_for_their_bins(
+    spark, learnable_dir, tmp_path, monkeypatch
+):
+    reduce_arrays, passes = binning.reduce_arrays, []
+
+    def counted(*arguments):
+        passes.append(arguments)
+        return reduce_arrays(*arguments)
+
+    monkeypatch.setattr(binning, "reduce_arrays", counted)
+    settings = ModelSettings(boosting=BoostingParams(max_rounds=1, depth=1), stumps=1)
+    run = RecommendationRun(spark, learnable_dir, tmp_path, settings, holdout_only=True)
+    run.run_stage("split")
+    run.run_together("boosting", "adaboost")
+    assert len(passes) == 1
