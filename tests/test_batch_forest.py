@@ -110,3 +110,22 @@ def test_a_tree_adds_the_shares_of_each_leaf_without_a_copy_of_the_votes():
             node = tree.link[node] + (vector[tree.feature[node]] > tree.threshold[node])
         own = tree.cell // 100 == tree.link[node]
         assert np.array_equal(found, np.bincount(tree.cell[own] % 100, tree.share[own], 100))
+
+
+def test_all_trees_walk_one_copy_of_the_features_that_is_laid_out_by_column(monkeypatch):
+    rng = np.random.default_rng(4)
+    features, walked = rng.normal(size=(2_000, 400)), []
+    tree = fit_tree(features[:200], rng.integers(100, size=200), 5, rng)
+    expected, add_shares = 2 * tree.predict(features), Tree.add_shares
+
+    def traced(*arguments) -> None:
+        tracemalloc.start()
+        add_shares(*arguments)
+        walked.append((arguments[1], tracemalloc.get_traced_memory()[1]))
+        tracemalloc.stop()
+
+    monkeypatch.setattr(Tree, "add_shares", traced)
+    *_, votes = forest_votes._running_votes(features, iter([tree, tree]))
+    (first, second), peaks = zip(*walked)
+    assert first is second and first.flags.f_contiguous and max(peaks) < features.nbytes / 4
+    np.testing.assert_array_equal(votes, expected)
