@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -233,6 +234,17 @@ def settings_of(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[No
             spark.conf.set(name, value)
 
 
+def with_counted_features(rows: DataFrame, counter) -> DataFrame:
+    """`rows`, which add 1 to the accumulator `counter` whenever a vector is computed."""
+
+    @F.udf("array<double>")
+    def counted(vector):
+        counter.add(1)
+        return vector
+
+    return rows.withColumn("features", counted("features"))
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()

@@ -18,7 +18,16 @@ from shortlist.models.random_forest import RandomForest, fit_random_forest
 from shortlist.models.tree import fit_tree
 from shortlist.models.tree_growth import MIN_GAIN
 from shortlist.operators import reduction
-from tests.helpers import examples_frame, mean_precision, probabilities, top_five
+from shortlist.session import configured, planned_in_advance
+from tests.helpers import (
+    examples_frame,
+    mean_precision,
+    plan_of,
+    probabilities,
+    rows_of,
+    top_five,
+    with_counted_features,
+)
 
 SMALL_TREES = BoostingParams(max_rounds=3, depth=3, rate=0.05, min_child_hessian=0.5, patience=3)
 
@@ -230,6 +239,22 @@ def test_random_forest_learns_from_many_examples_in_few_tasks(spark, monkeypatch
     assert (len(sizes), sum(sizes)) == (tasks, count) and max(sizes) < 1.05 * min(sizes)
 
 
+def test_random_forest_reads_each_vector_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+    examples = with_counted_features(examples_frame(spark, *noisy_examples()), reads)
+    fit_random_forest(examples, n_trees=2, max_depth=2)
+    assert reads.value == 800
+
+
+def test_planning_in_advance_keeps_the_settings_and_leaves_the_session_alone(spark):
+    with configured(spark, {"spark.sql.files.openCostInBytes": "123"}):
+        rows = planned_in_advance(spark.range(5).repartition(2))
+    assert rows.sparkSession.conf.get("spark.sql.files.openCostInBytes") == "123"
+    assert "Adaptive" not in plan_of(rows) and sorted(rows_of(rows)) == [(n,) for n in range(5)]
+    assert "Adaptive" in plan_of(spark.range(5).repartition(2))
+    assert not spark.catalog.listTables("global_temp", "rows_*")
+
+
 def test_a_tree_keeps_to_its_depth():
     features, labels = noisy_examples()
     trees = (fit_tree(features, labels, 1, np.random.default_rng(0), limit) for limit in (1, 4, 0))
