@@ -11,9 +11,11 @@ from pyspark.errors import StreamingQueryException
 
 from shortlist.jobs import JOBS
 from shortlist.models.random_forest import RandomForest
+from shortlist.operators.features import FeatureBuilder
 from shortlist.plans.features import request_features
 from shortlist.plans.shared_sql import PLACE
 from shortlist.plans.training import ModelSettings
+from shortlist.sources.folders import shared_folder
 from shortlist.sources.tables import read_table
 from shortlist.streaming.models import (
     GrowingForest,
@@ -30,6 +32,8 @@ from tests.helpers import (
     rows_of,
     run_sql,
     statement_of,
+    with_counted_features,
+    write_tables,
 )
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -103,6 +107,19 @@ def test_streamed_scores_equal_batch_scores_of_the_saved_model(spark, tmp_path,
     assert_sound_scores(scored.collect())
 
 
+def test_training_vectors_are_built_once_and_not_stored(spark, tmp_path, monkeypatch):
+    tables = learnable_tables(300)
+    built, build = spark.sparkContext.accumulator(0), FeatureBuilder.build
+    monkeypatch.setattr(
+        FeatureBuilder, "build", lambda *given: with_counted_features(build(*given), built)
+    )
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("shortlist/*"))
+    stream_model_recommendations(spark, write_tables(tmp_path, **tables), tmp_path / "out")
+    assert set(shared.glob("shortlist/*")) == before
+    assert built.value == sum(record["is_booking"] for record in tables["search_log"]) > 0
+
+
 def test_streamed_recommendations_fit_their_place(spark, sample_dir, empty_dir):
     seen_there = f"""
         SELECT id, list(hotel_cluster) FROM search_requests JOIN search_log USING ({PLACE})
