@@ -40,6 +40,7 @@ from tests.helpers import (
     learnable_tables,
     line,
     mean_precision,
+    plan_of,
     rows_of,
     run_sql,
     top_five,
@@ -137,6 +138,15 @@ def test_saved_models_give_the_lists_that_the_run_gave(spark, learnable_dir, fin
     assert sorted(lists.collect()) == [row[1:] for row in rows if row["kind"] == "request"]
 
 
+def test_the_saved_models_score_in_one_pass_through_python(spark, learnable_dir, finished):
+    run = RecommendationRun(spark, learnable_dir, finished[0], QUICK)
+    scored = run.scorer()(read_table(spark, learnable_dir, "search_requests"))
+    assert plan_of(scored).count("MapInArrow") == 1 and "EvalPython" not in plan_of(scored)
+    for model in MODELS:
+        stored = training.stored_probabilities(run.out, [model], ["request"]).select("id", "probs")
+        assert sorted(rows_of(scored.select("id", model))) == sorted(rows_of(stored))
+
+
 def test_delivered_requests_are_answered_again_without_training(spark, awkward_dir, tmp_path):
     rows = sorted(feed_recommendations(spark, awkward_dir, tmp_path, QUICK).collect())
     matches = f"""
