@@ -1,7 +1,5 @@
 """Jobs that fold newly delivered log lines into stored results, without rereading the old log."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -73,7 +71,8 @@ class MatchStore(FeedStore):
         """Start a new store from the scores of `log`. A store that has begun doesn't read it."""
         if not self.version:
             with self.commit():
-                self.scores.replace(self.matcher.scores(log))
+                # However hot a key is, it has only one row per cluster.
+                self.scores.replace_evenly(self.matcher.scores(log))
 
     def ask(self, requests: DataFrame) -> None:
         """Answer those of `requests` that are new or have been amended, from the stored scores."""
@@ -89,10 +88,25 @@ class MatchStore(FeedStore):
     def absorb(self, judged: DataFrame) -> None:
         """Add the lines' scores, and match again only the requests that look up a changed key."""
         with cached(self.matcher.scores(feeds.good_lines(judged))) as additions:
-            self.scores.merge(additions, partial(merge_counts, keys=self.scores.keys))
-            with cached(self.matcher.touched_requests(self.requests.read(), additions)) as touched:
-                changed = self._answer(touched).join(self.lists.read(), [ID, CLUSTERS], "left_anti")
-                self.lists.upsert(changed)
+            # Asking this also fills the cache, before two branches of one query would both do so.
+            if not additions.isEmpty():
+                self._refresh(additions)
+
+    def _refresh(self, additions: DataFrame) -> None:
+        """One scan of the stored scores serves both the merge and the new answers."""
+        matcher, scores = self.matcher, self.scores
+        with cached(matcher.touched_requests(self.requests.read(), additions)) as touched:
+            needed = additions.select(matcher.keys).unionByName(matcher.wanted_keys(touched))
+            with cached(scores.touched_by(needed, matcher.keys)) as stored:
+                scores.merge(additions, self._changed_scores, stored)
+                current = merge_counts(stored, additions, keys=scores.keys)
+                answers = matcher.answer(current, touched).select(ID, CLUSTERS)
+                self.lists.upsert(answers.join(self.lists.read(), [ID, CLUSTERS], "left_anti"))
+
+    def _changed_scores(self, stored: DataFrame, additions: DataFrame) -> DataFrame:
+        """The new sums for the keys and clusters of `additions`, and no other row of `stored`."""
+        marked = stored.withColumn("fed", F.lit(0)), additions.withColumn("fed", F.lit(1))
+        return merge_counts(*marked, keys=self.scores.keys).where(F.col("fed") > 0)
 
     def _answer(self, requests: DataFrame) -> DataFrame:
         scores = self.scores.near(self.matcher.wanted_keys(requests))

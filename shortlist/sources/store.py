@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from shortlist.operators.joins import join_on, narrow_to_keys
 from shortlist.operators.ranking import latest_per_key
 from shortlist.schema import INT, struct_of
-from shortlist.session import cached, small_frame
+from shortlist.session import cached, shuffle_width, small_frame
 from shortlist.sources.folders import describe_path, exists, list_names, publish_text, read_text
 
 # This many parts of equal age are rewritten as one, which keeps a table's parts few.
@@ -151,6 +151,20 @@ class Table:
         """Make `rows` the whole content."""
         self.store.set_parts(self.name, [self._write(rows)])
 
+    def replace_evenly(self, rows: DataFrame) -> None:
+        """`replace`, if no value of `sought_by` has many `rows`.
+
+        Equal ranges of the hash then make equal files, so `rows` aren't computed a second time to
+        sample the ranges.
+        """
+        typed = rows.select(self.schema.names).to(self.schema)
+        hashed = typed.withColumn(_BUCKET, F.hash(*self.sought_by))
+        ranges = shuffle_width(self.store.spark)
+        number = F.width_bucket(_BUCKET, F.lit(-(2**31)), F.lit(2**31), ranges) - 1
+        ordered = hashed.repartitionById(ranges, number.cast("int")).sortWithinPartitions(_BUCKET)
+        # A table without `sought_by` writes its rows in the order in which it gets them.
+        Table(self.store, self.name, ordered.schema).replace(ordered)
+
     def append(self, rows: DataFrame) -> None:
         """Add `rows`."""
         parts = [*self.store.parts(self.name), self._write(rows)]
@@ -224,14 +238,22 @@ class KeyedTable(Table):
         self.append(rows)
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        stored: DataFrame | None = None,
     ) -> None:
-        """Upsert `combine(stored, changes)`, where `stored` are the rows that `changes` touch."""
+        """Upsert `combine(stored, changes)`, where `stored` hold the rows that `changes` touch.
+
+        The table is searched for these rows only if the caller hasn't read them already.
+        """
         if self.is_new():
             self.upsert(combine(self.read(), changes))
             return
         with cached(changes):
-            self.upsert(combine(self.touched_by(changes, self.keys), changes))
+            if stored is None:
+                stored = self.touched_by(changes, self.keys)
+            self.upsert(combine(stored, changes))
 
     def touched_by(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The current rows that agree with one of `rows` in `keys`, which include `sought_by`."""

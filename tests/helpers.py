@@ -245,6 +245,17 @@ def with_counted_features(rows: DataFrame, counter) -> DataFrame:
     return rows.withColumn("features", counted("features"))
 
 
+def counted_rows(rows: DataFrame, counter) -> DataFrame:
+    """`rows`, which add 1 to the accumulator `counter` whenever one of them is computed."""
+
+    @F.udf("boolean")
+    def count():
+        counter.add(1)
+        return True
+
+    return rows.where(count.asNondeterministic()())
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()

@@ -3,11 +3,14 @@
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from shortlist.jobs import JOBS
 from shortlist.operators import joins
-from shortlist.schema import LONG, MODEL_SCORES, TEXT, struct_of
-from shortlist.session import side_by_side, small_frame
+from shortlist.operators.matching import Matcher
+from shortlist.plans.refresh import MatchStore
+from shortlist.schema import FEED, LONG, MODEL_SCORES, TEXT, struct_of
+from shortlist.session import shuffle_width, side_by_side, small_frame
 from shortlist.sources import store as stores
 from shortlist.sources.outputs import Outputs
 from shortlist.sources.probability_store import ProbabilityStore
@@ -17,7 +20,15 @@ from tests.helpers import (
     Stopped,
     assert_matches_sql,
     assert_same_rows,
+    counted_rows,
+    csv_line,
+    feed_file,
+    frame,
+    line,
+    log_frame,
     plan_of,
+    request,
+    request_frame,
     rows_of,
     settings_of,
     statement_of,
@@ -193,3 +204,64 @@ def test_a_refresh_follows_added_amended_and_withdrawn_requests(spark, awkward_d
     begun = {"search_requests": at_first, "log_feed": tables["log_feed"][::2]}
     JOBS[name](spark, write_tables(tmp_path / "begun", **tables | begun), tmp_path)
     assert_matches_sql(JOBS[name](spark, awkward_dir, tmp_path), awkward_dir, statement_of(name))
+
+
+def test_even_rows_fill_equal_files_whose_ranges_do_not_overlap(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    table = KeyedTable(store, "pairs", PAIRS, ["key"], sought_by=["key"])
+    rows = spark.range(100_000).selectExpr("nullif(id, 0) AS key", "string(-id) AS value")
+    with store.commit():
+        table.replace_evenly(rows)
+    files = spark.read.parquet(*table.read().inputFiles()).groupBy(F.input_file_name())
+    ranges = sorted(rows_of(files.agg(F.min("_bucket"), F.max("_bucket"), F.count("*"))))
+    _, lowest, highest, sizes = zip(*ranges)
+    assert len(sizes) == shuffle_width(spark) and max(sizes) < 1.25 * min(sizes)
+    assert all(end < start for end, start in zip(highest, lowest[1:]))
+    found = table.touched_by(pairs(spark, (5, ""), (None, "")), ["key"])
+    assert_same_rows(rows_of(found), [(5, "-5"), (None, "0")])
+
+
+def test_the_first_scores_are_summed_once(spark, tmp_path, monkeypatch):
+    summed, scores = spark.sparkContext.accumulator(0), Matcher.scores
+    monkeypatch.setattr(Matcher, "scores", lambda *given: counted_rows(scores(*given), summed))
+    store = MatchStore(spark, str(tmp_path))
+    store.seed(log_frame(spark, [line(n, user_id=n) for n in range(20)]))
+    assert summed.value == store.scores.read().count() > 0
+
+
+def test_a_refresh_reads_the_scores_once_and_writes_only_changes(spark, tmp_path, monkeypatch):
+    store = MatchStore(spark, str(tmp_path))
+    store.seed(log_frame(spark, [line(n, hotel_cluster=n) for n in range(7)]))
+    store.ask(request_frame(spark, [request(1)]))
+    size, read, scan = store.scores.read().count(), spark.sparkContext.accumulator(0), Table._scan
+
+    def counted_scan(table, *given):
+        rows = scan(table, *given)
+        return counted_rows(rows, read) if table.name == "scores" else rows
+
+    monkeypatch.setattr(Table, "_scan", counted_scan)
+    store.load(frame(spark, feed_file("new", [csv_line(line(0, hotel_cluster=6))]), FEED))
+    assert read.value == size
+    assert rows_of(store.lists.read()) == [(1, [6, 0, 1, 2, 3])]
+    written = spark.read.parquet(str(tmp_path / store.parts("scores")[-1]["path"]))
+    assert rows_of(written.select("hotel_cluster")) == [(6,)] * 3
+
+
+@pytest.mark.parametrize("most_keys", [joins.MAX_FILTERED_KEYS, 2])
+def test_a_refresh_keeps_null_keys_repeats_and_unchanged_tiers(
+    spark, tmp_path, monkeypatch, most_keys
+):
+    """The lines are made up. Each request is reached through just one of the keys it looks up."""
+    monkeypatch.setattr(joins, "MAX_FILTERED_KEYS", most_keys)
+    away = {"user_location_city": 2, "hotel_market": None}
+    log = [line(0, hotel_cluster=7, **away)] * 2 + [line(1, hotel_cluster=8, user_id=None)]
+    fed = [line(0, hotel_cluster=9, user_id=None), line(0, hotel_cluster=3, user_id=5, **away)]
+    feed = feed_file("new", [*map(csv_line, fed), None, "", "too,short"]) * 2
+    requests = [
+        request(1, hotel_market=None),
+        request(2, user_id=5, user_location_city=3, hotel_market=None),
+        request(3, user_id=None, user_location_city=None),
+    ]
+    data = write_tables(tmp_path, search_log=log, log_feed=feed, search_requests=requests)
+    expected = [(1, "8 7", "8 9 7", True), (2, "", "3", True), (3, "", "", False)]
+    assert_same_rows(rows_of(JOBS["match_refresh_merge"](spark, data)), expected)
