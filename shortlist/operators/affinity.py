affinity_cross_validation: shuffle only what can't be derived

Symptom: Cross-validating a log of 2.8 million lines (0.07 GB) shuffled 175 MB.
Evidence: Dealing the folds took 129 MB, as each line carried its incompressible MD5 digest and its bucket's offset. Another 46 MB were counts that repeated the other folds' totals for every fold.
Fix: Digests, offsets and the other folds' totals are worked out after the shuffles. The sorting steps run at the session's shuffle width, so narrower rows don't pile up in fewer tasks.
Effect: at 1 GB of input CPU 388 -> 369 s, shuffle 1.86 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 839 -> 179 MB; at 6 GB of input CPU 1742 -> 1422 s, shuffle 12.30 -> 7.03 GB, spill 5.11 -> 0.00 GB, read 1.45 -> 1.45 GB, longest task 23 -> 6 s, peak JVM execution memory of a task 3523 -> 420 MB; with hot keys, at 1 GB of input CPU 346 -> 425 s, shuffle 1.89 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 839 -> 179 MB.

@@ -31,7 +31,7 @@ from shortlist.schema import (
     log_columns,
     struct_of,
 )
-from shortlist.session import small_frame
+from shortlist.session import shuffle_width, small_frame
 
 AFFINITIES = "affinities"
 BOOKING_COUNTS = log_columns(*PLACE, CLUSTER, bookings=LONG, event_count=LONG)
@@ -188,17 +188,23 @@ def cross_validate(lines: DataFrame, folds: int, click_pcts: Sequence[int]) -> D
     """Score the affinity list on each `fold`'s bookings, for each worth of a click in percent.
 
     All bookings of one fold, place and cluster get the same position, so one aggregation of the
-    lines serves every fold and every worth, and only its counts are ranked.
+    lines serves every fold and every worth, and only its counts are ranked. Just each fold's own
+    counts are shuffled, and those of the other folds are added up afterwards.
     """
     is_booking = F.col(IS_BOOKING) == 1
+    own_counts = (
+        F.count_if((F.col("fold") == fold) & is_of_kind).alias(f"{kind}_{fold}")
+        for kind, is_of_kind in (("bookings", is_booking), ("clicks", ~is_booking))
+        for fold in range(folds)
+    )
 
     def seen_from(fold: int) -> Column:
-        inside = F.col("fold") == fold
+        others = [other for other in range(folds) if other != fold]
         return F.struct(
             F.lit(fold).alias("fold"),
-            F.count_if(inside & is_booking).alias("cases"),
-            F.count_if(~inside & is_booking).alias("bookings"),
-            F.count_if(~inside & ~is_booking).alias("clicks"),
+            F.col(f"bookings_{fold}").alias("cases"),
+            sum((F.col(f"bookings_{other}") for other in others), F.lit(0)).alias("bookings"),
+            sum((F.col(f"clicks_{other}") for other in others), F.lit(0)).alias("clicks"),
         )
 
     def standing(click_pct: int) -> Column:
@@ -208,9 +214,10 @@ def cross_validate(lines: DataFrame, folds: int, click_pcts: Sequence[int]) -> D
 
     ranked = (
         lines.groupBy(*PLACE, CLUSTER)
-        .agg(F.array(*map(seen_from, range(folds))).alias("folds"))
-        .repartition(*PLACE)
-        .select(*PLACE, CLUSTER, F.inline("folds"))
+        .agg(*own_counts)
+        # Tasks sized by these few bytes would be too large once each row is ranked per fold.
+        .repartition(shuffle_width(lines.sparkSession), *PLACE)
+        .select(*PLACE, CLUSTER, F.inline(F.array(*map(seen_from, range(folds)))))
         .withColumn("standings", F.array(*map(standing, click_pcts)))
         .where(F.col("cases") > 0)
         .select("fold", "cases", F.inline("standings"))

@@ -45,17 +45,22 @@ def first_n_rows(rows: DataFrame, n: int, key: str, name: str = "row_no") -> Dat
 
 
 def number_by_digest(
-    rows: DataFrame, digest: Column, key: str, name: str, spread: float = 1.0
+    rows: DataFrame, digest: Column, key: str, name: str, spread: float = 1.0, narrow: bool = False
 ) -> DataFrame:
     """Number the rows from 0 in the order of a hexadecimal `digest`, ties to the lower `key`.
 
     Digests are uniform, so their leading digits give even buckets with no pass over the data.
     `spread` is the part of the digest range, from its low end, that the rows occupy.
+
+    A digest doesn't compress, and would double the shuffle of `narrow` rows. These travel without
+    it, and it is computed again where they are sorted.
     """
     buckets = _bucket_count(rows)
     position = F.conv(F.substring("_digest", 1, 8), 16, 10).cast("long") / 16**8
     bucket = F.least(F.floor(position * (buckets / (spread or 1))), F.lit(buckets - 1)).cast("int")
     bucketed = rows.withColumn("_digest", digest).withColumn(_BUCKET, bucket)
+    if narrow:
+        return _number(bucketed.drop("_digest"), [F.unhex(digest), key], name, shuffle_first=True)
     # As bytes, the digests sort alike and take half the room in the shuffle.
     compact = bucketed.withColumn("_digest", F.unhex("_digest"))
     return _number(compact, ["_digest", key], name).drop("_digest")
@@ -83,14 +88,24 @@ def _bucket_by_quantile(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _number(
-    bucketed: DataFrame, order: Sequence[str], name: str, stop_at: float = math.inf
+    bucketed: DataFrame,
+    order: Sequence[str | Column],
+    name: str,
+    stop_at: float = math.inf,
+    shuffle_first: bool = False,
 ) -> DataFrame:
-    """Number by bucket, then by `order`. Buckets that begin at or after `stop_at` are left out."""
+    """Number by bucket, then by `order`. Buckets that begin at or after `stop_at` are left out.
+
+    With `shuffle_first`, the buckets are dealt out to the tasks in turn, before `order` is computed
+    and the offsets are joined.
+    """
     sizes = sorted(bucketed.groupBy(_BUCKET).count().collect())
     starts = accumulate((size for _, size in sizes), initial=0)
     offsets = [(bucket, start) for (bucket, _), start in zip(sizes, starts) if start < stop_at]
     offset_table = small_frame(bucketed.sparkSession, offsets, struct_of(_bucket=INT, _offset=LONG))
 
+    if shuffle_first:
+        bucketed = bucketed.repartitionById(shuffle_width(bucketed.sparkSession), _BUCKET)
     within_bucket = F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*order))
     return (
         bucketed.join(F.broadcast(offset_table), _BUCKET)

@@ -103,7 +103,7 @@ def assign_folds(
     rows: DataFrame, folds: int, key: str = LINE_NO, seed: int = HOLDOUT_SEED
 ) -> DataFrame:
     """Add `fold`, dealing the rows out in the order of their lots so that folds differ by one."""
-    numbered = number_by_digest(rows, lot(key, seed), key, "fold")
+    numbered = number_by_digest(rows, lot(key, seed), key, "fold", narrow=True)
     return numbered.withColumn("fold", (F.col("fold") % folds).cast("int"))
 
 

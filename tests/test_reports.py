@@ -86,6 +86,20 @@ def test_affinity_cross_validation(report):
     assert_same_rows(rows, expected)
 
 
+def test_affinity_cross_validation_with_nulls(report):
+    """Bookings without a place are cases that miss. A line of unknown kind counts for nothing."""
+    lines = [{"hotel_market": None}] * 2 + [{"hotel_cluster": 9}] * 2
+    lines += [{"hotel_cluster": 2, "is_booking": None}] * 6
+    by_fold = [(1, 0, 0.0)] * 2 + [(1, 1, 1.0)] * 2 + [(0, 0, None)]
+    expected = [
+        (percent, fold, *figures)
+        for percent in (0, 5, 15, 50, 100)
+        for fold, figures in enumerate(by_fold)
+    ]
+    rows = report("affinity_cross_validation", search_log=in_order_of_lots(lines))
+    assert_same_rows(rows, expected)
+
+
 def test_own_label_leakage(report):
     log = [line(1, hotel_cluster=5), line(2, hotel_cluster=5, is_booking=0), line(3)]
     log += [line(4, hotel_market=2), line(5, hotel_market=None)]

@@ -14,10 +14,12 @@ from shortlist.operators import joins, reduction
 from shortlist.operators.binning import fit_bins
 from shortlist.operators.joins import Lookup, lookup_join
 from shortlist.operators.numbering import first_n_rows
+from shortlist.plans.affinity import affinity_cross_validation
 from shortlist.plans.blend_quality import model_map_at_5
 from shortlist.plans.features import booking_examples
 from shortlist.plans.match_quality import baseline_holdout_map
 from shortlist.plans.matching import match_requests
+from shortlist.schema import CLUSTER, IS_BOOKING, LINE_NO, PLACE
 from shortlist.session import side_by_side
 from shortlist.sources.folders import ScratchTable, list_names, shared_folder
 from tests.helpers import Stopped, examples_frame, plan_of, rows_of, settings_of
@@ -84,6 +86,15 @@ def test_vectors_are_ranked_before_they_are_shuffled(spark, awkward_dir):
     assert not re.search(r"(Aggregate|Exchange|Sort ).*probs", plan)
 
 
+def test_cross_validation_shuffles_nothing_that_it_can_work_out_later(spark, awkward_dir, capsys):
+    affinity_cross_validation(spark, awkward_dir).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    lines, sums, places, _ = (re.findall(r"(\w+)#\d+", columns) for columns in shuffled)
+    assert set(lines) == {LINE_NO, *PLACE, CLUSTER, IS_BOOKING, "_bucket"}
+    # A place and cluster, with the bookings and clicks of each of five folds.
+    assert len(sums) == len(places) == 4 + 2 * 5
+
+
 def test_keys_of_different_types_are_refused(spark):
     table = spark.range(3).selectExpr("int(id) AS id")
     with pytest.raises(TypeError, match="bigint on one side and int"):

@@ -115,3 +115,20 @@ def test_split_files_hold_every_line_unchanged(spark, tmp_path):
     header, rows = csv_rows(tmp_path / "validation_truth")
     assert header == ["id", "hotel_cluster"]
     assert sorted(rows) == [[str(record[name]) for name in header] for record in held_out]
+
+
+def test_narrow_rows_are_numbered_alike_with_null_and_repeated_keys(spark):
+    rows = spark.range(2_000).selectExpr("nullif(id % 1500, 7) AS line_no")
+    digest = lots.lot("line_no", splits.HOLDOUT_SEED)
+    wide, narrow = (
+        Counter(rows_of(numbering.number_by_digest(rows, digest, "line_no", "n", narrow=choice)))
+        for choice in (False, True)
+    )
+    assert narrow == wide and sorted(number for _, number in narrow) == list(range(2_000))
+    assert splits.assign_folds(rows.limit(0), 5).isEmpty()
+
+
+def test_folds_are_dealt_by_tasks_of_equal_size(spark):
+    folds = splits.assign_folds(numbers(spark, 100_000), 5)
+    tasks = Counter(task for _, task in rows_of(folds.select("fold", F.spark_partition_id())))
+    assert len(tasks) >= 8 and max(tasks.values()) < 1.25 * min(tasks.values())
